@@ -9,8 +9,9 @@ targets are, so a point meets a few dozen boxes per tier in a city and in the de
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hexgrowth.functions.albers import double
@@ -44,20 +45,25 @@ def with_nearest(points: DataFrame, targets: DataFrame, target_id: str) -> DataF
     """
     sites, counted = materialize_measured(targets.groupBy(*PLANE).agg(F.min(target_id).cast("long").alias("nearest")))
     if counted["rows"] <= _FEW_TARGETS:
-        return _nearest_of_few(points, sites.take(_FEW_TARGETS))
+        few = {site.nearest: (site.easting, site.northing) for site in sites.take(_FEW_TARGETS)}
+        found = with_nearest_constant(points, PLANE, few)
+        return found.withColumn("distance_m", F.sqrt("squared_distance")).drop("squared_distance")
     points = materialize(points)
     return spread_join(points, _nearest_in_tree(points.select(*PLANE).distinct(), sites), PLANE)
 
 
-def _nearest_of_few(points: DataFrame, sites: list[Row]) -> DataFrame:
+def with_nearest_constant(points: DataFrame, axes: Sequence[str], targets: Mapping[int, Sequence[float]]) -> DataFrame:
+    """Add the id of the ``nearest`` of a few given positions, the smallest on ties, and its ``squared_distance``."""
     squares = {
-        site.nearest: f"(pow(easting - {double(site.easting)}, 2) + pow(northing - {double(site.northing)}, 2))"
-        for site in sorted(sites, key=lambda site: site.nearest)
+        target: " + ".join(f"pow({axis} - {double(value)}, 2)" for axis, value in zip(axes, targets[target]))
+        for target in sorted(targets)
     }
-    options = ", ".join(f"named_struct('square', {square}, 'id', {site}L)" for site, square in squares.items())
-    best = F.expr(f"array_min(CAST(array({options}) AS ARRAY<STRUCT<square: DOUBLE, id: BIGINT>>))")
-    found = with_settled_columns(points, {"_best": best})
-    return found.withColumns({"nearest": F.col("_best.id"), "distance_m": F.sqrt("_best.square")}).drop("_best")
+    names = {target: f"_square_{number}" for number, target in enumerate(squares)}
+    measured = points.withColumns({names[target]: F.expr(square) for target, square in squares.items()})
+    least = F.expr(f"array_min(CAST(array({', '.join(names.values())}) AS ARRAY<DOUBLE>))")
+    first_tie = (F.expr(f"IF({name} = squared_distance, {target}L, NULL)") for target, name in names.items())
+    nearest = F.coalesce(*first_tie, F.lit(None).cast("long"))
+    return with_settled_columns(measured.withColumn("squared_distance", least), {"nearest": nearest}).drop(*names.values())
 
 
 def _nearest_in_tree(positions: DataFrame, sites: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from hexgrowth.functions import cell_ids
 from hexgrowth.functions.levels import of_level
 from hexgrowth.functions.sql import register_functions
 from hexgrowth.grid import STANDARD, Level
-from hexgrowth.operators import cells, projection, tagging
-from hexgrowth.operators.addresses import all_addresses, find_addresses
+from hexgrowth.operators import addresses, cells, projection, tagging
 from hexgrowth.operators.tagging import CELL
+from hexgrowth.plans.build import DATE_COLUMNS, POINT_COLUMNS
 from hexgrowth.queries.inputs import Inputs
 
 # Australia and Tasmania in projected metres.
@@ -29,6 +29,26 @@ def unproject_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return projection.unproject(Inputs(spark, data_dir)["survey_points"]).select("point_id", "longitude", "latitude")
 
 
+def join_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of an address point and a date row with its id, with the year of creation."""
+    inputs = Inputs(spark, data_dir)
+    points = inputs.checked("address_principals", ["gid", *POINT_COLUMNS])
+    joined = addresses.join_dates(points, inputs.checked("address_detail", DATE_COLUMNS))
+    return joined.select("gid", "gnaf_pid", "alias_principal", "year_added", "latitude", "longitude")
+
+
+def tag_points(spark: SparkSession, data_dir: str, width_km: float = 1) -> DataFrame:
+    """The cell of every principal and alias address at one width, which need not be on the ladder."""
+    tagged = tagging.tag_points(Inputs(spark, data_dir).all_addresses(), Level(width_km))
+    return tagged.select("gnaf_pid", "alias_principal", "x", "y", cell_ids.encode().alias("hex_pid"))
+
+
+def tag_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every address point, dated or not, with one column of cell ids per width."""
+    tagged = tagging.tag_wide(Inputs(spark, data_dir)["address_principals"])
+    return tagged.select("gid", "gnaf_pid", *(level.id_column for level in STANDARD))
+
+
 def tag_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell of every address point at each of the ten widths."""
     tagged = tagging.tag_levels(Inputs(spark, data_dir)["address_principals"])
@@ -74,8 +94,7 @@ def lattice_cells(spark: SparkSession, data_dir: str, level: Level = STANDARD[5]
 def lookup_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The principal and alias addresses that users asked for, by id or by text, with their 0.3 km cell."""
     inputs = Inputs(spark, data_dir)
-    addresses = all_addresses(inputs["address_principals"], inputs["address_aliases"])
-    found = tagging.with_hex_pid(find_addresses(inputs["address_lookups"], addresses))
+    found = tagging.with_hex_pid(addresses.find_addresses(inputs["address_lookups"], inputs.all_addresses()))
     return found.select("lookup_id", "gnaf_pid", "alias_principal", "address", "hex_pid", "latitude", "longitude")
 
 

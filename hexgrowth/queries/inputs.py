@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hexgrowth.grid import BASELINE_YEAR, STANDARD, Level
-from hexgrowth.operators.addresses import dated_addresses, with_first_date
+from hexgrowth.operators.addresses import all_addresses, dated_addresses, with_first_date
 from hexgrowth.operators.cells import check_cells, decode_ids, with_polygon
 from hexgrowth.operators.growth import cell_counts, growth_cells
 from hexgrowth.plans.build import BuildOptions
@@ -33,6 +33,10 @@ class Inputs(Release):
         """Every pair of a point and a date row, ready for counting."""
         return dated_addresses(self["address_principals"], self["address_detail"], by_day)
 
+    def all_addresses(self) -> DataFrame:
+        """The principal addresses and their aliases."""
+        return all_addresses(self["address_principals"], self["address_aliases"])
+
     def first_dated_points(self) -> DataFrame:
         """The points that have a creation date, with the earliest."""
         return with_first_date(self["address_principals"], self["address_detail"])

@@ -10,6 +10,7 @@ from hexgrowth.functions.boxes import BOX
 from hexgrowth.functions.measures import is_new
 from hexgrowth.grid import BASELINE_YEAR, STANDARD
 from hexgrowth.operators import maps, requests, summaries, viewports
+from hexgrowth.operators.addresses import preview
 from hexgrowth.operators.box_sums import snapped_box, sum_in_boxes
 from hexgrowth.operators.cells import with_polygon
 from hexgrowth.operators.growth import COUNTS, MEASURES, look_up_cells
@@ -50,6 +51,19 @@ def viewport_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("request_id", "decimals", "feature_count", "geojson")
 
 
+def resolve_zoom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The level and precision for every valid viewport, at the zoom asked for even if the map does not offer it."""
+    views = requests.valid_views(Inputs(spark, data_dir)["viewports"], clamp=False)
+    return views.select("request_id", "zoom", "level", "width_m", "decimals")
+
+
+def geojson_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every valid viewport as one row per GeoJSON feature, which suits boxes of any size."""
+    inputs = Inputs(spark, data_dir)
+    features = maps.view_features(requests.valid_views(inputs["viewports"]), inputs.map_cells())
+    return features.select("request_id", *CELL, "feature")
+
+
 def viewport_address_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true growth inside every valid viewport, counted from the points, beside what its cells add up to."""
     inputs = Inputs(spark, data_dir)
@@ -63,6 +77,12 @@ def lookup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return look_up_cells(inputs.watch_list(), inputs.stored_growth().read()).select("watch_id", "status", *MEASURES)
 
 
+def preview_cells(spark: SparkSession, data_dir: str, level: int = 0, count: int = 1000) -> DataFrame:
+    """The first stored growth cells of one level, from west to east."""
+    cells = Inputs(spark, data_dir).stored_growth().read().where(F.col("level") == level)
+    return preview(cells.select("x", "y", *MEASURES), ["x", "y"], count)
+
+
 def parse_map_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request of the access log once, with its box, zoom, level and precision if it has them."""
     parsed = requests.parse_requests(Inputs(spark, data_dir)["request_log"])
