@@ -61,14 +61,9 @@ _SCALE = SEMI_MAJOR_AXIS / -_N
 _APEX_NORTHING = -_SCALE * math.sqrt(_C)
 
 
-def located(lon: str, lat: str) -> str:
-    """True if both coordinates are in range; null or false otherwise."""
-    return f"(abs({lon}) <= 180 AND abs({lat}) <= 90)"
-
-
 def latitude_sine(lon: str, lat: str) -> str:
     """The sine of the latitude, null for a position that is not located."""
-    return f"IF({located(lon, lat)}, sin(radians({lat})), NULL)"
+    return f"IF(abs(double({lon})) <= 180D AND abs(double({lat})) <= 90D, sin(radians({lat})), NULL)"
 
 
 def radius_of(sine: str) -> str:

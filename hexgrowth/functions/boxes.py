@@ -33,16 +33,16 @@ def ordered_box(west: Column | str, south: Column | str, east: Column | str, nor
 
 def ring_is_whole() -> Column:
     """False for the few cells at the rim of the projection that have a corner off the Earth."""
-    return F.expr("array_size(array_compact(ring.lon)) = array_size(ring)")
+    return F.expr(" AND ".join(f"ring[{index}].lon IS NOT NULL" for index in range(len(CORNERS))))
 
 
-def corner_columns() -> dict[str, Column]:
-    """The corners of a whole ``ring`` as the plain, non-null columns that ``outline_meets_box`` reads.
+def corner_columns() -> dict[str, str]:
+    """SQL text for the corners of a whole ``ring``, as the plain, non-null columns that ``outline_meets_box`` reads.
 
     Reading the array inside the test instead makes the generated method too long for the JVM to compile.
     """
     return {
-        f"_{axis}{index}": F.expr(f"coalesce(ring[{index}].{axis}, 0D)")
+        f"_{axis}{index}": f"coalesce(ring[{index}].{axis}, 0D)"
         for index in range(len(CORNERS))
         for axis in ("lon", "lat")
     }

@@ -11,27 +11,32 @@ from hexgrowth.functions.boxes import ring_is_whole
 _COLLECTION_START, _COLLECTION_END = '{"type":"FeatureCollection","features":[', "]}"
 EMPTY_COLLECTION = _COLLECTION_START + _COLLECTION_END
 
+# A ten-thousandth of a millimetre on the ground.
+_MOST_DECIMALS = 12
 
-def number(value: Column, decimals: Column) -> Column:
-    """A rounded number with no exponent, trailing zeros or negative zero: ``145``, ``-37.8``, ``0.0001``.
 
-    Spark's own rounding and formatting take only a constant number of decimals.
+def positions(ring: Column | str, decimals: Column) -> Column:
+    """``[lon,lat],...`` with no exponent, trailing zeros or negative zero, as in ``[145,-37.8],[0.0001,0]``.
+
+    Spark's own rounding takes only a constant number of decimals, so the numbers are scaled instead.
     """
-    unit = F.pow(10.0, decimals)
-    units = F.floor(F.abs(value) * unit + 0.5)
-    sign = F.when((value < 0) & (units > 0), "-").otherwise("")
-    fraction = F.rtrim(F.lpad((units % unit.cast("long")).cast("string"), decimals, "0"), F.lit("0"))
-    return F.rtrim(F.concat(sign, F.floor(units / unit).cast("string"), F.lit("."), fraction), F.lit("."))
+    unit = F.pow(10.0, F.least(decimals, F.lit(_MOST_DECIMALS)))
 
+    def position(point: Column) -> Column:
+        # Unlike a cast, try_cast never writes an exponent, whatever the session's ANSI mode.
+        lon, lat = (
+            (F.rint(point[axis] * unit) / unit).cast(f"decimal(18, {_MOST_DECIMALS})").try_cast("string")
+            for axis in ("lon", "lat")
+        )
+        return F.concat(F.lit("["), lon, F.lit(","), lat, F.lit("]"))
 
-def geometry(decimals: Column) -> Column:
-    """The Polygon of a cell's ``ring``; null if a corner is missing."""
+    return F.regexp_replace(F.array_join(F.transform(ring, position), ","), r"\.?0++(?=[,\]])", "")
 
-    def position(point: Column) -> Column:
-        return F.concat(F.lit("["), number(point.lon, decimals), F.lit(","), number(point.lat, decimals), F.lit("]"))
 
-    positions = F.array_join(F.transform("ring", position), ",")
-    return F.when(ring_is_whole(), F.concat(F.lit('{"type":"Polygon","coordinates":[['), positions, F.lit("]]}")))
+def geometry(decimals: Column) -> Column:
+    """The Polygon of a cell's ``ring``; null if a corner is missing."""
+    polygon = F.concat(F.lit('{"type":"Polygon","coordinates":[['), positions("ring", decimals), F.lit("]]}"))
+    return F.when(ring_is_whole(), polygon)
 
 
 def feature(decimals: Column) -> Column:

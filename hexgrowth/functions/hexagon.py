@@ -6,27 +6,60 @@ The formulas are text so that the DataFrame operators and the SQL functions shar
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from hexgrowth.functions import albers
 from hexgrowth.grid import CORNERS, ORIGIN_X, ORIGIN_Y
 
 
-def cell_of(easting: str, northing: str, q: str, h: str) -> tuple[str, str]:
-    """The x and y of the cell whose interior holds the point; both null on an edge or a vertex.
+@dataclass(frozen=True)
+class CellFormula:
+    """Finds the cell whose interior holds the point in the columns ``easting`` and ``northing``.
+
+    Lines through the centres of the cells cut the plane into rectangles of ``3q`` by ``h``. Each rectangle has
+    a cell's centre at two opposite corners, and the slanted edge between those two cells runs through its
+    middle. So the side of that edge decides, exactly so for coordinates in binary fractions of a metre.
 
-    West vertices lie on vertical lines ``3q`` apart. The strip between two such lines holds the bodies of one
-    column of cells and, along its west side, the east tips of the column before. So a point has two possible
-    cells and the slanted edge between them decides. The test is exact for binary fractions of a metre.
+    ``steps`` are the helper columns to add first, named with ``prefix``; the other formulas use them.
     """
-    strip = f"floor(({easting} - {ORIGIN_X}D) / (3D * {q}))"
-    half_row = f"floor(({northing} - {ORIGIN_Y}D) / {h})"
-    body_row = f"(double({half_row}) + (({strip} ^ {half_row}) & 1))"
-    rise = f"({northing} - ({ORIGIN_Y}D + {h} * {body_row}))"
-    depth = f"({h} * ({easting} - ({ORIGIN_X}D + 3D * {q} * {strip})) - {q} * abs({rise}))"
-    in_tip = f"IF({depth} < 0, 1D, IF({depth} > 0 AND abs({rise}) < {h}, 0D, NULL))"
-    return (
-        f"int({ORIGIN_X}D + 3D * {q} * ({strip} - {in_tip}))",
-        f"int({ORIGIN_Y}D + {h} * ({body_row} + {in_tip} * signum({rise})))",
-    )
+
+    q: str
+    h: str
+    prefix: str = "_"
+
+    def steps(self) -> list[dict[str, str]]:
+        q, h, name = self.q, self.h, self.prefix
+        # NaN stands in for null, which spares every later operation a null check.
+        point = {f"_{axis}": f"coalesce({axis}, double('NaN'))" for axis in ("easting", "northing")}
+        rectangle = {
+            f"{name}column": f"coalesce(floor((_easting - ({ORIGIN_X}D - {q})) / (3D * {q})), 0L)",
+            f"{name}row": f"coalesce(floor((_northing - {ORIGIN_Y}D) / {h}), 0L)",
+        }
+        middle = {
+            f"{name}middle_x": f"{ORIGIN_X}D + 0.5D * {q} + 3D * {q} * {name}column",
+            f"{name}middle_y": f"{ORIGIN_Y}D + 0.5D * {h} + {h} * {name}row",
+            f"{name}tilt": f"2D * (({name}column ^ {name}row) & 1L) - 1D",
+        }
+        side = f"coalesce(signum({h} * (_easting - {name}middle_x) + {q} * {name}tilt * (_northing - {name}middle_y)), 0D)"
+        return [point, rectangle, middle, {f"{name}side": side}]
+
+    def x(self) -> str:
+        return self._unless_on_edge(f"int({self._x()})")
+
+    def y(self) -> str:
+        return self._unless_on_edge(f"int({self._y()})")
+
+    def id(self) -> str:
+        return self._unless_on_edge(cell_id(f"floor({self._x()})", f"floor({self._y()})"))
+
+    def _x(self) -> str:
+        return f"{self.prefix}middle_x + {self.q} * (1.5D * {self.prefix}side - 2D)"
+
+    def _y(self) -> str:
+        return f"{self.prefix}middle_y + 0.5D * {self.h} * {self.prefix}tilt * {self.prefix}side"
+
+    def _unless_on_edge(self, value: str) -> str:
+        return f"IF({self.prefix}side != 0D AND abs({self._y()} - _northing) < {self.h}, {value}, NULL)"
 
 
 def cell_id(x: str, y: str) -> str:

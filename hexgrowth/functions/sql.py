@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 from hexgrowth.functions import albers, hexagon, wkt
@@ -12,30 +15,6 @@ _RING = "ARRAY<STRUCT<lon: DOUBLE, lat: DOUBLE>>"
 # Wider cells would have west vertices beyond 32 bits.
 _WIDEST_KM = 1_000_000
 
-# Rounding to micrometres first keeps a width such as 0.3D * 3 from falling just short of a whole metre.
-_QUARTER_M = f"IF(width_km >= {NARROWEST_KM}D AND width_km <= {_WIDEST_KM}, rint(width_km * 1e9) / 4e6, NULL)"
-_CELL_SIZE = f"double(floor({_QUARTER_M})), double(ceil({_QUARTER_M} * sqrt(3D)))"
-
-# Signature and body of each function, helpers first. Passing a value to a helper computes it only once.
-_DEFINITIONS = {
-    "_hex_id_at(q DOUBLE, h DOUBLE, easting DOUBLE, northing DOUBLE) RETURNS STRING": hexagon.cell_id(
-        *hexagon.cell_of("easting", "northing", "q", "h")
-    ),
-    "_hex_id_on_cone(q DOUBLE, h DOUBLE, radius DOUBLE, angle DOUBLE) RETURNS STRING": (
-        f"_hex_id_at(q, h, {albers.easting('radius', 'angle')}, {albers.northing('radius', 'angle')})"
-    ),
-    "_hex_cone_radius(sine DOUBLE) RETURNS DOUBLE": albers.radius_of("sine"),
-    "_hex_ring(q DOUBLE, h DOUBLE, x INT, y INT) RETURNS " + _RING: (
-        f"IF(q + x + y IS NULL, NULL, {hexagon.ring_of('x', 'y', 'q', 'h')})"
-    ),
-    "hex_id(width_km DOUBLE, lon DOUBLE, lat DOUBLE) RETURNS STRING": (
-        f"_hex_id_on_cone({_CELL_SIZE}, _hex_cone_radius({albers.latitude_sine('lon', 'lat')}),"
-        f" {albers.angle_of('lon')})"
-    ),
-    "hex_polygon(width_km DOUBLE, x INT, y INT) RETURNS " + _RING: f"_hex_ring({_CELL_SIZE}, x, y)",
-    f"polygon_wkt(ring {_RING}) RETURNS STRING": wkt.polygon("ring"),
-}
-
 
 def register_functions(spark: SparkSession) -> None:
     """Define these temporary functions in the session. A width may be a literal or a column.
@@ -44,5 +23,33 @@ def register_functions(spark: SparkSession) -> None:
     - ``hex_polygon(width_km, x, y)``: the outline of a cell as seven ``struct<lon, lat>`` points.
     - ``polygon_wkt(ring)``: such an outline as well-known text.
     """
-    for signature, body in _DEFINITIONS.items():
+    for signature, body in _definitions().items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+
+
+def _definitions() -> dict[str, str]:
+    """The signature and body of each function, helpers first. An argument is computed once however it is used."""
+    # Rounding to micrometres first keeps a width such as 0.3D * 3 from falling just short of a whole metre.
+    quarter = f"IF(width_km >= {NARROWEST_KM}D AND width_km <= {_WIDEST_KM}, rint(width_km * 1e9) / 4e6, NULL)"
+    size = f"double(floor({quarter})), double(ceil({quarter} * sqrt(3D)))"
+    polar = f"_hex_cone_radius({albers.latitude_sine('lon', 'lat')}), {albers.angle_of('lon')}"
+    planar = f"{albers.easting('radius', 'angle')}, {albers.northing('radius', 'angle')}"
+    cell = hexagon.CellFormula("q", "h")
+    ring = hexagon.ring_of("x", "y", "q", "h")
+    return {
+        "_hex_cone_radius(sine DOUBLE) RETURNS DOUBLE": albers.radius_of("sine"),
+        "_hex_id_at(q DOUBLE, h DOUBLE, easting DOUBLE, northing DOUBLE) RETURNS STRING": _inlined(cell.id(), *cell.steps()),
+        "_hex_id_on_cone(q DOUBLE, h DOUBLE, radius DOUBLE, angle DOUBLE) RETURNS STRING": f"_hex_id_at(q, h, {planar})",
+        f"_hex_ring(q DOUBLE, h DOUBLE, x INT, y INT) RETURNS {_RING}": f"IF(q + x + y IS NULL, NULL, {ring})",
+        "hex_id(width_km DOUBLE, lon DOUBLE, lat DOUBLE) RETURNS STRING": f"_hex_id_on_cone({size}, {polar})",
+        f"hex_polygon(width_km DOUBLE, x INT, y INT) RETURNS {_RING}": f"_hex_ring({size}, x, y)",
+        f"polygon_wkt(ring {_RING}) RETURNS STRING": wkt.polygon("ring"),
+    }
+
+
+def _inlined(result: str, *steps: Mapping[str, str]) -> str:
+    """One expression in which the helper columns of the steps are written out."""
+    for step in reversed(steps):
+        for name, formula in step.items():
+            result = re.sub(rf"\b{name}\b", f"({formula})", result)
+    return result

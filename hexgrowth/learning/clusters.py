@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from hexgrowth.functions.measures import count_addresses, is_new
 from hexgrowth.grid import BASELINE_YEAR, Level
 from hexgrowth.learning.kmeans import fit_clusters, with_cluster
-from hexgrowth.operators.nearest import PLANE
-from hexgrowth.operators.projection import POSITION, project
+from hexgrowth.operators.projection import PLANE, POSITION, project
 from hexgrowth.operators.tagging import in_cell
 from hexgrowth.workspace import materialize
 

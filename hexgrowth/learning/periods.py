@@ -11,7 +11,7 @@ from hexgrowth.grid import BASELINE_YEAR, STANDARD
 from hexgrowth.learning.linear import fit_logistic
 from hexgrowth.operators.projection import POSITION, is_located, project
 from hexgrowth.operators.relational import spread_join
-from hexgrowth.operators.tagging import cell_columns
+from hexgrowth.operators.tagging import with_cell
 from hexgrowth.workspace import materialize
 
 _FOLDS = range(3)
@@ -29,16 +29,18 @@ def estimate_new(points: DataFrame, baseline_year: int = BASELINE_YEAR) -> DataF
     fold learns from the labels of the second with the evidence of the third, so nothing about an id's own date
     reaches its score, and the scores of dated points show how good those of undated ones are.
     """
-    areas = (F.xxhash64(*cell_columns(level.q, level.h).values()).alias(name) for name, level in _AREAS.items())
+    located = project(points.where(is_located()))
+    for area, level in _AREAS.items():
+        located = with_cell(located, level.q, level.h).withColumn(area, F.xxhash64("x", "y"))
     rows = materialize(
-        project(points.where(is_located())).select(
+        located.select(
             "gid",
             F.pmod(F.xxhash64("gnaf_pid"), F.lit(len(_FOLDS))).alias("fold"),
             (F.year("date_created") > baseline_year).alias("is_new"),
             F.coalesce(F.col("address").rlike("(?i)^ *LOT "), F.lit(False)).alias("is_lot"),
             F.coalesce(F.col("address").contains(","), F.lit(False)).alias("has_parts"),
             F.xxhash64(*POSITION).alias("site"),
-            *areas,
+            *_AREAS,
         )
     )
     described = rows

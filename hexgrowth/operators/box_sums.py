@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 from hexgrowth.functions.boxes import BOX
 from hexgrowth.operators.projection import is_located
 from hexgrowth.operators.relational import spread_join
-from hexgrowth.workspace import materialize_measured, task_count
+from hexgrowth.workspace import materialize, materialize_measured, task_count
 
 # Bounds the list of cuts and the table of running totals, which has four times its square in rows.
 _MAX_SLABS = 32_768
 
 
-def sum_in_boxes(boxes: DataFrame, points: DataFrame, weights: Sequence[str], slab_rows: int = 200_000) -> DataFrame:
-    """Add to each ordered box the sums of the integer ``weights`` of the points in it, borders included."""
+def sum_in_boxes(boxes: DataFrame, points: DataFrame, weights: Sequence[str], slab_rows: int = 100_000) -> DataFrame:
+    """Each distinct ordered box with the sums of the integer ``weights`` of the points in it, borders included."""
     sites = (
         points.where(is_located())
         .groupBy(F.col("longitude").cast("double").alias("x"), F.col("latitude").cast("double").alias("y"))
@@ -46,18 +46,19 @@ def sum_in_boxes(boxes: DataFrame, points: DataFrame, weights: Sequence[str], sl
     )
     marks, counted = materialize_measured(corners.unionByName(sites, allowMissingColumns=True).fillna(0))
     if not counted["rows"]:
-        return boxes.withColumns({name: F.lit(0).cast("long") for name in weights})
+        return boxes.select(*BOX).withColumns({name: F.lit(0).cast("long") for name in weights})
     slabs = min(max(math.ceil(counted["rows"] / slab_rows), task_count(boxes.sparkSession), 2), _MAX_SLABS)
     placed = _in_slabs_and_bands(marks, slabs)
     parts = _within_strips(placed, weights).unionByName(_in_whole_rectangles(placed, weights, 2 * slabs))
     signed = [F.sum(F.col("x_side") * F.col("y_side") * F.col(name)).alias(name) for name in weights]
-    return spread_join(boxes, parts.groupBy(*BOX).agg(*signed), BOX)
+    return parts.groupBy(*BOX).agg(*signed)
 
 
-def snapped_box(tolerance: float) -> dict[str, Column]:
-    """Box columns moved to round binary fractions, by at most ``tolerance`` times the width or height.
+def estimate_in_boxes(boxes: DataFrame, points: DataFrame, weights: Sequence[str], tolerance: float) -> DataFrame:
+    """Move each side of every box by less than ``tolerance`` times its width or height, and add the sums in it.
 
-    Boxes that differ by a few pixels become equal, and are then summed once.
+    The sides move to round binary fractions, so boxes that differ by a few pixels become equal and are summed
+    once. A box without width or height keeps those sides.
     """
 
     def snapped(side: str, extent: Column) -> Column:
@@ -65,7 +66,9 @@ def snapped_box(tolerance: float) -> dict[str, Column]:
         return F.when(extent.between(1e-9, 1e9), F.rint(F.col(side) / step) * step).otherwise(F.col(side))
 
     width, height = F.col("east") - F.col("west"), F.col("north") - F.col("south")
-    return {side: snapped(side, extent) for side, extent in zip(BOX, (width, height, width, height))}
+    sides = {side: snapped(side, extent) for side, extent in zip(BOX, (width, height, width, height))}
+    moved = materialize(boxes.withColumns(sides))
+    return spread_join(moved, sum_in_boxes(moved, points, weights), BOX)
 
 
 def _totals(weights: Sequence[str]) -> list[Column]:
@@ -97,46 +100,54 @@ def _in_slabs_and_bands(marks: DataFrame, slabs: int) -> DataFrame:
 
 
 def _within_strips(placed: DataFrame, weights: Sequence[str]) -> DataFrame:
-    carried = [*BOX, "x_side", "y_side", *weights]
+    carried = [*BOX, "x_side", "y_side"]
     weight_names = list(weights)
 
     def sweep(strip: pd.DataFrame) -> pd.DataFrame:
         is_corner = strip["y_side"] != 0
-        if is_corner.any():
-            by_x, by_y = np.lexsort((strip["tie"], strip["across"])), np.lexsort((strip["y_side"], strip["y"]))
-            strip[weight_names] = sums_before_in_both(by_x, by_y, strip[weight_names].to_numpy())
-        return strip.loc[is_corner, carried]
+        corners, points = strip[is_corner], strip.loc[~is_corner, ["across", "y", *weight_names]]
+        limits = (
+            np.where(corners[side] > 0, np.nextafter(corners[axis], np.inf), corners[axis])
+            for axis, side in (("across", "across_side"), ("y", "y_side"))
+        )
+        sums = sums_south_west(points["across"].to_numpy(), points["y"].to_numpy(), points[weight_names].to_numpy(), *limits)
+        return corners[carried].assign(**dict(zip(weight_names, sums.T)))
 
     strips = placed.selectExpr(
         *carried,
+        *weights,
         "y",
-        "stack(2, 0, slab, x, x_side, 1, band, double(slabs_west), -abs(x_side)) AS (direction, strip, across, tie)",
+        "stack(2, 0, slab, x, x_side, 1, band, double(slabs_west), -1) AS (direction, strip, across, across_side)",
     )
     return (
         strips.where("strip % 2 = 0")
         .repartition(task_count(placed.sparkSession), "direction", "strip")
         .groupBy("direction", "strip")
-        .applyInPandas(sweep, placed.select(*carried).schema)
+        .applyInPandas(sweep, placed.select(*carried, *weights).schema)
     )
 
 
-def sums_before_in_both(first_order: np.ndarray, second_order: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For each row of ``weights``, the sum of the rows that come before it in both orders.
+def sums_south_west(x: np.ndarray, y: np.ndarray, weights: np.ndarray, x_limits: np.ndarray, y_limits: np.ndarray) -> np.ndarray:
+    """For each pair of limits, the column sums of the weights of the points that are strictly below both.
 
-    Halves the second order again and again, keeping each part in the first order; at every split, a row of the
-    upper half gains the rows of the lower half that precede it.
+    This is a wavelet matrix (Claude, Navarro and Ordonez, 2015). A pair starts with the run of points left of
+    its x limit. The points are then split by each bit of their rank in y, from the highest; the pair takes the
+    lower part of its run whole where its own rank has that bit, and follows the part that it falls in.
     """
-    rank = np.argsort(second_order)[first_order]
-    by_rank = weights[second_order]
-    sums = np.zeros_like(by_rank)
-    for bit in reversed(range(len(rank).bit_length())):
-        upper = ((rank >> bit) & 1)[:, None]
-        lower_weights = by_rank[rank] * (1 - upper)
-        before = np.cumsum(lower_weights, axis=0) - lower_weights
-        part_start = (rank >> (bit + 1)) << (bit + 1)
-        sums[rank] += upper * (before - before[part_start])
-        rank = rank[np.argsort(rank >> bit, kind="stable")]
-    return sums[np.argsort(second_order)]
+    by_x = np.argsort(x)
+    distinct_limits, limit_ranks = np.unique(y_limits, return_inverse=True)
+    ranks, weights = np.searchsorted(distinct_limits, y[by_x], side="right"), weights[by_x]
+    runs = np.stack([np.zeros(len(x_limits), dtype=np.int64), np.searchsorted(x[by_x], x_limits)])
+    sums = np.zeros((len(x_limits), weights.shape[1]), dtype=weights.dtype)
+    for bit in reversed(range(len(distinct_limits).bit_length())):
+        is_lower, takes_lower = (ranks >> bit) % 2 == 0, ((limit_ranks + 1) >> bit) % 2 == 1
+        lower_first = np.argsort(~is_lower, kind="stable")
+        ranks, weights = ranks[lower_first], weights.take(lower_first, axis=0)
+        lower_runs = np.cumulative_sum(is_lower, include_initial=True)[runs]
+        totals = np.cumulative_sum(weights, axis=0, include_initial=True)
+        sums += takes_lower[:, None] * (totals[lower_runs[1]] - totals[lower_runs[0]])
+        runs = np.where(takes_lower, is_lower.sum() + runs - lower_runs, lower_runs)
+    return sums
 
 
 def _in_whole_rectangles(placed: DataFrame, weights: Sequence[str], strips: int) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from hexgrowth.functions import cell_ids, hexagon
 from hexgrowth.functions.levels import constant_rows, of_level
 from hexgrowth.grid import ORIGIN_X, ORIGIN_Y, STANDARD, Level
-from hexgrowth.operators.projection import project
+from hexgrowth.operators.projection import PLANE, project
 from hexgrowth.operators.relational import spread_join, with_settled_columns
-from hexgrowth.operators.tagging import CELL, cell_columns, in_cell, in_cells
+from hexgrowth.operators.tagging import CELL, in_cell, in_cells, with_cell
 
 
 def decode_ids(rows: DataFrame, hex_pid: str = "hex_pid") -> DataFrame:
@@ -103,11 +103,11 @@ def level_crosswalk(points: DataFrame, levels: Sequence[Level] = STANDARD) -> Da
         {"level": fine.index, "q": fine.q, "h": fine.h, "coarse_q": coarse.q, "coarse_h": coarse.h}
         for fine, coarse in zip(levels, levels[1:])
     )
-    both_cells = cell_columns("q", "h") | cell_columns("coarse_q", "coarse_h", "coarse_x", "coarse_y")
+    in_fine_cell = with_cell(project(points).select(*PLANE, sizes), "q", "h")
     shared = (
-        with_settled_columns(project(points).select("easting", "northing", sizes), both_cells)
+        with_cell(in_fine_cell, "coarse_q", "coarse_h", "coarse_x", "coarse_y")
         .where("x IS NOT NULL AND coarse_x IS NOT NULL")
-        .groupBy("level", *both_cells)
+        .groupBy(*CELL, "coarse_x", "coarse_y")
         .agg(F.count("*").alias("addresses"))
     )
     fine_cell = Window.partitionBy(*CELL)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from hexgrowth.functions.levels import constant_rows
 from hexgrowth.operators.components import connected_components
-from hexgrowth.operators.nearest import PLANE, with_nearest
-from hexgrowth.operators.projection import POSITION, is_located, project, squared_distance
+from hexgrowth.operators.nearest import with_nearest
+from hexgrowth.operators.projection import PLANE, POSITION, is_located, project, squared_distance
 from hexgrowth.operators.relational import spread_join
 from hexgrowth.workspace import materialize, materialize_measured, task_count
 

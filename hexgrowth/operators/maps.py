@@ -12,7 +12,8 @@ from hexgrowth.functions.boxes import bounds_meet_box, corner_columns, outline_m
 from hexgrowth.functions.zoom import FINEST_LEVEL_ZOOM, MAP_ZOOMS, decimals_at, level_at
 from hexgrowth.grid import STANDARD, Ladder
 from hexgrowth.operators.relational import spread_join, with_empty_groups, with_settled_columns
-from hexgrowth.operators.viewports import VIEW, cells_in_views
+from hexgrowth.operators.viewports import BLOCK, VIEW, blocks_in_views, in_blocks, join_block_cells
+from hexgrowth.workspace import materialize, task_count
 
 TILE = ("zoom", "tile_x", "tile_y")
 
@@ -28,11 +29,14 @@ def with_feature(cells: DataFrame) -> DataFrame:
 def view_features(views: DataFrame, cells: DataFrame, ladder: Ladder = STANDARD) -> DataFrame:
     """``cells_in_views`` with each cell's ``feature`` at the view's ``decimals``.
 
-    A feature is written once per precision in use, however many views show it.
+    A feature is written once per precision that its block is wanted at, however many views show it.
     """
-    precisions = views.select("level", "decimals").distinct()
-    features = cells.join(precisions, "level").withColumn("feature", geojson.feature(F.col("decimals")))
-    return cells_in_views(views, features, ladder, also_on=["decimals"])
+    cells = in_blocks(cells, ladder)
+    blocks = materialize(blocks_in_views(views, cells, ladder).select(*views.columns, "_block"))
+    tasks = task_count(views.sparkSession)
+    wanted = cells.join(blocks.select(*BLOCK, "decimals").distinct(), list(BLOCK)).repartition(tasks, "x", "y")
+    features = materialize(wanted.withColumn("feature", geojson.feature(F.col("decimals"))))
+    return join_block_cells(blocks, features, also_on=["decimals"])
 
 
 def view_collections(views: DataFrame, cells: DataFrame, ladder: Ladder = STANDARD) -> DataFrame:
@@ -51,7 +55,8 @@ def tile_collections(cells: DataFrame, ladder: Ladder = STANDARD) -> DataFrame:
     corners = corner_columns()
     features = with_settled_columns(
         _at_their_zooms(cells.where(ring_is_whole()), ladder),
-        corners | {"feature": geojson.feature(decimals_at(F.col("zoom")))},
+        {"_decimals": decimals_at(F.col("zoom"))},
+        corners | {"feature": geojson.feature(F.col("_decimals"))},
     )
     tiles = F.pow(2.0, "zoom")
 

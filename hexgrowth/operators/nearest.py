@@ -15,12 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hexgrowth.functions.albers import double
-from hexgrowth.operators.projection import squared_distance
+from hexgrowth.operators.projection import PLANE, squared_distance
 from hexgrowth.operators.relational import spread_join, with_settled_columns
 from hexgrowth.workspace import materialize, materialize_measured, task_count
 
-PLANE = ("easting", "northing")
-
 # Up to this many target positions are written into the query as constants, which needs no shuffle at all.
 _FEW_TARGETS = 32
 

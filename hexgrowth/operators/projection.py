@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexgrowth.functions import albers
+from hexgrowth.operators.relational import with_settled_columns
 
 POSITION = ("longitude", "latitude")
+PLANE = ("easting", "northing")
 
 
 def is_located(lon: str = "longitude", lat: str = "latitude") -> Column:
@@ -17,9 +19,9 @@ def is_located(lon: str = "longitude", lat: str = "latitude") -> Column:
 
 def project(points: DataFrame, lon: str = "longitude", lat: str = "latitude") -> DataFrame:
     """Add the unrounded ``easting`` and ``northing``; both are null for a point that is not located."""
-    polar = {"_radius": albers.radius_of(albers.latitude_sine(lon, lat)), "_angle": albers.angle_of(lon)}
+    polar = {"_radius": albers.radius_of("_sine"), "_angle": albers.angle_of(lon)}
     planar = {"easting": albers.easting(*polar), "northing": albers.northing(*polar)}
-    return _with_formulas(points, polar, planar).drop(*polar)
+    return with_settled_columns(points, {"_sine": albers.latitude_sine(lon, lat)}, polar, planar)
 
 
 def unproject(points: DataFrame, easting: str = "easting", northing: str = "northing") -> DataFrame:
@@ -27,16 +29,10 @@ def unproject(points: DataFrame, easting: str = "easting", northing: str = "nort
     cone = {"_east": albers.meridian_offset(easting, northing), "_sine": albers.authalic_sine(easting, northing)}
     sphere = {"_authalic": albers.authalic_latitude(*cone)}
     degrees = {"longitude": albers.longitude("_east", "_authalic"), "latitude": albers.latitude("_authalic")}
-    return _with_formulas(points, cone, sphere, degrees).drop(*cone, *sphere)
+    return with_settled_columns(points, cone, sphere, degrees)
 
 
 def squared_distance(easting: Column | float, northing: Column | float) -> Column:
     """The squared distance in metres from a row's ``easting`` and ``northing`` to another point."""
     east, north = F.col("easting") - easting, F.col("northing") - northing
     return east * east + north * north
-
-
-def _with_formulas(rows: DataFrame, *steps: dict[str, str]) -> DataFrame:
-    for step in steps:
-        rows = rows.withColumns({name: F.expr(formula) for name, formula in step.items()})
-    return rows

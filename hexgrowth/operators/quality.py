@@ -13,7 +13,7 @@ from hexgrowth.functions.text import normalised
 from hexgrowth.grid import STANDARD, Level
 from hexgrowth.operators.medians import exact_medians
 from hexgrowth.operators.projection import is_located, project, squared_distance
-from hexgrowth.operators.relational import spread_join
+from hexgrowth.operators.relational import spread_join, with_settled_columns
 from hexgrowth.operators.tagging import tag_points
 from hexgrowth.workspace import materialize, materialize_measured
 
@@ -81,11 +81,16 @@ def address_problems(points: DataFrame, dates: DataFrame, level: Level = STANDAR
 
 
 def duplicate_addresses(points: DataFrame, level: Level = STANDARD[0]) -> DataFrame:
-    """The addresses that a locality holds under several ids, ignoring case and spacing."""
+    """The addresses that a locality holds under several ids, ignoring case and spacing.
+
+    Nearly all addresses occur once, so a count of their hashes first picks out the few worth grouping.
+    """
     address = ["locality_pid", "address_key"]
-    keyed = tag_points(points.where(F.col("locality_pid").isNotNull() & (F.trim("address") != "")), level)
+    usable = points.where(F.col("locality_pid").isNotNull() & (F.trim("address") != ""))
+    keyed = with_settled_columns(usable, {"address_key": normalised("address")}).withColumn("hash", F.xxhash64(*address))
+    repeated = materialize(keyed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
     groups = (
-        keyed.withColumn("address_key", normalised("address"))
+        tag_points(spread_join(keyed, repeated, ["hash"]), level)
         .groupBy(*address)
         .agg(
             F.count_distinct("gnaf_pid").alias("ids"),

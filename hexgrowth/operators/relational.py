@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from hexgrowth.functions.levels import constant_rows
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under the names that they are keyed by, for ``select`` or ``agg``."""
+    return [value.alias(name) for name, value in columns.items()]
+
+
 def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution can split over many tasks.
 
@@ -23,19 +28,25 @@ def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     return joined.drop("_digest")
 
 
-def with_settled_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add or replace costly columns so that each is computed once per row.
+def with_settled_columns(rows: DataFrame, *steps: Mapping[str, Column | str]) -> DataFrame:
+    """Add or replace the costly columns of the last step, so that each is computed once per row.
+
+    Earlier steps are helper columns that are dropped again. Values are columns or SQL expression text.
 
     Spark moves a filter below a projection by pasting the column's whole formula into it, once per mention.
     It cannot do that with the output of a generator, so the values pass through one that yields a single row.
-    Filters on other columns still reach the scan.
+    Filters on other columns still reach the scan. The generator also starts a new method in the generated
+    code, which keeps methods short enough for the JVM to compile.
     """
-    drafts = {f"_draft_{name}": value for name, value in columns.items()}
-    settled = ", ".join(f"'{name}', _draft_{name}" for name in columns)
-    return rows.withColumns(drafts).selectExpr(
-        f"* EXCEPT ({', '.join([*drafts, *(name for name in rows.columns if name in columns)])})",
-        f"inline(array(named_struct({settled})))",
-    )
+    *helpers, results = steps
+    kept = [f"`{name}`" for name in rows.columns if name not in results]
+    for step in (*helpers, {f"_draft_{name}": value for name, value in results.items()}):
+        if all(isinstance(value, str) for value in step.values()):
+            rows = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in step.items()))
+        else:
+            rows = rows.withColumns({name: F.expr(value) if isinstance(value, str) else value for name, value in step.items()})
+    fields = ", ".join(f"'{name}', _draft_{name}" for name in results)
+    return rows.selectExpr(*kept, f"inline(array(named_struct({fields})))")
 
 
 def top_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, rank: str) -> DataFrame:

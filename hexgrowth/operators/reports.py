@@ -16,8 +16,8 @@ from hexgrowth.grid import BASELINE_YEAR, STANDARD, Level
 from hexgrowth.operators.growth import COUNTS, growth_cells, stock_counts, with_growth
 from hexgrowth.operators.nearest import with_nearest
 from hexgrowth.operators.projection import POSITION, is_located, project
-from hexgrowth.operators.relational import most_frequent, spread_join, top_rows, with_empty_groups
-from hexgrowth.operators.tagging import CELL, cell_columns, in_cell, in_cells, tag_points, tag_projected
+from hexgrowth.operators.relational import most_frequent, named, spread_join, top_rows, with_empty_groups
+from hexgrowth.operators.tagging import CELL, in_cell, in_cells, tag_points, tag_wide_coordinates
 from hexgrowth.workspace import materialize
 
 
@@ -190,22 +190,15 @@ def adaptive_cells(
     Addresses that share their cell at every level share their fate. They are first merged into a patch, for
     which any one of their positions can stand.
     """
-    all_cells = {}
-    for level in levels:
-        all_cells |= cell_columns(level.q, level.h, f"x{level.index}", f"y{level.index}")
-    plane = ["easting", "northing"]
-    patches = materialize(
-        project(addresses.where(is_located()))
-        .withColumns(all_cells)
-        .groupBy(*all_cells)
-        .agg(
-            *(F.first(axis).alias(axis) for axis in plane),
-            count_addresses().alias("assigned"),
-            count_addresses(is_new(baseline_year)).alias("assigned_new"),
-        )
-        .select(*plane, "assigned", "assigned_new")
-    )
-    tagged = tag_projected(patches, levels)
+    wide = tag_wide_coordinates(addresses, levels)
+    merged = {
+        **{axis: F.first(axis) for axis in POSITION},
+        "assigned": count_addresses(),
+        "assigned_new": count_addresses(is_new(baseline_year)),
+    }
+    all_cells = wide.drop(*addresses.columns).columns
+    patches = materialize(wide.groupBy(*all_cells).agg(*named(merged)).select(*merged))
+    tagged = in_cells(patches, levels)
     eligible = (
         tagged.groupBy(*CELL)
         .agg(F.sum("assigned").alias("count_current"))

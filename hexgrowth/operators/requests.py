@@ -47,23 +47,20 @@ def parse_requests(log: DataFrame, ladder: Ladder = STANDARD) -> DataFrame:
     ``status`` is ``ok``, ``invalid`` if a parameter is missing or no plain number, or ``other`` for any other
     path. The view is null unless the status is ``ok``. Of a repeated parameter the first counts.
     """
-    url = F.col("request_url")
-    is_data_request = (url == DATA_PATH) | url.startswith(f"{DATA_PATH}?")
-    values = {side: _parameter(side, _PLAIN_DECIMAL).cast("double") for side in BOX}
-    parsed = with_settled_columns(log, values | {"zoom": _parameter("zoom", _SMALL_INTEGER).cast("int")})
-    is_ok = viewport_problem().isNull()
-    view = {name: F.when(is_ok, value) for name, value in (ordered_box(*BOX) | {"zoom": F.col("zoom")}).items()}
+    query = f"IF(startswith(request_url, '{DATA_PATH}?'), '&' || substr(request_url, {len(DATA_PATH) + 2}), NULL)"
+    texts = {f"_{name}": f"try_url_decode(regexp_extract(_query, '&{key}=([^&]*)'))" for name, key in PARAMETERS.items()}
+    numbers = {side: f"IF(_{side} RLIKE r'{_PLAIN_DECIMAL}', double(_{side}), NULL)" for side in BOX}
+    numbers["zoom"] = f"IF(_zoom RLIKE r'{_SMALL_INTEGER}', int(_zoom), NULL)"
+    parsed = with_settled_columns(log, {"_query": query}, texts, numbers)
+
+    is_ok, is_data_request = F.col("_is_ok"), F.substring_index("request_url", "?", 1) == DATA_PATH
     status = F.when(is_ok, "ok").when(is_data_request, "invalid").otherwise("other")
-    return with_zoom_settings(with_settled_columns(parsed, {"status": status} | view), ladder)
+    view = {name: F.when(is_ok, value) for name, value in (ordered_box(*BOX) | {"zoom": F.col("zoom")}).items()}
+    judged = with_settled_columns(parsed, {"_is_ok": viewport_problem().isNull()}, {"status": status} | view)
+    return with_zoom_settings(judged, ladder)
 
 
 def logged_views(log: DataFrame, ladder: Ladder = STANDARD) -> DataFrame:
     """The views in an access log, each ``log_id`` once, with who asked for them and when."""
     parsed = parse_requests(log, ladder).where(F.col("status") == "ok")
     return parsed.select("log_id", "visitor_id", "requested_at", "zoom", "level", *BOX).dropDuplicates(["log_id"])
-
-
-def _parameter(column: str, form: str) -> Column:
-    """The decoded first value of a data request's parameter; null if it is missing or not of the given form."""
-    first = rf"(?s)\A{DATA_PATH}\?(?:.*?&)??{PARAMETERS[column]}=([^&]*)"
-    return F.regexp_substr(F.try_url_decode(F.regexp_extract("request_url", first, 1)), F.lit(form))

@@ -5,16 +5,18 @@ A point has no cell if it is not located or lies exactly on an edge or a vertex.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 from itertools import product
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hexgrowth.functions import hexagon
+from hexgrowth.functions.hexagon import CellFormula
 from hexgrowth.functions.levels import constant_rows
 from hexgrowth.grid import ORIGIN_X, ORIGIN_Y, STANDARD, Level
-from hexgrowth.operators.projection import project
+from hexgrowth.operators.projection import PLANE, project
 from hexgrowth.operators.relational import with_settled_columns
 
 CELL = ("level", "x", "y")
@@ -22,27 +24,30 @@ CELL = ("level", "x", "y")
 # Projected coordinates beyond this many metres are mistakes, and their cells might not fit 32 bits.
 FARTHEST_M = 1_000_000_000
 
+# The JVM interprets a method of over 8000 bytes, several times more slowly. Five levels stay well below that.
+_LEVELS_PER_METHOD = 5
 
-def cell_columns(q: int | str, h: int | str, x: str = "x", y: str = "y") -> dict[str, Column]:
-    """The cell of a row's ``easting`` and ``northing``, for a size given as numbers or as column names."""
-    formulas = hexagon.cell_of("easting", "northing", f"double({q})", f"double({h})")
-    return {name: F.expr(formula) for name, formula in zip((x, y), formulas)}
+
+def with_cell(points: DataFrame, q: int | str, h: int | str, x: str = "x", y: str = "y") -> DataFrame:
+    """Add the cell of each projected point, for a cell size given as numbers or as the names of columns."""
+    formula = CellFormula(f"double({q})", f"double({h})")
+    return with_settled_columns(points, *formula.steps(), {x: formula.x(), y: formula.y()})
 
 
 def tag_projected(points: DataFrame, levels: Sequence[Level] = STANDARD) -> DataFrame:
     """One row per projected point and level, with its ``level``, ``x`` and ``y``."""
     sizes = constant_rows({"level": level.index, "_q": level.q, "_h": level.h} for level in levels)
-    return with_settled_columns(points.select("*", sizes), cell_columns("_q", "_h")).drop("_q", "_h")
+    return with_cell(points.select("*", sizes), "_q", "_h").drop("_q", "_h")
 
 
 def tag_levels(points: DataFrame, levels: Sequence[Level] = STANDARD) -> DataFrame:
     """One row per point and level, with its ``level``, ``x`` and ``y``. The last two are null without a cell."""
-    return tag_projected(project(points), levels).drop("easting", "northing")
+    return tag_projected(project(points), levels).drop(*PLANE)
 
 
 def tag_points(points: DataFrame, level: Level = STANDARD[0]) -> DataFrame:
     """Add the ``x`` and ``y`` of each point's cell at one level, null without a cell."""
-    return with_settled_columns(project(points), cell_columns(level.q, level.h)).drop("easting", "northing")
+    return with_cell(project(points), level.q, level.h).drop(*PLANE)
 
 
 def in_cells(points: DataFrame, levels: Sequence[Level] = STANDARD) -> DataFrame:
@@ -62,11 +67,12 @@ def with_hex_pid(points: DataFrame, level: Level = STANDARD[0]) -> DataFrame:
 
 def tag_wide(points: DataFrame, levels: Sequence[Level] = STANDARD) -> DataFrame:
     """Add one column of text ids per level, named after its width: ``hex_pid_0_3``, ``hex_pid_0_6``, ..."""
-    ids = {
-        level.id_column: F.expr(hexagon.cell_id(*hexagon.cell_of("easting", "northing", f"{level.q}D", f"{level.h}D")))
-        for level in levels
-    }
-    return project(points).withColumns(ids).drop("easting", "northing")
+    return _side_by_side(points, levels, lambda level, cell: {level.id_column: cell.id()})
+
+
+def tag_wide_coordinates(points: DataFrame, levels: Sequence[Level] = STANDARD) -> DataFrame:
+    """Add two integer columns per level, named after its width: ``x_0_3``, ``y_0_3``, ``x_0_6``, ..."""
+    return _side_by_side(points, levels, lambda level, cell: {f"x_{level.label}": cell.x(), f"y_{level.label}": cell.y()})
 
 
 def classify_projected(points: DataFrame, levels: Sequence[Level] = STANDARD) -> DataFrame:
@@ -74,7 +80,7 @@ def classify_projected(points: DataFrame, levels: Sequence[Level] = STANDARD) ->
 
     The coordinates of an invalid point become null.
     """
-    checked = points.withColumns({axis: F.when(_is_plausible(), F.col(axis)) for axis in ("easting", "northing")})
+    checked = points.withColumns({axis: F.when(_is_plausible(), F.col(axis)) for axis in PLANE})
     status = F.when(F.col("easting").isNull(), "invalid").when(F.col("x").isNull(), "boundary").otherwise("inside")
     return tag_projected(checked, levels).withColumn("status", status)
 
@@ -103,5 +109,18 @@ def candidate_cells(points: DataFrame, level: Level = STANDARD[0]) -> DataFrame:
     )
 
 
+def _side_by_side(
+    points: DataFrame, levels: Sequence[Level], columns_of: Callable[[Level, CellFormula], dict[str, str]]
+) -> DataFrame:
+    tagged = project(points)
+    for first in range(0, len(levels), _LEVELS_PER_METHOD):
+        recipes = []
+        for level in levels[first : first + _LEVELS_PER_METHOD]:
+            cell = CellFormula(f"{level.q}D", f"{level.h}D", f"_{level.label}_")
+            recipes.append([*cell.steps(), columns_of(level, cell)])
+        tagged = with_settled_columns(tagged, *(reduce(or_, step) for step in zip(*recipes)))
+    return tagged.drop(*PLANE)
+
+
 def _is_plausible() -> Column:
     return (F.abs("easting") <= FARTHEST_M) & (F.abs("northing") <= FARTHEST_M)

@@ -2,6 +2,10 @@
 
 ``views`` have a ``level`` and an ordered box. ``cells`` are growth cells with polygons; they are read more
 than once, so pass a stored or materialized table.
+
+Cells are grouped into blocks of at most 256. A view first finds the blocks whose bounds it meets, and then
+joins to their cells. Both steps are equi-joins whose work follows the number of matches, and sums over a view
+skip the second step for every block that it covers whole.
 """
 
 from __future__ import annotations
@@ -9,11 +13,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexgrowth.functions import cell_ids
-from hexgrowth.functions.boxes import BOX, bounds_meet_box, corner_columns, outline_meets_box, ring_is_whole
+from hexgrowth.functions.boxes import BOUNDS, BOX, bounds_meet_box, corner_columns, outline_meets_box, ring_is_whole
 from hexgrowth.functions.levels import of_level
 from hexgrowth.functions.measures import is_baseline
 from hexgrowth.grid import BASELINE_YEAR, STANDARD, Level
@@ -26,13 +30,16 @@ from hexgrowth.operators.tagging import CELL
 from hexgrowth.workspace import materialize, task_count
 
 VIEW = ("level", *BOX)
+BLOCK = ("level", "_block")
 
-# The join works on square tiles about sixteen cells across; this is their side in degrees per metre of q.
-_TILE_DEGREES_PER_Q = 16 * 3 / 111_000
+_BLOCK_SIDE = 16
+_METRES_PER_DEGREE = 111_000
 
-# Each tier of the tile directory merges 4 x 4 tiles of the tier below.
+# Each tier of the block directory has tiles 2**2 times as wide as the tier below.
 _TIER_BITS = 2
 
+_BEST_FIRST = "struct(-difference AS rank, x, y)"
+
 
 def cells_in_box(cells: DataFrame, west: float, south: float, east: float, north: float) -> DataFrame:
     """The cells whose outline meets one box. The test on the bounds is pushed into the scan."""
@@ -45,29 +52,10 @@ def cells_in_box(cells: DataFrame, west: float, south: float, east: float, north
     return with_settled_columns(near, corners).where(outline_meets_box()).drop(*box, *corners)
 
 
-def cells_in_views(
-    views: DataFrame, cells: DataFrame, levels: Sequence[Level] = STANDARD, also_on: Sequence[str] = ()
-) -> DataFrame:
-    """One row per view and cell of its level whose outline meets its box, with the columns of both.
-
-    Both sides are cut into tiles and joined on the tile. A tile holds a few hundred cells at most, so the work
-    follows the number of matches. A pair counts only in the tile where the overlap of the two begins, which
-    spares a ``distinct``.
-    """
-    corners = corner_columns()
-    tiled_cells = (
-        _with_tile_range(cells.where(ring_is_whole()), levels, "_cell", "min_lon", "min_lat", "max_lon", "max_lat")
-        .withColumn("_column", F.explode(F.sequence("_cell.west", "_cell.east")))
-        .withColumn("_row", F.explode(F.sequence("_cell.south", "_cell.north")))
-    )
-    spread_views = _with_tile_range(views.repartition(task_count(views.sparkSession)), levels, "_view", *BOX)
-    tiled_views = _in_occupied_tiles(spread_views, tiled_cells.select("level", "_column", "_row").distinct(), levels)
-    return (
-        tiled_views.join(with_settled_columns(tiled_cells, corners), ["level", "_column", "_row", *also_on])
-        .where("_column = greatest(_view.west, _cell.west) AND _row = greatest(_view.south, _cell.south)")
-        .where(bounds_meet_box() & outline_meets_box())
-        .drop("_view", "_cell", "_column", "_row", *corners)
-    )
+def cells_in_views(views: DataFrame, cells: DataFrame, levels: Sequence[Level] = STANDARD) -> DataFrame:
+    """One row per view and cell of its level whose outline meets its box, with the columns of both."""
+    cells = in_blocks(cells, levels)
+    return join_block_cells(blocks_in_views(views, cells, levels).select(*views.columns, "_block"), cells)
 
 
 def summarise_views(views: DataFrame, cells: DataFrame, levels: Sequence[Level] = STANDARD) -> DataFrame:
@@ -75,12 +63,17 @@ def summarise_views(views: DataFrame, cells: DataFrame, levels: Sequence[Level]
 
     Equal views, such as the one that the map opens with, are answered once.
     """
-    shown = cells_in_views(views.select(*VIEW).distinct(), cells, levels)
-    best_first = F.struct((-F.col("difference")).alias("rank"), "x", "y")
-    answers = shown.groupBy(*VIEW).agg(
-        F.count("*").alias("cells"), F.sum("difference").alias("new_addresses"), F.min(best_first).alias("_top")
+    cells = in_blocks(cells, levels)
+    blocks = blocks_in_views(views.select(*VIEW).distinct(), cells, levels)
+    is_covered = F.expr("west <= min_lon AND max_lon <= east AND south <= min_lat AND max_lat <= north")
+    singles = join_block_cells(blocks.where(~is_covered).select(*VIEW, "_block"), cells)
+    answers = (
+        singles.selectExpr(*VIEW, "1L AS cells", "difference", f"{_BEST_FIRST} AS top")
+        .unionByName(blocks.where(is_covered).select(*VIEW, "cells", "difference", "top"))
+        .groupBy(*VIEW)
+        .agg(F.sum("cells").alias("cells"), F.sum("difference").alias("new_addresses"), F.min("top").alias("top"))
+        .select(*VIEW, "cells", "new_addresses", cell_ids.encode("top.x", "top.y").alias("top_hex_pid"))
     )
-    answers = answers.withColumn("top_hex_pid", cell_ids.encode("_top.x", "_top.y")).drop("_top")
     return spread_join(views, answers, VIEW, "left").fillna(0, ["cells", "new_addresses"])
 
 
@@ -93,17 +86,33 @@ def true_and_shown_growth(
     """
     addresses = materialize(addresses.where(is_located()).select(*POSITION, "year_added", "copies"))
     cells = materialize(with_polygon(growth_cells(addresses, levels, baseline_year), levels))
-    weights = {"count_baseline": F.col("copies") * is_baseline(baseline_year).cast("int"), "count_current": F.col("copies")}
-    counted = sum_in_boxes(views.select(*BOX).distinct(), addresses.withColumns(weights), list(weights))
-    shown = summarise_views(views, cells, levels).select(*views.columns, F.col("new_addresses").alias("shown_difference"))
-    return with_growth(spread_join(shown, counted, BOX))
+    copies = F.col("copies")
+    weights = {"count_baseline": F.when(is_baseline(baseline_year), copies).otherwise(0), "count_current": copies}
+    shown = summarise_views(views, cells, levels).selectExpr(*views.columns, "new_addresses AS shown_difference")
+    return with_growth(spread_join(shown, sum_in_boxes(views, addresses.withColumns(weights), list(weights)), BOX))
 
 
 def view_demand(views: DataFrame, cells: DataFrame, levels: Sequence[Level] = STANDARD) -> DataFrame:
-    """Add to every cell how many ``views`` and distinct ``visitors`` saw it, and when it was last seen."""
-    repeated = views.groupBy(*VIEW, "visitor_id").agg(F.count("*").alias("views"), F.max("requested_at").alias("last"))
+    """Add to every cell how many ``views`` and distinct ``visitors`` saw it, and when it was last seen.
+
+    Only the sides of a box that cut through a block matter to it. With the others moved to the ends of the
+    Earth, most of a visitor's views of a block become equal and are merged before they meet its cells.
+    """
+    blocked = in_blocks(cells, levels)
+    cutting_sides = {
+        "west": F.expr("IF(west <= min_lon, -180D, west)"),
+        "south": F.expr("IF(south <= min_lat, -90D, south)"),
+        "east": F.expr("IF(east >= max_lon, 180D, east)"),
+        "north": F.expr("IF(north >= max_lat, 90D, north)"),
+    }
+    merged = (
+        blocks_in_views(views.select(*VIEW, "visitor_id", "requested_at"), blocked, levels)
+        .withColumns(cutting_sides)
+        .groupBy(*VIEW, "_block", "visitor_id")
+        .agg(F.count("*").alias("views"), F.max("requested_at").alias("last"))
+    )
     demand = (
-        cells_in_views(repeated, cells, levels)
+        join_block_cells(merged, blocked)
         .groupBy(*CELL)
         .agg(
             F.sum("views").alias("views"),
@@ -114,37 +123,63 @@ def view_demand(views: DataFrame, cells: DataFrame, levels: Sequence[Level] = ST
     return cells.join(demand, list(CELL), "left").fillna(0, ["views", "visitors"])
 
 
-def _with_tile_range(rows: DataFrame, levels: Sequence[Level], name: str, *sides: str) -> DataFrame:
-    """Add a struct with the first and last column and row of the tiles that a rectangle in degrees touches."""
-    size = of_level(levels, "q") * _TILE_DEGREES_PER_Q
+def in_blocks(cells: DataFrame, levels: Sequence[Level] = STANDARD) -> DataFrame:
+    """The cells that have a whole outline, with the number of their ``_block``."""
+    across = F.floor(F.col("x") / (3 * _BLOCK_SIDE * of_level(levels, "q").cast("long")))
+    up = F.floor(F.col("y") / (2 * _BLOCK_SIDE * of_level(levels, "h").cast("long")))
+    return cells.where(ring_is_whole()).withColumn("_block", across * 2**32 + up)
 
-    def tile(side: str, limit: int) -> Column:
-        return F.floor(F.expr(f"greatest(-{limit}D, least({limit}D, {side})) + {limit}") / size).cast("int")
 
-    tiles = (tile(side, limit).alias(field) for side, limit, field in zip(sides, (180, 90, 180, 90), BOX))
-    return with_settled_columns(rows, {name: F.struct(*tiles)})
+def blocks_in_views(views: DataFrame, cells: DataFrame, levels: Sequence[Level] = STANDARD) -> DataFrame:
+    """One row per view and block of ``in_blocks`` whose bounds meet its box, with the block's bounds and totals.
 
-
-def _in_occupied_tiles(views: DataFrame, occupied: DataFrame, levels: Sequence[Level]) -> DataFrame:
-    """One row per view and occupied tile in its range.
-
-    Listing all tiles of a box would make millions of rows for one that spans the globe at street level. So a
-    view asks a directory of the occupied tiles, at the tier where at most three by three entries cover it.
+    Listing all fine tiles of a box would make millions of rows for one that spans the globe at street level.
+    So blocks are filed under tiles of every size, and a view asks for the at most nine tiles that suit it.
     """
-    tiles_around_globe = 360 / (min(level.q for level in levels) * _TILE_DEGREES_PER_Q)
-    shifts = list(range(0, math.ceil(tiles_around_globe).bit_length() + _TIER_BITS, _TIER_BITS))
-    directory = occupied.select("*", F.explode(F.lit(shifts)).alias("_shift")).selectExpr(
-        "*", "shiftright(_column, _shift) AS _entry_column", "shiftright(_row, _shift) AS _entry_row"
+    blocks = cells.groupBy(*BLOCK).agg(
+        *(extreme(bound).alias(bound) for bound, extreme in zip(BOUNDS, (F.min, F.min, F.max, F.max))),
+        F.count("*").alias("cells"),
+        F.sum("difference").alias("difference"),
+        F.min(F.expr(_BEST_FIRST)).alias("top"),
     )
+    tiles_around_globe = math.ceil(360 * _METRES_PER_DEGREE / (3 * _BLOCK_SIDE * min(level.q for level in levels)))
+    every_tier = f"explode(sequence(0, {tiles_around_globe.bit_length() + _TIER_BITS}, {_TIER_BITS}))"
     span = "greatest(_view.east - _view.west, _view.north - _view.south, 2)"
-    asking = (
-        views.selectExpr("*", f"int({_TIER_BITS} * ceil(log2({span} / 2) / {_TIER_BITS})) AS _shift")
-        .selectExpr("*", "explode(sequence(_view.west >> _shift, _view.east >> _shift)) AS _entry_column")
-        .selectExpr("*", "explode(sequence(_view.south >> _shift, _view.north >> _shift)) AS _entry_row")
+    fitting_tier = f"int({_TIER_BITS} * ceil(log2({span} / 2) / {_TIER_BITS}))"
+    directory = _in_tiles(blocks, levels, "_bounds", BOUNDS, every_tier)
+    asking = _in_tiles(views, levels, "_view", BOX, fitting_tier)
+    # A pair counts only in the tile where the overlap of the two begins, which spares a distinct.
+    return (
+        asking.join(directory, ["level", "_shift", "_column", "_row"])
+        .where("greatest(_view.west, _bounds.west) >> _shift = _column")
+        .where("greatest(_view.south, _bounds.south) >> _shift = _row")
+        .where(bounds_meet_box())
+        .drop("_view", "_bounds", "_shift", "_column", "_row")
+    )
+
+
+def join_block_cells(view_blocks: DataFrame, cells: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+    """From pairs of a view and a ``_block`` to the cells of that block whose outline meets the view's box."""
+    corners = corner_columns()
+    # Each pair fans out to hundreds of cells, so even a small table of them is worth all the cores.
+    dealt_out = view_blocks.repartition(task_count(cells.sparkSession), *view_blocks.columns)
+    pairs = dealt_out.join(with_settled_columns(cells, corners), [*BLOCK, *also_on])
+    return pairs.where(bounds_meet_box() & outline_meets_box()).drop("_block", *corners)
+
+
+def _in_tiles(rows: DataFrame, levels: Sequence[Level], name: str, sides: Sequence[str], shift: str) -> DataFrame:
+    """One row per tile that a rectangle in degrees touches, for tiles ``2**shift`` times as wide as a block.
+
+    The struct ``name`` holds the rectangle's range in the smallest tiles.
+    """
+    degrees = of_level(levels, "q") * (3 * _BLOCK_SIDE / _METRES_PER_DEGREE)
+    limits = ", ".join(
+        f"int((greatest(-{limit}D, least({limit}D, {side})) + {limit}) / _degrees) AS {field}"
+        for side, limit, field in zip(sides, (180, 90, 180, 90), BOX)
     )
-    entry = ["_shift", "_entry_column", "_entry_row"]
     return (
-        asking.join(directory, ["level", *entry])
-        .where("_column >= _view.west AND _column <= _view.east AND _row >= _view.south AND _row <= _view.north")
-        .drop(*entry)
+        with_settled_columns(rows, {"_degrees": degrees}, {name: f"struct({limits})"})
+        .selectExpr("*", f"{shift} AS _shift")
+        .selectExpr("*", f"explode(sequence({name}.west >> _shift, {name}.east >> _shift)) AS _column")
+        .selectExpr("*", f"explode(sequence({name}.south >> _shift, {name}.north >> _shift)) AS _row")
     )

@@ -18,7 +18,7 @@ from hexgrowth.operators.tagging import tag_wide
 from hexgrowth.plans.store import GrowthTables, ready_to_store, tagged_table
 from hexgrowth.sources.register import read_source, source_fingerprint
 from hexgrowth.sources.tables import Table
-from hexgrowth.workspace import materialize_measured
+from hexgrowth.workspace import across_cores, materialize_measured
 
 logger = logging.getLogger(__name__)
 
@@ -73,7 +73,7 @@ def run_build(spark: SparkSession, options: BuildOptions) -> BuildReport:
 
 def build_tagged_table(spark: SparkSession, options: BuildOptions) -> Table:
     """Replace the tagged table. Its properties count the addresses without a cell under each id column's name."""
-    points = read_source(spark, options.points, "address_principals", POINT_COLUMNS)
+    points = across_cores(read_source(spark, options.points, "address_principals", POINT_COLUMNS))
     dates = read_source(spark, options.dates, "address_detail", DATE_COLUMNS)
     rows = require_values(tagged_addresses(points, dates, options.ladder), ["gid", "gnaf_pid", "alias_principal"])
     untagged = {level.id_column: F.count_if(F.isnull(level.id_column)) for level in options.ladder}

@@ -11,7 +11,7 @@ from hexgrowth.functions.measures import is_new
 from hexgrowth.grid import BASELINE_YEAR, STANDARD
 from hexgrowth.operators import maps, requests, summaries, viewports
 from hexgrowth.operators.addresses import preview
-from hexgrowth.operators.box_sums import snapped_box, sum_in_boxes
+from hexgrowth.operators.box_sums import estimate_in_boxes
 from hexgrowth.operators.cells import with_polygon
 from hexgrowth.operators.growth import COUNTS, MEASURES, look_up_cells
 from hexgrowth.operators.tagging import CELL
@@ -99,9 +99,9 @@ def cell_view_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_viewport_totals(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
     """The new addresses on screen for every logged request, with each border off by less than ``tolerance``."""
     inputs = Inputs(spark, data_dir)
-    boxes = materialize(requests.logged_views(inputs["request_log"]).select("log_id", *BOX).withColumns(snapped_box(tolerance)))
-    new = inputs.addresses().where(is_new(BASELINE_YEAR))
-    return sum_in_boxes(boxes, new, ["copies"]).select("log_id", F.col("copies").alias("new_addresses"))
+    boxes = requests.logged_views(inputs["request_log"]).select("log_id", *BOX)
+    estimates = estimate_in_boxes(boxes, inputs.addresses().where(is_new(BASELINE_YEAR)), ["copies"], tolerance)
+    return estimates.select("log_id", F.col("copies").alias("new_addresses"))
 
 
 def geojson_feature_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from hexgrowth.grid import BASELINE_YEAR, STANDARD
 from hexgrowth.operators import districts, estates, frontier, neighbourhoods, regions
-from hexgrowth.operators.nearest import PLANE, with_nearest
-from hexgrowth.operators.projection import is_located, project
+from hexgrowth.operators.nearest import with_nearest
+from hexgrowth.operators.projection import PLANE, is_located, project
 from hexgrowth.operators.tagging import CELL
 from hexgrowth.queries.inputs import Inputs
 from hexgrowth.workspace import materialize

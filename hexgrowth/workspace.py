@@ -65,3 +65,9 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread work over whose cost is far above what its input's size suggests."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def across_cores(source: DataFrame) -> DataFrame:
+    """Deal out a source that is too small to be split over all cores. A larger one is not shuffled."""
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    return source.repartition(cores) if 2 * source.rdd.getNumPartitions() <= cores else source
