@@ -19,5 +19,13 @@ def stated_queries() -> list[str]:
 
 def expected_sql(query: str) -> str:
     """The statement for a query, over views that are named after the tables of a release."""
-    shared, own = (files(__name__).joinpath(f"{name}.sql").read_text("utf-8") for name in (_SHARED, query))
-    return f"WITH RECURSIVE\n{shared}\nSELECT * FROM (\n{own})"
+    return with_shared_steps(_read(query))
+
+
+def with_shared_steps(statement: str) -> str:
+    """Make the named steps that the statements share available to any statement."""
+    return f"WITH RECURSIVE\n{_read(_SHARED)}\nSELECT * FROM (\n{statement}\n)"
+
+
+def _read(name: str) -> str:
+    return files(__name__).joinpath(f"{name}.sql").read_text("utf-8")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexgrowth.sources.files import Folder
+from hexgrowth.sources.tables import Table
 
 _POSITION = {"latitude": "decimal(10,8)", "longitude": "decimal(11,8)"}
 _NAMES = {"address": "string", "locality_name": "string"}
@@ -92,13 +93,15 @@ def schema_of(table: str) -> str:
 
 
 def read_source(spark: SparkSession, location: str, table: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read the needed columns of a table from a Parquet path, or from the catalog as ``table:NAME``.
+    """Read the needed columns of a table from a Parquet path, a stored ``Table``, or the catalog as ``table:NAME``.
 
     The source is checked, because Spark would read a missing Parquet column as all null. Columns are cast to
     their declared types.
     """
     if location.startswith(_CATALOG_PREFIX):
         found = spark.table(location.removeprefix(_CATALOG_PREFIX))
+    elif (stored := Table(spark, location)).exists():
+        found = stored.read()
     else:
         found = spark.read.parquet(location)
     columns = list(columns or SCHEMAS[table])

@@ -75,6 +75,10 @@ class Table:
         """The facts stored with the writes since the table was last replaced."""
         return self.version().properties
 
+    def data_folders(self) -> list[str]:
+        """Where other tools find the current rows as plain files. Pending upserts must be compacted first."""
+        return [f"{self.location}/{folder}" for folder in self.version().folders]
+
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later writes do not change what is returned."""
         version = version or self.version()
