@@ -5,8 +5,6 @@ Edges are straight in degrees, and touching counts as meeting.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,18 +34,6 @@ def ring_is_whole() -> Column:
     return F.expr(" AND ".join(f"ring[{index}].lon IS NOT NULL" for index in range(len(CORNERS))))
 
 
-def corner_columns() -> dict[str, str]:
-    """SQL text for the corners of a whole ``ring``, as the plain, non-null columns that ``outline_meets_box`` reads.
-
-    Reading the array inside the test instead makes the generated method too long for the JVM to compile.
-    """
-    return {
-        f"_{axis}{index}": f"coalesce(ring[{index}].{axis}, 0D)"
-        for index in range(len(CORNERS))
-        for axis in ("lon", "lat")
-    }
-
-
 def bounds_meet_box() -> Column:
     return F.expr("min_lon <= east AND max_lon >= west AND min_lat <= north AND max_lat >= south")
 
@@ -59,22 +45,19 @@ def outline_meets_box() -> Column:
     For these, an edge must meet the box or the box must lie inside the outline.
     """
     spanned = "(west <= min_lon AND max_lon <= east) OR (south <= min_lat AND max_lat <= north)"
-    edges = [_edge_tests(start, (start + 1) % len(CORNERS)) for start in range(len(CORNERS))]
-    an_edge_meets = " OR ".join(meets for meets, _ in edges)
-    odd_crossings = reduce(lambda left, right: f"({left} != {right})", (crosses for _, crosses in edges))
-    return F.expr(f"{spanned} OR {an_edge_meets} OR {odd_crossings}")
-
-
-def _edge_tests(start: int, end: int) -> tuple[str, str]:
-    """Whether an edge meets the box, and whether it crosses the ray due east of the south-west corner."""
-    lon0, lat0, lon1, lat1 = f"_lon{start}", f"_lat{start}", f"_lon{end}", f"_lat{end}"
-    south, north = (f"({lon1} - {lon0}) * ({side} - {lat0})" for side in ("south", "north"))
-    west, east = (f"({lat1} - {lat0}) * ({side} - {lon0})" for side in ("west", "east"))
-    meets = (
-        f"(least({lon0}, {lon1}) <= east AND greatest({lon0}, {lon1}) >= west"
-        f" AND least({lat0}, {lat1}) <= north AND greatest({lat0}, {lat1}) >= south"
+    # The cross product of an edge from a to b with a corner of the box is one of the first two less one of the others.
+    south, north = (f"(b.lon - a.lon) * ({side} - a.lat)" for side in ("south", "north"))
+    west, east = (f"(b.lat - a.lat) * ({side} - a.lon)" for side in ("west", "east"))
+    meets_box = _of_each_edge(
+        "least(a.lon, b.lon) <= east AND greatest(a.lon, b.lon) >= west"
+        " AND least(a.lat, b.lat) <= north AND greatest(a.lat, b.lat) >= south"
         f" AND least({south}, {north}) <= greatest({west}, {east})"
-        f" AND greatest({south}, {north}) >= least({west}, {east}))"
+        f" AND greatest({south}, {north}) >= least({west}, {east})"
     )
-    crosses = f"(({lat0} > south) != ({lat1} > south) AND ({south} > {west}) = ({lat1} > {lat0}))"
-    return meets, crosses
+    passes_east_of_corner = _of_each_edge(f"(a.lat > south) != (b.lat > south) AND ({south} > {west}) = (b.lat > a.lat)")
+    holds_corner = f"array_size(array_remove({passes_east_of_corner}, false)) % 2 = 1"
+    return F.expr(f"{spanned} OR array_contains({meets_box}, true) OR {holds_corner}")
+
+
+def _of_each_edge(test: str) -> str:
+    return f"zip_with(slice(ring, 1, {len(CORNERS)}), slice(ring, 2, {len(CORNERS)}), (a, b) -> {test})"

@@ -40,7 +40,8 @@ def fit_clusters(
     if points.isEmpty():
         return []
     vectors = (summary or points).select(array_to_vector(F.array(*axes)).alias("features"), "weight")
-    model = KMeans(k=max(count, 2), weightCol="weight", seed=seed).fit(vectors)
+    # The block solver fails when there are fewer points than clusters.
+    model = KMeans(k=max(count, 2), weightCol="weight", seed=seed, solver="row").fit(vectors)
     centres = [tuple(centre.tolist()) for centre in model.clusterCenters()[:count]]
     for _ in range(_MAX_STEPS):
         assigned = with_cluster(points, axes, centres)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexgrowth.functions import cell_ids, geojson, styling
-from hexgrowth.functions.boxes import bounds_meet_box, corner_columns, outline_meets_box, ring_is_whole
+from hexgrowth.functions.boxes import bounds_meet_box, outline_meets_box, ring_is_whole
 from hexgrowth.functions.zoom import FINEST_LEVEL_ZOOM, MAP_ZOOMS, decimals_at, level_at
 from hexgrowth.grid import STANDARD, Ladder
 from hexgrowth.operators.relational import spread_join, with_empty_groups, with_settled_columns
@@ -52,11 +52,10 @@ def view_collections(views: DataFrame, cells: DataFrame, ladder: Ladder = STANDA
 
 def tile_collections(cells: DataFrame, ladder: Ladder = STANDARD) -> DataFrame:
     """The FeatureCollection of every web Mercator tile that shows a cell, at every zoom of the map."""
-    corners = corner_columns()
     features = with_settled_columns(
         _at_their_zooms(cells.where(ring_is_whole()), ladder),
         {"_decimals": decimals_at(F.col("zoom"))},
-        corners | {"feature": geojson.feature(F.col("_decimals"))},
+        {"feature": geojson.feature(F.col("_decimals"))},
     )
     tiles = F.pow(2.0, "zoom")
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexgrowth.functions import cell_ids
-from hexgrowth.functions.boxes import BOUNDS, BOX, bounds_meet_box, corner_columns, outline_meets_box, ring_is_whole
+from hexgrowth.functions.boxes import BOUNDS, BOX, bounds_meet_box, outline_meets_box, ring_is_whole
 from hexgrowth.functions.levels import of_level
 from hexgrowth.functions.measures import is_baseline
 from hexgrowth.grid import BASELINE_YEAR, STANDARD, Level
@@ -47,9 +47,7 @@ def cells_in_box(cells: DataFrame, west: float, south: float, east: float, north
         raise ValueError(f"the bounds of a box must be finite, not {(west, south, east, north)}")
     (west, east), (south, north) = sorted((west, east)), sorted((south, north))
     box = {side: F.lit(float(value)) for side, value in zip(BOX, (west, south, east, north))}
-    corners = corner_columns()
-    near = cells.withColumns(box).where(bounds_meet_box() & ring_is_whole())
-    return with_settled_columns(near, corners).where(outline_meets_box()).drop(*box, *corners)
+    return cells.withColumns(box).where(bounds_meet_box() & ring_is_whole() & outline_meets_box()).drop(*box)
 
 
 def cells_in_views(views: DataFrame, cells: DataFrame, levels: Sequence[Level] = STANDARD) -> DataFrame:
@@ -160,11 +158,9 @@ def blocks_in_views(views: DataFrame, cells: DataFrame, levels: Sequence[Level]
 
 def join_block_cells(view_blocks: DataFrame, cells: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
     """From pairs of a view and a ``_block`` to the cells of that block whose outline meets the view's box."""
-    corners = corner_columns()
     # Each pair fans out to hundreds of cells, so even a small table of them is worth all the cores.
     dealt_out = view_blocks.repartition(task_count(cells.sparkSession), *view_blocks.columns)
-    pairs = dealt_out.join(with_settled_columns(cells, corners), [*BLOCK, *also_on])
-    return pairs.where(bounds_meet_box() & outline_meets_box()).drop("_block", *corners)
+    return dealt_out.join(cells, [*BLOCK, *also_on]).where(bounds_meet_box() & outline_meets_box()).drop("_block")
 
 
 def _in_tiles(rows: DataFrame, levels: Sequence[Level], name: str, sides: Sequence[str], shift: str) -> DataFrame:

@@ -8,7 +8,9 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from hexgrowth.queries.sql import with_shared_steps
 from hexgrowth.sources.register import SCHEMAS
 
 
@@ -20,9 +22,15 @@ def run_sql(statement: str, folder: str | Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def exact_rows(statement: str, folder: str | Path) -> list[tuple]:
+    """The sorted rows of a statement that may use the shared steps."""
+    columns = run_sql(with_shared_steps(statement), folder).columns
+    return sorted(zip(*(column.to_pylist() for column in columns)))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order, with doubles equal up to rounding."""
-    actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
+    actual, expected = (_flat(rows).toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
     assert actual.num_rows == expected.num_rows
     doubles_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
@@ -37,6 +45,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             raise AssertionError(f"{actual.slice(row, 1).to_pylist()} is not {expected.slice(row, 1).to_pylist()}")
 
 
+def _flat(rows: DataFrame) -> DataFrame:
+    """Arrays as JSON text, which can be sorted."""
+    return rows.withColumns({name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith("array")})
+
+
 def _tolerance(column: str) -> float:
     """A micrometre for metres, and about as much on the ground for degrees."""
     return 1e-6 if column in ("easting", "northing", "distance_m") else 1e-11
