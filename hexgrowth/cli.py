@@ -12,20 +12,38 @@ from dataclasses import asdict
 from pyspark.sql import SparkSession
 
 from hexgrowth.grid import BASELINE_YEAR, STANDARD, Ladder, Level
-from hexgrowth.operators.addresses import counted_once
+from hexgrowth.operators.addresses import count_dates, counted_once
 from hexgrowth.operators.maps import with_feature
+from hexgrowth.operators.projection import POSITION
 from hexgrowth.plans import build, intake, serving, updates
 from hexgrowth.plans.store import GrowthTables, tagged_table
 from hexgrowth.queries.catalog import all_queries
 from hexgrowth.sources.database import Database
 from hexgrowth.sources.register import SCHEMAS, read_source
 from hexgrowth.sources.tables import Table
-from hexgrowth.workspace import temporary_results
+from hexgrowth.streaming.addresses import join_arriving_dates, maintain_growth
+from hexgrowth.streaming.batches import Output, read_inbox
+from hexgrowth.streaming.changes import maintain_counts, raise_alerts, tag_changes
+from hexgrowth.streaming.replay import run_to_end
+from hexgrowth.streaming.requests import answer_requests, count_hourly_demand, track_sessions
+from hexgrowth.workspace import materialize, temporary_results
 
 PASSWORD_VARIABLE = "HEXGROWTH_DB_PASSWORD"
 
 _SOURCE = "a Parquet path, a stored table or table:NAME"
 
+# The tables that each streaming job reads, and the job.
+_STREAMS = {
+    "join-dates": (["address_principals", "address_detail"], join_arriving_dates),
+    "growth": (["address_principals"], maintain_growth),
+    "tag-changes": (["address_changes"], tag_changes),
+    "counts": (["address_changes"], maintain_counts),
+    "alerts": (["address_changes"], raise_alerts),
+    "answers": (["request_log"], answer_requests),
+    "hourly-demand": (["request_log"], count_hourly_demand),
+    "sessions": (["request_log"], track_sessions),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -98,7 +116,7 @@ def _export(spark: SparkSession, options: Namespace) -> None:
         export = serving.export_features(with_feature(growth.read()), location)
     else:
         export = serving.export_tiles(growth.read(), location, growth.ladder)
-    print(*export.data_folders())
+    print(export.plain_folder())
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
@@ -108,6 +126,26 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
     serving.publish_growth(growth.read(), database, options.schema, growth.ladder, year, options.connections)
 
 
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Run a streaming job on the Parquet files that arrive in INBOX/<table>."""
+    tables, job = _STREAMS[options.job]
+    output, settings = Output(spark, options.target, options.interval), {}
+    if job is maintain_growth:
+        if not options.dates:
+            raise ValueError("the growth job needs --dates")
+        dates = read_source(spark, options.dates, "address_detail", build.DATE_COLUMNS)
+        settings["date_counts"] = materialize(count_dates(dates))
+    elif job is maintain_counts:
+        # Every run must start from the same addresses, whatever is merged into the tagged table meanwhile.
+        start = output.table("starting_addresses")
+        if not start.exists():
+            start.replace(tagged_table(spark, options.target).read().select("gnaf_pid", "year_added", *POSITION))
+        settings["addresses"] = counted_once(start.read())
+    elif job is answer_requests:
+        settings["growth"] = GrowthTables.open(spark, options.target)
+    run_to_end(job(*(read_inbox(spark, options.inbox, table) for table in tables), output, **settings))
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a release folder."""
     result = all_queries()[options.name](spark, options.release)
@@ -185,6 +223,12 @@ def _parser() -> ArgumentParser:
     option = command(_publish, target, database)
     option("--schema", default="hex", help="the schema of the growth tables")
 
+    option = command(_stream, target)
+    option("job", choices=_STREAMS)
+    option("--inbox", required=True, help="a folder with one folder of arriving files per table")
+    option("--interval", help="the time between batches, such as '5 minutes'; without it the job runs once")
+    option("--dates", help=f"for the growth job, the creation dates: {_SOURCE}")
+
     option = command(_query)
     option("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     option("--release", required=True, help="a folder with each table as <name>.parquet")

@@ -66,9 +66,10 @@ def with_nearest_constant(points: DataFrame, axes: Sequence[str], targets: Mappi
 
 def _nearest_in_tree(positions: DataFrame, sites: DataFrame) -> DataFrame:
     tasks = task_count(positions.sparkSession)
-    curve, largest = materialize_measured(_along_curve(positions, sites, tasks), rank=F.max("rank"))
+    stretches = 4 * tasks
+    curve, largest = materialize_measured(_along_curve(positions, sites, stretches), rank=F.max("rank"))
     rank_bits = largest["rank"].bit_length()
-    height = math.ceil((rank_bits + (tasks - 1).bit_length()) / _FAN_BITS)
+    height = math.ceil((rank_bits + (stretches - 1).bit_length()) / _FAN_BITS)
     leaves = curve.where("nearest IS NOT NULL").selectExpr(
         f"shiftleft(bigint(stretch), {rank_bits}) + rank AS node",
         "easting AS west",
@@ -115,7 +116,7 @@ def _along_curve(positions: DataFrame, sites: DataFrame, stretches: int) -> Data
 
 def _with_curve_key(points: DataFrame) -> DataFrame:
     """Interleave the bits of the coordinates, counted in 1/32 metre from beyond the edge of the projection."""
-    points = points.withColumns({f"_{axis}": F.floor((F.col(axis) + 2**25) * 32) for axis in PLANE})
+    points = points.withColumns({f"_{axis}": F.pmod(F.floor((F.col(axis) + 2**25) * 32), 2**31) for axis in PLANE})
     for shift, mask in _SPREAD_BITS:
         points = points.withColumns({f"_{axis}": F.expr(f"(_{axis} | (_{axis} << {shift})) & {mask}") for axis in PLANE})
     return points.withColumn("key", F.expr("_easting | (_northing << 1)")).drop("_easting", "_northing")

@@ -22,7 +22,9 @@ def streets_per_cell(
 ) -> DataFrame:
     """Per cell, its ``new_addresses`` with a known street and an estimate of how many ``streets`` they are on."""
     on_streets = addresses.where(is_new(baseline_year) & F.col("street_locality_pid").isNotNull())
-    streets = F.hll_sketch_estimate(F.hll_sketch_agg("street", _SKETCH_BITS))
+    sketch = F.hll_sketch_agg("street", _SKETCH_BITS)
+    # The estimate of a sketch depends on the order of its input; that of a union, even with itself, does not.
+    streets = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
     return (
         in_cells(on_streets.withColumn("street", F.xxhash64("street_locality_pid")), levels)
         .groupBy(*CELL)

@@ -13,7 +13,6 @@ from hexgrowth.operators.growth import cell_counts, growth_cells
 from hexgrowth.plans.build import BuildOptions
 from hexgrowth.plans.store import GrowthTables
 from hexgrowth.sources.register import Release
-from hexgrowth.sources.tables import Table
 from hexgrowth.workspace import materialize, new_location
 
 
@@ -24,10 +23,6 @@ class Inputs(Release):
         super().__init__(spark, folder)
         # Whatever a query stores goes here, in the session's shared folder.
         self.target = new_location(spark, "query")
-        self.checkpoint = f"{self.target}/checkpoint"
-
-    def output(self, name: str) -> Table:
-        return Table(self.spark, f"{self.target}/{name}")
 
     def addresses(self, by_day: bool = False) -> DataFrame:
         """Every pair of a point and a date row, ready for counting."""

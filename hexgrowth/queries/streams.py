@@ -18,69 +18,51 @@ from hexgrowth.workspace import materialize
 
 def stream_tag_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every insert and update of the change feed once, tagged on arrival; three of its ten ids are returned."""
-    inputs = Inputs(spark, data_dir)
-    tagged, rejected = inputs.output("tagged_changes"), inputs.output("rejected_changes")
-    replay(inputs, ["address_changes"], lambda feed: changes.tag_changes(feed, tagged, rejected, inputs.checkpoint))
+    output = replay(Inputs(spark, data_dir), ["address_changes"], changes.tag_changes)
     ids = (STANDARD[index].id_column for index in (0, 4, 9))
-    return tagged.read().select("change_id", "gnaf_pid", "changed_at", "year_added", *ids)
+    return output.table("tagged_changes").read().select("change_id", "gnaf_pid", "changed_at", "year_added", *ids)
 
 
 def stream_join_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a point and a creation date, which arrive as two streams, with its 0.3 km cell."""
-    inputs = Inputs(spark, data_dir)
-    pairs = inputs.output("dated_points")
-    replay(
-        inputs,
-        ["address_principals", "address_detail"],
-        lambda points, dates: addresses.join_arriving_dates(points, dates, pairs, inputs.checkpoint),
-    )
-    return pairs.read()
+    output = replay(Inputs(spark, data_dir), ["address_principals", "address_detail"], addresses.join_arriving_dates)
+    return output.table("dated_points").read()
 
 
 def stream_growth_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The growth cells of all widths, kept current while the address points stream in."""
     inputs = Inputs(spark, data_dir)
-    dates, growth = materialize(count_dates(inputs["address_detail"])), GrowthTables(spark, inputs.target, STANDARD)
-    replay(inputs, ["address_principals"], lambda points: addresses.maintain_growth(points, dates, growth, inputs.checkpoint))
-    return growth.read().select(*CELL, *MEASURES)
+    date_counts = materialize(count_dates(inputs["address_detail"]))
+    output = replay(inputs, ["address_principals"], addresses.maintain_growth, date_counts=date_counts)
+    return GrowthTables.open(spark, output.target).read().select(*CELL, *MEASURES)
 
 
 def stream_release_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of every occupied 0.3 km cell, kept right under the change feed."""
     inputs = Inputs(spark, data_dir)
     start = materialize(inputs.addresses().select("gnaf_pid", *POSITION, "year_added", "copies"))
-    counts, applied = inputs.output("cell_counts"), inputs.output("applied_changes")
-    replay(inputs, ["address_changes"], lambda feed: changes.maintain_counts(feed, start, counts, applied, inputs.checkpoint))
-    return counts.read().drop("level")
+    output = replay(inputs, ["address_changes"], changes.maintain_counts, addresses=start)
+    return output.table("cell_counts").read().drop("level")
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per cell in which the feed's inserts pass the growth threshold, with when they did."""
-    inputs = Inputs(spark, data_dir)
-    alerts, sightings = inputs.output("alerts"), inputs.output("sightings")
-    replay(inputs, ["address_changes"], lambda feed: changes.raise_alerts(feed, alerts, sightings, inputs.checkpoint))
-    return alerts.read()
+    return replay(Inputs(spark, data_dir), ["address_changes"], changes.raise_alerts).table("alerts").read()
 
 
 def stream_viewport_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of the growth cells in every valid logged request, answered on arrival."""
     inputs = Inputs(spark, data_dir)
-    growth, answers, rejected = inputs.stored_growth(), inputs.output("answers"), inputs.output("rejected_requests")
-    replay(inputs, ["request_log"], lambda log: requests.answer_requests(log, growth, answers, rejected, inputs.checkpoint))
-    return answers.read()
+    output = replay(inputs, ["request_log"], requests.answer_requests, growth=inputs.stored_growth())
+    return output.table("answers").read()
 
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map requests and visitors per hour and 9.6 km cell, allowing a day for late requests."""
-    inputs = Inputs(spark, data_dir)
-    demand, late = inputs.output("hourly_demand"), inputs.output("late_requests")
-    replay(inputs, ["request_log"], lambda log: requests.count_hourly_demand(log, demand, late, inputs.checkpoint))
-    return demand.read()
+    return replay(Inputs(spark, data_dir), ["request_log"], requests.count_hourly_demand).table("hourly_demand").read()
 
 
 def stream_map_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's map sessions, those still open at the end too."""
-    inputs = Inputs(spark, data_dir)
-    sessions = inputs.output("sessions")
-    replay(inputs, ["request_log"], lambda log: requests.track_sessions(log, sessions, inputs.checkpoint))
-    return sessions.read().select("visitor_id", "started_at", "ended_at", "requests", "first_zoom", "last_zoom", "levels_seen")
+    sessions = replay(Inputs(spark, data_dir), ["request_log"], requests.track_sessions).table("sessions").read()
+    return sessions.select("visitor_id", "started_at", "ended_at", "requests", "first_zoom", "last_zoom", "levels_seen")

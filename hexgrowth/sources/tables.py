@@ -75,9 +75,11 @@ class Table:
         """The facts stored with the writes since the table was last replaced."""
         return self.version().properties
 
-    def data_folders(self) -> list[str]:
-        """Where other tools find the current rows as plain files. Pending upserts must be compacted first."""
-        return [f"{self.location}/{folder}" for folder in self.version().folders]
+    def plain_folder(self) -> str:
+        """Compact the table if need be, and return the folder where other tools find its rows as plain files."""
+        self.compact()
+        (folder,) = self.version().folders
+        return f"{self.location}/{folder}"
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later writes do not change what is returned."""
@@ -119,15 +121,14 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, values: Sequence, **properties) -> None:
         """Make these the only rows of the given partitions, and leave the files of the others alone."""
-        self.compact()
-        current = self.version()
+        current = self._without_upserts()
         folder = self._write(self._layout(rows.where(F.col(self._partition_by).isin(*values))), self._partition_by)
         folders = {name: sorted({*replaced, *values}) for name, replaced in current.folders.items()}
         self._commit(current, "replace_partitions", properties, folders=folders | {folder: []})
 
     def append(self, rows: DataFrame, **properties) -> None:
-        self.compact()
-        current, rows = self.version(), self._layout(rows)
+        """Add rows, to a table that need not exist yet."""
+        current, rows = self._without_upserts(), self._layout(rows)
         folders = current.folders | {self._write(rows, self._partition_by): []}
         self._commit(current, "append", properties, schema=rows.schema.jsonValue(), folders=folders)
 
@@ -147,12 +148,17 @@ class Table:
             self.compact()
 
     def compact(self) -> None:
-        """Fold pending upserts into plain Parquet files. The rows stay the same."""
+        """Fold pending upserts and appended folders into one folder of plain files. The rows stay the same."""
         current = self.version()
-        if current.upserts:
+        if current.upserts or len(current.folders) > 1:
             folder = self._write(self._layout(self.read(current)), self._partition_by)
             self._commit(current, "compact", {}, folders={folder: []}, upserts=[])
 
+    def _without_upserts(self) -> Version:
+        if self.version().upserts:
+            self.compact()
+        return self.version()
+
     def _latest_number(self) -> int:
         """Versions are numbered without gaps, so a few probes find the last without listing them all."""
         beyond = 1

@@ -7,44 +7,44 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hexgrowth.grid import BASELINE_YEAR, STANDARD, Level
+from hexgrowth.grid import BASELINE_YEAR, STANDARD, Ladder, Level
 from hexgrowth.operators.addresses import join_dates
 from hexgrowth.operators.growth import growth_cells
 from hexgrowth.operators.projection import POSITION
 from hexgrowth.operators.relational import spread_join
 from hexgrowth.operators.tagging import with_hex_pid
 from hexgrowth.plans.store import GrowthTables
-from hexgrowth.sources.tables import Table
-from hexgrowth.streaming.batches import append_once, start_batches
+from hexgrowth.streaming.batches import Output, append_once
 
 
 def join_arriving_dates(
-    points: DataFrame, dates: DataFrame, pairs: Table, checkpoint: str, level: Level = STANDARD[0], interval: str | None = None
+    points: DataFrame, dates: DataFrame, output: Output, level: Level = STANDARD[0]
 ) -> StreamingQuery:
-    """Append each pair of a point and a date row, tagged, as soon as both have arrived.
+    """Append each pair of a point and a date row to ``dated_points``, tagged, as soon as both have arrived.
 
     Either may come any time before the other, so both streams stay in the join's state for good.
     """
     joined = with_hex_pid(join_dates(points.select("gid", "gnaf_pid", *POSITION), dates), level)
-    return start_batches(joined.select("gid", "gnaf_pid", "year_added", "hex_pid"), partial(append_once, pairs), checkpoint, interval)
+    pairs = joined.select("gid", "gnaf_pid", "year_added", "hex_pid")
+    return output.start("dated_points", pairs, partial(append_once, output.table("dated_points")))
 
 
 def maintain_growth(
     points: DataFrame,
+    output: Output,
     date_counts: DataFrame,
-    growth: GrowthTables,
-    checkpoint: str,
+    ladder: Ladder = STANDARD,
     baseline_year: int = BASELINE_YEAR,
-    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the growth tables equal to a build over the points seen so far.
 
     ``date_counts`` is a stored result of ``count_dates``. The state has two counts per occupied cell. Counts
     only rise, so each batch upserts the growth cells that it touched and none is ever deleted.
     """
+    growth = GrowthTables(output.spark, output.target, ladder)
     addresses = spread_join(points.select("gnaf_pid", *POSITION), date_counts, ["gnaf_pid"])
 
     def store(cells: DataFrame, number: int) -> None:
         growth.upsert(cells, baseline_year=baseline_year, batch=number)
 
-    return start_batches(growth_cells(addresses, growth.ladder, baseline_year), store, checkpoint, interval, "update")
+    return output.start("address_counts", growth_cells(addresses, ladder, baseline_year), store, "update")

@@ -3,46 +3,67 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hexgrowth.sources.register import schema_of
 from hexgrowth.sources.tables import Table
-from hexgrowth.workspace import new_location, temporary_results
+from hexgrowth.workspace import is_local, new_location, temporary_results
+
+Handler = Callable[[DataFrame, int], None]
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the table's declared schema."""
-    return spark.readStream.schema(schema_of(table)).parquet(inbox)
-
-
-def start_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    interval: str | None,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Call ``handle`` with each micro-batch and its number: every ``interval``, or else until the input is used up.
-
-    After a restart the last batch may come again, so ``handle`` must be safe to repeat. It gets the batch as a
-    written table of the caller's session, which it can read often and with adaptive execution. Empty batches
-    are passed on only at the start, so that the tables exist even if no row ever comes.
+    """The Parquet files that arrive in ``<inbox>/<table>``, as a stream with the table's declared schema."""
+    return spark.readStream.schema(schema_of(table)).parquet(f"{inbox}/{table}")
+
+
+@dataclass(frozen=True)
+class Output:
+    """The folder for a streaming job's tables and checkpoints, and how often the job takes a batch.
+
+    Without an ``interval`` such as ``"5 minutes"`` the job handles what has arrived and stops.
     """
-    spark = stream.sparkSession
 
-    def settle_and_handle(batch: DataFrame, number: int) -> None:
-        with temporary_results(spark):
-            location = new_location(spark, "batch")
-            batch.write.parquet(location)
-            settled = spark.read.schema(batch.schema).parquet(location)
-            if number == 0 or not settled.isEmpty():
-                handle(settled, number)
+    spark: SparkSession
+    target: str
+    interval: str | None = None
+
+    def table(self, name: str) -> Table:
+        return Table(self.spark, f"{self.target}/{name}")
+
+    def start(self, name: str, stream: DataFrame, handle: Handler, mode: str = "append") -> StreamingQuery:
+        """Call ``handle`` with each batch and its number. After a restart the last batch may come again.
+
+        On a cluster, state goes to RocksDB unless the session names a store, since it would outgrow the heap.
+        """
+        if not is_local(self.spark) and self.spark.conf.get(_STATE_STORE, None) is None:
+            self.spark.conf.set(_STATE_STORE, _ROCKSDB)
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
+        return writer.start(checkpointLocation=f"{self.target}/checkpoints/{name}")
+
+    def settling(self, handle: Handler) -> Handler:
+        """Wrap a handler that reads its batch more than once or joins it.
+
+        It gets the batch as a written table of this session, where adaptive execution is on. Empty batches are
+        passed on only at the start, so that the job's tables exist even if no row ever comes.
+        """
+
+        def settle_and_handle(batch: DataFrame, number: int) -> None:
+            with temporary_results(self.spark):
+                location = new_location(self.spark, "batch")
+                batch.write.parquet(location)
+                settled = self.spark.read.schema(batch.schema).parquet(location)
+                if number == 0 or not settled.isEmpty():
+                    handle(settled, number)
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.foreachBatch(settle_and_handle).start()
+        return settle_and_handle
 
 
 def holds_batch(table: Table, number: int) -> bool:
@@ -52,5 +73,8 @@ def holds_batch(table: Table, number: int) -> bool:
 
 def append_once(table: Table, rows: DataFrame, number: int) -> None:
     """Append the rows of a batch, unless a run that was cut short has done so."""
-    if not holds_batch(table, number):
+    if holds_batch(table, number):
+        # A stream's state only advances when its batch is computed.
+        rows.write.format("noop").mode("append").save()
+    else:
         table.append(rows, batch=number)

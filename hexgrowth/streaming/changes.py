@@ -16,15 +16,16 @@ from hexgrowth.operators.growth import COUNTS, cell_counts, is_growth
 from hexgrowth.operators.projection import POSITION
 from hexgrowth.operators.relational import spread_join
 from hexgrowth.operators.tagging import CELL, in_cells, tag_wide
-from hexgrowth.sources.tables import Table
-from hexgrowth.streaming.batches import append_once, holds_batch, start_batches
+from hexgrowth.streaming.batches import Output, append_once, holds_batch
 from hexgrowth.workspace import materialize
 
 
-def tag_changes(
-    changes: DataFrame, tagged: Table, rejected: Table, checkpoint: str, ladder: Ladder = STANDARD, interval: str | None = None
-) -> StreamingQuery:
-    """Append every insert and update once, with its cell ids, and set invalid changes aside with the reason."""
+def tag_changes(changes: DataFrame, output: Output, ladder: Ladder = STANDARD) -> StreamingQuery:
+    """Append every insert and update once to ``tagged_changes``, with its cell ids.
+
+    Invalid changes go to ``invalid_changes`` with the reason.
+    """
+    tagged, rejected = output.table("tagged_changes"), output.table("invalid_changes")
 
     def store(batch: DataFrame, number: int) -> None:
         placed = valid_changes(batch).where(F.col("change_type") != DELETE)
@@ -32,25 +33,23 @@ def tag_changes(
         append_once(rejected, invalid_changes(batch), number)
         append_once(tagged, tag_wide(rows, ladder), number)
 
-    return start_batches(changes.dropDuplicates(["change_id"]), store, checkpoint, interval)
+    return output.start("tagged_changes", changes.dropDuplicates(["change_id"]), output.settling(store))
 
 
 def maintain_counts(
     changes: DataFrame,
+    output: Output,
     addresses: DataFrame,
-    counts: Table,
-    applied: Table,
-    checkpoint: str,
     levels: Sequence[Level] = STANDARD[:1],
     baseline_year: int = BASELINE_YEAR,
-    interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the ``counts`` of all occupied cells right while addresses appear, move, change date and go.
+    """Keep ``cell_counts`` right for all occupied cells while addresses appear, move, change date and go.
 
-    ``addresses`` are the stored, dated addresses that the feed starts from. ``applied`` remembers the last
-    change of every address, deletes included, so that an older or repeated change has no effect. A batch takes
-    back what its addresses counted for until now and adds what they count for from now on.
+    ``addresses`` are the stored, dated addresses that the feed starts from. ``applied_changes`` remembers the
+    last change of every address, deletes included, so that an older or repeated change has no effect. A batch
+    takes back what its addresses counted for until now and adds what they count for from now on.
     """
+    counts, applied = output.table("cell_counts"), output.table("applied_changes")
     totals = [*COUNTS, "difference"]
     if not counts.exists():
         counts.replace(cell_counts(addresses, levels, baseline_year).select(*CELL, *totals))
@@ -69,26 +68,48 @@ def maintain_counts(
             counts.upsert(revised.withColumn("is_empty", F.col("count_current") == 0), CELL, "is_empty", batch=number)
         applied.upsert(winners.drop("before"), ["gnaf_pid"], batch=number)
 
-    return start_batches(changes, apply, checkpoint, interval)
+    return output.start("cell_counts", changes, output.settling(apply))
 
 
-def raise_alerts(
-    changes: DataFrame, alerts: Table, sightings: Table, checkpoint: str, ladder: Ladder = STANDARD, interval: str | None = None
-) -> StreamingQuery:
-    """Keep one alert per cell in which more distinct addresses were ``inserted`` than its level's threshold.
+def raise_alerts(changes: DataFrame, output: Output, ladder: Ladder = STANDARD) -> StreamingQuery:
+    """Keep a row in ``alerts`` for each cell in which more distinct addresses were ``inserted`` than its threshold.
 
     ``first_at`` is when the first was inserted and ``crossed_at`` when the threshold was passed; late changes
-    can move both back. ``sightings`` keeps the earliest insert of each address in each cell.
+    can move both back. ``sightings`` keeps the inserts that can decide these times. Once a cell has its alert,
+    later inserts only add to its count, so a batch never goes through a busy cell's whole history.
     """
+    alerts, sightings = output.table("alerts"), output.table("sightings")
     inserts = valid_changes(changes).where(F.col("change_type") == INSERT)
-    earliest = in_cells(inserts, ladder).groupBy(*CELL, "gnaf_pid").agg(F.min("changed_at").alias("seen_at"))
+    # In a stream the current time is that of the batch, and stays the same when the batch is run again.
+    earliest = (
+        in_cells(inserts.withColumn("batch_time", F.current_timestamp()), ladder)
+        .groupBy(*CELL, "gnaf_pid")
+        .agg(F.min("changed_at").alias("seen_at"), (F.min("batch_time") == F.max("batch_time")).alias("is_first"))
+    )
 
     def revise(batch: DataFrame, number: int) -> None:
-        sightings.upsert(batch, [*CELL, "gnaf_pid"], batch=number)
-        touched = spread_join(sightings.read(), batch.select(*CELL).distinct(), CELL, "left_semi")
-        alerts.upsert(_alerts(touched, ladder), CELL, batch=number)
+        if holds_batch(alerts, number):
+            return
+        no_alerts = batch.limit(0).selectExpr(*CELL, "0L AS inserted", "seen_at AS first_at", "seen_at AS crossed_at")
+        news = spread_join(batch, alerts.read() if alerts.exists() else no_alerts, CELL, "left")
+        decisive = news.where("crossed_at IS NULL OR seen_at < crossed_at")
+        append_once(sightings, decisive.select(*CELL, "gnaf_pid", "seen_at", F.lit(number).alias("batch")), number)
+
+        kept = sightings.read()
+        unsettled = spread_join(kept, kept.where(F.col("batch") == number).select(*CELL).distinct(), CELL, "left_semi")
+        counted = (
+            news.where("crossed_at IS NOT NULL")
+            .groupBy(*CELL, "first_at", "crossed_at")
+            .agg((F.max("inserted") + F.count_if("is_first")).alias("inserted"))
+        )
+        revised = (
+            counted.unionByName(_alerts(unsettled, ladder))
+            .groupBy(*CELL)
+            .agg(F.max("inserted").alias("inserted"), *(F.min(name).alias(name) for name in ("first_at", "crossed_at")))
+        )
+        alerts.upsert(revised, CELL, batch=number)
 
-    return start_batches(earliest, revise, checkpoint, interval, "update")
+    return output.start("alerts", earliest, output.settling(revise), "update")
 
 
 def _newer_than(incoming: DataFrame, applied: DataFrame) -> DataFrame:
@@ -111,7 +132,8 @@ def _moves(winners: DataFrame, addresses: DataFrame) -> DataFrame:
 def _alerts(sightings: DataFrame, ladder: Ladder) -> DataFrame:
     """Find each cell's crossing by the hour first, so that a busy cell's times are never sorted all together."""
     hour = F.floor(F.unix_seconds("seen_at") / 3600).alias("hour")
-    times = materialize(sightings.groupBy(*CELL, hour, "seen_at").agg(F.count("*").alias("addresses")))
+    addresses = sightings.groupBy(*CELL, "gnaf_pid").agg(F.min("seen_at").alias("seen_at"))
+    times = materialize(addresses.groupBy(*CELL, hour, "seen_at").agg(F.count("*").alias("addresses")))
     cell = Window.partitionBy(*CELL)
     earlier = F.sum("in_hour").over(cell.orderBy("hour")) - F.col("in_hour")
     crossing_hours = (

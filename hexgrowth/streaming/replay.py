@@ -10,24 +10,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hexgrowth.sources.register import Release
-from hexgrowth.streaming.batches import read_inbox
+from hexgrowth.streaming.batches import Output, read_inbox
 from hexgrowth.workspace import new_location
 
 Job = Callable[..., StreamingQuery | Sequence[StreamingQuery]]
 
 
-def replay(release: Release, tables: Sequence[str], start_job: Job, deliveries: int = 3) -> None:
-    """Deliver the tables to new inboxes in parts, and run ``start_job(*streams)`` to its end after each part.
+def replay(release: Release, tables: Sequence[str], job: Job, deliveries: int = 3, **settings) -> Output:
+    """Deliver the tables to a new inbox in parts, and run ``job(*streams, output, **settings)`` after each part.
 
-    Every run resumes from the checkpoint of the one before, as a scheduled job would.
+    Every run resumes from the checkpoint of the one before, as a scheduled job would. Returns the job's output,
+    which is in the session's shared folder.
     """
     spark = release.spark
-    inboxes = {table: new_location(spark, "inbox") for table in tables}
+    inbox, output = new_location(spark, "inbox"), Output(spark, new_location(spark, "stream"))
     parts = {table: _parts(release[table], deliveries) for table in tables}
     for delivery in range(deliveries):
-        for table, inbox in inboxes.items():
-            release[table].where(parts[table][delivery]).write.mode("append").parquet(inbox)
-        run_to_end(start_job(*(read_inbox(spark, inbox, table) for table, inbox in inboxes.items())))
+        for table in tables:
+            release[table].where(parts[table][delivery]).write.mode("append").parquet(f"{inbox}/{table}")
+        run_to_end(job(*(read_inbox(spark, inbox, table) for table in tables), output, **settings))
+    return output
 
 
 def run_to_end(started: StreamingQuery | Sequence[StreamingQuery]) -> None:

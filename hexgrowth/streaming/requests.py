@@ -15,8 +15,7 @@ from hexgrowth.operators.requests import parse_requests
 from hexgrowth.operators.tagging import in_cell
 from hexgrowth.operators.viewports import VIEW, summarise_views
 from hexgrowth.plans.store import GrowthTables
-from hexgrowth.sources.tables import Table
-from hexgrowth.streaming.batches import append_once, holds_batch, start_batches
+from hexgrowth.streaming.batches import Output, append_once, holds_batch
 from hexgrowth.workspace import materialize_measured
 
 _HOUR = timedelta(hours=1)
@@ -44,13 +43,12 @@ class Punctuality:
         return requests.withWatermark("received_at", _interval(self.disorder)).dropDuplicates(["log_id", "received_at"])
 
 
-def answer_requests(
-    log: DataFrame, growth: GrowthTables, answers: Table, rejected: Table, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
-    """Append a summary of the cells in each requested view, once, and set invalid requests aside.
+def answer_requests(log: DataFrame, output: Output, growth: GrowthTables) -> StreamingQuery:
+    """Append a summary of the cells in each requested view once to ``answers``; the rest to ``invalid_requests``.
 
     Every batch reads the growth tables anew, so answers follow a refresh without a restart.
     """
+    answers, rejected = output.table("answers"), output.table("invalid_requests")
 
     def answer(batch: DataFrame, number: int) -> None:
         append_once(rejected, batch.where(F.col("status") == "invalid").select(*log.columns), number)
@@ -59,24 +57,19 @@ def answer_requests(
         append_once(answers, summaries.select("log_id", "level", "cells", "new_addresses", "top_hex_pid"), number)
 
     requests = parse_requests(log, growth.ladder).where(F.col("status") != "other")
-    return start_batches(requests.dropDuplicates(["log_id"]), answer, checkpoint, interval)
+    return output.start("answers", requests.dropDuplicates(["log_id"]), output.settling(answer))
 
 
 def count_hourly_demand(
-    log: DataFrame,
-    demand: Table,
-    late: Table,
-    checkpoint: str,
-    level: Level = STANDARD[5],
-    punctuality: Punctuality = Punctuality(),
-    interval: str | None = None,
+    log: DataFrame, output: Output, level: Level = STANDARD[5], punctuality: Punctuality = Punctuality()
 ) -> list[StreamingQuery]:
-    """Keep the requests, distinct visitors and deepest zoom per UTC hour and cell of each view's midpoint.
+    """Keep ``hourly_demand``: requests, distinct visitors and deepest zoom per UTC hour and cell of a view's middle.
 
-    Late requests are left out and appended to ``late`` by a second query. A streaming aggregate cannot count
-    distinct values, so each request becomes a token for itself and one for its visitor, and what is counted
-    are the tokens left after dropping repeats.
+    Late requests are left out, and a second query appends them to ``late_requests``. A streaming aggregate
+    cannot count distinct values, so each request becomes a token for itself and one for its visitor, and what
+    is counted are the tokens left after dropping repeats.
     """
+    demand, late = output.table("hourly_demand"), output.table("late_requests")
     requests = parse_requests(log).where(F.col("status") == "ok")
     midpoint = {"longitude": (F.col("west") + F.col("east")) / 2, "latitude": (F.col("south") + F.col("north")) / 2}
     tokens = in_cell(requests.where(~punctuality.is_late()).withColumns(midpoint), level).selectExpr(
@@ -105,26 +98,24 @@ def count_hourly_demand(
     )
     too_late = punctuality.each_once(requests.where(punctuality.is_late()).select(*log.columns))
     return [
-        start_batches(counts, lambda hours, number: demand.upsert(hours, key, batch=number), f"{checkpoint}/counts", interval, "update"),
-        start_batches(too_late, partial(append_once, late), f"{checkpoint}/late", interval),
+        output.start("hourly_demand", counts, lambda hours, number: demand.upsert(hours, key, batch=number), "update"),
+        output.start("late_requests", too_late, partial(append_once, late)),
     ]
 
 
 def track_sessions(
     log: DataFrame,
-    sessions: Table,
-    checkpoint: str,
+    output: Output,
     max_gap: timedelta = timedelta(minutes=30),
     ladder: Ladder = STANDARD,
     punctuality: Punctuality = Punctuality(),
-    interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep each visitor's sessions: runs of punctual requests with no gap longer than ``max_gap``.
+    """Keep each visitor's ``sessions``: runs of punctual requests with no gap longer than ``max_gap``.
 
     Open sessions are stored too, and a delayed request can extend one or join two. Spark's session windows
     show a session only after it has closed, so the stored table is the state here.
     """
-    gap = max_gap // timedelta(microseconds=1)
+    sessions, gap = output.table("sessions"), max_gap // timedelta(microseconds=1)
 
     def extend(batch: DataFrame, number: int) -> None:
         if holds_batch(sessions, number):
@@ -140,7 +131,7 @@ def track_sessions(
     punctual = parse_requests(log, ladder).where((F.col("status") == "ok") & ~punctuality.is_late())
     visits = punctual.where(F.col("visitor_id").isNotNull())
     visits = visits.select("log_id", "visitor_id", "requested_at", "received_at", "zoom", "level")
-    return start_batches(punctuality.each_once(visits), extend, checkpoint, interval)
+    return output.start("sessions", punctuality.each_once(visits), output.settling(extend))
 
 
 def _interval(duration: timedelta) -> str:

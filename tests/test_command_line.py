@@ -46,6 +46,10 @@ def test_from_a_delivery_to_the_map(spark, releases, tmp_path, capsys):
     run("share")
     assert stored_rows("new_share_0_3") == count("counts WHERE level = 0 AND count_new > 4")
 
+    release["address_changes"].write.parquet(f"{tmp_path}/inbox/address_changes")
+    run(f"stream counts --inbox {tmp_path}/inbox")
+    assert Table(spark, f"{target}/cell_counts").read().count() == count("merged_counts WHERE level = 0")
+
     run(f"update --changes {release.location('address_changes')}")
     run("rebuild-level --level 1")
     cells = count("merged_counts WHERE level <= 1 AND difference > 4 ** level")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from hexgrowth.plans.store import GrowthTables
 from hexgrowth.sources.register import SCHEMAS
 from hexgrowth.sources.tables import Table
 from hexgrowth.streaming import addresses, changes, requests
-from hexgrowth.streaming.batches import read_inbox
+from hexgrowth.streaming.batches import Output, read_inbox
 from hexgrowth.streaming.replay import run_to_end
 from tests.made_up import AWAY, HOME, NEW, OLD, START, arrow_table, change, register, request, table_frame
 
@@ -25,14 +26,14 @@ HOME_X = 1146004
 
 
 class Feed:
-    """Inboxes, outputs and a checkpoint for one job."""
+    """The inbox and the output of one job."""
 
     def __init__(self, spark, folder: Path):
-        self.spark, self.folder, self.checkpoint = spark, folder, f"{folder}/checkpoint"
+        self.spark, self.folder, self.output = spark, folder, Output(spark, str(folder))
 
     def stream(self, table: str):
         (self.folder / table).mkdir(exist_ok=True)
-        return read_inbox(self.spark, f"{self.folder}/{table}", table)
+        return read_inbox(self.spark, str(self.folder), table)
 
     def deliver(self, table: str, *rows: dict) -> None:
         inbox = self.folder / table
@@ -40,7 +41,7 @@ class Feed:
         pq.write_table(arrow_table(SCHEMAS[table], list(rows)), inbox / f"{len(list(inbox.iterdir()))}.parquet")
 
     def outputs(self, *names: str) -> list[Table]:
-        return [Table(self.spark, f"{self.folder}/{name}") for name in names]
+        return [self.output.table(name) for name in names]
 
     def run_with_a_crash(self, start_job, monkeypatch, after_writes: int) -> None:
         """Kill a run right after one of its table writes, before Spark records the batch, and run again."""
@@ -76,10 +77,10 @@ def dated(spark, rows: list[dict]):
 
 
 def test_changes_are_tagged_once_and_invalid_ones_set_aside(feed, monkeypatch):
-    tagged, rejected = feed.outputs("tagged", "rejected")
+    tagged, rejected = feed.outputs("tagged_changes", "invalid_changes")
 
     def job():
-        return changes.tag_changes(feed.stream("address_changes"), tagged, rejected, feed.checkpoint, LADDER)
+        return changes.tag_changes(feed.stream("address_changes"), feed.output, LADDER)
 
     first = [change(1, "I", "A", 5, **HOME), change(2, "D", "A", 6), change(3, "X", "A", 7), change(4, "U", None, 8)]
     feed.deliver("address_changes", *first)
@@ -90,12 +91,14 @@ def test_changes_are_tagged_once_and_invalid_ones_set_aside(feed, monkeypatch):
     assert stored(rejected, "change_id", "reason") == [(3, "unknown_type"), (4, "no_address_id"), (6, "no_time")]
 
 
-def test_either_half_of_a_pair_may_come_first(feed, monkeypatch):
-    (pairs,) = feed.outputs("pairs")
+@pytest.mark.parametrize("is_local", [True, False], ids=["state on the heap", "state in RocksDB"])
+def test_either_half_of_a_pair_may_come_first(feed, monkeypatch, is_local):
+    monkeypatch.setattr("hexgrowth.streaming.batches.is_local", lambda spark: is_local)
+    (pairs,) = feed.outputs("dated_points")
 
     def job():
         streams = feed.stream("address_principals"), feed.stream("address_detail")
-        return addresses.join_arriving_dates(*streams, pairs, feed.checkpoint)
+        return addresses.join_arriving_dates(*streams, feed.output)
 
     points, dates = register([{**HOME, "date_created": day} for day in (OLD, NEW, NEW)]).values()
     feed.deliver("address_principals", points[0], points[2])
@@ -114,7 +117,7 @@ def test_a_cell_that_passes_its_threshold_late_includes_its_earlier_addresses(fe
     growth = GrowthTables(feed.spark, str(feed.folder), LADDER)
 
     def job():
-        return addresses.maintain_growth(feed.stream("address_principals"), date_counts, growth, feed.checkpoint)
+        return addresses.maintain_growth(feed.stream("address_principals"), feed.output, date_counts, LADDER)
 
     feed.deliver("address_principals", *points[:2])
     run_to_end(job())
@@ -127,10 +130,10 @@ def test_a_cell_that_passes_its_threshold_late_includes_its_earlier_addresses(fe
 
 def test_counts_are_taken_back_and_stale_changes_ignored(feed, monkeypatch):
     start = dated(feed.spark, [{**HOME, "date_created": OLD}, {**AWAY, "date_created": NEW}])
-    counts, applied = feed.outputs("counts", "applied")
+    (counts,) = feed.outputs("cell_counts")
 
     def job():
-        return changes.maintain_counts(feed.stream("address_changes"), start, counts, applied, feed.checkpoint)
+        return changes.maintain_counts(feed.stream("address_changes"), feed.output, start)
 
     moved = change(1, "U", "A1", 10, **HOME, date_created=NEW)
     feed.deliver("address_changes", moved)
@@ -144,10 +147,10 @@ def test_counts_are_taken_back_and_stale_changes_ignored(feed, monkeypatch):
 
 
 def test_an_alert_is_raised_on_crossing_and_moved_back_by_late_inserts(feed, monkeypatch):
-    alerts, sightings = feed.outputs("alerts", "sightings")
+    (alerts,) = feed.outputs("alerts")
 
     def job():
-        return changes.raise_alerts(feed.stream("address_changes"), alerts, sightings, feed.checkpoint, LADDER)
+        return changes.raise_alerts(feed.stream("address_changes"), feed.output, LADDER)
 
     feed.deliver("address_changes", *(change(n, "I", pid, 100 * n, **HOME) for n, pid in enumerate("AAB", 1)))
     run_to_end(job())
@@ -155,13 +158,18 @@ def test_an_alert_is_raised_on_crossing_and_moved_back_by_late_inserts(feed, mon
     feed.deliver("address_changes", *(change(n, "I", pid, 50, **HOME) for n, pid in enumerate("BCDE", 4)))
     feed.run_with_a_crash(job, monkeypatch, after_writes=1)
     assert stored(alerts, "level", "inserted", "first_at", "crossed_at") == [(0, 5, 50, 50), (1, 5, 50, 100)]
+    feed.deliver("address_changes", *(change(n, "I", pid, 900, **HOME) for n, pid in enumerate("AFF", 8)))
+    feed.run_with_a_crash(job, monkeypatch, after_writes=2)
+    feed.deliver("address_changes", change(11, "I", "F", 10, **HOME))
+    run_to_end(job())
+    assert stored(alerts, "level", "inserted", "first_at", "crossed_at") == [(0, 6, 10, 50), (1, 6, 10, 50)]
 
 
 def test_requests_are_answered_once_while_the_job_keeps_running(feed):
     growth = GrowthTables(feed.spark, str(feed.folder), LADDER)
     growth.replace(growth_cells(dated(feed.spark, [HOME] * 3), LADDER))
-    answers, rejected = feed.outputs("answers", "rejected")
-    query = requests.answer_requests(feed.stream("request_log"), growth, answers, rejected, feed.checkpoint, "1 second")
+    answers, rejected = feed.outputs("answers", "invalid_requests")
+    query = requests.answer_requests(feed.stream("request_log"), replace(feed.output, interval="1 second"), growth)
     try:
         for log_id in (3, 4):
             broken, other = request(1, 0, request_url="/get-data?z=1"), request(2, 0, request_url="/")
@@ -174,10 +182,10 @@ def test_requests_are_answered_once_while_the_job_keeps_running(feed):
 
 
 def test_a_clock_that_is_ahead_does_not_close_open_hours(feed, monkeypatch):
-    demand, late = feed.outputs("demand", "late")
+    demand, late = feed.outputs("hourly_demand", "late_requests")
 
     def job():
-        return requests.count_hourly_demand(feed.stream("request_log"), demand, late, feed.checkpoint)
+        return requests.count_hourly_demand(feed.stream("request_log"), feed.output)
 
     feed.deliver("request_log", request(1, 10), request(1, 10), request(2, 60_000, delay=-59_980))
     run_to_end(job())
@@ -197,7 +205,7 @@ def test_a_delayed_request_joins_two_sessions(feed, monkeypatch):
     columns = "started_at", "ended_at", "requests", "first_zoom", "last_zoom", "levels_seen"
 
     def job():
-        return requests.track_sessions(feed.stream("request_log"), sessions, feed.checkpoint, timedelta(minutes=30))
+        return requests.track_sessions(feed.stream("request_log"), feed.output, timedelta(minutes=30))
 
     feed.deliver("request_log", request(5, 0, zoom=10), request(6, 60, zoom=11), request(7, 90.5))
     run_to_end(job())
