@@ -167,7 +167,11 @@ def _parser() -> ArgumentParser:
     def command(run: Callable[[SparkSession, Namespace], None], *shared: ArgumentParser) -> Callable:
         name = run.__name__.strip("_").replace("_", "-")
         own = commands.add_parser(
-            name, help=run.__doc__, description=run.__doc__, parents=shared, formatter_class=ArgumentDefaultsHelpFormatter
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            parents=shared,
+            formatter_class=ArgumentDefaultsHelpFormatter,
         )
         own.set_defaults(run=run)
         return own.add_argument

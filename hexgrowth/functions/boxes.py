@@ -54,7 +54,9 @@ def outline_meets_box() -> Column:
         f" AND least({south}, {north}) <= greatest({west}, {east})"
         f" AND greatest({south}, {north}) >= least({west}, {east})"
     )
-    passes_east_of_corner = _of_each_edge(f"(a.lat > south) != (b.lat > south) AND ({south} > {west}) = (b.lat > a.lat)")
+    passes_east_of_corner = _of_each_edge(
+        f"(a.lat > south) != (b.lat > south) AND ({south} > {west}) = (b.lat > a.lat)"
+    )
     holds_corner = f"array_size(array_remove({passes_east_of_corner}, false)) % 2 = 1"
     return F.expr(f"{spanned} OR array_contains({meets_box}, true) OR {holds_corner}")
 

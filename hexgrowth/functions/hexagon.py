@@ -21,6 +21,8 @@ class CellFormula:
     middle. So the side of that edge decides, exactly so for coordinates in binary fractions of a metre.
 
     ``steps`` are the helper columns to add first, named with ``prefix``; the other formulas use them.
+    ``tilt`` is 1 if the rectangle's eastern cell is the upper one and -1 if it is the lower; ``side`` is 1 for
+    the eastern cell, -1 for the western and 0 on the edge between them.
     """
 
     q: str
@@ -40,8 +42,9 @@ class CellFormula:
             f"{name}middle_y": f"{ORIGIN_Y}D + 0.5D * {h} + {h} * {name}row",
             f"{name}tilt": f"2D * (({name}column ^ {name}row) & 1L) - 1D",
         }
-        side = f"coalesce(signum({h} * (_easting - {name}middle_x) + {q} * {name}tilt * (_northing - {name}middle_y)), 0D)"
-        return [point, rectangle, middle, {f"{name}side": side}]
+        across, up = f"(_easting - {name}middle_x)", f"(_northing - {name}middle_y)"
+        side = {f"{name}side": f"coalesce(signum({h} * {across} + {q} * {name}tilt * {up}), 0D)"}
+        return [point, rectangle, middle, side]
 
     def x(self) -> str:
         return self._unless_on_edge(f"int({self._x()})")

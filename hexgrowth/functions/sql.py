@@ -36,11 +36,12 @@ def _definitions() -> dict[str, str]:
     planar = f"{albers.easting('radius', 'angle')}, {albers.northing('radius', 'angle')}"
     cell = hexagon.CellFormula("q", "h")
     ring = hexagon.ring_of("x", "y", "q", "h")
+    sized = "q DOUBLE, h DOUBLE"
     return {
         "_hex_cone_radius(sine DOUBLE) RETURNS DOUBLE": albers.radius_of("sine"),
-        "_hex_id_at(q DOUBLE, h DOUBLE, easting DOUBLE, northing DOUBLE) RETURNS STRING": _inlined(cell.id(), *cell.steps()),
-        "_hex_id_on_cone(q DOUBLE, h DOUBLE, radius DOUBLE, angle DOUBLE) RETURNS STRING": f"_hex_id_at(q, h, {planar})",
-        f"_hex_ring(q DOUBLE, h DOUBLE, x INT, y INT) RETURNS {_RING}": f"IF(q + x + y IS NULL, NULL, {ring})",
+        f"_hex_id_at({sized}, easting DOUBLE, northing DOUBLE) RETURNS STRING": _inlined(cell.id(), *cell.steps()),
+        f"_hex_id_on_cone({sized}, radius DOUBLE, angle DOUBLE) RETURNS STRING": f"_hex_id_at(q, h, {planar})",
+        f"_hex_ring({sized}, x INT, y INT) RETURNS {_RING}": f"IF(q + x + y IS NULL, NULL, {ring})",
         "hex_id(width_km DOUBLE, lon DOUBLE, lat DOUBLE) RETURNS STRING": f"_hex_id_on_cone({size}, {polar})",
         f"hex_polygon(width_km DOUBLE, x INT, y INT) RETURNS {_RING}": f"_hex_ring({size}, x, y)",
         f"polygon_wkt(ring {_RING}) RETURNS STRING": wkt.polygon("ring"),

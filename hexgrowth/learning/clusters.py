@@ -17,7 +17,12 @@ _SUMMARY_SQUARE_M = 5000
 
 
 def cluster_histories(
-    addresses: DataFrame, level: Level, years: range, count: int, min_addresses: int = 20, baseline_year: int = BASELINE_YEAR
+    addresses: DataFrame,
+    level: Level,
+    years: range,
+    count: int,
+    min_addresses: int = 20,
+    baseline_year: int = BASELINE_YEAR,
 ) -> DataFrame:
     """Group the cells with enough dated ``addresses`` by the share of these that existed in each year.
 

@@ -31,7 +31,12 @@ class Cluster:
 
 
 def fit_clusters(
-    points: DataFrame, axes: Sequence[str], count: int, tolerance: float, summary: DataFrame | None = None, seed: int = 0
+    points: DataFrame,
+    axes: Sequence[str],
+    count: int,
+    tolerance: float,
+    summary: DataFrame | None = None,
+    seed: int = 0,
 ) -> list[Cluster]:
     """``count`` clusters of stored, distinct points with a ``weight``, or one per point if there are fewer.
 

@@ -53,6 +53,7 @@ def fit_least_squares(rows: DataFrame, features: Sequence[Column], label: Column
 def _examples(rows: DataFrame, features: Sequence[Column], label: Column) -> tuple[DataFrame, dict]:
     values = F.array(*(feature.cast("double") for feature in features))
     examples, seen = materialize_measured(
-        rows.select(values.alias("values"), label.cast("double").alias("label")), nonzero=F.count_if(F.col("label") != 0)
+        rows.select(values.alias("values"), label.cast("double").alias("label")),
+        nonzero=F.count_if(F.col("label") != 0),
     )
     return examples.select(array_to_vector("values").alias("features"), "label"), seen

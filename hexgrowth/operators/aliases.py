@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hexgrowth.grid import STANDARD, Level
 from hexgrowth.operators.chains import follow_chains
 from hexgrowth.operators.projection import POSITION
-from hexgrowth.operators.relational import spread_join
+from hexgrowth.operators.relational import having_keys, spread_join
 from hexgrowth.operators.tagging import with_hex_pid
 from hexgrowth.workspace import materialize
 
@@ -21,8 +21,12 @@ def resolve_aliases(aliases: DataFrame, principals: DataFrame, level: Level = ST
     several pointers from one alias the smallest counts.
     """
     pointers = materialize(aliases.groupBy("gnaf_pid").agg(F.min("principal_pid").alias("principal_pid")))
-    named = spread_join(principals.withColumnRenamed("gnaf_pid", "principal_pid"), pointers, ["principal_pid"], "left_semi")
-    first_rows = named.groupBy("principal_pid").agg(*(F.min_by(axis, "gid").alias(axis) for axis in POSITION))
+    targets = principals.withColumnRenamed("gnaf_pid", "principal_pid")
+    first_rows = (
+        having_keys(targets, pointers, ["principal_pid"])
+        .groupBy("principal_pid")
+        .agg(*(F.min_by(axis, "gid").alias(axis) for axis in POSITION))
+    )
     reached = materialize(with_hex_pid(first_rows, level).select("principal_pid", "hex_pid"))
 
     direct = spread_join(pointers, reached, ["principal_pid"]).withColumnRenamed("gnaf_pid", "last_alias")

@@ -110,7 +110,9 @@ def _within_strips(placed: DataFrame, weights: Sequence[str]) -> DataFrame:
             np.where(corners[side] > 0, np.nextafter(corners[axis], np.inf), corners[axis])
             for axis, side in (("across", "across_side"), ("y", "y_side"))
         )
-        sums = sums_south_west(points["across"].to_numpy(), points["y"].to_numpy(), points[weight_names].to_numpy(), *limits)
+        sums = sums_south_west(
+            points["across"].to_numpy(), points["y"].to_numpy(), points[weight_names].to_numpy(), *limits
+        )
         return corners[carried].assign(**dict(zip(weight_names, sums.T)))
 
     strips = placed.selectExpr(
@@ -127,7 +129,9 @@ def _within_strips(placed: DataFrame, weights: Sequence[str]) -> DataFrame:
     )
 
 
-def sums_south_west(x: np.ndarray, y: np.ndarray, weights: np.ndarray, x_limits: np.ndarray, y_limits: np.ndarray) -> np.ndarray:
+def sums_south_west(
+    x: np.ndarray, y: np.ndarray, weights: np.ndarray, x_limits: np.ndarray, y_limits: np.ndarray
+) -> np.ndarray:
     """For each pair of limits, the column sums of the weights of the points that are strictly below both.
 
     This is a wavelet matrix (Claude, Navarro and Ordonez, 2015). A pair starts with the run of points left of

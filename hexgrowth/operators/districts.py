@@ -40,7 +40,8 @@ def balanced_districts(
     never split, so one that is heavier than a district, such as a tower's, makes a heavy district. Regions of
     more than ``4**piece_bits`` cells are cut into pieces first.
     """
-    sized = with_lattice_index(regions, levels).withColumn("target", of_level(levels, "threshold").cast("long") * district_size)
+    target = of_level(levels, "threshold").cast("long") * district_size
+    sized = with_lattice_index(regions, levels).withColumn("target", target)
     large, biggest = materialize_measured(sized.where("region_difference >= 2 * target"), cells=F.max("region_cells"))
     fits_a_task = F.col("region_cells") <= 4**piece_bits
     pieces = large.where(fits_a_task).withColumns({"piece_x": F.col("region_x"), "piece_y": F.col("region_y")})
@@ -69,7 +70,9 @@ def _cut_into_pieces(cells: DataFrame, piece_bits: int) -> DataFrame:
     A sliver too light for a district of its own joins the heaviest full piece that it touches.
     """
     edges = materialize(touching_cells(cells))
-    within_block = F.expr(f"i >> {piece_bits} = to_i >> {piece_bits} AND j >> {piece_bits + 1} = to_j >> {piece_bits + 1}")
+    within_block = F.expr(
+        f"i >> {piece_bits} = to_i >> {piece_bits} AND j >> {piece_bits + 1} = to_j >> {piece_bits + 1}"
+    )
     labels = connected_components(edges.where(within_block), LATTICE_REACH).withColumnRenamed("layer", "level")
     labelled = materialize(cells.join(labels, ["level", "i", "j"]))
     root = ["level", "root_i", "root_j"]
@@ -79,7 +82,9 @@ def _cut_into_pieces(cells: DataFrame, piece_bits: int) -> DataFrame:
     crossings = edges.where(~within_block).selectExpr(
         "layer AS level", "stack(2, i, j, to_i, to_j, to_i, to_j, i, j) AS (i, j, to_i, to_j)"
     )
-    full = weighed.where("weight >= target").selectExpr("level", "i AS to_i", "j AS to_j", "struct(weight, name) AS host")
+    full = weighed.where("weight >= target").selectExpr(
+        "level", "i AS to_i", "j AS to_j", "struct(weight, name) AS host"
+    )
     hosts = (
         weighed.where("weight < target")
         .join(crossings, ["level", "i", "j"])
@@ -118,7 +123,9 @@ def _spread_left(places: np.ndarray, cut: np.ndarray) -> float:
     return (spreads[0] + spreads[1]) / spreads[2]
 
 
-def _connected_cuts(neighbours: np.ndarray, places: np.ndarray, weights: np.ndarray, wanted: float) -> Iterator[np.ndarray]:
+def _connected_cuts(
+    neighbours: np.ndarray, places: np.ndarray, weights: np.ndarray, wanted: float
+) -> Iterator[np.ndarray]:
     """For each heading, a mask of connected cells that weigh about ``wanted`` and leave the rest connected."""
     touching = [[cell for cell in row if cell >= 0] for row in neighbours.tolist()]
     for heading in _HEADINGS:

@@ -60,8 +60,9 @@ def cluster_sites(points: DataFrame, radius_m: float = 50, min_sites: int = 5, c
         links = links.unionByName(_links_between_crowds(sites.where(F.col("in_square") > crowd), radius_m))
 
     estates = materialize(_estates_of_squares(cores, links))
+    offers = reaches.where("border_gid IS NOT NULL").selectExpr("border_gid", "to_i AS i", "to_j AS j")
     borders = (
-        spread_join(reaches.where("border_gid IS NOT NULL").selectExpr("border_gid", "to_i AS i", "to_j AS j"), estates, _SQUARE)
+        spread_join(offers, estates, _SQUARE)
         .groupBy(F.col("border_gid").alias("site_gid"))
         .agg(F.min("estate_gid").alias("estate_gid"))
     )
@@ -100,17 +101,21 @@ def _links_between_crowds(sites: DataFrame, radius_m: float) -> DataFrame:
         return {"easting": F.col("easting") + gap * F.col(i), "northing": F.col("northing") + gap * F.col(j)}
 
     around = range(-_REACH, _REACH + 1)
-    onward = constant_rows({"across": across, "up": up} for across, up in product(around, around) if (across, up) > (0, 0))
+    onward = constant_rows(
+        {"across": across, "up": up} for across, up in product(around, around) if (across, up) > (0, 0)
+    )
     squares = sites.selectExpr(*_SQUARE, "i AS to_i", "j AS to_j").distinct()
     asking = sites.select("*", onward).selectExpr(*PLANE, *_SQUARE, "i + across AS to_i", "j + up AS to_j")
     asking = spread_join(asking, squares.select("to_i", "to_j"), ["to_i", "to_j"], "left_semi")
-    found = with_nearest(asking.withColumns(moved_with("to_i", "to_j")), sites.withColumns(moved_with("i", "j")), "site_gid")
+    targets = sites.withColumns(moved_with("i", "j"))
+    found = with_nearest(asking.withColumns(moved_with("to_i", "to_j")), targets, "site_gid")
     return found.where(F.col("distance_m") <= radius_m).select(*squares.columns).distinct().unionByName(squares)
 
 
 def _estates_of_squares(cores: DataFrame, links: DataFrame) -> DataFrame:
     root = ["root_i", "root_j"]
     first_cores = cores.groupBy(*_SQUARE).agg(F.min("site_gid").alias("site_gid"))
-    squares = materialize(connected_components(links.withColumn("layer", F.lit(0)), _REACH).join(first_cores, list(_SQUARE)))
+    components = connected_components(links.withColumn("layer", F.lit(0)), _REACH)
+    squares = materialize(components.join(first_cores, list(_SQUARE)))
     names = squares.groupBy(*root).agg(F.min("site_gid").alias("estate_gid"))
     return spread_join(squares, names, root).select(*_SQUARE, "estate_gid")

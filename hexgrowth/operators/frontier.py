@@ -20,7 +20,9 @@ _BLOCK = ["block_i", "block_j"]
 _UNREACHED = 2**31 - 1
 
 
-def frontier_steps(counts: DataFrame, level: Level = STANDARD[0], min_baseline: int = 5, block_bits: int = 9) -> DataFrame:
+def frontier_steps(
+    counts: DataFrame, level: Level = STANDARD[0], min_baseline: int = 5, block_bits: int = 9
+) -> DataFrame:
     """For each occupied cell of one level, the fewest ``moves`` over occupied cells to an established one.
 
     A cell is established with ``min_baseline`` baseline addresses or more. The nearest, or the smallest by x

@@ -52,16 +52,15 @@ def with_nearest(points: DataFrame, targets: DataFrame, target_id: str) -> DataF
 
 def with_nearest_constant(points: DataFrame, axes: Sequence[str], targets: Mapping[int, Sequence[float]]) -> DataFrame:
     """Add the id of the ``nearest`` of a few given positions, the smallest on ties, and its ``squared_distance``."""
+    names = {target: f"_square_{number}" for number, target in enumerate(sorted(targets))}
     squares = {
-        target: " + ".join(f"pow({axis} - {double(value)}, 2)" for axis, value in zip(axes, targets[target]))
-        for target in sorted(targets)
+        name: " + ".join(f"pow({axis} - {double(value)}, 2)" for axis, value in zip(axes, targets[target]))
+        for target, name in names.items()
     }
-    names = {target: f"_square_{number}" for number, target in enumerate(squares)}
-    measured = points.withColumns({names[target]: F.expr(square) for target, square in squares.items()})
-    least = F.expr(f"array_min(CAST(array({', '.join(names.values())}) AS ARRAY<DOUBLE>))")
-    first_tie = (F.expr(f"IF({name} = squared_distance, {target}L, NULL)") for target, name in names.items())
-    nearest = F.coalesce(*first_tie, F.lit(None).cast("long"))
-    return with_settled_columns(measured.withColumn("squared_distance", least), {"nearest": nearest}).drop(*names.values())
+    least = f"array_min(CAST(array({', '.join(squares)}) AS ARRAY<DOUBLE>))"
+    ties = [f"IF({name} = _least, {target}L, NULL)" for target, name in names.items()]
+    found = {"nearest": f"coalesce({', '.join([*ties, 'bigint(NULL)'])})", "squared_distance": "_least"}
+    return with_settled_columns(points, squares, {"_least": least}, found)
 
 
 def _nearest_in_tree(positions: DataFrame, sites: DataFrame) -> DataFrame:
@@ -81,7 +80,10 @@ def _nearest_in_tree(positions: DataFrame, sites: DataFrame) -> DataFrame:
     boxes = materialize(
         leaves.withColumn("tier", F.explode(F.sequence(F.lit(1), F.lit(height))))
         .groupBy("tier", F.expr(f"node >> (tier * {_FAN_BITS})").alias("node"))
-        .agg(*(F.min(side).alias(side) for side in ("west", "south")), *(F.max(side).alias(side) for side in ("east", "north")))
+        .agg(
+            *(F.min(side).alias(side) for side in ("west", "south")),
+            *(F.max(side).alias(side) for side in ("east", "north")),
+        )
     )
     searching = curve.where("nearest IS NULL").selectExpr(*PLANE, "bound", "0L AS node").repartition(tasks, *PLANE)
     for tier in range(height - 1, 0, -1):
@@ -116,9 +118,10 @@ def _along_curve(positions: DataFrame, sites: DataFrame, stretches: int) -> Data
 
 def _with_curve_key(points: DataFrame) -> DataFrame:
     """Interleave the bits of the coordinates, counted in 1/32 metre from beyond the edge of the projection."""
-    points = points.withColumns({f"_{axis}": F.pmod(F.floor((F.col(axis) + 2**25) * 32), 2**31) for axis in PLANE})
-    for shift, mask in _SPREAD_BITS:
-        points = points.withColumns({f"_{axis}": F.expr(f"(_{axis} | (_{axis} << {shift})) & {mask}") for axis in PLANE})
+    for axis in PLANE:
+        points = points.withColumn(f"_{axis}", F.pmod(F.floor((F.col(axis) + 2**25) * 32), 2**31))
+        for shift, mask in _SPREAD_BITS:
+            points = points.withColumn(f"_{axis}", F.expr(f"(_{axis} | (_{axis} << {shift})) & {mask}"))
     return points.withColumn("key", F.expr("_easting | (_northing << 1)")).drop("_easting", "_northing")
 
 

@@ -57,7 +57,8 @@ def autocorrelation(counts: DataFrame, levels: Sequence[Level] = STANDARD) -> Da
     """
     own, neighbours = F.col("difference").cast("double"), F.col("window_cells") - 1
     mean, pairs = F.avg(own), (F.sum(neighbours) / 2).cast("long")
-    products = F.sum(own * (F.col("window_difference") - own)) / 2 - mean * F.sum(own * neighbours) + mean * mean * pairs
+    plain_products = F.sum(own * (F.col("window_difference") - own)) / 2
+    products = plain_products - mean * F.sum(own * neighbours) + mean * mean * pairs
     report = (
         _windows(counts, levels)
         .groupBy("level")
@@ -70,7 +71,9 @@ def autocorrelation(counts: DataFrame, levels: Sequence[Level] = STANDARD) -> Da
     return with_empty_groups(report, ["cells", "pairs"], level=[level.index for level in levels])
 
 
-def development_kinds(addresses: DataFrame, level: Level = STANDARD[0], baseline_year: int = BASELINE_YEAR) -> DataFrame:
+def development_kinds(
+    addresses: DataFrame, level: Level = STANDARD[0], baseline_year: int = BASELINE_YEAR
+) -> DataFrame:
     """Per locality and year after the baseline, its new addresses by what stood there the year before.
 
     ``infill`` is in a cell that was already built on, ``fringe`` next to one, and ``leapfrog`` away from any.

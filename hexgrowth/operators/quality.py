@@ -87,7 +87,8 @@ def duplicate_addresses(points: DataFrame, level: Level = STANDARD[0]) -> DataFr
     """
     address = ["locality_pid", "address_key"]
     usable = points.where(F.col("locality_pid").isNotNull() & (F.trim("address") != ""))
-    keyed = with_settled_columns(usable, {"address_key": normalised("address")}).withColumn("hash", F.xxhash64(*address))
+    keyed = with_settled_columns(usable, {"address_key": normalised("address")})
+    keyed = keyed.withColumn("hash", F.xxhash64(*address))
     repeated = materialize(keyed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
     groups = (
         tag_points(spread_join(keyed, repeated, ["hash"]), level)

@@ -54,7 +54,9 @@ def region_outlines(cells: DataFrame, levels: Sequence[Level] = STANDARD) -> Dat
     # Cells and vertices are labelled in one run; the vertices use the negative layers.
     vertex_edges = boundary.selectExpr("-1 - level AS layer", "i", "j", "to_i", "to_j")
     labels = materialize(connected_components(touching_cells(cells).unionByName(vertex_edges), LATTICE_REACH))
-    starts = labels.where("layer < 0").selectExpr("-1 - layer AS level", "i", "j", "root_i AS start_i", "root_j AS start_j")
+    starts = labels.where("layer < 0").selectExpr(
+        "-1 - layer AS level", "i", "j", "root_i AS start_i", "root_j AS start_j"
+    )
     regions = labels.where("layer >= 0").selectExpr("layer AS level", "i AS cell_i", "j AS cell_j", "root_i", "root_j")
 
     def vertex(i: str, j: str) -> tuple[Column, Column]:
@@ -122,7 +124,9 @@ def _region_name(levels: Sequence[Level]) -> dict[str, Column]:
 def _with_totals(cells: DataFrame, area: Sequence[str], prefix: str) -> DataFrame:
     """A join and not a window, because one area may hold most of the cells."""
     cells = materialize(cells)
-    totals = cells.groupBy(*area).agg(F.count("*").alias(f"{prefix}_cells"), F.sum("difference").alias(f"{prefix}_difference"))
+    totals = cells.groupBy(*area).agg(
+        F.count("*").alias(f"{prefix}_cells"), F.sum("difference").alias(f"{prefix}_difference")
+    )
     return spread_join(cells, totals, area)
 
 

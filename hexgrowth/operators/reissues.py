@@ -73,7 +73,9 @@ def corrected_growth(
     counts = (
         in_cells(spread_join(addresses, old, ["gid"], "left"), levels)
         .groupBy(*CELL)
-        .agg(*stock_counts(baseline_year), count_addresses(is_new(baseline_year) & F.col("was_there")).alias("reissued"))
+        .agg(
+            *stock_counts(baseline_year), count_addresses(is_new(baseline_year) & F.col("was_there")).alias("reissued")
+        )
     )
     corrections = {
         "corrected_difference": F.col("difference") - F.col("reissued"),
@@ -181,7 +183,9 @@ def _best_on(probes: DataFrame, retired: DataFrame, key: Sequence[str], rule: Ma
     )
     edits = F.levenshtein("text", "old.text", rule.max_edits)
     candidate = F.struct(
-        edits.alias("edits"), F.col("old.gnaf_pid").alias("retired_pid"), F.col("old.date_created").alias("earlier_date")
+        edits.alias("edits"),
+        F.col("old.gnaf_pid").alias("retired_pid"),
+        F.col("old.date_created").alias("earlier_date"),
     )
     identity = ["gid", "gnaf_pid", "date_created"]
     candidates = spread_join(probes, retired, key).where(is_plausible & (edits >= 0))

@@ -28,6 +28,11 @@ def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     return joined.drop("_digest")
 
 
+def having_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in another table. Spark cannot split a hot key there, so repeats go first."""
+    return spread_join(rows, keys.select(*on).distinct(), on, "left_semi")
+
+
 def with_settled_columns(rows: DataFrame, *steps: Mapping[str, Column | str]) -> DataFrame:
     """Add or replace the costly columns of the last step, so that each is computed once per row.
 
@@ -41,10 +46,7 @@ def with_settled_columns(rows: DataFrame, *steps: Mapping[str, Column | str]) ->
     *helpers, results = steps
     kept = [f"`{name}`" for name in rows.columns if name not in results]
     for step in (*helpers, {f"_draft_{name}": value for name, value in results.items()}):
-        if all(isinstance(value, str) for value in step.values()):
-            rows = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in step.items()))
-        else:
-            rows = rows.withColumns({name: F.expr(value) if isinstance(value, str) else value for name, value in step.items()})
+        rows = _with_columns(rows, step)
     fields = ", ".join(f"'{name}', _draft_{name}" for name in results)
     return rows.selectExpr(*kept, f"inline(array(named_struct({fields})))")
 
@@ -58,10 +60,9 @@ def top_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str
     return numbered.where(F.col(rank) <= count)
 
 
-def most_frequent(value: Column | str, frequency: str) -> Column:
+def most_frequent(value: str, frequency: str) -> Column:
     """An aggregate over rows of values and their frequencies: the commonest non-null value, the least on ties."""
-    candidate = F.struct((-F.col(frequency)).alias("rarity"), (F.col(value) if isinstance(value, str) else value).alias("value"))
-    return F.min(F.when(candidate["value"].isNotNull(), candidate))["value"]
+    return F.expr(f"min_by({value}, struct(-{frequency}, {value})) FILTER (WHERE {value} IS NOT NULL)")
 
 
 def combinations(spark: SparkSession, **axes: Iterable[int | str]) -> DataFrame:
@@ -73,3 +74,10 @@ def combinations(spark: SparkSession, **axes: Iterable[int | str]) -> DataFrame:
 def with_empty_groups(report: DataFrame, counts: Sequence[str], **axes: Iterable[int | str]) -> DataFrame:
     """Complete a report that has at most one row per combination of ``axes``. Missing ``counts`` become 0."""
     return combinations(report.sparkSession, **axes).join(report, list(axes), "left").fillna(0, list(counts))
+
+
+def _with_columns(rows: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
+    formulas = [f"{value} AS {name}" for name, value in columns.items() if isinstance(value, str)]
+    others = {name: value for name, value in columns.items() if not isinstance(value, str)}
+    rows = rows.selectExpr("*", *formulas) if formulas else rows
+    return rows.withColumns(others) if others else rows

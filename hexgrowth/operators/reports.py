@@ -16,7 +16,7 @@ from hexgrowth.grid import BASELINE_YEAR, STANDARD, Level
 from hexgrowth.operators.growth import COUNTS, growth_cells, stock_counts, with_growth
 from hexgrowth.operators.nearest import with_nearest
 from hexgrowth.operators.projection import POSITION, is_located, project
-from hexgrowth.operators.relational import most_frequent, named, spread_join, top_rows, with_empty_groups
+from hexgrowth.operators.relational import having_keys, most_frequent, named, spread_join, top_rows, with_empty_groups
 from hexgrowth.operators.tagging import CELL, in_cell, in_cells, tag_points, tag_wide_coordinates
 from hexgrowth.workspace import materialize
 
@@ -69,9 +69,8 @@ def threshold_sensitivity(
         "new_kept": sum_where(is_kept, "difference"),
         "new_hidden": sum_where(~is_kept, "difference"),
     }
-    report = trials.groupBy((F.col("offset") + baseline_years[0]).alias("baseline_year"), "factor", "level").agg(
-        *(outcome.alias(name) for name, outcome in outcomes.items())
-    )
+    baseline_year = (F.col("offset") + baseline_years[0]).alias("baseline_year")
+    report = trials.groupBy(baseline_year, "factor", "level").agg(*named(outcomes))
     indexes = [level.index for level in levels]
     return with_empty_groups(report, list(outcomes), baseline_year=baseline_years, factor=factors, level=indexes)
 
@@ -79,14 +78,13 @@ def threshold_sensitivity(
 def top_cells(
     addresses: DataFrame, count: int, levels: Sequence[Level] = STANDARD, baseline_year: int = BASELINE_YEAR
 ) -> DataFrame:
-    """The ``count`` growth cells of each level that lead by each metric, with the locality that most of their
-    new addresses are in."""
+    """The ``count`` leading growth cells per level and metric, with the locality of most of their new addresses."""
     addresses = materialize(addresses.select(*POSITION, "locality_name", "year_added", "copies"))
     cells = growth_cells(addresses, levels, baseline_year).withColumn("metric", F.explode(F.lit(list(styling.METRICS))))
     order = [styling.metric_value(F.col("metric")).desc(), F.desc("difference"), "x", "y"]
     leaders = materialize(top_rows(cells, ["level", "metric"], order, count, "position"))
     names = (
-        spread_join(in_cells(addresses.where(is_new(baseline_year)), levels), leaders, CELL, "left_semi")
+        having_keys(in_cells(addresses.where(is_new(baseline_year)), levels), leaders, CELL)
         .groupBy(*CELL, "locality_name")
         .agg(count_addresses().alias("addresses"))
         .groupBy(*CELL)
@@ -122,7 +120,11 @@ def net_stock_change(
 ) -> DataFrame:
     """Each changed cell's gains less the baseline addresses retired since, so that replacements cancel out."""
     retired = history.where((F.year("date_created") <= baseline_year) & (F.year("date_retired") > baseline_year))
-    losses = retired.select("gnaf_pid", *POSITION).distinct().selectExpr(*POSITION, "0L AS kept", "0L AS gained", "1L AS lost")
+    losses = (
+        retired.select("gnaf_pid", *POSITION)
+        .distinct()
+        .selectExpr(*POSITION, "0L AS kept", "0L AS gained", "1L AS lost")
+    )
     gained = F.when(is_new(baseline_year), F.col("copies")).otherwise(0)
     standing = addresses.select(
         *POSITION, (F.col("copies") - gained).alias("kept"), gained.alias("gained"), F.lit(0).alias("lost")

@@ -48,7 +48,9 @@ def parse_requests(log: DataFrame, ladder: Ladder = STANDARD) -> DataFrame:
     path. The view is null unless the status is ``ok``. Of a repeated parameter the first counts.
     """
     query = f"IF(startswith(request_url, '{DATA_PATH}?'), '&' || substr(request_url, {len(DATA_PATH) + 2}), NULL)"
-    texts = {f"_{name}": f"try_url_decode(regexp_extract(_query, '&{key}=([^&]*)'))" for name, key in PARAMETERS.items()}
+    texts = {
+        f"_{name}": f"try_url_decode(regexp_extract(_query, '&{key}=([^&]*)'))" for name, key in PARAMETERS.items()
+    }
     numbers = {side: f"IF(_{side} RLIKE r'{_PLAIN_DECIMAL}', double(_{side}), NULL)" for side in BOX}
     numbers["zoom"] = f"IF(_zoom RLIKE r'{_SMALL_INTEGER}', int(_zoom), NULL)"
     parsed = with_settled_columns(log, {"_query": query}, texts, numbers)

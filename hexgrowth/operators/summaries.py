@@ -43,7 +43,8 @@ def heavy_cells(
     new = in_cells(addresses.where(is_new(baseline_year)), levels)
     counts = materialize(new.groupBy(*CELL).agg(count_addresses().alias("new_addresses")))
     one_row_per_level = counts.groupBy("level").agg(F.sum("new_addresses").alias("total"))
-    return counts.join(F.broadcast(one_row_per_level), "level").where(F.col("new_addresses") / F.col("total") >= min_share)
+    is_heavy = F.col("new_addresses") / F.col("total") >= min_share
+    return counts.join(F.broadcast(one_row_per_level), "level").where(is_heavy)
 
 
 def even_sample(points: DataFrame, level: Level, per_cell: int, seed: int = 0) -> DataFrame:
@@ -52,6 +53,7 @@ def even_sample(points: DataFrame, level: Level, per_cell: int, seed: int = 0) -
     The draw is a hash of the seed and the ``gid``, so it depends on neither row order nor retries.
     """
     tagged = in_cell(points, level)
-    drawn = top_rows(tagged.withColumn("_lot", F.xxhash64(F.lit(seed), "gid")), ["x", "y"], ["_lot", "gid"], per_cell, "_nth")
+    lots = tagged.withColumn("_lot", F.xxhash64(F.lit(seed), "gid"))
+    drawn = top_rows(lots, ["x", "y"], ["_lot", "gid"], per_cell, "_nth")
     weights = tagged.groupBy("x", "y").agg(F.greatest(F.count("*") / per_cell, F.lit(1.0)).alias("weight"))
     return drawn.drop("_lot", "_nth").join(weights, ["x", "y"])

@@ -72,7 +72,9 @@ def tag_wide(points: DataFrame, levels: Sequence[Level] = STANDARD) -> DataFrame
 
 def tag_wide_coordinates(points: DataFrame, levels: Sequence[Level] = STANDARD) -> DataFrame:
     """Add two integer columns per level, named after its width: ``x_0_3``, ``y_0_3``, ``x_0_6``, ..."""
-    return _side_by_side(points, levels, lambda level, cell: {f"x_{level.label}": cell.x(), f"y_{level.label}": cell.y()})
+    return _side_by_side(
+        points, levels, lambda level, cell: {f"x_{level.label}": cell.x(), f"y_{level.label}": cell.y()}
+    )
 
 
 def classify_projected(points: DataFrame, levels: Sequence[Level] = STANDARD) -> DataFrame:

@@ -12,7 +12,7 @@ from hexgrowth.operators.addresses import counted_once
 from hexgrowth.operators.changes import invalid_changes, last_changes
 from hexgrowth.operators.growth import COUNTS, MEASURES, cell_counts, is_growth, stock_counts, with_growth
 from hexgrowth.operators.projection import POSITION
-from hexgrowth.operators.relational import spread_join
+from hexgrowth.operators.relational import having_keys
 from hexgrowth.operators.tagging import CELL, in_cells, tag_wide
 from hexgrowth.plans.store import GrowthTables, IncompleteBuild, tagged_table
 from hexgrowth.sources.tables import Table
@@ -49,39 +49,37 @@ def refresh_growth(spark: SparkSession, target: str) -> DataFrame:
     ones for a removed cell. Only the affected cells are written.
     """
     growth, tagged = GrowthTables.open(spark, target), tagged_table(spark, target)
-    origin, latest = growth.table.properties, tagged.version()
-    before, after = tagged.read(tagged.version(origin["tagged_version"])), tagged.read(latest)
-    is_current = latest.number == origin["tagged_version"]
-    changed_ids = after.select("gnaf_pid").limit(0) if is_current else tagged.keys_changed_since(origin["tagged_version"])
+    counted, latest = tagged.version(growth.table.properties["tagged_version"]), tagged.version()
+    before, after = tagged.read(counted), tagged.read(latest)
+    changed_ids = after.limit(0) if latest == counted else tagged.keys_changed_since(counted.number)
     if changed_ids is None:
         raise IncompleteBuild(f"the tagged table under {target} was replaced; finish that build first")
 
     moves = _changed_rows(before, changed_ids, -1).unionByName(_changed_rows(after, changed_ids, 1))
-    revised = _revised_cells(growth.read(), moves, counted_once(after), growth.ladder, origin["baseline_year"])
-    if not is_current:
+    revised, is_removed = _revised_cells(growth, moves, counted_once(after)), F.col("status") == "removed"
+    if latest != counted:
         revised = materialize(revised)
-        growth.upsert(revised.withColumn("is_gone", F.col("status") == "removed"), "is_gone", tagged_version=latest.number)
-    return revised.withColumns({name: F.when(F.col("status") != "removed", F.col(name)) for name in MEASURES})
+        growth.upsert(revised.withColumn("is_removed", is_removed), "is_removed", tagged_version=latest.number)
+    return revised.withColumns({name: F.when(~is_removed, F.col(name)) for name in MEASURES})
 
 
 def _changed_rows(addresses: DataFrame, changed_ids: DataFrame, copies: int) -> DataFrame:
-    changed = spread_join(addresses, changed_ids, ["gnaf_pid"], "left_semi")
+    changed = having_keys(addresses, changed_ids, ["gnaf_pid"])
     return changed.select(*POSITION, "year_added", F.lit(copies).alias("copies"))
 
 
-def _revised_cells(stored: DataFrame, moves: DataFrame, addresses: DataFrame, ladder: Ladder, baseline_year: int) -> DataFrame:
+def _revised_cells(growth: GrowthTables, moves: DataFrame, addresses: DataFrame) -> DataFrame:
     """A stored cell is corrected by its net change. Any other is recounted, but only if its difference rose."""
+    ladder, baseline_year = growth.ladder, growth.table.properties["baseline_year"]
     net = cell_counts(moves, ladder, baseline_year).where("count_baseline != 0 OR count_current != 0")
-    old = stored.select(*CELL, *(F.col(name).alias(f"old_{name}") for name in MEASURES))
+    old = growth.read().select(*CELL, *(F.col(name).alias(f"old_{name}") for name in MEASURES))
     affected = materialize(net.select(*CELL, *COUNTS, "difference").join(old, list(CELL), "left"))
 
-    was_stored = F.col("old_difference").isNotNull()
-    corrected = affected.where(was_stored).select(
-        *CELL, *((F.col(name) + F.col(f"old_{name}")).alias(name) for name in COUNTS), "old_difference", "old_percent"
-    )
-    risen = affected.where(~was_stored & (F.col("difference") > 0))
-    recounted = spread_join(in_cells(addresses, ladder), risen, CELL, "left_semi").groupBy(*CELL).agg(*stock_counts(baseline_year))
+    was_shown, is_shown = F.col("old_difference").isNotNull(), is_growth(ladder)
+    corrected = affected.where(was_shown).withColumns({name: F.col(name) + F.col(f"old_{name}") for name in COUNTS})
+    risen = affected.where(~was_shown & (F.col("difference") > 0))
+    recounted = having_keys(in_cells(addresses, ladder), risen, CELL).groupBy(*CELL).agg(*stock_counts(baseline_year))
 
-    status = F.when(was_stored & is_growth(ladder), "changed").when(was_stored, "removed").when(is_growth(ladder), "added")
-    cells = with_growth(corrected.unionByName(recounted, allowMissingColumns=True))
-    return cells.select(*CELL, status.alias("status"), "old_difference", "old_percent", *MEASURES).where("status IS NOT NULL")
+    status = F.when(was_shown & is_shown, "changed").when(was_shown, "removed").otherwise("added")
+    cells = with_growth(corrected.unionByName(recounted, allowMissingColumns=True)).where(was_shown | is_shown)
+    return cells.select(*CELL, status.alias("status"), "old_difference", "old_percent", *MEASURES)

@@ -21,6 +21,7 @@ class Inputs(Release):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        self.sources = self.location("address_principals"), self.location("address_detail")
         # Whatever a query stores goes here, in the session's shared folder.
         self.target = new_location(spark, "query")
 
@@ -57,4 +58,4 @@ class Inputs(Release):
         return check_cells(decode_ids(self["watched_cells"].withColumnRenamed("hex_level", "level")))
 
     def build_options(self, **settings) -> BuildOptions:
-        return BuildOptions(self.location("address_principals"), self.location("address_detail"), self.target, **settings)
+        return BuildOptions(*self.sources, self.target, **settings)

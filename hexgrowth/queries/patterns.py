@@ -77,4 +77,5 @@ def growth_peak_basins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_estate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Housing estates, found as dense clusters of new addresses without regard to the grid."""
-    return estates.cluster_sites(Inputs(spark, data_dir).first_dated_points().where(F.year("date_created") > BASELINE_YEAR))
+    points = Inputs(spark, data_dir).first_dated_points()
+    return estates.cluster_sites(points.where(F.year("date_created") > BASELINE_YEAR))

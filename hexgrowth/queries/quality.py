@@ -14,6 +14,7 @@ from hexgrowth.operators.addresses import preview
 from hexgrowth.operators.aliases import resolve_aliases
 from hexgrowth.operators.cells import with_polygon
 from hexgrowth.operators.growth import MEASURES, account_for_addresses
+from hexgrowth.operators.projection import PLANE, POSITION
 from hexgrowth.operators.tagging import CELL
 from hexgrowth.plans.build import tagged_addresses
 from hexgrowth.plans.intake import check_locality, locality_tags, validate_sources
@@ -26,7 +27,7 @@ SPOT_CHECK_WIDTH_KM = 0.15
 def validate_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the addresses that a build would get wrong, and return one row per address and problem."""
     inputs = Inputs(spark, data_dir)
-    quarantine = validate_sources(spark, inputs.location("address_principals"), inputs.location("address_detail"), inputs.target)
+    quarantine = validate_sources(spark, *inputs.sources, inputs.target)
     return quarantine.read().select("gid", "gnaf_pid", F.explode("problems").alias("problem"))
 
 
@@ -42,7 +43,8 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "address_hexes": quality.audit(tagged_addresses(points, dates), ["gnaf_pid"], ["year_added", *ids]),
         "address_counts": quality.audit(with_polygon(inputs.growth_cells()), CELL, [*CELL, *MEASURES, *BOUNDS]),
     }
-    return reduce(DataFrame.unionByName, (row.select(F.lit(name).alias("table_name"), "*") for name, row in audits.items()))
+    rows = (row.select(F.lit(name).alias("table_name"), "*") for name, row in audits.items())
+    return reduce(DataFrame.unionByName, rows)
 
 
 def untagged_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +75,8 @@ def duplicate_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def misplaced_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses geocoded far from the rest of their locality."""
-    misplaced = quality.misplaced_addresses(Inputs(spark, data_dir)["address_principals"].select("gid", "gnaf_pid", "locality_pid", "latitude", "longitude"))
-    return misplaced.drop("easting", "northing")
+    points = Inputs(spark, data_dir)["address_principals"].select("gid", "gnaf_pid", "locality_pid", *POSITION)
+    return quality.misplaced_addresses(points).drop(*PLANE)
 
 
 def alias_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,4 +107,6 @@ def address_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrected_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every growth cell before and after discounting the addresses that already existed under another id."""
     corrected = reissues.corrected_growth(Inputs(spark, data_dir).addresses(), address_lineage(spark, data_dir))
-    return corrected.select(*CELL, "difference", "percent", "reissued", "corrected_difference", "corrected_percent", "still_growth")
+    return corrected.select(
+        *CELL, "difference", "percent", "reissued", "corrected_difference", "corrected_percent", "still_growth"
+    )

@@ -23,7 +23,9 @@ def growth_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).cell_counts().select(*CELL, *MEASURES, growth.is_growth().alias("is_growth"))
 
 
-def growth_between_years(spark: SparkSession, data_dir: str, baseline_year: int = 2012, end_year: int = 2015) -> DataFrame:
+def growth_between_years(
+    spark: SparkSession, data_dir: str, baseline_year: int = 2012, end_year: int = 2015
+) -> DataFrame:
     """The cells that grew between the ends of two years."""
     return growth.growth_cells(Inputs(spark, data_dir).addresses(), STANDARD, baseline_year, end_year)
 

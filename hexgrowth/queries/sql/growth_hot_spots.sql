@@ -1,4 +1,6 @@
-WITH moments AS (SELECT level, count(*) AS n, avg(difference) AS m, stddev_pop(difference) AS s FROM counts GROUP BY ALL),
+WITH moments AS (
+    SELECT level, count(*) AS n, avg(difference) AS m, stddev_pop(difference) AS s FROM counts GROUP BY ALL
+),
 windows AS (
     SELECT level, x, y, difference, (1 + count(other_x))::INT AS window_cells,
            (difference + coalesce(sum(other_difference), 0))::BIGINT AS window_difference

@@ -174,7 +174,11 @@ class Table:
 
     def _commit(self, current: Version, operation: str, properties: dict, **changes) -> None:
         following = replace(
-            current, number=current.number + 1, operation=operation, properties=current.properties | properties, **changes
+            current,
+            number=current.number + 1,
+            operation=operation,
+            properties=current.properties | properties,
+            **changes,
         )
         self._versions.create_text(_file_name(following.number), json.dumps(asdict(following)))
 
@@ -192,7 +196,8 @@ class Table:
         return reduce(DataFrame.unionByName, parts).select(*schema.names)
 
     def _read_upserts(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        return self._scan(StructType.fromJson(version.schema).add("_deleted", "boolean").add("_version", "integer"), folders)
+        schema = StructType.fromJson(version.schema).add("_deleted", "boolean").add("_version", "integer")
+        return self._scan(schema, folders)
 
 
 def _file_name(number: int) -> str:

@@ -14,7 +14,7 @@ from hexgrowth.operators.addresses import counted_once
 from hexgrowth.operators.changes import CHANGE_ORDER, DELETE, INSERT, invalid_changes, last_changes, valid_changes
 from hexgrowth.operators.growth import COUNTS, cell_counts, is_growth
 from hexgrowth.operators.projection import POSITION
-from hexgrowth.operators.relational import spread_join
+from hexgrowth.operators.relational import having_keys, spread_join
 from hexgrowth.operators.tagging import CELL, in_cells, tag_wide
 from hexgrowth.streaming.batches import Output, append_once, holds_batch
 from hexgrowth.workspace import materialize
@@ -96,7 +96,7 @@ def raise_alerts(changes: DataFrame, output: Output, ladder: Ladder = STANDARD)
         append_once(sightings, decisive.select(*CELL, "gnaf_pid", "seen_at", F.lit(number).alias("batch")), number)
 
         kept = sightings.read()
-        unsettled = spread_join(kept, kept.where(F.col("batch") == number).select(*CELL).distinct(), CELL, "left_semi")
+        unsettled = having_keys(kept, kept.where(F.col("batch") == number), CELL)
         counted = (
             news.where("crossed_at IS NOT NULL")
             .groupBy(*CELL, "first_at", "crossed_at")

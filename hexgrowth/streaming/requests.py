@@ -160,7 +160,8 @@ def _short_sessions(requests: DataFrame, gap: int) -> DataFrame:
 def _merge_sessions(spans: DataFrame, gap: int) -> DataFrame:
     """Join spans that are at most a gap apart. Stored ones that no longer begin a session are ``is_absorbed``."""
     in_time = Window.partitionBy("visitor_id").orderBy("started_at", "is_stored")
-    pause = F.unix_micros("started_at") - F.unix_micros(F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1)))
+    earlier_end = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_micros("started_at") - F.unix_micros(earlier_end)
     first, last = F.struct("started_at", "first_log_id"), F.struct("ended_at", "last_log_id")
     merged = (
         spans.withColumn("session", F.count_if(pause > gap).over(in_time))

@@ -31,15 +31,21 @@ def exact_rows(statement: str, folder: str | Path) -> list[tuple]:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order, with doubles equal up to rounding."""
     actual, expected = (_flat(rows).toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert actual.num_rows == expected.num_rows
     doubles_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
-    actual, expected = (rows.sort_by([(field.name, "ascending") for field in doubles_last]) for rows in (actual, expected))
+    actual, expected = (
+        rows.sort_by([(field.name, "ascending") for field in doubles_last]) for rows in (actual, expected)
+    )
     for field in doubles_last:
         found, wanted = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
             assert found.is_null().equals(wanted.is_null()), field.name
-            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-12, atol=_tolerance(field.name), err_msg=field.name)
+            np.testing.assert_allclose(
+                found.to_numpy(), wanted.to_numpy(), rtol=1e-12, atol=_tolerance(field.name), err_msg=field.name
+            )
         elif not found.equals(wanted):
             row = next(row for row, pair in enumerate(zip(found.to_pylist(), wanted.to_pylist())) if pair[0] != pair[1])
             raise AssertionError(f"{actual.slice(row, 1).to_pylist()} is not {expected.slice(row, 1).to_pylist()}")

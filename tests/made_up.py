@@ -40,7 +40,9 @@ def arrow_table(columns: dict[str, str], rows: list[dict]) -> pa.Table:
     def typed(value, kind: str):
         return Decimal(f"{value:.8f}") if value is not None and kind.startswith("decimal") else value
 
-    arrays = (pa.array([typed(row.get(name), kind) for row in rows], _ARROW_TYPES[kind]) for name, kind in columns.items())
+    arrays = (
+        pa.array([typed(row.get(name), kind) for row in rows], _ARROW_TYPES[kind]) for name, kind in columns.items()
+    )
     return pa.table(dict(zip(columns, arrays)))
 
 
@@ -65,16 +67,28 @@ def write_release(folder: Path, **tables: list[dict]) -> str:
 def register(addresses: list[dict]) -> dict[str, list[dict]]:
     """The point and date tables for addresses that have a position and a ``date_created``. Ids are A0, A1, ..."""
     points = [{"gid": n, "gnaf_pid": f"A{n}", "alias_principal": "P", **row} for n, row in enumerate(addresses)]
-    return {"address_principals": points, "address_detail": [{**row, "address_detail_pid": row["gnaf_pid"]} for row in points]}
+    return {
+        "address_principals": points,
+        "address_detail": [{**row, "address_detail_pid": row["gnaf_pid"]} for row in points],
+    }
 
 
 def change(change_id: int, kind: str | None, pid: str | None, minute: int | None, **state) -> dict:
     changed_at = None if minute is None else START + timedelta(minutes=minute)
     received_at = START + timedelta(hours=change_id)
-    return {"change_id": change_id, "change_type": kind, "gnaf_pid": pid, "changed_at": changed_at, "received_at": received_at, **state}
+    return {
+        "change_id": change_id,
+        "change_type": kind,
+        "gnaf_pid": pid,
+        "changed_at": changed_at,
+        "received_at": received_at,
+        **state,
+    }
 
 
-def request(log_id: int, minute: float | None, visitor: int | None = 1, zoom: int = 13, delay: float = 0, **other) -> dict:
+def request(
+    log_id: int, minute: float | None, visitor: int | None = 1, zoom: int = 13, delay: float = 0, **other
+) -> dict:
     """A request for the area around ``HOME``, made at a minute and received ``delay`` minutes later."""
     return {
         "log_id": log_id,
@@ -91,44 +105,23 @@ def awkward_tables() -> dict[str, list[dict]]:
     rng = random.Random(7)
     tables = register(_town(rng) + _odd_addresses())
     points, dates = tables["address_principals"], tables["address_detail"]
-    points += [{**points[0], **AWAY, "gid": 5000}, {**points[1], "gid": 5001}, {**points[2], "gid": -3, "gnaf_pid": "NO DATE ROW"}]
+    points += [
+        {**points[0], **AWAY, "gid": 5000},
+        {**points[1], "gid": 5001},
+        {**points[2], "gid": -3, "gnaf_pid": "NO DATE ROW"},
+    ]
     dates += [dates[1], dates[1], {**dates[3], "date_created": date(1900, 1, 1)}, {**dates[4], "date_created": None}]
     dates += [{"address_detail_pid": pid, "date_created": NEW} for pid in ("a5", "A6 ", "NO POINT")]
     return tables | {
         "address_aliases": _aliases(),
         "address_history": _history(points),
         "address_changes": _changes(rng, points),
-        "address_lookups": [
-            {"lookup_id": n, **dict(zip(("gnaf_pid", "address", "locality_name"), question))}
-            for n, question in enumerate(
-                [("A0",), ("A0",), ("a0",), ("B1", "X", "Y"), ("?", "3 ELM STREET", "WYNDARROW"), (None, "3 ELM STREET"), ()]
-                + [(None, "3 ELM STREET", "WYNDARROW"), (None, "3 elm street", "WYNDARROW"), (None, "", "WYNDARROW")]
-            )
-        ],
-        "address_reviews": [
-            {"review_id": n, "gnaf_pid": f"A{n % 70}", "reviewed_on": rng.choice([date(2018, 4, 30), date(2018, 5, 1), None]),
-             "is_new_dwelling": rng.choice([True, True, False, None])}
-            for n in range(120)
-        ],
+        "address_lookups": _lookups(),
+        "address_reviews": _reviews(rng),
         "viewports": _viewports(rng),
         "request_log": _log(rng),
-        "watched_cells": [
-            {"watch_id": n, "hex_level": level, "hex_pid": pid}
-            for n, (level, pid) in enumerate(
-                [(level, "1146004-4191794") for level in (0, 0, 1, 10, -1, None)]
-                + [(0, pid) for pid in ("01146004-04191794", " 1146004-4191794", "1146004-4191794\n", "+1146004-4191794")]
-                + [(0, pid) for pid in (None, "", "123456", "1146005-4191794", "2147483648-1", "1-2147483649", "１-２")]
-                + [(0, "-3906146-5549514"), (0, "2147483554-5549514"), (9, "1047454-4152783"), (0, "-2147483648-2147483648")]
-            )
-        ],
-        "survey_points": [
-            {"point_id": n, "easting": easting, "northing": northing}
-            for n, (easting, northing) in enumerate(
-                [(-3906146 + 37.5 * across, -5549514 + 65.0 * up) for across in range(-7, 8) for up in range(-4, 5)]
-                + [(value, -3e6) for value in (None, float("nan"), float("inf"), -1e300, 1e9, 1e9 + 1, 0.0)]
-                + [(0.0, value) for value in (None, float("nan"), float("-inf"), -1e9, -15452159.0, -2.5e7)]
-            )
-        ],
+        "watched_cells": _watched_cells(),
+        "survey_points": _pegs(),
         "places": [
             {"place_id": 2, "place_name": "Twin", **HOME},
             {"place_id": 1, "place_name": "Home", **HOME},
@@ -158,7 +151,17 @@ def _town(rng: random.Random) -> list[dict]:
 
 def _odd_addresses() -> list[dict]:
     usual = {**HOME, "locality_pid": "L1", "locality_name": "WYNDARROW", "date_created": NEW}
-    positions = [(None, None), (144.9, None), (None, 95), (181, -37), (144, -90.5), (0, 0), (144.96, 37.81), (-60, 10), (150.4, -32.64)]
+    positions = [
+        (None, None),
+        (144.9, None),
+        (None, 95),
+        (181, -37),
+        (144, -90.5),
+        (0, 0),
+        (144.96, 37.81),
+        (-60, 10),
+        (150.4, -32.64),
+    ]
     oddities = [{"longitude": lon, "latitude": lat} for lon, lat in positions * 2 + [(180, 90), (-180, -90)]]
     texts = (None, "", "  ", "7 Große  straße ", "7 GROSSE STRASSE", '"A"|B\\\n\tC', "😀 1", "￮ 1")
     oddities += [{"address": text} for text in texts]
@@ -169,8 +172,51 @@ def _odd_addresses() -> list[dict]:
 
 def _aliases() -> list[dict]:
     pointers = [(f"B{n}", f"B{n + 1}") for n in range(20)] + [("B20", "A0"), ("B20", "A9"), ("B20", None), ("A0", "C1")]
-    pointers += [("C1", "C2"), ("C2", "C1"), ("C3", "C1"), ("SELF", "SELF"), ("D1", None), ("D2", "D1"), ("D3", "a0"), ("E", "A430")]
-    return [{"gnaf_pid": pid, "principal_pid": target, "alias_principal": "A", **HOME} for pid, target in pointers + pointers[:2]]
+    pointers += [
+        ("C1", "C2"),
+        ("C2", "C1"),
+        ("C3", "C1"),
+        ("SELF", "SELF"),
+        ("D1", None),
+        ("D2", "D1"),
+        ("D3", "a0"),
+        ("E", "A430"),
+    ]
+    return [
+        {"gnaf_pid": pid, "principal_pid": target, "alias_principal": "A", **HOME}
+        for pid, target in pointers + pointers[:2]
+    ]
+
+
+def _numbered(table: str, rows: list[tuple]) -> list[dict]:
+    """Tuples of a table's columns after the first, which is filled with a running number."""
+    return [dict(zip(SCHEMAS[table], (n, *row))) for n, row in enumerate(rows)]
+
+
+def _lookups() -> list[dict]:
+    by_id = [("A0",), ("A0",), ("a0",), ("B1", "X", "Y"), ("?", "3 ELM STREET", "WYNDARROW")]
+    by_text = [(None, text, "WYNDARROW") for text in ("3 ELM STREET", "3 elm street", "")]
+    return _numbered("address_lookups", [*by_id, *by_text, (None, "3 ELM STREET"), ()])
+
+
+def _reviews(rng: random.Random) -> list[dict]:
+    days, verdicts = [date(2018, 4, 30), date(2018, 5, 1), None], [True, True, False, None]
+    return _numbered("address_reviews", [(f"A{n % 70}", rng.choice(days), rng.choice(verdicts)) for n in range(120)])
+
+
+def _watched_cells() -> list[dict]:
+    ids = ["01146004-04191794", " 1146004-4191794", "1146004-4191794\n", "+1146004-4191794", "1146005-4191794"]
+    ids += [None, "", "123456", "１-２", "2147483648-1", "1-2147483649"]
+    ids += ["-3906146-5549514", "2147483554-5549514", "-2147483648-2147483648"]
+    levels = [(level, "1146004-4191794") for level in (0, 0, 1, 10, -1, None)] + [(9, "1047454-4152783")]
+    return _numbered("watched_cells", levels + [(0, text) for text in ids])
+
+
+def _pegs() -> list[dict]:
+    pegs = [(-3906146 + 37.5 * across, -5549514 + 65.0 * up) for across in range(-7, 8) for up in range(-4, 5)]
+    pegs += [(value, -3e6) for value in (None, float("nan"), float("inf"), -1e300, 1e9, 1e9 + 1, 0.0)]
+    pegs += [(0.0, value) for value in (None, float("nan"), float("-inf"), -1e9, -15452159.0, -2.5e7)]
+    return _numbered("survey_points", pegs)
 
 
 def _history(points: list[dict]) -> list[dict]:
@@ -197,8 +243,10 @@ def _history(points: list[dict]) -> list[dict]:
 def _changes(rng: random.Random, points: list[dict]) -> list[dict]:
     rows = []
     for n in range(240):
-        state = {name: rng.choice(points).get(name) for name in ("date_created",)} | rng.choice([HOME, AWAY, {}, rng.choice(points)])
-        pid = rng.choice([f"A{rng.randrange(440)}", f"A{rng.randrange(4)}", f"N{rng.randrange(40)}", None if n % 9 == 0 else "N0"])
+        state = {"date_created": rng.choice(points)["date_created"]} | rng.choice([HOME, AWAY, {}, rng.choice(points)])
+        pid = rng.choice(
+            [f"A{rng.randrange(440)}", f"A{rng.randrange(4)}", f"N{rng.randrange(40)}", None if n % 9 == 0 else "N0"]
+        )
         kind = rng.choice(["I", "I", "I", "U", "D", "D", "i", None])
         rows.append(state | change(n, kind, pid, None if n % 31 == 0 else 20 * rng.randrange(12)))
     return rows + rows[::7]
@@ -209,23 +257,51 @@ def _viewports(rng: random.Random) -> list[dict]:
     for _ in range(60):
         lon, lat = rng.gauss(HOME["longitude"], 0.005), rng.gauss(HOME["latitude"], 0.005)
         boxes.append((lon, lat, lon + rng.choice([0, 1e-4, 0.004, -0.02]), lat + rng.choice([0, 1e-4, -0.004, 0.02])))
-    boxes += [(-1e308, -1e308, 1e308, 1e308), (-900.0, -85.0, 900.0, 85.0), (-0.001, -0.0, 0.0, 0.001), (144.99, -37.83) * 2] * 3
-    boxes += [(value, -38.0, 145.0, -37.0) for value in (None, float("nan"), float("-inf"))] + [(200.0, 0.0, 300.0, 1.0)]
+    boxes += [
+        (-1e308, -1e308, 1e308, 1e308), (-900.0, -85.0, 900.0, 85.0), (-0.001, -0.0, 0.0, 0.001), (144.99, -37.83) * 2
+    ] * 3
+    boxes += [
+        (value, -38.0, 145.0, -37.0) for value in (None, float("nan"), float("-inf"))
+    ] + [(200.0, 0.0, 300.0, 1.0)]
     zooms, themes = (13, 15, 12, 13, 11, 40, 10, -3, 13, None, 14), ("percent", "difference", "Difference", None)
     return [
-        {"request_id": n, **dict(zip(("west", "south", "east", "north"), box)), "zoom": zooms[n % 11], "theme": themes[n % 4]}
+        {
+            "request_id": n,
+            **dict(zip(("west", "south", "east", "north"), box)),
+            "zoom": zooms[n % 11],
+            "theme": themes[n % 4],
+        }
         for n, box in enumerate(boxes)
     ]
 
 
 def _log(rng: random.Random) -> list[dict]:
     rows = [
-        request(n, 10 * rng.randrange(150), rng.choice([1, 1, 2, None]), rng.randint(9, 17), rng.choice([0, 0, 200, 1440, 1441, -9000]))
+        request(
+            n,
+            10 * rng.randrange(150),
+            rng.choice([1, 1, 2, None]),
+            rng.randint(9, 17),
+            rng.choice([0, 0, 200, 1440, 1441, -9000]),
+        )
         for n in range(150)
     ]
     rest = "mb=-37.82&mr=144.97&mt=-37.8&z=13"
-    urls = [None, "", "/get-data", "/get-data?", f"/get-data/?ml=1&{rest}", f"/get-data?html=1&{rest}", f"/get-data?x=?&ml=1&{rest}"]
-    urls += [f"/get-data?ml={value}&{rest}" for value in ("%31%344.9", "1e2", "1.", ".5", "+1", "1%0A", "%ZZ", "9" * 400, "&ml=1", "-0")]
-    urls += [f"/get-data?z={value}&ml=145&{rest}" for value in ("-999999999", "1234567890", "1.0", "1);DROP TABLE x;--")]
+    urls = [
+        None,
+        "",
+        "/get-data",
+        "/get-data?",
+        f"/get-data/?ml=1&{rest}",
+        f"/get-data?html=1&{rest}",
+        f"/get-data?x=?&ml=1&{rest}",
+    ]
+    urls += [
+        f"/get-data?ml={value}&{rest}"
+        for value in ("%31%344.9", "1e2", "1.", ".5", "+1", "1%0A", "%ZZ", "9" * 400, "&ml=1", "-0")
+    ]
+    urls += [
+        f"/get-data?z={value}&ml=145&{rest}" for value in ("-999999999", "1234567890", "1.0", "1);DROP TABLE x;--")
+    ]
     rows += [request(200 + n, n, request_url=url) for n, url in enumerate(urls)] + [request(300, None)]
     return rows + rows[::6]

@@ -71,7 +71,9 @@ def test_components_across_blocks_and_layers(spark):
     }
     rows = [(layer, *start, *end) for layer, edges in layers.items() for start, end in edges]
     labels = connected_components(frame(spark, "layer int, i int, j int, to_i int, to_j int", rows), 2, block_bits=3)
-    expected = [(layer, *node, *root) for layer, edges in layers.items() for node, root in smallest_reachable(edges).items()]
+    expected = [
+        (layer, *node, *root) for layer, edges in layers.items() for node, root in smallest_reachable(edges).items()
+    ]
     assert sorted(labels.collect()) == sorted(expected)
 
 
@@ -162,7 +164,9 @@ def test_districts_are_contiguous_balanced_and_compact(spark, piece_bits, tolera
     assert statistics.mean(weights) == pytest.approx(200, rel=0.05)
     assert statistics.pstdev(weights) < tolerance * 200
     # The cells of a disc have a mean squared distance from its centre of its area over two pi.
-    spreads = [np.var(list(cells), axis=0).sum() / (len(cells) * STANDARD[0].area_m2 / (2 * np.pi)) for cells in districts]
+    spreads = [
+        np.var(list(cells), axis=0).sum() / (len(cells) * STANDARD[0].area_m2 / (2 * np.pi)) for cells in districts
+    ]
     assert statistics.median(spreads) < 1.6
 
 

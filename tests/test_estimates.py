@@ -32,8 +32,12 @@ def test_streets_per_cell(spark, folder):
 
 
 def test_streets_in_a_cell_with_very_many(spark):
-    addresses = spark.range(150_000).selectExpr("string(id % 50000) AS street_locality_pid", "2015 AS year_added", "1 AS copies")
-    (cell,) = streets_per_cell(addresses.withColumns({axis: F.lit(HOME[axis]) for axis in HOME}), STANDARD[:1]).collect()
+    addresses = spark.range(150_000).selectExpr(
+        "string(id % 50000) AS street_locality_pid", "2015 AS year_added", "1 AS copies"
+    )
+    (cell,) = streets_per_cell(
+        addresses.withColumns({axis: F.lit(HOME[axis]) for axis in HOME}), STANDARD[:1]
+    ).collect()
     assert (cell.new_addresses, cell.streets) == (150_000, pytest.approx(50_000, rel=0.05))
 
 
@@ -78,7 +82,9 @@ def test_viewport_totals_lie_between_those_of_a_smaller_and_a_larger_box(spark,
 
 
 def test_dot_map_draws_twenty_weighted_points_per_cell(spark, folder):
-    placed = exact_rows("SELECT gid, x, y FROM address_principals JOIN level_cells USING (longitude, latitude) WHERE level = 2", folder)
+    placed = exact_rows(
+        "SELECT gid, x, y FROM address_principals JOIN level_cells USING (longitude, latitude) WHERE level = 2", folder
+    )
     sizes = Counter(point[1:] for point in placed)
     sample = maps.dot_map_sample(spark, folder).collect()
     assert len({row[:3] for row in sample} & set(placed)) == len(sample)

@@ -89,7 +89,9 @@ def test_tagging_agrees_with_a_point_in_polygon_test_on_and_off_the_edges(spark,
 
 
 def test_ids_decode_only_if_well_formed(spark):
-    expected = {"-1508546-3577154": (-1508546, -3577154), "0-0130": (0, -130), "123456": (None, None), "1-2\n": (None, None)}
+    expected = {
+        "-1508546-3577154": (-1508546, -3577154), "0-0130": (0, -130), "123456": (None, None), "1-2\n": (None, None)
+    }
     decoded = decode_ids(frame(spark, "hex_pid string", [(text,) for text in expected])).collect()
     assert {row.hex_pid: (row.x, row.y) for row in decoded} == expected
 

@@ -39,6 +39,8 @@ def test_undated_addresses_are_growth_unless_a_period_or_a_share_is_asked_for(sp
 
 def test_an_id_that_fills_both_tables_is_counted_without_forming_its_pairs(spark):
     rows = spark.range(300_000)
-    points = rows.select(F.lit("UNKNOWN").alias("gnaf_pid"), *(F.lit(value).alias(axis) for axis, value in HOME.items()))
+    points = rows.select(
+        F.lit("UNKNOWN").alias("gnaf_pid"), *(F.lit(value).alias(axis) for axis, value in HOME.items())
+    )
     dates = rows.select(F.lit("UNKNOWN").alias("address_detail_pid"), F.lit(NEW).alias("date_created"))
     assert [cell.difference for cell in growth_cells(dated_addresses(points, dates)).collect()] == [300_000**2] * 10

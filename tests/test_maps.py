@@ -33,7 +33,10 @@ def convex_outline_meets(cell, west, south, east, north) -> bool:
     if cell.min_lon > east or cell.max_lon < west or cell.min_lat > north or cell.max_lat < south:
         return False
     return not any(
-        all((b.lon - a.lon) * (y - a.lat) > (b.lat - a.lat) * (x - a.lon) for x, y in product((west, east), (south, north)))
+        all(
+            (b.lon - a.lon) * (y - a.lat) > (b.lat - a.lat) * (x - a.lon)
+            for x, y in product((west, east), (south, north))
+        )
         for a, b in pairwise(cell.ring)
     )
 
@@ -63,7 +66,9 @@ def test_views_of_every_size_match_brute_force(spark, city):
     sizes = (0, 1e-4, 0.003, 0.02, 0.1, 2, 500)
     boxes = [(lon, lat, lon + rng.choice(sizes), lat + rng.choice(sizes)) for lon, lat in corners]
     boxes += [(-1e9, -1e9, 1e9, 1e9), *((point.lon, point.lat) * 2 for point in cells[500].ring)]
-    expected = [(n, cell.x, cell.y) for n, box in enumerate(boxes) for cell in cells if convex_outline_meets(cell, *box)]
+    expected = [
+        (n, cell.x, cell.y) for n, box in enumerate(boxes) for cell in cells if convex_outline_meets(cell, *box)
+    ]
     shown = Counter(view for view, _, _ in expected)
     assert shown[len(boxes) - 1] == 3, "a vertex touches three cells"
 

@@ -63,7 +63,8 @@ def test_new_dwellings_are_recognised_in_later_reviews(spark, releases):
     assert all(0 <= row.probability <= 1 for row in scores)
     unseen = {row.gnaf_pid: row.probability for row in scores if not row.in_training}
     later = exact_rows(
-        "SELECT gnaf_pid, is_new_dwelling FROM address_reviews WHERE reviewed_on >= '2018-05-01' AND is_new_dwelling IS NOT NULL",
+        "SELECT gnaf_pid, is_new_dwelling FROM address_reviews"
+        " WHERE reviewed_on >= '2018-05-01' AND is_new_dwelling IS NOT NULL",
         releases["sample"],
     )
     held_out = [(verdict, unseen[pid]) for pid, verdict in later if pid in unseen]
@@ -108,7 +109,9 @@ def test_without_dates_every_period_is_a_toss_up(spark, tmp_path):
 def test_growth_profiles_form_five_tight_clusters(spark, releases):
     shares = ", ".join(f"avg((year_added <= {year})::INT)" for year in range(2004, 2018))
     dated = "FROM placed WHERE level = 2 AND year_added IS NOT NULL"
-    cells = np.array(exact_rows(f"SELECT x, y, count(*) AS n, {shares} {dated} GROUP BY ALL HAVING n >= 20", releases["sample"]))
+    cells = np.array(
+        exact_rows(f"SELECT x, y, count(*) AS n, {shares} {dated} GROUP BY ALL HAVING n >= 20", releases["sample"])
+    )
     rows = np.array(sorted(models.growth_profile_clusters(spark, releases["sample"]).collect()))
     profiles, clusters = cells[:, 3:], rows[:, 4].astype(int)
     np.testing.assert_allclose(rows[:, :4], cells[:, [0, 1, 2, 3 + 2012 - 2004]], rtol=1e-12)
@@ -121,7 +124,9 @@ def test_growth_profiles_form_five_tight_clusters(spark, releases):
 
 
 def test_fewer_profiles_than_clusters(spark, hamlet):
-    assert sorted(row[2:] for row in models.growth_profile_clusters(spark, hamlet).collect()) == [(20, 0, 0), (20, 0.5, 1)]
+    assert sorted(
+        row[2:] for row in models.growth_profile_clusters(spark, hamlet).collect()
+    ) == [(20, 0, 0), (20, 0.5, 1)]
 
 
 @pytest.mark.parametrize("release", ["sample", "awkward"])

@@ -65,7 +65,9 @@ def test_filters_pass_the_tagging_on_their_way_to_the_scan(release):
 
 
 def test_clustering_and_checking_cells_share_one_shuffle_and_sort(session):
-    plan = plan_of(ready_to_store(session.range(9).selectExpr("int(id) AS level", "int(id) AS x", "int(id) AS y"), STANDARD))
+    plan = plan_of(
+        ready_to_store(session.range(9).selectExpr("int(id) AS level", "int(id) AS x", "int(id) AS y"), STANDARD)
+    )
     assert plan.count("Exchange") == plan.count("Sort ") == 1
 
 

@@ -54,7 +54,9 @@ def test_box_sums_with_points_on_borders_and_on_one_meridian(spark, slab_rows):
         ["weight"],
         slab_rows,
     ).collect()
-    expected = {(w, s, e, n): sum(weight for x, y, weight in points if w <= x <= e and s <= y <= n) for w, s, e, n in boxes}
+    expected = {
+        (w, s, e, n): sum(weight for x, y, weight in points if w <= x <= e and s <= y <= n) for w, s, e, n in boxes
+    }
     assert sorted(found) == sorted((*box, total) for box, total in expected.items())
 
 
@@ -64,7 +66,9 @@ def test_medians_of_tiny_tied_and_large_groups(spark):
     groups |= {-1: [7.0] * 5000, -2: [0.0] * 3000 + [1e9] * 3000}
     rows = [(key, value) for key, values in groups.items() for value in values]
     medians = exact_medians(frame(spark, "key int, value double", rows).repartition(7), ["key"], ["value"], len(rows))
-    assert sorted(medians.collect()) == sorted((key, len(values), statistics.median(values)) for key, values in groups.items())
+    assert sorted(medians.collect()) == sorted(
+        (key, len(values), statistics.median(values)) for key, values in groups.items()
+    )
 
 
 @pytest.mark.parametrize("target_count", [0, 1, 20, 3000])

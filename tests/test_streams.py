@@ -68,7 +68,9 @@ def feed(spark, tmp_path) -> Feed:
 def stored(table: Table, *columns: str) -> list[tuple]:
     """Sorted rows, with times as minutes from the start."""
     rows = table.read().select(*columns)
-    minutes = {name: (F.unix_seconds(name) - START.timestamp()) / 60 for name, kind in rows.dtypes if kind == "timestamp"}
+    minutes = {
+        name: (F.unix_seconds(name) - START.timestamp()) / 60 for name, kind in rows.dtypes if kind == "timestamp"
+    }
     return sorted(map(tuple, rows.withColumns(minutes).collect()))
 
 
