@@ -12,7 +12,7 @@ from dataclasses import asdict
 from pyspark.sql import SparkSession
 
 from hexgrowth.grid import BASELINE_YEAR, STANDARD, Ladder, Level
-from hexgrowth.operators.addresses import count_dates, counted_once
+from hexgrowth.operators.addresses import counted_once
 from hexgrowth.operators.maps import with_feature
 from hexgrowth.operators.projection import POSITION
 from hexgrowth.plans import build, intake, serving, updates
@@ -26,7 +26,7 @@ from hexgrowth.streaming.batches import Output, read_inbox
 from hexgrowth.streaming.changes import maintain_counts, raise_alerts, tag_changes
 from hexgrowth.streaming.replay import run_to_end
 from hexgrowth.streaming.requests import answer_requests, count_hourly_demand, track_sessions
-from hexgrowth.workspace import materialize, temporary_results
+from hexgrowth.workspace import temporary_results
 
 PASSWORD_VARIABLE = "HEXGROWTH_DB_PASSWORD"
 
@@ -133,8 +133,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     if job is maintain_growth:
         if not options.dates:
             raise ValueError("the growth job needs --dates")
-        dates = read_source(spark, options.dates, "address_detail", build.DATE_COLUMNS)
-        settings["date_counts"] = materialize(count_dates(dates))
+        settings["dates"] = read_source(spark, options.dates, "address_detail", build.DATE_COLUMNS)
     elif job is maintain_counts:
         # Every run must start from the same addresses, whatever is merged into the tagged table meanwhile.
         start = output.table("starting_addresses")

@@ -23,19 +23,16 @@ def join_dates(points: DataFrame, dates: DataFrame) -> DataFrame:
     return spread_join(points, years, ["gnaf_pid"])
 
 
-def count_dates(dates: DataFrame, by_day: bool = False) -> DataFrame:
-    """The number of date rows, as ``copies``, per ``gnaf_pid`` and ``year_added`` or also per ``date_created``."""
-    when = [year_added().alias("year_added"), *(["date_created"] if by_day else [])]
-    return dates.groupBy(F.col("address_detail_pid").alias("gnaf_pid"), *when).agg(F.count("*").alias("copies"))
-
-
 def dated_addresses(points: DataFrame, dates: DataFrame, by_day: bool = False) -> DataFrame:
     """The addresses of ``join_dates`` in the form that the counting operators take.
 
     Repeated date rows are counted before the join and become the ``copies`` of one row. So an id that is
-    common on both sides, such as a placeholder, costs its rows and not their product.
+    common on both sides, such as a placeholder, costs its rows and not their product. With ``by_day`` the
+    rows keep their ``date_created`` too.
     """
-    return spread_join(points, count_dates(dates, by_day), ["gnaf_pid"])
+    when = [year_added().alias("year_added"), *(["date_created"] if by_day else [])]
+    counted = dates.groupBy(F.col("address_detail_pid").alias("gnaf_pid"), *when).agg(F.count("*").alias("copies"))
+    return spread_join(points, counted, ["gnaf_pid"])
 
 
 def counted_once(addresses: DataFrame) -> DataFrame:

@@ -52,6 +52,13 @@ def with_growth(counts: DataFrame) -> DataFrame:
     return counts.withColumns({"difference": current - baseline, "percent": growth_percent(baseline, current)})
 
 
+def add_counts(counts: DataFrame, changes: DataFrame) -> DataFrame:
+    """The new counts and growth of just those cells that ``changes`` adds to or takes from."""
+    old = counts.select(*CELL, *(F.col(name).alias(f"old_{name}") for name in COUNTS))
+    sums = (f"{name} + coalesce(old_{name}, 0) AS {name}" for name in COUNTS)
+    return with_growth(changes.join(old, list(CELL), "left").selectExpr(*CELL, *sums))
+
+
 def is_growth(levels: Sequence[Level] = STANDARD, difference: str = "difference") -> Column:
     """Whether a cell's gain is above its level's threshold, and so more than a few edited addresses."""
     return F.col(difference) > of_level(levels, "threshold")

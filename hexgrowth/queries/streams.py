@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hexgrowth.grid import STANDARD
-from hexgrowth.operators.addresses import count_dates
 from hexgrowth.operators.growth import MEASURES
 from hexgrowth.operators.projection import POSITION
 from hexgrowth.operators.tagging import CELL
@@ -32,8 +31,7 @@ def stream_join_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_growth_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The growth cells of all widths, kept current while the address points stream in."""
     inputs = Inputs(spark, data_dir)
-    date_counts = materialize(count_dates(inputs["address_detail"]))
-    output = replay(inputs, ["address_principals"], addresses.maintain_growth, date_counts=date_counts)
+    output = replay(inputs, ["address_principals"], addresses.maintain_growth, dates=inputs["address_detail"])
     return GrowthTables.open(spark, output.target).read().select(*CELL, *MEASURES)
 
 
@@ -42,7 +40,7 @@ def stream_release_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     start = materialize(inputs.addresses().select("gnaf_pid", *POSITION, "year_added", "copies"))
     output = replay(inputs, ["address_changes"], changes.maintain_counts, addresses=start)
-    return output.table("cell_counts").read().drop("level")
+    return output.table("cell_counts").read().drop("level", "percent")
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,10 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._hadoop_path(self.path(name))):
             raise FileExistsError(self.path(name))
 
+    def size(self) -> int:
+        """The bytes in all files of the folder."""
+        return self._fs.getContentSummary(self._root).getLength()
+
     def fingerprint(self) -> list[int]:
         """Numbers that change when files are added to the folder, taken from it or replaced."""
         summary = self._fs.getContentSummary(self._root)

@@ -96,6 +96,10 @@ class Table:
             changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return changes.where("NOT _deleted").select(*rows.columns).unionByName(kept)
 
+    def read_or_empty(self, like: DataFrame) -> DataFrame:
+        """The rows, or before the first write no rows with the columns of ``like``."""
+        return self.read() if self.exists() else like.limit(0)
+
     def keys_changed_since(self, number: int) -> DataFrame | None:
         """The keys upserted or deleted after a version; None if rows were also written in another way."""
         later = [self.version(each) for each in range(number + 1, self._latest_number() + 1)]

@@ -1,20 +1,23 @@
-"""Streams of address points and their creation dates."""
+"""Streams of address points and their creation dates.
 
-from __future__ import annotations
+Both jobs join on the address id. Spark runs the joins of a stateful stream without adaptive execution, so an
+id that fills much of a batch would go to one task. The joins therefore run per batch, against stored tables.
+"""
 
-from functools import partial
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hexgrowth.grid import BASELINE_YEAR, STANDARD, Ladder, Level
-from hexgrowth.operators.addresses import join_dates
-from hexgrowth.operators.growth import growth_cells
+from hexgrowth.operators.addresses import dated_addresses, join_dates
+from hexgrowth.operators.growth import add_counts, cell_counts, is_growth
 from hexgrowth.operators.projection import POSITION
-from hexgrowth.operators.relational import spread_join
-from hexgrowth.operators.tagging import with_hex_pid
+from hexgrowth.operators.relational import having_keys
+from hexgrowth.operators.tagging import CELL, with_hex_pid
 from hexgrowth.plans.store import GrowthTables
-from hexgrowth.streaming.batches import Output, append_once
+from hexgrowth.streaming.batches import Output, append_once, holds_batch
+from hexgrowth.workspace import materialize
 
 
 def join_arriving_dates(
@@ -22,29 +25,44 @@ def join_arriving_dates(
 ) -> StreamingQuery:
     """Append each pair of a point and a date row to ``dated_points``, tagged, as soon as both have arrived.
 
-    Either may come any time before the other, so both streams stay in the join's state for good.
+    Either may come any time before the other, so ``arrived_halves`` keeps every row of both streams.
     """
-    joined = with_hex_pid(join_dates(points.select("gid", "gnaf_pid", *POSITION), dates), level)
-    pairs = joined.select("gid", "gnaf_pid", "year_added", "hex_pid")
-    return output.start("dated_points", pairs, partial(append_once, output.table("dated_points")))
+    pairs, arrived = output.table("dated_points"), output.table("arrived_halves")
+    points, dates = points.select("gid", "gnaf_pid", *POSITION), dates.select("address_detail_pid", "date_created")
+
+    def pairs_of(with_points: DataFrame, with_dates: DataFrame) -> DataFrame:
+        # A row of the other stream has no id in the column joined on, and so drops out.
+        return join_dates(with_points.select(*points.columns), with_dates)
+
+    def pair_up(batch: DataFrame, number: int) -> None:
+        earlier = arrived.read_or_empty(like=batch)
+        if not holds_batch(pairs, number):
+            completed = pairs_of(batch, earlier.unionByName(batch)).unionByName(pairs_of(earlier, batch))
+            tagged = with_hex_pid(completed, level).select("gid", "gnaf_pid", "year_added", "hex_pid")
+            pairs.append(tagged, batch=number)
+        append_once(arrived, batch, number)
+
+    return output.start("dated_points", points.unionByName(dates, allowMissingColumns=True), output.settling(pair_up))
 
 
 def maintain_growth(
-    points: DataFrame,
-    output: Output,
-    date_counts: DataFrame,
-    ladder: Ladder = STANDARD,
-    baseline_year: int = BASELINE_YEAR,
+    points: DataFrame, output: Output, dates: DataFrame, ladder: Ladder = STANDARD, baseline_year: int = BASELINE_YEAR
 ) -> StreamingQuery:
-    """Keep the growth tables equal to a build over the points seen so far.
+    """Keep the growth tables equal to a build over the points seen so far and a fixed table of dates.
 
-    ``date_counts`` is a stored result of ``count_dates``. The state has two counts per occupied cell. Counts
-    only rise, so each batch upserts the growth cells that it touched and none is ever deleted.
+    ``running_counts`` has every occupied cell, so one that passes its threshold late has all its addresses.
+    Counts only rise, so a batch upserts the growth cells that it touched and none is ever deleted.
     """
-    growth = GrowthTables(output.spark, output.target, ladder)
-    addresses = spread_join(points.select("gnaf_pid", *POSITION), date_counts, ["gnaf_pid"])
+    growth, counts = GrowthTables(output.spark, output.target, ladder), output.table("running_counts")
 
-    def store(cells: DataFrame, number: int) -> None:
-        growth.upsert(cells, baseline_year=baseline_year, batch=number)
+    def count(batch: DataFrame, number: int) -> None:
+        if holds_batch(counts, number):
+            return
+        needed_dates = having_keys(dates, batch.selectExpr("gnaf_pid AS address_detail_pid"), ["address_detail_pid"])
+        gains = cell_counts(dated_addresses(batch, needed_dates), ladder, baseline_year)
+        totals = materialize(add_counts(counts.read_or_empty(like=gains), gains))
+        # The counts go last, because working out the totals again needs them as they were.
+        growth.upsert(totals.where(is_growth(ladder)), baseline_year=baseline_year)
+        counts.upsert(totals, CELL, batch=number)
 
-    return output.start("address_counts", growth_cells(addresses, ladder, baseline_year), store, "update")
+    return output.start("address_counts", points.select("gnaf_pid", *POSITION), output.settling(count))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ Handler = Callable[[DataFrame, int], None]
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
@@ -28,11 +31,13 @@ class Output:
     """The folder for a streaming job's tables and checkpoints, and how often the job takes a batch.
 
     Without an ``interval`` such as ``"5 minutes"`` the job handles what has arrived and stops.
+    ``state_partitions`` is by default the session's number of shuffle partitions; the first run fixes it.
     """
 
     spark: SparkSession
     target: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.target}/{name}")
@@ -42,11 +47,13 @@ class Output:
 
         On a cluster, state goes to RocksDB unless the session names a store, since it would outgrow the heap.
         """
-        if not is_local(self.spark) and self.spark.conf.get(_STATE_STORE, None) is None:
-            self.spark.conf.set(_STATE_STORE, _ROCKSDB)
+        settings = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        if not is_local(self.spark):
+            settings[_STATE_STORE] = self.spark.conf.get(_STATE_STORE, _ROCKSDB)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
-        return writer.start(checkpointLocation=f"{self.target}/checkpoints/{name}")
+        with _settings_for_start(self.spark, settings):
+            return writer.start(checkpointLocation=f"{self.target}/checkpoints/{name}")
 
     def settling(self, handle: Handler) -> Handler:
         """Wrap a handler that reads its batch more than once or joins it.
@@ -78,3 +85,20 @@ def append_once(table: Table, rows: DataFrame, number: int) -> None:
         rows.write.format("noop").mode("append").save()
     else:
         table.append(rows, batch=number)
+
+
+@contextmanager
+def _settings_for_start(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A streaming query copies the session's settings when it starts, so they can be put back right after."""
+    with _STARTING:
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

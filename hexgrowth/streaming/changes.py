@@ -12,7 +12,7 @@ from hexgrowth.functions.levels import of_level
 from hexgrowth.grid import BASELINE_YEAR, STANDARD, Ladder, Level
 from hexgrowth.operators.addresses import counted_once
 from hexgrowth.operators.changes import CHANGE_ORDER, DELETE, INSERT, invalid_changes, last_changes, valid_changes
-from hexgrowth.operators.growth import COUNTS, cell_counts, is_growth
+from hexgrowth.operators.growth import MEASURES, add_counts, cell_counts, is_growth
 from hexgrowth.operators.projection import POSITION
 from hexgrowth.operators.relational import having_keys, spread_join
 from hexgrowth.operators.tagging import CELL, in_cells, tag_wide
@@ -50,21 +50,18 @@ def maintain_counts(
     takes back what its addresses counted for until now and adds what they count for from now on.
     """
     counts, applied = output.table("cell_counts"), output.table("applied_changes")
-    totals = [*COUNTS, "difference"]
     if not counts.exists():
-        counts.replace(cell_counts(addresses, levels, baseline_year).select(*CELL, *totals))
+        counts.replace(cell_counts(addresses, levels, baseline_year).select(*CELL, *MEASURES))
 
     def apply(batch: DataFrame, number: int) -> None:
         if holds_batch(applied, number):
             return
         incoming = last_changes(batch)
-        winners = materialize(_newer_than(incoming, applied.read() if applied.exists() else incoming.limit(0)))
+        winners = materialize(_newer_than(incoming, applied.read_or_empty(like=incoming)))
         # The counts go first, because working them out again needs the applied changes as they were.
         if not holds_batch(counts, number):
             net = cell_counts(_moves(winners, addresses), levels, baseline_year)
-            net = materialize(net.where("count_baseline != 0 OR count_current != 0").select(*CELL, *totals))
-            touched = counts.read().join(net, list(CELL), "left_semi").unionByName(net)
-            revised = touched.groupBy(*CELL).agg(*(F.sum(name).alias(name) for name in totals))
+            revised = add_counts(counts.read(), net.where("count_baseline != 0 OR count_current != 0"))
             counts.upsert(revised.withColumn("is_empty", F.col("count_current") == 0), CELL, "is_empty", batch=number)
         applied.upsert(winners.drop("before"), ["gnaf_pid"], batch=number)
 
@@ -90,8 +87,8 @@ def raise_alerts(changes: DataFrame, output: Output, ladder: Ladder = STANDARD)
     def revise(batch: DataFrame, number: int) -> None:
         if holds_batch(alerts, number):
             return
-        no_alerts = batch.limit(0).selectExpr(*CELL, "0L AS inserted", "seen_at AS first_at", "seen_at AS crossed_at")
-        news = spread_join(batch, alerts.read() if alerts.exists() else no_alerts, CELL, "left")
+        columns = batch.selectExpr(*CELL, "0L AS inserted", "seen_at AS first_at", "seen_at AS crossed_at")
+        news = spread_join(batch, alerts.read_or_empty(like=columns), CELL, "left")
         decisive = news.where("crossed_at IS NULL OR seen_at < crossed_at")
         append_once(sightings, decisive.select(*CELL, "gnaf_pid", "seen_at", F.lit(number).alias("batch")), number)
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hexgrowth.sources.files import Folder
 from hexgrowth.sources.register import Release
 from hexgrowth.streaming.batches import Output, read_inbox
 from hexgrowth.workspace import new_location
@@ -23,7 +24,8 @@ def replay(release: Release, tables: Sequence[str], job: Job, deliveries: int =
     which is in the session's shared folder.
     """
     spark = release.spark
-    inbox, output = new_location(spark, "inbox"), Output(spark, new_location(spark, "stream"))
+    inbox = new_location(spark, "inbox")
+    output = Output(spark, new_location(spark, "stream"), state_partitions=_state_partitions(release, tables))
     parts = {table: _parts(release[table], deliveries) for table in tables}
     for delivery in range(deliveries):
         for table in tables:
@@ -43,6 +45,12 @@ def run_to_end(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def _state_partitions(release: Release, tables: Sequence[str]) -> int:
+    """Every partition writes state files in every batch, so small tables get only one per megabyte."""
+    megabytes = sum(Folder(release.spark, release.location(table)).size() for table in tables) // 2**20
+    return min(2 + megabytes, int(release.spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _parts(rows: DataFrame, count: int) -> list[Column]:
     """Filters for about equal parts: in the order of ``received_at`` if there is one, otherwise in no order."""
     if "received_at" not in rows.columns:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hexgrowth import Ladder
-from hexgrowth.operators.addresses import count_dates, dated_addresses
+from hexgrowth.operators.addresses import dated_addresses
 from hexgrowth.operators.growth import growth_cells
 from hexgrowth.plans.store import GrowthTables
 from hexgrowth.sources.register import SCHEMAS
@@ -78,7 +78,10 @@ def dated(spark, rows: list[dict]):
     return dated_addresses(*(table_frame(spark, name, table) for name, table in register(rows).items()))
 
 
-def test_changes_are_tagged_once_and_invalid_ones_set_aside(feed, monkeypatch):
+@pytest.mark.parametrize("store", ["HDFSBacked", "RocksDB"])
+def test_changes_are_tagged_once_and_invalid_ones_set_aside(feed, monkeypatch, store):
+    monkeypatch.setattr("hexgrowth.streaming.batches.is_local", lambda spark: store != "RocksDB")
+    settings = feed.spark.conf.getAll
     tagged, rejected = feed.outputs("tagged_changes", "invalid_changes")
 
     def job():
@@ -91,11 +94,12 @@ def test_changes_are_tagged_once_and_invalid_ones_set_aside(feed, monkeypatch):
     feed.run_with_a_crash(job, monkeypatch, after_writes=2)
     assert stored(tagged, "change_id", "hex_pid_0_3") == [(1, "1146004-4191794"), (5, None)]
     assert stored(rejected, "change_id", "reason") == [(3, "unknown_type"), (4, "no_address_id"), (6, "no_time")]
+    assert store in (feed.folder / "checkpoints/tagged_changes/offsets/1").read_text()
+    assert feed.spark.conf.getAll == settings
 
 
-@pytest.mark.parametrize("is_local", [True, False], ids=["state on the heap", "state in RocksDB"])
-def test_either_half_of_a_pair_may_come_first(feed, monkeypatch, is_local):
-    monkeypatch.setattr("hexgrowth.streaming.batches.is_local", lambda spark: is_local)
+@pytest.mark.parametrize("after_writes", [1, 2])
+def test_either_half_of_a_pair_may_come_first(feed, monkeypatch, after_writes):
     (pairs,) = feed.outputs("dated_points")
 
     def job():
@@ -109,17 +113,17 @@ def test_either_half_of_a_pair_may_come_first(feed, monkeypatch, is_local):
     assert stored(pairs, "gid") == []
     feed.deliver("address_principals", points[1])
     feed.deliver("address_detail", dates[0], dates[0])
-    feed.run_with_a_crash(job, monkeypatch, after_writes=1)
+    feed.run_with_a_crash(job, monkeypatch, after_writes)
     assert stored(pairs, "gid", "year_added") == [(0, 2010), (0, 2010), (1, 2015)]
 
 
 def test_a_cell_that_passes_its_threshold_late_includes_its_earlier_addresses(feed, monkeypatch):
     points, dates = register([{**HOME, "date_created": day} for day in (OLD, NEW, NEW)]).values()
-    date_counts = count_dates(table_frame(feed.spark, "address_detail", dates))
+    dates = table_frame(feed.spark, "address_detail", dates)
     growth = GrowthTables(feed.spark, str(feed.folder), LADDER)
 
     def job():
-        return addresses.maintain_growth(feed.stream("address_principals"), feed.output, date_counts, LADDER)
+        return addresses.maintain_growth(feed.stream("address_principals"), feed.output, dates, LADDER)
 
     feed.deliver("address_principals", *points[:2])
     run_to_end(job())
