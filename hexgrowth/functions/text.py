@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The number of ways to drop letters grows steeply with length, so longer texts are keyed by length alone.
-_LONGEST_SPELT_OUT = 96
+# The ways to drop letters grow as length to the power of edits. Beyond this many, the length alone is the key.
+_MOST_VARIANTS = 96**2
 
 
 def normalised(text: Column | str) -> Column:
@@ -21,18 +21,21 @@ def deletion_keys(text: Column, edits: int) -> Column:
     of everything a text can be shortened to (Bocek, Hunt and Stiller, "Fast Similarity Search in Large
     Dictionaries", 2007). Sharing a key proves nothing: the distance must still be measured.
     """
+    if not edits:
+        return F.array(F.xxhash64(text))
+    longest = round(_MOST_VARIANTS ** (1 / edits))
 
     def shortened(variant: Column) -> Column:
         places = F.sequence(F.lit(1), F.length(variant) + 1)
         return F.transform(places, lambda place: F.overlay(variant, F.lit(""), place, F.lit(1)))
 
     def key(variant: Column) -> Column:
-        return F.when(F.length(variant) > _LONGEST_SPELT_OUT, F.length(variant)).otherwise(F.xxhash64(variant))
+        return F.when(F.length(variant) > longest, F.length(variant)).otherwise(F.xxhash64(variant))
 
     variants = F.array(text)
     for _ in range(edits):
         variants = F.flatten(F.transform(variants, shortened))
     length = F.length(text).cast("long")
-    return F.when(length - edits > _LONGEST_SPELT_OUT, F.sequence(length - edits, length)).otherwise(
+    return F.when(length - edits > longest, F.sequence(length - edits, length)).otherwise(
         F.array_distinct(F.transform(variants, key))
     )

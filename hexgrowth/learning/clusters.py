@@ -9,6 +9,7 @@ from hexgrowth.functions.measures import count_addresses, is_new
 from hexgrowth.grid import BASELINE_YEAR, Level
 from hexgrowth.learning.kmeans import fit_clusters, with_cluster
 from hexgrowth.operators.projection import PLANE, POSITION, project
+from hexgrowth.operators.relational import named
 from hexgrowth.operators.tagging import in_cell
 from hexgrowth.workspace import materialize
 
@@ -33,7 +34,7 @@ def cluster_histories(
     cells = materialize(
         in_cell(addresses.where(F.col("year_added").isNotNull()), level)
         .groupBy("x", "y")
-        .agg(count_addresses().alias("addresses"), *(share.alias(name) for name, share in shares.items()))
+        .agg(count_addresses().alias("addresses"), *named(shares))
         .where(F.col("addresses") >= min_addresses)
     )
     profiles = materialize(cells.groupBy(*shares).agg(F.count("*").alias("weight")))

@@ -9,7 +9,7 @@ from hexgrowth.grid import BASELINE_YEAR
 from hexgrowth.learning.linear import fit_logistic
 from hexgrowth.operators.projection import POSITION
 from hexgrowth.operators.reissues import match_reissues
-from hexgrowth.operators.relational import spread_join
+from hexgrowth.operators.relational import named, spread_join
 from hexgrowth.workspace import materialize
 
 
@@ -36,7 +36,7 @@ def score_new_dwellings(
         "created_together": F.log(F.coalesce(F.max("that_day"), F.lit(1))),
         "share_of_locality": F.coalesce(F.max("share"), F.lit(0.0)),
     }
-    ids = materialize(clues.groupBy("gnaf_pid").agg(*(value.alias(name) for name, value in evidence.items())))
+    ids = materialize(clues.groupBy("gnaf_pid").agg(*named(evidence)))
 
     verdicts = reviews.where(F.col("is_new_dwelling").isNotNull())
     features = [F.col(name) for name in evidence]

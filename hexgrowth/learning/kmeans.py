@@ -6,6 +6,7 @@ points, so they are then settled on all the points by Lloyd's steps, each of whi
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 from hexgrowth.operators.nearest import with_nearest_constant
 
+logger = logging.getLogger(__name__)
+
 _MAX_STEPS = 100
 
 
@@ -53,8 +56,9 @@ def fit_clusters(
         clusters = _describe(assigned, axes, centres)
         recruits = _worst_served(assigned, axes, count - len(clusters))
         if not recruits and all(math.dist(each.centre, each.mean) <= tolerance * each.rms for each in clusters):
-            break
+            return clusters
         centres = [cluster.mean for cluster in clusters] + recruits
+    logger.warning("the centres were still moving after %d steps", _MAX_STEPS)
     return clusters
 
 

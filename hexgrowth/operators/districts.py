@@ -26,6 +26,9 @@ from hexgrowth.workspace import materialize, materialize_measured, task_count
 _PIECE = ["level", "piece_x", "piece_y"]
 _DISTRICT = {"district_x": "int", "district_y": "int", "district_cells": "long", "district_difference": "long"}
 
+# A remainder with less than this share of a district, such as the houses beside a tower, is not split off.
+_LEAST_SHARE = 0.5
+
 # The directions in which a cut is tried.
 _HEADINGS = [(np.cos(angle), np.sin(angle)) for angle in np.radians(np.arange(10, 360, 30))]
 
@@ -105,18 +108,26 @@ def number_districts(i: np.ndarray, j: np.ndarray, weights: np.ndarray, target:
     parts = [np.arange(len(i))]
     while parts:
         part = parts.pop()
-        districts = round(weights[part].sum() / fair_share)
-        if districts < 2 or len(part) == 1:
+        cut = _best_cut(neighbour_numbers(i[part], j[part]), places[part], weights[part] / fair_share)
+        if cut is None:
             numbers[part] = part[0]
-            continue
-        wanted = weights[part].sum() * (districts // 2) / districts
-        cuts = list(_connected_cuts(neighbour_numbers(i[part], j[part]), places[part], weights[part], wanted))
-        costs = [abs(weights[part][cut].sum() - wanted) / fair_share + _spread_left(places[part], cut) for cut in cuts]
-        cut = cuts[np.argmin(costs)]
-        parts += [part[cut], part[~cut]]
+        else:
+            parts += [part[cut], part[~cut]]
     return numbers
 
 
+def _best_cut(neighbours: np.ndarray, places: np.ndarray, shares: np.ndarray) -> np.ndarray | None:
+    """The most even and compact way to halve cells whose weights are given in districts; None if they are one."""
+    total = shares.sum()
+    districts = round(total)
+    if districts < 2 or len(shares) == 1:
+        return None
+    wanted = total * (districts // 2) / districts
+    cuts = _connected_cuts(neighbours, places, shares, wanted)
+    worthwhile = (cut for cut in cuts if _LEAST_SHARE <= shares[cut].sum() <= total - _LEAST_SHARE)
+    return min(worthwhile, key=lambda cut: abs(shares[cut].sum() - wanted) + _spread_left(places, cut), default=None)
+
+
 def _spread_left(places: np.ndarray, cut: np.ndarray) -> float:
     """The share of the cells' squared distances to their centre that remains after a cut; less is more compact."""
     spreads = [len(side) * side.var(axis=0).sum() for side in (places[cut], places[~cut], places)]
@@ -145,8 +156,11 @@ def _flood_order(touching: list[list[int]], heights: list[float]) -> list[int]:
     return order
 
 
-def _last_to_flood(order: list[int], touching: list[list[int]], weights: list[int], wanted: float) -> np.ndarray:
-    """Of all the dry islands seen during a flood, the one nearest the wanted weight, found by draining it again."""
+def _last_to_flood(order: list[int], touching: list[list[int]], weights: list[float], wanted: float) -> np.ndarray:
+    """Of all the dry islands seen during a flood, the one nearest the wanted weight, found by draining it again.
+
+    An island is a list of cells that only ever grows, and its weight is kept under its first cell.
+    """
     islands: dict[int, list[int]] = {}
     best_gap, best = np.inf, ([], 0)
     for cell in order[:0:-1]:

@@ -16,7 +16,7 @@ from hexgrowth.functions.levels import constant_rows
 from hexgrowth.operators.components import connected_components
 from hexgrowth.operators.nearest import with_nearest
 from hexgrowth.operators.projection import PLANE, POSITION, is_located, project, squared_distance
-from hexgrowth.operators.relational import spread_join
+from hexgrowth.operators.relational import having_keys, spread_join
 from hexgrowth.workspace import materialize, materialize_measured, task_count
 
 _SQUARE = ("i", "j")
@@ -106,7 +106,7 @@ def _links_between_crowds(sites: DataFrame, radius_m: float) -> DataFrame:
     )
     squares = sites.selectExpr(*_SQUARE, "i AS to_i", "j AS to_j").distinct()
     asking = sites.select("*", onward).selectExpr(*PLANE, *_SQUARE, "i + across AS to_i", "j + up AS to_j")
-    asking = spread_join(asking, squares.select("to_i", "to_j"), ["to_i", "to_j"], "left_semi")
+    asking = having_keys(asking, squares, ["to_i", "to_j"])
     targets = sites.withColumns(moved_with("i", "j"))
     found = with_nearest(asking.withColumns(moved_with("to_i", "to_j")), targets, "site_gid")
     return found.where(F.col("distance_m") <= radius_m).select(*squares.columns).distinct().unionByName(squares)

@@ -7,7 +7,8 @@ locality is renamed, all its addresses do. These operators find such addresses a
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,25 +19,26 @@ from hexgrowth.grid import BASELINE_YEAR, STANDARD, Level
 from hexgrowth.operators.chains import follow_chains
 from hexgrowth.operators.growth import is_growth, stock_counts, with_growth
 from hexgrowth.operators.projection import POSITION, is_located, project, squared_distance
-from hexgrowth.operators.relational import most_frequent, spread_join, top_rows
+from hexgrowth.operators.relational import having_keys, most_frequent, spread_join, top_rows
 from hexgrowth.operators.tagging import CELL, in_cells
 from hexgrowth.workspace import materialize, materialize_measured, task_count
 
 _BUCKET = ("column", "row", "period")
+_IDENTITY = ("gid", "gnaf_pid", "date_created")
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """How alike a retired address must be to count as an earlier version of an address.
 
-    ``crowd`` changes only the method. Where more retired addresses than that share a place and a period, as
-    in a renamed tower, they are looked up by their text instead of being compared one by one.
+    ``crowd`` changes only the method. Where more retired addresses than that, and a tenth as many current ones,
+    share a place and a period, as in a renamed tower, they are joined on their text and not compared one by one.
     """
 
     max_distance_m: float = 20
     max_days: int = 31
     max_edits: int = 2
-    crowd: int = 2000
+    crowd: int = 1000
 
 
 def match_reissues(addresses: DataFrame, history: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
@@ -134,28 +136,48 @@ def _comparable(addresses: DataFrame) -> DataFrame:
 
 
 def _best_matches(addresses: DataFrame, history: DataFrame, rule: MatchRule) -> DataFrame:
-    probes = addresses.drop("date_retired").withColumns(
-        dict(zip(_BUCKET, _bucket(F.col("easting"), F.col("northing"), F.unix_date("date_created"), rule)))
-    )
+    """Compare addresses with the retired ones in their bucket of place and time.
+
+    That would be quadratic in a bucket that is crowded on both sides. There, joins on the text first settle the
+    addresses that match with no edit, then with one, and so on, until few enough are left to compare.
+    """
+    bucket = _bucket(F.col("easting"), F.col("northing"), F.unix_date("date_created"), rule)
+    unsettled = addresses.drop("date_retired").withColumns(dict(zip(_BUCKET, bucket)))
     retired = _in_reachable_buckets(materialize(_distinct_versions(history)), rule)
-    crowded, counted = materialize_measured(
-        retired.groupBy(*_BUCKET).count().where(F.col("count") > rule.crowd).select(*_BUCKET)
-    )
-    if not counted["rows"]:
-        return _best_on(probes, retired, _BUCKET, rule)
-    probes = materialize(probes)
-    roomy_probes, roomy_retired = (spread_join(side, crowded, _BUCKET, "left_anti") for side in (probes, retired))
-    packed_probes, packed_retired = (spread_join(side, crowded, _BUCKET, "left_semi") for side in (probes, retired))
-    return _best_on(roomy_probes, roomy_retired, _BUCKET, rule).unionByName(
-        _best_by_text(packed_probes, packed_retired, rule)
-    )
+    crowded = _crowded_buckets(retired, rule.crowd)
+    matches, tasks = [], task_count(addresses.sparkSession)
+    for edits in range(rule.max_edits + 1):
+        if crowded is not None:
+            unsettled = materialize(unsettled)
+            crowded = _crowded_buckets(having_keys(unsettled, crowded, _BUCKET), rule.crowd // 10)
+        if crowded is None:
+            matches.append(_best_on(unsettled, retired, _BUCKET, rule))
+            break
+        matches.append(_best_on(spread_join(unsettled, crowded, _BUCKET, "left_anti"), retired, _BUCKET, rule))
+        unsettled, retired = (having_keys(side, crowded, _BUCKET).repartition(tasks) for side in (unsettled, retired))
+        matches.append(materialize(_best_by_text(unsettled, retired, replace(rule, max_edits=edits))))
+        unsettled = _without(unsettled, matches[-1])
+    return reduce(DataFrame.unionByName, matches)
+
+
+def _crowded_buckets(addresses: DataFrame, limit: int) -> DataFrame | None:
+    buckets, counted = materialize_measured(addresses.groupBy(*_BUCKET).count().where(F.col("count") > limit))
+    return buckets if counted["rows"] else None
+
+
+def _without(addresses: DataFrame, matched: DataFrame) -> DataFrame:
+    """A retired address has a null ``gid``; inside a struct, nulls compare as equal."""
+    identity = F.struct(*_IDENTITY).alias("identity")
+    unmatched = spread_join(addresses.select("*", identity), matched.select(identity), ["identity"], "left_anti")
+    return unmatched.drop("identity")
 
 
 def _distinct_versions(history: DataFrame) -> DataFrame:
-    """Of retired addresses alike in all but their id, only the first can win, or the second against the first."""
-    version = ["text", "easting", "northing", "date_created", "date_retired"]
-    ids = history.where(F.col("date_retired").isNotNull()).select(*version, "gnaf_pid").distinct()
-    return top_rows(ids, version, ["gnaf_pid"], 2, "rank").select(F.struct(*version, "gnaf_pid").alias("old"))
+    """Of retired addresses that fit the same successors, only the first id can win, or the second against it."""
+    last_day_too_early = F.greatest("date_created", F.date_sub("date_retired", 1)).alias("last_day_too_early")
+    versions = history.where(F.col("date_retired").isNotNull()).distinct().select("*", last_day_too_early)
+    alike = ["text", "easting", "northing", "date_retired", "last_day_too_early"]
+    return top_rows(versions, alike, ["gnaf_pid"], 2, "rank").select(F.struct(*history.columns).alias("old"))
 
 
 def _bucket(easting: Column, northing: Column, day: Column, rule: MatchRule) -> tuple[Column, Column, Column]:
@@ -174,7 +196,7 @@ def _in_reachable_buckets(retired: DataFrame, rule: MatchRule) -> DataFrame:
     return retired
 
 
-def _best_on(probes: DataFrame, retired: DataFrame, key: Sequence[str], rule: MatchRule) -> DataFrame:
+def _best_on(addresses: DataFrame, retired: DataFrame, key: Sequence[str], rule: MatchRule) -> DataFrame:
     is_plausible = (
         (F.col("old.date_created") < F.col("date_created"))
         & F.datediff("date_created", "old.date_retired").between(0, rule.max_days)
@@ -187,20 +209,14 @@ def _best_on(probes: DataFrame, retired: DataFrame, key: Sequence[str], rule: Ma
         F.col("old.gnaf_pid").alias("retired_pid"),
         F.col("old.date_created").alias("earlier_date"),
     )
-    identity = ["gid", "gnaf_pid", "date_created"]
-    candidates = spread_join(probes, retired, key).where(is_plausible & (edits >= 0))
-    return candidates.groupBy(*identity).agg(F.min(candidate).alias("best")).select(*identity, "best.*")
-
-
-def _best_by_text(probes: DataFrame, retired: DataFrame, rule: MatchRule) -> DataFrame:
-    """Settle the addresses whose text is unchanged by an equi-join, and the rest on shared deletion keys."""
-    unchanged = materialize(_best_on(probes, retired.withColumn("text", F.col("old.text")), [*_BUCKET, "text"], rule))
-    identity = F.struct("gid", "gnaf_pid").alias("identity")
-    edited = spread_join(probes.select("*", identity), unchanged.select(identity), ["identity"], "left_anti")
-    keyed_probes, keyed_retired = (
-        side.repartition(task_count(side.sparkSession)).withColumn(
-            "key", F.explode(deletion_keys(F.col(text), rule.max_edits))
-        )
-        for side, text in ((edited, "text"), (retired, "old.text"))
-    )
-    return unchanged.unionByName(_best_on(keyed_probes, keyed_retired, [*_BUCKET, "key"], rule))
+    candidates = spread_join(addresses, retired, key).where(is_plausible & (edits >= 0))
+    return candidates.groupBy(*_IDENTITY).agg(F.min(candidate).alias("best")).select(*_IDENTITY, "best.*")
+
+
+def _best_by_text(addresses: DataFrame, retired: DataFrame, rule: MatchRule) -> DataFrame:
+    def by_deletion_key(side: DataFrame, text: str) -> DataFrame:
+        keys = F.explode(deletion_keys(F.col(text), rule.max_edits))
+        # There are up to hundreds of keys per row. Spark's size estimate misses that, so it must not broadcast.
+        return side.withColumn("key", keys).hint("merge")
+
+    return _best_on(by_deletion_key(addresses, "text"), by_deletion_key(retired, "old.text"), [*_BUCKET, "key"], rule)

@@ -28,7 +28,7 @@ DATE_COLUMNS = ("address_detail_pid", "date_created")
 
 @dataclass(frozen=True)
 class BuildOptions:
-    """What to build from and where to put it. Sources are Parquet paths or ``table:NAME``.
+    """What to build from and where to put it. A source is anything that ``read_source`` takes.
 
     With ``resume``, whatever an earlier run stored from the same sources and settings is kept. ``max_levels``
     stops a run after that many growth levels, to fit a build into several short windows.
@@ -67,12 +67,12 @@ def run_build(spark: SparkSession, options: BuildOptions) -> BuildReport:
         (growth.replace_levels if is_begun else growth.replace)(cells, levels, **origin)
         logger.info("stored %d growth levels under %s", len(levels), options.target)
     growth.check_complete()
-    untagged = {level.id_column: version.properties[level.id_column] for level in options.ladder}
-    return BuildReport(version.properties["rows"], untagged, [level.index for level in levels])
+    untagged = {level.id_column: version.measures[level.id_column] for level in options.ladder}
+    return BuildReport(version.measures["rows"], untagged, [level.index for level in levels])
 
 
 def build_tagged_table(spark: SparkSession, options: BuildOptions) -> Table:
-    """Replace the tagged table. Its properties count the addresses without a cell under each id column's name."""
+    """Replace the tagged table. Its measures count the addresses without a cell under each id column's name."""
     points = across_cores(read_source(spark, options.points, "address_principals", POINT_COLUMNS))
     dates = read_source(spark, options.dates, "address_detail", DATE_COLUMNS)
     rows = require_values(tagged_addresses(points, dates, options.ladder), ["gid", "gnaf_pid", "alias_principal"])

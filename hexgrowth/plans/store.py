@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexgrowth.functions.zoom import FINEST_LEVEL_ZOOM
+from hexgrowth.functions.zoom import level_at
 from hexgrowth.grid import Ladder, Level
 from hexgrowth.operators.cells import with_lattice_index, with_polygon
 from hexgrowth.operators.growth import MEASURES
@@ -38,7 +38,8 @@ def clustered(cells: DataFrame, levels: Sequence[Level]) -> DataFrame:
 
 def ready_to_store(cells: DataFrame, levels: Sequence[Level]) -> DataFrame:
     """Clustered cells with their polygons. A repeated key or a missing measure fails the write."""
-    return with_polygon(require_values(clustered(cells, levels), [c for c in cells.columns if c != "level"]), levels)
+    required = [name for name in cells.columns if name != "level"]
+    return with_polygon(require_values(clustered(cells, levels), required), levels)
 
 
 def tagged_table(spark: SparkSession, target: str) -> Table:
@@ -78,7 +79,7 @@ class GrowthTables:
 
     def read_view(self, west: float, south: float, east: float, north: float, zoom: int) -> DataFrame:
         """The cells that one map view shows. Other levels and stored cells far from the box are not read."""
-        level = min(max(FINEST_LEVEL_ZOOM - zoom, 0), len(self.ladder) - 1)
+        level = level_at(F.lit(zoom), len(self.ladder))
         return cells_in_box(self.read().where(F.col("level") == level), west, south, east, north)
 
     def replace(self, cells: DataFrame, levels: Sequence[Level] | None = None, **properties) -> None:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from hexgrowth.grid import Ladder
 from hexgrowth.operators.addresses import counted_once
 from hexgrowth.operators.changes import invalid_changes, last_changes
-from hexgrowth.operators.growth import COUNTS, MEASURES, cell_counts, is_growth, stock_counts, with_growth
+from hexgrowth.operators.growth import COUNTS, MEASURES, cell_counts, is_growth, with_growth
 from hexgrowth.operators.projection import POSITION
 from hexgrowth.operators.relational import having_keys
-from hexgrowth.operators.tagging import CELL, in_cells, tag_wide
+from hexgrowth.operators.tagging import CELL, tag_wide
 from hexgrowth.plans.store import GrowthTables, IncompleteBuild, tagged_table
 from hexgrowth.sources.tables import Table
 from hexgrowth.workspace import materialize
@@ -51,7 +51,7 @@ def refresh_growth(spark: SparkSession, target: str) -> DataFrame:
     growth, tagged = GrowthTables.open(spark, target), tagged_table(spark, target)
     counted, latest = tagged.version(growth.table.properties["tagged_version"]), tagged.version()
     before, after = tagged.read(counted), tagged.read(latest)
-    changed_ids = after.limit(0) if latest == counted else tagged.keys_changed_since(counted.number)
+    changed_ids = tagged.keys_changed_since(counted.number, ["gnaf_pid"])
     if changed_ids is None:
         raise IncompleteBuild(f"the tagged table under {target} was replaced; finish that build first")
 
@@ -78,7 +78,7 @@ def _revised_cells(growth: GrowthTables, moves: DataFrame, addresses: DataFrame)
     was_shown, is_shown = F.col("old_difference").isNotNull(), is_growth(ladder)
     corrected = affected.where(was_shown).withColumns({name: F.col(name) + F.col(f"old_{name}") for name in COUNTS})
     risen = affected.where(~was_shown & (F.col("difference") > 0))
-    recounted = having_keys(in_cells(addresses, ladder), risen, CELL).groupBy(*CELL).agg(*stock_counts(baseline_year))
+    recounted = having_keys(cell_counts(addresses, ladder, baseline_year), risen, CELL)
 
     status = F.when(was_shown & is_shown, "changed").when(was_shown, "removed").otherwise("added")
     cells = with_growth(corrected.unionByName(recounted, allowMissingColumns=True)).where(was_shown | is_shown)

@@ -40,14 +40,20 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._hadoop_path(self.path(name))):
             raise FileExistsError(self.path(name))
 
+    def is_folder(self) -> bool:
+        """False if the location is missing, a single file or a pattern."""
+        return self._fs.isDirectory(self._root)
+
     def size(self) -> int:
-        """The bytes in all files of the folder."""
-        return self._fs.getContentSummary(self._root).getLength()
+        """The bytes in all files at the location, which may also be a single file or a pattern."""
+        return sum(self._fs.getContentSummary(match.getPath()).getLength() for match in self._matches())
+
+    def modified_at(self) -> int:
+        """When files were last added to the location or taken from it, in milliseconds."""
+        return max((match.getModificationTime() for match in self._matches()), default=0)
 
-    def fingerprint(self) -> list[int]:
-        """Numbers that change when files are added to the folder, taken from it or replaced."""
-        summary = self._fs.getContentSummary(self._root)
-        return [summary.getFileCount(), summary.getLength(), self._fs.getFileStatus(self._root).getModificationTime()]
+    def _matches(self) -> list:
+        return list(self._fs.globStatus(self._root) or [])
 
 
 class NewFolder(Folder):

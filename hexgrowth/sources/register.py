@@ -100,7 +100,7 @@ def read_source(spark: SparkSession, location: str, table: str, columns: Sequenc
     """
     if location.startswith(_CATALOG_PREFIX):
         found = spark.table(location.removeprefix(_CATALOG_PREFIX))
-    elif (stored := Table(spark, location)).exists():
+    elif Folder(spark, location).is_folder() and (stored := Table(spark, location)).exists():
         found = stored.read()
     else:
         found = spark.read.parquet(location)
@@ -114,7 +114,10 @@ def read_source(spark: SparkSession, location: str, table: str, columns: Sequenc
 
 def source_fingerprint(spark: SparkSession, location: str) -> list:
     """What tells one state of a source from another. A catalog table is known by its name alone."""
-    return [location] if location.startswith(_CATALOG_PREFIX) else [location, *Folder(spark, location).fingerprint()]
+    if location.startswith(_CATALOG_PREFIX):
+        return [location]
+    files = Folder(spark, location)
+    return [location, files.size(), files.modified_at()]
 
 
 class Release:

@@ -39,7 +39,10 @@ class Version:
     upserts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     operation: str | None = None
+    # What writers noted about the table; later writes keep it until the table is replaced.
     properties: dict = field(default_factory=dict)
+    # Aggregates over the rows that the table was last replaced with.
+    measures: dict = field(default_factory=dict)
 
 
 class Table:
@@ -100,28 +103,27 @@ class Table:
         """The rows, or before the first write no rows with the columns of ``like``."""
         return self.read() if self.exists() else like.limit(0)
 
-    def keys_changed_since(self, number: int) -> DataFrame | None:
+    def keys_changed_since(self, number: int, key: Sequence[str]) -> DataFrame | None:
         """The keys upserted or deleted after a version; None if rows were also written in another way."""
         later = [self.version(each) for each in range(number + 1, self._latest_number() + 1)]
-        upserts = [version for version in later if version.operation == "upsert"]
-        if not upserts or any(version.operation not in ("upsert", "compact") for version in later):
+        if any(version.operation not in ("upsert", "compact") for version in later):
             return None
-        changes = self._read_upserts(upserts[-1], [version.upserts[-1] for version in upserts])
-        return changes.select(*upserts[-1].key)
+        upserts = [version.upserts[-1] for version in later if version.operation == "upsert"]
+        return self._read_upserts(self.version(), upserts).select(*key)
 
     def replace(self, rows: DataFrame, measures: Mapping[str, Column] | None = None, **properties) -> dict:
         """Make these the table's only rows.
 
-        Returns the stored properties: those given, the number of ``rows`` and the aggregates in ``measures``,
-        which are gathered during the write.
+        Returns, and stores with the version, the number of ``rows`` and the aggregates in ``measures``, which
+        are gathered during the write.
         """
         observation = Observation()
         aggregates = [value.alias(name) for name, value in {"rows": F.count("*"), **(measures or {})}.items()]
         previous, rows = self._latest_number(), self._layout(rows)
         folder = self._write(rows.observe(observation, *aggregates), self._partition_by)
-        properties |= observation.get
-        self._commit(Version(previous), "replace", properties, schema=rows.schema.jsonValue(), folders={folder: []})
-        return properties
+        cleared = Version(previous, measures=observation.get)
+        self._commit(cleared, "replace", properties, schema=rows.schema.jsonValue(), folders={folder: []})
+        return cleared.measures
 
     def replace_partitions(self, rows: DataFrame, values: Sequence, **properties) -> None:
         """Make these the only rows of the given partitions, and leave the files of the others alone."""
@@ -187,6 +189,8 @@ class Table:
         self._versions.create_text(_file_name(following.number), json.dumps(asdict(following)))
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.load([f"{self.location}/{folder}" for folder in folders], self._format, schema)
 
     def _read_folders(self, version: Version) -> DataFrame:

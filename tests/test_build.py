@@ -58,7 +58,7 @@ def test_a_stopped_build_is_reported_hidden_and_resumed(spark, options, first_le
 
 def test_resuming_starts_afresh_when_sources_or_settings_differ(spark, tmp_path):
     folder = write_release(tmp_path / "release", **register([HOME] * 2))
-    options = replace(options_for(folder, tmp_path), resume=True)
+    options = replace(options_for(folder, tmp_path), points=f"{folder}/address_p*.parquet", resume=True)
     run_build(spark, options)
     write_release(tmp_path / "release", **register([{**AWAY, "date_created": NEW}] * 3 + [{}]))
     report = run_build(spark, options)

@@ -24,7 +24,7 @@ def test_from_a_delivery_to_the_map(spark, releases, tmp_path, capsys):
         return capsys.readouterr().out
 
     def stored_rows(name: str) -> int:
-        return Table(spark, f"{target}/{name}").properties["rows"]
+        return Table(spark, f"{target}/{name}").version().measures["rows"]
 
     def count(step: str) -> int:
         return exact_rows(f"SELECT count(*) FROM {step}", release.folder)[0][0]

@@ -85,7 +85,7 @@ def test_one_view_reads_a_small_part_of_one_level(session, growth):
     assert 60 < len(shown.collect()) < 120
     assert re.search(r"PartitionFilters: \[.*level#\d+ = 0", plan_of(shown))
     scan = shown._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() < growth.table.properties["rows"] / 20
+    assert scan.metrics().apply("numOutputRows").value() < growth.table.version().measures["rows"] / 20
 
 
 def test_a_hot_key_is_split_even_between_two_aggregates_on_it(session):

@@ -139,7 +139,7 @@ def test_texts_within_two_edits_share_a_deletion_key(spark):
     assert pairs.where(~F.arrays_overlap(deletion_keys(F.col("one"), 2), deletion_keys(F.col("other"), 2))).isEmpty()
 
 
-@pytest.mark.parametrize("crowd", [3, 2000])
+@pytest.mark.parametrize("crowd", [3, 25, 2000])
 def test_reissues_in_a_tower_with_repeated_texts_and_ids(spark, crowd):
     rng = random.Random(8)
 

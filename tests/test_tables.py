@@ -34,7 +34,8 @@ def test_replacing_leaves_earlier_readers_undisturbed(spark, table):
     table.replace(pairs(spark, (1, "old")), note="first")
     earlier = table.read()
     stored = table.replace(pairs(spark, (2, "new"), (3, None)), {"values": F.count("value")})
-    assert stored == table.properties == {"rows": 2, "values": 1}
+    assert stored == table.version().measures == {"rows": 2, "values": 1}
+    assert table.properties == {}
     assert sorted(table.read().collect()) == [(2, "new"), (3, None)]
     assert earlier.collect() == [(1, "old")]
 
@@ -58,8 +59,9 @@ def test_upserts_replace_all_rows_of_a_key_and_survive_compaction(spark, table):
     expected = [(1, "e"), (2, "back"), (3, "d"), (3, "d")]
     assert sorted(table.read().collect()) == expected
     assert sorted(spark.read.parquet(table.plain_folder()).collect()) == expected
-    assert sorted(table.keys_changed_since(2).collect()) == [(2,), (4,)]
-    assert table.keys_changed_since(0) is None
+    assert sorted(table.keys_changed_since(2, ["key"]).collect()) == [(2,), (4,)]
+    assert table.keys_changed_since(3, ["key"]).isEmpty()
+    assert table.keys_changed_since(0, ["key"]) is None
 
 
 def test_many_upserts_do_not_pile_up(spark, table):
