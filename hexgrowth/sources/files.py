@@ -19,6 +19,10 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def uri(self) -> str:
+        """The location as an absolute path with its scheme."""
+        return self._fs.makeQualified(self._root).toString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._hadoop_path(self.path(name)))
 
