@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hexgrowth.llm.bpe import decode_documents, encode_documents
 from hexgrowth.llm.decontamination import find_contamination
+from hexgrowth.llm.html_extraction import extract_main_text
+from hexgrowth.llm.language_model import score_documents, train_model
 from hexgrowth.llm.near_duplicates import near_duplicate_groups
 from hexgrowth.llm.quality import judge_quality
 from hexgrowth.llm.secret_scan import BASE_RULES, find_secrets
+from hexgrowth.llm.token_files import read_token_files, write_token_files
+from hexgrowth.workspace import new_location
+
+END_OF_DOCUMENT = 2
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +65,47 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_quality(read_table(spark, folder, "documents")).select(
         "doc_id", *measures, "base_failed", "kept", F.array_join("outliers", ",").alias("outliers")
     )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page, without the furniture around it."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a model that has learned from all but a held-out fifth of them."""
+    documents = read_table(spark, folder, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    model = train_model(documents.where(~held_out))
+    return score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files, and report each one's place and checksum as read back from them."""
+    target = new_location(spark, "tokens")
+    write_token_files(read_table(spark, folder, "documents"), target, END_OF_DOCUMENT)
+    return read_token_files(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids, and of the text that they decode to."""
+    return encoded_with_digests(read_table(spark, folder, "documents")).drop("ids")
+
+
+def encoded_with_digests(documents: DataFrame) -> DataFrame:
+    """Each document's packed ``ids``, their number and digest, and the digest of the text that they decode to."""
+    return decode_documents(encode_documents(documents, packed=True)).select(
+        "doc_id",
+        F.expr("length(ids) DIV 4 AS n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+        "ids",
+    )

@@ -64,16 +64,21 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, index: Dat
 
 
 def redact_secrets(
-    documents: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None, marker: str = "[REDACTED]"
+    documents: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    index: DataFrame | None = None,
+    marker: str = "[REDACTED]",
+    length_column: str | None = None,
 ) -> DataFrame:
     """All rows and columns, with the marker in the place of each secret, or of each run of overlapping ones.
 
-    A text without secrets stays as it is, also if it is null.
+    A ``length_column`` is set to the new length of a redacted text. A row without secrets stays as it is.
     """
-    text, secrets = F.col("row.text"), F.col("secrets")
-    redacted = F.when(F.size(secrets) > 0, _redacted(text, secrets, marker)).otherwise(text)
-    columns = ((redacted if name == "text" else F.col("row")[name]).alias(name) for name in documents.columns)
-    return _scanned(documents, rules, index).select(*columns)
+    row, secrets = F.col("row"), F.col("secrets")
+    redacted = F.when(F.size(secrets) > 0, _redacted(row["text"], secrets, marker)).alias("redacted")
+    changed = {"text": F.col("redacted"), length_column: F.length("redacted")}
+    columns = (F.coalesce(changed[name], row[name]) if name in changed else row[name] for name in documents.columns)
+    return _scanned(documents, rules, index).select(row, redacted).select(*columns).toDF(*documents.columns)
 
 
 def _scanned(documents: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
