@@ -89,7 +89,7 @@ def validity_intervals(entries: DataFrame, period_days: int = 30) -> DataFrame:
         F.least(successor, "opening", "entry.expires_at").alias("valid_to"),
         F.size(_labels(F.substring_index("pattern", "/", 1))).alias("n_labels"),
         F.regexp_count("pattern", F.lit("/")).alias("n_segments"),
-    ).where("valid_to IS NULL OR valid_from < valid_to")
+    ).where("action != 'remove' AND (valid_to IS NULL OR valid_from < valid_to)")
 
 
 def _place(url: Column, max_labels: int | None = None, max_segments: int | None = None) -> Column:
