@@ -48,7 +48,8 @@ def frequency_classes(counts: np.ndarray) -> Classes:
         steps.append(np.where(steps[-1] >= 0, choice_of[len(counts) + steps[-1] // FANOUT], -1))
     paths = np.column_stack(steps)
     with np.errstate(divide="ignore"):
-        return Classes(offsets_of((paths >= 0).sum(axis=1)), paths[paths >= 0], np.log(priors).astype(np.float32))
+        log_prior = np.log(priors).astype(np.float32).reshape(-1, FANOUT)
+    return Classes(offsets_of((paths >= 0).sum(axis=1)), paths[paths >= 0], log_prior)
 
 
 def context_hashes(hashes: np.ndarray, offsets: np.ndarray, features: tuple[tuple[int, ...], ...]) -> np.ndarray:
