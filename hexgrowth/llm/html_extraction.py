@@ -26,6 +26,9 @@ from hexgrowth.workspace import across_cores
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CONTAINERS = frozenset("article body center div form main section td".split())
 
+# Menus pull the threshold so low that any line of small print reaches it. A separate region must also weigh this.
+_LEAST_SHARE_OF_PEAK = 0.25
+
 # The open elements that a start tag ends, by the rules of HTML. Every block also ends an open paragraph.
 _IMPLIED_ENDS = {"a": ["a"], "li": ["li"], "dt": ["dd", "dt"], "dd": ["dd", "dt"], "tr": ["tr"]}
 _IMPLIED_ENDS |= {"td": ["td", "th"], "th": ["td", "th"]}
@@ -207,7 +210,8 @@ def _mark_content(elements: list[Element]) -> None:
         parent = pending.pop()
         dense = [] if parent.is_content else [child for child in parent.children if child.density >= threshold]
         for element in dense:
-            if element.peak is not parent.peak:
+            is_slight = element.peak.density_sum < _LEAST_SHARE_OF_PEAK * body.peak.density_sum
+            if element.peak is not parent.peak and not (is_slight and (element.tag in _CONTAINERS or parent is body)):
                 _container_of(element.peak, element).is_content = True
         pending += dense
     # Headings are too short to be dense, so those just before content go with it.

@@ -25,6 +25,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 def scan(html: str) -> Iterator[tuple[str, str, str | None, str]]:
@@ -34,10 +35,15 @@ def scan(html: str) -> Iterator[tuple[str, str, str | None, str]]:
     they come without an end tag. The start of the page, comments and declarations have an empty name.
     """
     parts = _MARKUP.split(html)
-    yield "", "", None, unescape(parts[0])
+    yield "", "", None, decode_references(parts[0])
     for first in range(1, len(parts), 6):
         raw_name, raw_attributes, content, name, attributes, text = parts[first : first + 6]
-        yield (name or raw_name or "").lower(), attributes or raw_attributes or "", content, text and unescape(text)
+        yield (name or raw_name or "").lower(), attributes or raw_attributes or "", content, decode_references(text)
+
+
+def decode_references(text: str) -> str:
+    """Overlong numbers, which Python would refuse to read, are first cut to eight digits: still no character."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
 def parse_attributes(raw: str) -> dict[str, str]:
@@ -48,4 +54,4 @@ def parse_attributes(raw: str) -> dict[str, str]:
 
 def _unescape_value(value: str) -> str:
     """Only references with their semicolon count here, so that ``?a=1&copy=2`` stays as it is."""
-    return re.sub(r"&#?\w+;", lambda reference: unescape(reference[0]), value) if "&" in value else value
+    return re.sub(r"&#?\w+;", lambda reference: decode_references(reference[0]), value) if "&" in value else value

@@ -9,13 +9,12 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexgrowth.llm.markup import BLOCKS, parse_attributes, scan
+from hexgrowth.llm.markup import BLOCKS, decode_references, parse_attributes, scan
 from hexgrowth.llm.warc import RECORDS, Record, as_batches, digest, format_fields, header, parse_fields, records_in
 from hexgrowth.workspace import across_cores
 
@@ -117,7 +116,7 @@ def _read_page(html: str, facts: dict) -> str:
         elif tag == "meta":
             metas.append(parse_attributes(attributes))
         elif tag == "title" and title is None:
-            title = " ".join(unescape(raw_content or "").split())
+            title = " ".join(decode_references(raw_content or "").split())
         if text:
             blocks[-1].append(text)
             if anchor is not None:
