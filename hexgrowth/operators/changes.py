@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexgrowth.operators.addresses import year_added
 from hexgrowth.operators.projection import POSITION
+from hexgrowth.operators.relational import spread_join
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
 
 # Of two changes to one address, the greater in this order counts.
 CHANGE_ORDER = ("changed_at", "change_id")
 
+# What a release says about an address.
+RELEASE_COLUMNS = ("gnaf_pid", "date_created", *POSITION)
+
 
 def change_problem() -> Column:
     """Why a change cannot be applied; null if it can."""
@@ -38,3 +44,44 @@ def last_changes(changes: DataFrame) -> DataFrame:
     """The state in which the valid changes leave each ``gnaf_pid``: ``is_deleted``, or a position and a year."""
     state = F.struct(*CHANGE_ORDER, (F.col("change_type") == DELETE).alias("is_deleted"), "year_added", *POSITION)
     return valid_changes(changes).groupBy("gnaf_pid").agg(F.max(state).alias("last")).select("gnaf_pid", "last.*")
+
+
+def newer_changes(incoming: DataFrame, applied: DataFrame) -> DataFrame:
+    """The incoming ``last_changes`` that take effect, each with the applied one that it supersedes as ``before``."""
+    paired = spread_join(incoming, applied.select("gnaf_pid", F.struct("*").alias("before")), ["gnaf_pid"], "left")
+    is_newer = F.struct(*CHANGE_ORDER) > F.struct(*(f"before.{name}" for name in CHANGE_ORDER))
+    return paired.where(F.isnull("before") | is_newer)
+
+
+def changes_between(old: DataFrame, new: DataFrame, changed_at: datetime) -> DataFrame:
+    """The feed that leads from one release to another: a change for each id whose rows differ, repeats counted.
+
+    Equal rows of the two releases cancel in one aggregate, so an id that fills either is never joined with
+    itself. ``old_rows`` and ``new_rows`` count an id's rows. A change can carry only one, so of several new rows
+    it has the latest. A change's id is a hash of its address and time, and so differs from feed to feed.
+    """
+    differing = (
+        old.selectExpr(*RELEASE_COLUMNS, "false AS is_new")
+        .union(new.selectExpr(*RELEASE_COLUMNS, "true AS is_new"))
+        .groupBy(*RELEASE_COLUMNS)
+        .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+        .groupBy("gnaf_pid")
+        .agg(
+            F.sum("old").alias("old_rows"),
+            F.sum("new").alias("new_rows"),
+            F.max(F.when(F.col("new") > 0, F.struct("date_created", *POSITION))).alias("row"),
+            F.bool_or(F.col("old") != F.col("new")).alias("differs"),
+        )
+        .where("differs")
+    )
+    kind = F.when(F.col("old_rows") == 0, INSERT).when(F.col("new_rows") == 0, DELETE).otherwise(UPDATE)
+    return differing.select(
+        F.shiftrightunsigned(F.xxhash64("gnaf_pid", F.lit(changed_at)), 1).alias("change_id"),
+        "gnaf_pid",
+        kind.alias("change_type"),
+        *(F.lit(changed_at).alias(name) for name in ("changed_at", "received_at")),
+        *(F.lit(None).cast("string").alias(name) for name in ("address", "locality_name")),
+        "row.*",
+        "old_rows",
+        "new_rows",
+    )

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hexgrowth.functions.levels import constant_rows
+from hexgrowth.workspace import materialize_measured, task_count
+
+# So many 64-bit hashes take about 32 MB in a broadcast.
+_BROADCAST_KEYS = 1_000_000
+
+_SHARES_PER_TASK = 4
+_SMALLEST_SHARE = 64
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
@@ -33,6 +40,39 @@ def having_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFram
     return spread_join(rows, keys.select(*on).distinct(), on, "left_semi")
 
 
+def among(keys: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter for long histories, which keeps the rows with one of these integer or text keys, and seldom others.
+
+    The range of each key column goes to the scan, which skips the files and pages outside it. The rest is
+    checked against a broadcast of the keys' hashes, so nothing is shuffled. Too many keys for that are joined.
+    """
+    extremes = (F.struct(*(end(name).alias(name) for name in on)) for end in (F.min, F.max))
+    count, lowest, highest = keys.agg(F.count("*"), *extremes).first()
+    digests = F.broadcast(keys.select(F.xxhash64(*on).alias("_digest")))
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        for name in on:
+            rows = rows.where(F.col(name).between(lowest[name], highest[name]))
+        if count > _BROADCAST_KEYS:
+            return having_keys(rows, keys, on).select(*rows.columns)
+        return rows.join(digests, F.xxhash64(*on) == F.col("_digest"), "left_semi")
+
+    return narrow
+
+
+def with_salt(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Store the rows with a ``_salt`` that cuts every hot key into shares of a fraction of one task's rows.
+
+    This is for joins that multiply their rows, where adaptive execution sees only the few bytes that go in. Also
+    returns the hot keys with their number of ``_salts``. There cannot be more than a few per task.
+    """
+    rows, counted = materialize_measured(rows)
+    share = max(counted["rows"] // (_SHARES_PER_TASK * task_count(rows.sparkSession)), _SMALLEST_SHARE)
+    hot = F.broadcast(rows.groupBy(*key).agg(F.ceil(F.count("*") / share).alias("_salts")).where("_salts > 1"))
+    salt = F.coalesce(F.pmod(F.xxhash64(*rows.columns), "_salts"), F.lit(0))
+    return rows.join(hot, list(key), "left").select(*rows.columns, salt.alias("_salt")), hot
+
+
 def with_settled_columns(rows: DataFrame, *steps: Mapping[str, Column | str]) -> DataFrame:
     """Add or replace the costly columns of the last step, so that each is computed once per row.
 

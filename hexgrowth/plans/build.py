@@ -12,10 +12,10 @@ from hexgrowth.functions.measures import sum_where
 from hexgrowth.grid import BASELINE_YEAR, STANDARD, Ladder, Level
 from hexgrowth.operators.addresses import counted_once, join_dates
 from hexgrowth.operators.cells import decode_ids
-from hexgrowth.operators.growth import growth_cells, is_growth, share_cells, stock_counts, with_growth
+from hexgrowth.operators.growth import COUNTS, cell_counts, is_growth, share_cells, stock_counts, with_growth
 from hexgrowth.operators.quality import require_values
-from hexgrowth.operators.tagging import tag_wide
-from hexgrowth.plans.store import GrowthTables, ready_to_store, tagged_table
+from hexgrowth.operators.tagging import CELL, tag_wide
+from hexgrowth.plans.store import GrowthTables, counts_table, ready_to_store, tagged_table
 from hexgrowth.sources.register import read_source, source_fingerprint
 from hexgrowth.sources.tables import Table
 from hexgrowth.workspace import across_cores, materialize_measured
@@ -24,6 +24,7 @@ logger = logging.getLogger(__name__)
 
 POINT_COLUMNS = ("gnaf_pid", "alias_principal", "latitude", "longitude")
 DATE_COLUMNS = ("address_detail_pid", "date_created")
+REQUIRED_TAGS = ("gid", "gnaf_pid", "alias_principal")
 
 
 @dataclass(frozen=True)
@@ -53,17 +54,24 @@ class BuildReport:
 
 
 def run_build(spark: SparkSession, options: BuildOptions) -> BuildReport:
-    """Store the tagged table, then the growth tables. Raises if a step fails or a level is missing at the end."""
+    """Store the tagged table, the counts and the growth tables. Raises if a step fails or a level is missing."""
     tagged, growth = tagged_table(spark, options.target), GrowthTables(spark, options.target, options.ladder)
     if not (options.resume and tagged.properties.get("recipe") == _recipe(spark, options)):
         build_tagged_table(spark, options)
     version = tagged.version()
 
+    counts = counts_table(spark, options.target)
     origin = {"tagged_version": version.number, "baseline_year": options.baseline_year}
+    if counts.properties != origin:
+        occupied = cell_counts(counted_once(tagged.read(version)), options.ladder, options.baseline_year)
+        counts.replace(occupied.select(*CELL, *COUNTS), **origin)
+
+    origin["counts_version"] = counts.version().number
     is_begun = origin.items() <= growth.table.properties.items()
     levels = (growth.missing_levels() if is_begun else options.ladder)[: options.max_levels]
     if levels:
-        cells = growth_cells(counted_once(tagged.read(version)), levels, options.baseline_year)
+        of_levels = counts.read().where(F.col("level").isin([level.index for level in levels]))
+        cells = with_growth(of_levels).where(is_growth(options.ladder))
         (growth.replace_levels if is_begun else growth.replace)(cells, levels, **origin)
         logger.info("stored %d growth levels under %s", len(levels), options.target)
     growth.check_complete()
@@ -75,10 +83,10 @@ def build_tagged_table(spark: SparkSession, options: BuildOptions) -> Table:
     """Replace the tagged table. Its measures count the addresses without a cell under each id column's name."""
     points = across_cores(read_source(spark, options.points, "address_principals", POINT_COLUMNS))
     dates = read_source(spark, options.dates, "address_detail", DATE_COLUMNS)
-    rows = require_values(tagged_addresses(points, dates, options.ladder), ["gid", "gnaf_pid", "alias_principal"])
+    rows = require_values(tagged_addresses(points, dates, options.ladder), REQUIRED_TAGS)
     untagged = {level.id_column: F.count_if(F.isnull(level.id_column)) for level in options.ladder}
     table = tagged_table(spark, options.target)
-    stored = table.replace(rows, untagged, recipe=_recipe(spark, options))
+    stored = table.replace(rows, untagged, recipe=_recipe(spark, options), build=table.version().number + 1)
     logger.info("tagged %d addresses; without a cell: %s", stored["rows"], {name: stored[name] for name in untagged})
     return table
 
@@ -119,5 +127,8 @@ def build_share_table(
 
 def _recipe(spark: SparkSession, options: BuildOptions) -> dict:
     """Everything that the tagged table depends on."""
-    sources = [source_fingerprint(spark, location) for location in (options.points, options.dates)]
+    sources = [
+        source_fingerprint(spark, options.points, "address_principals", POINT_COLUMNS),
+        source_fingerprint(spark, options.dates, "address_detail", DATE_COLUMNS),
+    ]
     return {"sources": sources, "ladder": options.ladder.settings()}

@@ -1,4 +1,4 @@
-"""The stored results of a build: the tagged addresses and the growth cells of every level."""
+"""The stored results of a build: the tagged addresses, the counts of all cells, and the cells that grew."""
 
 from __future__ import annotations
 
@@ -47,6 +47,11 @@ def tagged_table(spark: SparkSession, target: str) -> Table:
     return Table(spark, f"{target}/address_hexes")
 
 
+def counts_table(spark: SparkSession, target: str) -> Table:
+    """The counts of every occupied cell, so that one which passes its threshold later need not be counted again."""
+    return Table(spark, f"{target}/occupied_cells")
+
+
 class GrowthTables:
     """The growth cells under a target, with one partition per level."""
 

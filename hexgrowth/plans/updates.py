@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexgrowth.grid import Ladder
-from hexgrowth.operators.addresses import counted_once
-from hexgrowth.operators.changes import invalid_changes, last_changes
-from hexgrowth.operators.growth import COUNTS, MEASURES, cell_counts, is_growth, with_growth
+from hexgrowth.operators.changes import RELEASE_COLUMNS, changes_between, invalid_changes, last_changes, newer_changes
+from hexgrowth.operators.growth import COUNTS, MEASURES, add_counts, cell_counts, is_growth, with_growth
 from hexgrowth.operators.projection import POSITION
-from hexgrowth.operators.relational import having_keys
+from hexgrowth.operators.relational import among
 from hexgrowth.operators.tagging import CELL, tag_wide
-from hexgrowth.plans.store import GrowthTables, IncompleteBuild, tagged_table
+from hexgrowth.plans.store import GrowthTables, IncompleteBuild, counts_table, tagged_table
+from hexgrowth.sources.register import read_source
 from hexgrowth.sources.tables import Table
 from hexgrowth.workspace import materialize
 
@@ -23,22 +25,45 @@ logger = logging.getLogger(__name__)
 _SIGN_BIT = -(2**63)
 
 
+def derive_changes(spark: SparkSession, old: str, new: str, target: str, changed_at: datetime | None = None) -> Table:
+    """Compare two releases of dated addresses and store the feed between them as ``release_changes``.
+
+    The changes are dated ``changed_at``, by default now, which decides their order among those of other feeds.
+    """
+    releases = (read_source(spark, location, "address_changes", RELEASE_COLUMNS) for location in (old, new))
+    feed = Table(spark, f"{target}/release_changes")
+    changes = changes_between(*releases, changed_at or datetime.now(UTC))
+    stored = feed.replace(changes, {"ambiguous": F.count_if(F.col("new_rows") > 1)})
+    logger.info("found %d changes; %d stand for several new rows", stored["rows"], stored["ambiguous"])
+    return feed
+
+
 def merge_changes(changes: DataFrame, target: str) -> Table:
     """Apply the last valid change of each address to the tagged table, in one step that can be run again.
 
     A delete removes all rows of its id; an insert or update puts one newly tagged row in their place, marked
     with its ``change_id``. Invalid changes go to ``rejected_changes`` with the reason.
+
+    ``merged_changes`` remembers each address's last change since the build, deletes included, so feeds may be
+    merged in any order. It is written first, and the tagged table then catches up with it.
     """
-    spark = changes.sparkSession
+    spark, key = changes.sparkSession, ["gnaf_pid"]
     tagged = tagged_table(spark, target)
-    stored_columns = [name for name in tagged.read().columns if name != "change_id"]
+    stored_columns, build = [name for name in tagged.read().columns if name != "change_id"], tagged.properties
     rejected = Table(spark, f"{target}/rejected_changes").replace(invalid_changes(changes).distinct())
     logger.info("set %d invalid changes aside", rejected["rows"])
 
+    merged, incoming = Table(spark, f"{target}/merged_changes/{build.get('build', 0)}"), last_changes(changes)
+    if merged.exists():
+        incoming = newer_changes(incoming, merged.read(only=among(changes, key))).drop("before")
+    merged.upsert(incoming, key)
+    pending = merged.read(only=among(merged.keys_changed_since(build.get("merged_version", 0), key), key))
+
     # The flipped sign bit keeps these keys apart from the build's, and a second merge gives the same ones.
     made = {"gid": F.col("change_id").bitwiseXOR(_SIGN_BIT), "alias_principal": F.lit("P")}
-    rows = tag_wide(last_changes(changes).withColumns(made), Ladder(**tagged.properties["recipe"]["ladder"]))
-    tagged.upsert(rows.select(*stored_columns, "change_id", "is_deleted"), ["gnaf_pid"], deleted="is_deleted")
+    rows = tag_wide(pending.withColumns(made), Ladder(**build["recipe"]["ladder"]))
+    rows = rows.select(*stored_columns, "change_id", "is_deleted")
+    tagged.upsert(rows, key, deleted="is_deleted", merged_version=merged.version().number)
     return tagged
 
 
@@ -46,40 +71,49 @@ def refresh_growth(spark: SparkSession, target: str) -> DataFrame:
     """Carry the merges since the last build or refresh over to the growth tables, and return the cells affected.
 
     ``status`` is ``added``, ``removed`` or ``changed``. The old figures are null for an added cell and the new
-    ones for a removed cell. Only the affected cells are written.
+    ones for a removed cell. Only changed addresses are tagged and counted, and only affected cells are written.
     """
-    growth, tagged = GrowthTables.open(spark, target), tagged_table(spark, target)
-    counted, latest = tagged.version(growth.table.properties["tagged_version"]), tagged.version()
-    before, after = tagged.read(counted), tagged.read(latest)
-    changed_ids = tagged.keys_changed_since(counted.number, ["gnaf_pid"])
-    if changed_ids is None:
-        raise IncompleteBuild(f"the tagged table under {target} was replaced; finish that build first")
-
-    moves = _changed_rows(before, changed_ids, -1).unionByName(_changed_rows(after, changed_ids, 1))
-    revised, is_removed = _revised_cells(growth, moves, counted_once(after)), F.col("status") == "removed"
-    if latest != counted:
+    growth, counts = GrowthTables.open(spark, target), counts_table(spark, target)
+    _add_net_changes(counts, tagged_table(spark, target), growth.ladder)
+    shown_version, latest = growth.table.properties["counts_version"], counts.version()
+    touched = among(_changed_keys(counts, shown_version, CELL), CELL)
+    growth.check_complete()
+    revised = _revised_cells(growth.table.read(only=touched), counts.read(only=touched), growth.ladder)
+    is_removed = F.col("status") == "removed"
+    if latest.number != shown_version:
         revised = materialize(revised)
-        growth.upsert(revised.withColumn("is_removed", is_removed), "is_removed", tagged_version=latest.number)
+        origin = latest.properties | {"counts_version": latest.number}
+        growth.upsert(revised.withColumn("is_removed", is_removed), "is_removed", **origin)
     return revised.withColumns({name: F.when(~is_removed, F.col(name)) for name in MEASURES})
 
 
-def _changed_rows(addresses: DataFrame, changed_ids: DataFrame, copies: int) -> DataFrame:
-    changed = having_keys(addresses, changed_ids, ["gnaf_pid"])
-    return changed.select(*POSITION, "year_added", F.lit(copies).alias("copies"))
+def _changed_keys(table: Table, since: int, key: Sequence[str]) -> DataFrame:
+    if (changed := table.keys_changed_since(since, key)) is None:
+        raise IncompleteBuild(f"{table.location} was replaced; finish that build first")
+    return changed
 
 
-def _revised_cells(growth: GrowthTables, moves: DataFrame, addresses: DataFrame) -> DataFrame:
-    """A stored cell is corrected by its net change. Any other is recounted, but only if its difference rose."""
-    ladder, baseline_year = growth.ladder, growth.table.properties["baseline_year"]
-    net = cell_counts(moves, ladder, baseline_year).where("count_baseline != 0 OR count_current != 0")
-    old = growth.read().select(*CELL, *(F.col(name).alias(f"old_{name}") for name in MEASURES))
-    affected = materialize(net.select(*CELL, *COUNTS, "difference").join(old, list(CELL), "left"))
+def _add_net_changes(counts: Table, tagged: Table, ladder: Ladder) -> None:
+    """Take back what the changed addresses counted for, and add what they count for now."""
+    counted, latest = tagged.version(counts.properties["tagged_version"]), tagged.version()
+    if counted == latest:
+        return
+    changed = among(_changed_keys(tagged, counted.number, ["gnaf_pid"]), ["gnaf_pid"])
+    departures, arrivals = (
+        tagged.read(version, only=changed).select(*POSITION, "year_added", F.lit(copies).alias("copies"))
+        for version, copies in ((counted, -1), (latest, 1))
+    )
+    net = cell_counts(departures.union(arrivals), ladder, counts.properties["baseline_year"])
+    net = materialize(net.select(*CELL, *COUNTS).where("count_baseline != 0 OR count_current != 0"))
+    totals = add_counts(counts.read(only=among(net, CELL)), net).select(*CELL, *COUNTS)
+    counts.upsert(totals.selectExpr("*", "count_current = 0 AS empty"), CELL, "empty", tagged_version=latest.number)
 
-    was_shown, is_shown = F.col("old_difference").isNotNull(), is_growth(ladder)
-    corrected = affected.where(was_shown).withColumns({name: F.col(name) + F.col(f"old_{name}") for name in COUNTS})
-    risen = affected.where(~was_shown & (F.col("difference") > 0))
-    recounted = having_keys(cell_counts(addresses, ladder, baseline_year), risen, CELL)
 
+def _revised_cells(shown: DataFrame, counts: DataFrame, ladder: Ladder) -> DataFrame:
+    old = shown.select(*CELL, *(F.col(name).alias(f"old_{name}") for name in MEASURES))
+    cells = with_growth(counts.join(old, list(CELL), "full").fillna(0, list(COUNTS)))
+    was_shown, is_shown = F.col("old_difference").isNotNull(), is_growth(ladder)
+    is_different = F.expr(" OR ".join(f"{name} != old_{name}" for name in COUNTS))
     status = F.when(was_shown & is_shown, "changed").when(was_shown, "removed").otherwise("added")
-    cells = with_growth(corrected.unionByName(recounted, allowMissingColumns=True)).where(was_shown | is_shown)
+    cells = cells.where(F.when(was_shown, is_different).otherwise(is_shown))
     return cells.select(*CELL, status.alias("status"), "old_difference", "old_percent", *MEASURES)

@@ -57,7 +57,8 @@ def stream_viewport_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map requests and visitors per hour and 9.6 km cell, allowing a day for late requests."""
-    return replay(Inputs(spark, data_dir), ["request_log"], requests.count_hourly_demand).table("hourly_demand").read()
+    output = replay(Inputs(spark, data_dir), ["request_log"], requests.count_hourly_demand)
+    return output.table("hourly_demand").read().drop("hour")
 
 
 def stream_map_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,10 +112,14 @@ def read_source(spark: SparkSession, location: str, table: str, columns: Sequenc
     return found.select(*(F.col(name).cast(SCHEMAS[table][name]).alias(name) for name in columns))
 
 
-def source_fingerprint(spark: SparkSession, location: str) -> list:
-    """What tells one state of a source from another. A catalog table is known by its name alone."""
+def source_fingerprint(spark: SparkSession, location: str, table: str, columns: Sequence[str]) -> list:
+    """What tells one state of a source from another.
+
+    Files are known by their size and time. A catalog table may be a view of anything, so its rows are hashed.
+    """
     if location.startswith(_CATALOG_PREFIX):
-        return [location]
+        row_hash = F.xxhash64(F.to_json(F.struct(*columns))).cast("decimal(38, 0)")
+        return [location, str(read_source(spark, location, table, columns).agg(F.sum(row_hash)).first()[0])]
     files = Folder(spark, location)
     return [location, files.size(), files.modified_at()]
 

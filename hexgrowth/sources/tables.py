@@ -23,6 +23,15 @@ from hexgrowth.sources.files import Folder
 # Reading merges the upserts since the last full write. After this many, the table is written out afresh.
 _MAX_PENDING_UPSERTS = 16
 
+# So many appended folders are merged into one, and so many of those again, so a row is seldom rewritten.
+_FOLDERS_PER_MERGE = 8
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class MissingTable(LookupError):
     """No write to this location has been completed."""
@@ -38,6 +47,8 @@ class Version:
     folders: dict[str, list] = field(default_factory=dict)
     upserts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    # The number of appends since the last write of another kind.
+    appends: int = 0
     operation: str | None = None
     # What writers noted about the table; later writes keep it until the table is replaced.
     properties: dict = field(default_factory=dict)
@@ -53,7 +64,7 @@ class Table:
         spark: SparkSession,
         location: str,
         partition_by: str | None = None,
-        layout: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        layout: Transform = _unchanged,
         options: Mapping[str, object] | None = None,
         file_format: str = "parquet",
     ):
@@ -84,25 +95,24 @@ class Table:
         (folder,) = self.version().folders
         return f"{self.location}/{folder}"
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the latest. Later writes do not change what is returned."""
+    def read(self, version: Version | None = None, only: Transform = _unchanged) -> DataFrame:
+        """The rows of a version, by default the latest. Later writes do not change what is returned.
+
+        ``only`` may filter by key. It is applied before upserts are merged, which then shuffles just those rows.
+        """
         version = version or self.version()
         if not version.number:
             raise MissingTable(f"there is no complete table at {self.location}")
-        rows = self._read_folders(version)
+        rows = only(self._read_folders(version))
         if not version.upserts:
             return rows
-        changes = self._read_upserts(version, version.upserts)
+        changes = only(self._read_upserts(version, version.upserts))
         kept = rows.join(changes, version.key, "left_anti")
         if len(version.upserts) > 1:
             newest_first = Window.partitionBy(*version.key).orderBy(F.desc("_version"))
             changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return changes.where("NOT _deleted").select(*rows.columns).unionByName(kept)
 
-    def read_or_empty(self, like: DataFrame) -> DataFrame:
-        """The rows, or before the first write no rows with the columns of ``like``."""
-        return self.read() if self.exists() else like.limit(0)
-
     def keys_changed_since(self, number: int, key: Sequence[str]) -> DataFrame | None:
         """The keys upserted or deleted after a version; None if rows were also written in another way."""
         later = [self.version(each) for each in range(number + 1, self._latest_number() + 1)]
@@ -130,13 +140,18 @@ class Table:
         current = self._without_upserts()
         folder = self._write(self._layout(rows.where(F.col(self._partition_by).isin(*values))), self._partition_by)
         folders = {name: sorted({*replaced, *values}) for name, replaced in current.folders.items()}
-        self._commit(current, "replace_partitions", properties, folders=folders | {folder: []})
+        self._commit(current, "replace_partitions", properties, folders=folders | {folder: []}, appends=0)
 
     def append(self, rows: DataFrame, **properties) -> None:
         """Add rows, to a table that need not exist yet."""
         current, rows = self._without_upserts(), self._layout(rows)
         folders = current.folders | {self._write(rows, self._partition_by): []}
-        self._commit(current, "append", properties, schema=rows.schema.jsonValue(), folders=folders)
+        appends = carry = current.appends + 1
+        while carry % _FOLDERS_PER_MERGE == 0:
+            newest = replace(current, folders=dict(folders.popitem() for _ in range(_FOLDERS_PER_MERGE)))
+            folders[self._write(self._layout(self._read_folders(newest)), self._partition_by)] = []
+            carry //= _FOLDERS_PER_MERGE
+        self._commit(current, "append", properties, schema=rows.schema.jsonValue(), folders=folders, appends=appends)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], deleted: str | None = None, **properties) -> None:
         """Put each row in the place of all stored rows with its key, which must be unique and not null.
@@ -158,7 +173,7 @@ class Table:
         current = self.version()
         if current.upserts or len(current.folders) > 1:
             folder = self._write(self._layout(self.read(current)), self._partition_by)
-            self._commit(current, "compact", {}, folders={folder: []}, upserts=[])
+            self._commit(current, "compact", {}, folders={folder: []}, upserts=[], appends=0)
 
     def _without_upserts(self) -> Version:
         if self.version().upserts:

@@ -1,8 +1,4 @@
-"""Streams of address points and their creation dates.
-
-Both jobs join on the address id. Spark runs the joins of a stateful stream without adaptive execution, so an
-id that fills much of a batch would go to one task. The joins therefore run per batch, against stored tables.
-"""
+"""Streams of address points and their creation dates."""
 
 from __future__ import annotations
 
@@ -13,10 +9,10 @@ from hexgrowth.grid import BASELINE_YEAR, STANDARD, Ladder, Level
 from hexgrowth.operators.addresses import dated_addresses, join_dates
 from hexgrowth.operators.growth import add_counts, cell_counts, is_growth
 from hexgrowth.operators.projection import POSITION
-from hexgrowth.operators.relational import having_keys
+from hexgrowth.operators.relational import among
 from hexgrowth.operators.tagging import CELL, with_hex_pid
 from hexgrowth.plans.store import GrowthTables
-from hexgrowth.streaming.batches import Output, append_once, holds_batch
+from hexgrowth.streaming.batches import Output, append_once, holds_batch, rows_for
 from hexgrowth.workspace import materialize
 
 
@@ -27,22 +23,23 @@ def join_arriving_dates(
 
     Either may come any time before the other, so ``arrived_halves`` keeps every row of both streams.
     """
-    pairs, arrived = output.table("dated_points"), output.table("arrived_halves")
-    points, dates = points.select("gid", "gnaf_pid", *POSITION), dates.select("address_detail_pid", "date_created")
+    pairs, arrived = output.table("dated_points"), output.table("arrived_halves", sorted_by=["gnaf_pid"])
+    points = points.selectExpr("gnaf_pid", "true AS is_point", "gid", *POSITION)
+    dates = dates.selectExpr("address_detail_pid AS gnaf_pid", "false AS is_point", "date_created")
 
     def pairs_of(with_points: DataFrame, with_dates: DataFrame) -> DataFrame:
-        # A row of the other stream has no id in the column joined on, and so drops out.
-        return join_dates(with_points.select(*points.columns), with_dates)
+        dated = with_dates.where("NOT is_point").withColumnRenamed("gnaf_pid", "address_detail_pid")
+        return join_dates(with_points.where("is_point"), dated)
 
     def pair_up(batch: DataFrame, number: int) -> None:
-        earlier = arrived.read_or_empty(like=batch)
         if not holds_batch(pairs, number):
+            earlier = rows_for(arrived, batch, ["gnaf_pid"])
             completed = pairs_of(batch, earlier.unionByName(batch)).unionByName(pairs_of(earlier, batch))
             tagged = with_hex_pid(completed, level).select("gid", "gnaf_pid", "year_added", "hex_pid")
             pairs.append(tagged, batch=number)
         append_once(arrived, batch, number)
 
-    return output.start("dated_points", points.unionByName(dates, allowMissingColumns=True), output.settling(pair_up))
+    return output.start("dated_points", points.unionByName(dates, allowMissingColumns=True), pair_up)
 
 
 def maintain_growth(
@@ -58,11 +55,11 @@ def maintain_growth(
     def count(batch: DataFrame, number: int) -> None:
         if holds_batch(counts, number):
             return
-        needed_dates = having_keys(dates, batch.selectExpr("gnaf_pid AS address_detail_pid"), ["address_detail_pid"])
-        gains = cell_counts(dated_addresses(batch, needed_dates), ladder, baseline_year)
-        totals = materialize(add_counts(counts.read_or_empty(like=gains), gains))
+        of_batch = among(batch.selectExpr("gnaf_pid AS address_detail_pid"), ["address_detail_pid"])
+        gains = materialize(cell_counts(dated_addresses(batch, of_batch(dates)), ladder, baseline_year))
+        totals = materialize(add_counts(rows_for(counts, gains, CELL), gains))
         # The counts go last, because working out the totals again needs them as they were.
         growth.upsert(totals.where(is_growth(ladder)), baseline_year=baseline_year)
         counts.upsert(totals, CELL, batch=number)
 
-    return output.start("address_counts", points.select("gnaf_pid", *POSITION), output.settling(count))
+    return output.start("address_counts", points.select("gnaf_pid", *POSITION), count)

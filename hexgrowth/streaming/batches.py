@@ -1,25 +1,26 @@
-"""What the streaming jobs share: reading an inbox of files and handling each micro-batch exactly once."""
+"""What the streaming jobs share: reading an inbox of files and handling each micro-batch exactly once.
+
+The jobs keep their state in stored tables. Spark's state store would send all rows of a hot key to one task, and
+a watermark would drop the rows of a file that is delivered late. A batch reads the tables through ``among``, so
+it shuffles only the rows with its own keys, however long the history is.
+"""
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hexgrowth.operators.relational import among
 from hexgrowth.sources.register import schema_of
 from hexgrowth.sources.tables import Table
-from hexgrowth.workspace import is_local, new_location, temporary_results
+from hexgrowth.workspace import materialize, new_location, temporary_results
 
 Handler = Callable[[DataFrame, int], None]
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_STARTING = threading.Lock()
-
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The Parquet files that arrive in ``<inbox>/<table>``, as a stream with the table's declared schema."""
@@ -31,32 +32,22 @@ class Output:
     """The folder for a streaming job's tables and checkpoints, and how often the job takes a batch.
 
     Without an ``interval`` such as ``"5 minutes"`` the job handles what has arrived and stops.
-    ``state_partitions`` is by default the session's number of shuffle partitions; the first run fixes it.
     """
 
     spark: SparkSession
     target: str
     interval: str | None = None
-    state_partitions: int | None = None
 
-    def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.target}/{name}")
+    def table(self, name: str, sorted_by: Sequence[str] = ()) -> Table:
+        """A table of the job. Sorting its files by a key lets a scan for a range of keys skip most pages."""
 
-    def start(self, name: str, stream: DataFrame, handle: Handler, mode: str = "append") -> StreamingQuery:
-        """Call ``handle`` with each batch and its number. After a restart the last batch may come again.
+        def layout(rows: DataFrame) -> DataFrame:
+            return rows.sortWithinPartitions(*sorted_by) if sorted_by else rows
 
-        On a cluster, state goes to RocksDB unless the session names a store, since it would outgrow the heap.
-        """
-        settings = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        if not is_local(self.spark):
-            settings[_STATE_STORE] = self.spark.conf.get(_STATE_STORE, _ROCKSDB)
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
-        with _settings_for_start(self.spark, settings):
-            return writer.start(checkpointLocation=f"{self.target}/checkpoints/{name}")
+        return Table(self.spark, f"{self.target}/{name}", layout=layout)
 
-    def settling(self, handle: Handler) -> Handler:
-        """Wrap a handler that reads its batch more than once or joins it.
+    def start(self, name: str, stream: DataFrame, handle: Handler) -> StreamingQuery:
+        """Call ``handle`` with each batch and its number. After a restart the last batch may come again.
 
         It gets the batch as a written table of this session, where adaptive execution is on. Empty batches are
         passed on only at the start, so that the job's tables exist even if no row ever comes.
@@ -70,7 +61,32 @@ class Output:
                 if number == 0 or not settled.isEmpty():
                     handle(settled, number)
 
-        return settle_and_handle
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = stream.writeStream.trigger(**trigger).foreachBatch(settle_and_handle)
+        return writer.start(checkpointLocation=f"{self.target}/checkpoints/{name}")
+
+    def start_without_repeats(self, name: str, stream: DataFrame, id_column: str, handle: Handler) -> StreamingQuery:
+        """``start``, passing on each id only once, however far apart and in whatever order its copies arrive.
+
+        Copies have the same ``received_at``, so a batch looks only at the stored ids of its own span of time.
+        """
+        key = ["_received", id_column]
+        seen = self.table(f"{name}_seen", sorted_by=key)
+
+        def handle_new_rows(batch: DataFrame, number: int) -> None:
+            if holds_batch(seen, number):
+                return
+            batch = batch.withColumn("_received", F.coalesce(F.unix_seconds("received_at"), F.lit(0)))
+            fresh = materialize(batch.distinct().join(rows_for(seen, batch, key), key, "left_anti"))
+            handle(fresh.select(*stream.columns), number)
+            seen.append(fresh.select(*key), batch=number)
+
+        return self.start(name, stream, handle_new_rows)
+
+
+def rows_for(table: Table, keys: DataFrame, on: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+    """The stored rows with these keys; before the first write none, with the columns of ``like`` or the keys."""
+    return table.read(only=among(keys, on)) if table.exists() else (like or keys).limit(0)
 
 
 def holds_batch(table: Table, number: int) -> bool:
@@ -80,25 +96,5 @@ def holds_batch(table: Table, number: int) -> bool:
 
 def append_once(table: Table, rows: DataFrame, number: int) -> None:
     """Append the rows of a batch, unless a run that was cut short has done so."""
-    if holds_batch(table, number):
-        # A stream's state only advances when its batch is computed.
-        rows.write.format("noop").mode("append").save()
-    else:
+    if not holds_batch(table, number):
         table.append(rows, batch=number)
-
-
-@contextmanager
-def _settings_for_start(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A streaming query copies the session's settings when it starts, so they can be put back right after."""
-    with _STARTING:
-        earlier = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in earlier.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)

@@ -1,4 +1,4 @@
-"""Jobs on the live change feed. No change is too late, so none of them has a watermark."""
+"""Jobs on the live change feed. No change is too late for any of them."""
 
 from __future__ import annotations
 
@@ -11,13 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from hexgrowth.functions.levels import of_level
 from hexgrowth.grid import BASELINE_YEAR, STANDARD, Ladder, Level
 from hexgrowth.operators.addresses import counted_once
-from hexgrowth.operators.changes import CHANGE_ORDER, DELETE, INSERT, invalid_changes, last_changes, valid_changes
+from hexgrowth.operators.changes import DELETE, INSERT, invalid_changes, last_changes, newer_changes, valid_changes
 from hexgrowth.operators.growth import MEASURES, add_counts, cell_counts, is_growth
 from hexgrowth.operators.projection import POSITION
-from hexgrowth.operators.relational import having_keys, spread_join
+from hexgrowth.operators.relational import among, spread_join
 from hexgrowth.operators.tagging import CELL, in_cells, tag_wide
-from hexgrowth.streaming.batches import Output, append_once, holds_batch
-from hexgrowth.workspace import materialize
+from hexgrowth.streaming.batches import Output, append_once, holds_batch, rows_for
+from hexgrowth.workspace import materialize, materialize_measured
 
 
 def tag_changes(changes: DataFrame, output: Output, ladder: Ladder = STANDARD) -> StreamingQuery:
@@ -33,7 +33,7 @@ def tag_changes(changes: DataFrame, output: Output, ladder: Ladder = STANDARD) -
         append_once(rejected, invalid_changes(batch), number)
         append_once(tagged, tag_wide(rows, ladder), number)
 
-    return output.start("tagged_changes", changes.dropDuplicates(["change_id"]), output.settling(store))
+    return output.start_without_repeats("tagged_changes", changes, "change_id", store)
 
 
 def maintain_counts(
@@ -57,76 +57,83 @@ def maintain_counts(
         if holds_batch(applied, number):
             return
         incoming = last_changes(batch)
-        winners = materialize(_newer_than(incoming, applied.read_or_empty(like=incoming)))
+        winners = materialize(newer_changes(incoming, rows_for(applied, batch, ["gnaf_pid"], like=incoming)))
         # The counts go first, because working them out again needs the applied changes as they were.
         if not holds_batch(counts, number):
             net = cell_counts(_moves(winners, addresses), levels, baseline_year)
-            revised = add_counts(counts.read(), net.where("count_baseline != 0 OR count_current != 0"))
+            net = materialize(net.where("count_baseline != 0 OR count_current != 0"))
+            revised = add_counts(rows_for(counts, net, CELL), net)
             counts.upsert(revised.withColumn("is_empty", F.col("count_current") == 0), CELL, "is_empty", batch=number)
         applied.upsert(winners.drop("before"), ["gnaf_pid"], batch=number)
 
-    return output.start("cell_counts", changes, output.settling(apply))
+    return output.start("cell_counts", changes, apply)
 
 
 def raise_alerts(changes: DataFrame, output: Output, ladder: Ladder = STANDARD) -> StreamingQuery:
     """Keep a row in ``alerts`` for each cell in which more distinct addresses were ``inserted`` than its threshold.
 
     ``first_at`` is when the first was inserted and ``crossed_at`` when the threshold was passed; late changes
-    can move both back. ``sightings`` keeps the inserts that can decide these times. Once a cell has its alert,
-    later inserts only add to its count, so a batch never goes through a busy cell's whole history.
+    can move both back. ``inserts`` tells whether an address has been in a cell before, ``tallies`` counts the
+    addresses of every cell, and ``sightings`` keeps the times that can decide a crossing. A cell's times are gone
+    through only when it crosses, or when an insert arrives that was made before it crossed.
     """
-    alerts, sightings = output.table("alerts"), output.table("sightings")
-    inserts = valid_changes(changes).where(F.col("change_type") == INSERT)
-    # In a stream the current time is that of the batch, and stays the same when the batch is run again.
-    earliest = (
-        in_cells(inserts.withColumn("batch_time", F.current_timestamp()), ladder)
-        .groupBy(*CELL, "gnaf_pid")
-        .agg(F.min("changed_at").alias("seen_at"), (F.min("batch_time") == F.max("batch_time")).alias("is_first"))
-    )
+    alerts, tallies = output.table("alerts"), output.table("tallies")
+    inserts, sightings = output.table("inserts", sorted_by=["gnaf_pid"]), output.table("sightings", sorted_by=CELL)
+
+    def tally(batch: DataFrame, number: int) -> None:
+        seen = materialize(_new_sightings(batch, rows_for(inserts, batch, ["gnaf_pid"]), ladder))
+        columns = seen.selectExpr(*CELL, "0L AS inserted", "seen_at AS first_at", "seen_at AS crossed_at")
+        news = spread_join(seen, rows_for(tallies, seen, CELL, like=columns), CELL, "left")
+        news = materialize(news.withColumn("is_decisive", F.expr("crossed_at IS NULL OR seen_at < crossed_at")))
+        append_once(sightings, news.where("is_decisive").select(*CELL, "gnaf_pid", "seen_at"), number)
+        revised = news.groupBy(*CELL).agg(
+            F.expr("coalesce(max(inserted), 0) + count_if(is_first) AS inserted"),
+            F.expr("least(min(first_at), min(seen_at)) AS first_at"),
+            F.min("crossed_at").alias("crossed_at"),
+            F.bool_or("is_decisive").alias("is_decisive"),
+        )
+        is_crossing = F.col("is_decisive") & is_growth(ladder, "inserted")
+        revised, counted = materialize_measured(revised, crossing=F.count_if(is_crossing))
+        if counted["crossing"]:
+            crossings = _crossings(rows_for(sightings, revised.where(is_crossing), CELL), ladder)
+            revised = revised.join(crossings, list(CELL), "left")
+            revised = materialize(revised.withColumn("crossed_at", F.coalesce("seen_at", "crossed_at")))
+        alerts.upsert(revised.select(*columns.columns).where("crossed_at IS NOT NULL"), CELL)
+        tallies.upsert(revised.select(*columns.columns), CELL, batch=number)
 
     def revise(batch: DataFrame, number: int) -> None:
-        if holds_batch(alerts, number):
-            return
-        columns = batch.selectExpr(*CELL, "0L AS inserted", "seen_at AS first_at", "seen_at AS crossed_at")
-        news = spread_join(batch, alerts.read_or_empty(like=columns), CELL, "left")
-        decisive = news.where("crossed_at IS NULL OR seen_at < crossed_at")
-        append_once(sightings, decisive.select(*CELL, "gnaf_pid", "seen_at", F.lit(number).alias("batch")), number)
-
-        kept = sightings.read()
-        unsettled = having_keys(kept, kept.where(F.col("batch") == number), CELL)
-        counted = (
-            news.where("crossed_at IS NOT NULL")
-            .groupBy(*CELL, "first_at", "crossed_at")
-            .agg((F.max("inserted") + F.count_if("is_first")).alias("inserted"))
-        )
-        revised = (
-            counted.unionByName(_alerts(unsettled, ladder))
-            .groupBy(*CELL)
-            .agg(F.max("inserted").alias("inserted"), *(F.min(name).alias(name) for name in ("first_at", "crossed_at")))
-        )
-        alerts.upsert(revised, CELL, batch=number)
+        if not holds_batch(tallies, number):
+            tally(batch, number)
+        append_once(inserts, batch, number)
 
-    return output.start("alerts", earliest, output.settling(revise), "update")
+    placed = valid_changes(changes).where(F.col("change_type") == INSERT).select("gnaf_pid", "changed_at", *POSITION)
+    return output.start("alerts", placed, revise)
 
 
-def _newer_than(incoming: DataFrame, applied: DataFrame) -> DataFrame:
-    """The incoming changes that take effect, each with the one that it supersedes, if any, as ``before``."""
-    paired = spread_join(incoming, applied.select("gnaf_pid", F.struct("*").alias("before")), ["gnaf_pid"], "left")
-    is_newer = F.struct(*CHANGE_ORDER) > F.struct(*(f"before.{name}" for name in CHANGE_ORDER))
-    return paired.where(F.isnull("before") | is_newer)
+def _new_sightings(batch: DataFrame, earlier: DataFrame, ladder: Ladder) -> DataFrame:
+    """The addresses that a batch puts in a cell for the first time, or at an earlier time than was known."""
+    both = batch.withColumn("known_at", F.lit(None)).unionByName(earlier.withColumn("known_at", F.col("changed_at")))
+    return (
+        in_cells(both, ladder)
+        .groupBy(*CELL, "gnaf_pid")
+        .agg(F.min("changed_at").alias("seen_at"), F.min("known_at").alias("known_at"))
+        .where("known_at IS NULL OR seen_at < known_at")
+        .select(*CELL, "gnaf_pid", "seen_at", F.isnull("known_at").alias("is_first"))
+    )
 
 
 def _moves(winners: DataFrame, addresses: DataFrame) -> DataFrame:
     """Addresses whose ``copies`` are negative where they have left and positive where they have come."""
     counted = [*POSITION, "year_added", "copies"]
-    originals = spread_join(addresses, winners.where("before IS NULL"), ["gnaf_pid"], "left_semi")
+    first_changes = winners.where("before IS NULL")
+    originals = spread_join(among(first_changes, ["gnaf_pid"])(addresses), first_changes, ["gnaf_pid"], "left_semi")
     superseded = counted_once(winners.where("NOT before.is_deleted").select("before.*"))
     departures = originals.select(*counted).unionByName(superseded.select(*counted))
     arrivals = counted_once(winners.where("NOT is_deleted")).select(*counted)
     return arrivals.unionByName(departures.withColumn("copies", -F.col("copies")))
 
 
-def _alerts(sightings: DataFrame, ladder: Ladder) -> DataFrame:
+def _crossings(sightings: DataFrame, ladder: Ladder) -> DataFrame:
     """Find each cell's crossing by the hour first, so that a busy cell's times are never sorted all together."""
     hour = F.floor(F.unix_seconds("seen_at") / 3600).alias("hour")
     addresses = sightings.groupBy(*CELL, "gnaf_pid").agg(F.min("seen_at").alias("seen_at"))
@@ -135,19 +142,14 @@ def _alerts(sightings: DataFrame, ladder: Ladder) -> DataFrame:
     earlier = F.sum("in_hour").over(cell.orderBy("hour")) - F.col("in_hour")
     crossing_hours = (
         times.groupBy(*CELL, "hour")
-        .agg(F.sum("addresses").alias("in_hour"), F.min("seen_at").alias("first_in_hour"))
-        .select(
-            "*",
-            F.sum("in_hour").over(cell).alias("inserted"),
-            F.min("first_in_hour").over(cell).alias("first_at"),
-            (of_level(ladder, "threshold") + 1 - earlier).alias("place"),
-        )
-        .where(is_growth(ladder, "inserted") & F.col("place").between(1, F.col("in_hour")))
+        .agg(F.sum("addresses").alias("in_hour"))
+        .withColumn("place", of_level(ladder, "threshold") + 1 - earlier)
+        .where(F.col("place").between(1, F.col("in_hour")))
     )
     reached = F.sum("addresses").over(cell.orderBy("seen_at"))
     return (
         spread_join(times, crossing_hours, [*CELL, "hour"])
         .withColumn("reached", reached)
         .where("reached - addresses < place AND place <= reached")
-        .select(*CELL, "inserted", "first_at", F.col("seen_at").alias("crossed_at"))
+        .select(*CELL, "seen_at")
     )

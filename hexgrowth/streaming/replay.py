@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hexgrowth.sources.files import Folder
 from hexgrowth.sources.register import Release
 from hexgrowth.streaming.batches import Output, read_inbox
 from hexgrowth.workspace import new_location
 
-Job = Callable[..., StreamingQuery | Sequence[StreamingQuery]]
+Job = Callable[..., StreamingQuery]
 
 
 def replay(release: Release, tables: Sequence[str], job: Job, deliveries: int = 3, **settings) -> Output:
@@ -25,7 +24,7 @@ def replay(release: Release, tables: Sequence[str], job: Job, deliveries: int =
     """
     spark = release.spark
     inbox = new_location(spark, "inbox")
-    output = Output(spark, new_location(spark, "stream"), state_partitions=_state_partitions(release, tables))
+    output = Output(spark, new_location(spark, "stream"))
     parts = {table: _parts(release[table], deliveries) for table in tables}
     for delivery in range(deliveries):
         for table in tables:
@@ -34,21 +33,12 @@ def replay(release: Release, tables: Sequence[str], job: Job, deliveries: int =
     return output
 
 
-def run_to_end(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
-    """Wait for the queries of a job. If one fails, stop the others and raise its error."""
-    queries = [started] if isinstance(started, StreamingQuery) else started
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for a job and raise its error if it fails. It is stopped if the wait is interrupted."""
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
-
-
-def _state_partitions(release: Release, tables: Sequence[str]) -> int:
-    """Every partition writes state files in every batch, so small tables get only one per megabyte."""
-    megabytes = sum(Folder(release.spark, release.location(table)).size() for table in tables) // 2**20
-    return min(2 + megabytes, int(release.spark.conf.get("spark.sql.shuffle.partitions")))
+        query.stop()
 
 
 def _parts(rows: DataFrame, count: int) -> list[Column]:

@@ -2,45 +2,22 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hexgrowth.grid import STANDARD, Ladder, Level
+from hexgrowth.operators.relational import among
 from hexgrowth.operators.requests import parse_requests
 from hexgrowth.operators.tagging import in_cell
 from hexgrowth.operators.viewports import VIEW, summarise_views
 from hexgrowth.plans.store import GrowthTables
-from hexgrowth.streaming.batches import Output, append_once, holds_batch
-from hexgrowth.workspace import materialize_measured
+from hexgrowth.streaming.batches import Output, append_once, holds_batch, rows_for
+from hexgrowth.workspace import materialize, materialize_measured
 
-_HOUR = timedelta(hours=1)
-
-
-@dataclass(frozen=True)
-class Punctuality:
-    """How late and how disordered the log may be.
-
-    A request received more than ``max_delay`` after it was made is late. That is decided from the row alone,
-    so results do not depend on batches. The log must arrive in ``received_at`` order to within ``disorder``,
-    which is what lets the jobs forget old state.
-    """
-
-    max_delay: timedelta = timedelta(hours=24)
-    disorder: timedelta = timedelta(hours=24)
-
-    def is_late(self) -> Column:
-        """Null for a request without a time."""
-        delay = F.unix_micros("received_at") - F.unix_micros("requested_at")
-        return delay > self.max_delay // timedelta(microseconds=1)
-
-    def each_once(self, requests: DataFrame) -> DataFrame:
-        """A repeated request is an exact copy, so it can be forgotten once its ``received_at`` has passed."""
-        return requests.withWatermark("received_at", _interval(self.disorder)).dropDuplicates(["log_id", "received_at"])
+MAX_DELAY = timedelta(hours=24)
 
 
 def answer_requests(log: DataFrame, output: Output, growth: GrowthTables) -> StreamingQuery:
@@ -57,50 +34,52 @@ def answer_requests(log: DataFrame, output: Output, growth: GrowthTables) -> Str
         append_once(answers, summaries.select("log_id", "level", "cells", "new_addresses", "top_hex_pid"), number)
 
     requests = parse_requests(log, growth.ladder).where(F.col("status") != "other")
-    return output.start("answers", requests.dropDuplicates(["log_id"]), output.settling(answer))
+    return output.start_without_repeats("answers", requests, "log_id", answer)
 
 
 def count_hourly_demand(
-    log: DataFrame, output: Output, level: Level = STANDARD[5], punctuality: Punctuality = Punctuality()
-) -> list[StreamingQuery]:
+    log: DataFrame, output: Output, level: Level = STANDARD[5], max_delay: timedelta = MAX_DELAY
+) -> StreamingQuery:
     """Keep ``hourly_demand``: requests, distinct visitors and deepest zoom per UTC hour and cell of a view's middle.
 
-    Late requests are left out, and a second query appends them to ``late_requests``. A streaming aggregate
-    cannot count distinct values, so each request becomes a token for itself and one for its visitor, and what
-    is counted are the tokens left after dropping repeats.
+    A request received more than ``max_delay`` after it was made goes to ``late_requests`` instead. All others
+    count, whenever their file is delivered. ``hourly_visitors`` remembers who has been counted.
     """
     demand, late = output.table("hourly_demand"), output.table("late_requests")
-    requests = parse_requests(log).where(F.col("status") == "ok")
-    midpoint = {"longitude": (F.col("west") + F.col("east")) / 2, "latitude": (F.col("south") + F.col("north")) / 2}
-    tokens = in_cell(requests.where(~punctuality.is_late()).withColumns(midpoint), level).selectExpr(
-        "timestamp_seconds(floor(unix_seconds(requested_at) / 3600) * 3600) AS hour_start",
-        "x",
-        "y",
-        "zoom",
-        "stack(2, false, log_id, true, visitor_id) AS (is_visitor, token)",
-    )
-    # Spark follows the slowest watermark of a query. These token-less rows tie it to the time of receipt, so
-    # that a client whose clock is far ahead cannot close hours that are still open.
-    clock = log.select(F.col("received_at").alias("hour_start"))
-    horizon = _interval(_HOUR + punctuality.max_delay + punctuality.disorder)
-    key = ["hour_start", "x", "y"]
-    counts = (
-        tokens.withWatermark("hour_start", horizon)
-        .unionByName(clock.withWatermark("hour_start", horizon), allowMissingColumns=True)
-        .where("token IS NOT NULL OR hour_start IS NULL")
-        .dropDuplicates([*key, "is_visitor", "token"])
-        .groupBy(*key)
-        .agg(
-            F.count_if(~F.col("is_visitor")).alias("requests"),
-            F.count_if("is_visitor").alias("visitors"),
-            F.max("zoom").alias("max_zoom"),
+    key, visit = ["hour", "x", "y"], ["hour", "x", "y", "visitor_id"]
+    visitors = output.table("hourly_visitors", sorted_by=visit)
+
+    def count(batch: DataFrame, number: int) -> None:
+        if holds_batch(visitors, number):
+            return
+        append_once(late, batch.where(_is_late(max_delay)).select(*log.columns), number)
+        middles = batch.where(~_is_late(max_delay)).selectExpr(
+            "(west + east) / 2 AS longitude",
+            "(south + north) / 2 AS latitude",
+            "floor(unix_seconds(requested_at) / 3600) AS hour",
+            "visitor_id",
+            "zoom",
         )
-    )
-    too_late = punctuality.each_once(requests.where(punctuality.is_late()).select(*log.columns))
-    return [
-        output.start("hourly_demand", counts, lambda hours, number: demand.upsert(hours, key, batch=number), "update"),
-        output.start("late_requests", too_late, partial(append_once, late)),
-    ]
+        visits = in_cell(middles, level).groupBy(*visit)
+        visits = materialize(visits.agg(F.count("*").alias("requests"), F.max("zoom").alias("max_zoom")))
+        named = visits.select(*visit).dropna()
+        newcomers = materialize(named.join(rows_for(visitors, named, visit), visit, "left_anti"))
+        additions = visits.unionByName(newcomers.withColumn("visitors", F.lit(1)), allowMissingColumns=True)
+        totals = (
+            additions.unionByName(rows_for(demand, visits, key), allowMissingColumns=True)
+            .groupBy(F.timestamp_seconds(3600 * F.col("hour")).alias("hour_start"), *key)
+            .agg(
+                F.sum("requests").alias("requests"),
+                F.zeroifnull(F.sum("visitors")).alias("visitors"),
+                F.max("max_zoom").alias("max_zoom"),
+            )
+        )
+        if not holds_batch(demand, number):
+            demand.upsert(totals, key, batch=number)
+        visitors.append(newcomers, batch=number)
+
+    requests = parse_requests(log).where(F.col("status") == "ok")
+    return output.start_without_repeats("hourly_demand", requests, "log_id", count)
 
 
 def track_sessions(
@@ -108,7 +87,7 @@ def track_sessions(
     output: Output,
     max_gap: timedelta = timedelta(minutes=30),
     ladder: Ladder = STANDARD,
-    punctuality: Punctuality = Punctuality(),
+    max_delay: timedelta = MAX_DELAY,
 ) -> StreamingQuery:
     """Keep each visitor's ``sessions``: runs of punctual requests with no gap longer than ``max_gap``.
 
@@ -122,20 +101,23 @@ def track_sessions(
             return
         spans, earliest = materialize_measured(_short_sessions(batch, gap), start=F.unix_micros(F.min("started_at")))
         spans = spans.withColumn("is_stored", F.lit(False))
-        if sessions.exists():
-            recent = sessions.read().where(F.col("ended_at") >= F.timestamp_micros(F.lit(earliest["start"] - gap)))
-            in_reach = recent.join(spans, "visitor_id", "left_semi").drop("levels_seen")
+        if sessions.exists() and earliest["rows"]:
+            is_recent = F.col("ended_at") >= F.timestamp_micros(F.lit(earliest["start"] - gap))
+            of_visitors = among(spans, ["visitor_id"])
+            # A session's end only ever moves later, so its outdated rows cannot outlast the current one here.
+            in_reach = sessions.read(only=lambda rows: of_visitors(rows.where(is_recent))).drop("levels_seen")
             spans = spans.unionByName(in_reach.withColumn("is_stored", F.lit(True)))
         sessions.upsert(_merge_sessions(spans, gap), ["visitor_id", "started_at"], "is_absorbed", batch=number)
 
-    punctual = parse_requests(log, ladder).where((F.col("status") == "ok") & ~punctuality.is_late())
+    punctual = parse_requests(log, ladder).where((F.col("status") == "ok") & ~_is_late(max_delay))
     visits = punctual.where(F.col("visitor_id").isNotNull())
     visits = visits.select("log_id", "visitor_id", "requested_at", "received_at", "zoom", "level")
-    return output.start("sessions", punctuality.each_once(visits), output.settling(extend))
+    return output.start_without_repeats("sessions", visits, "log_id", extend)
 
 
-def _interval(duration: timedelta) -> str:
-    return f"{duration // timedelta(milliseconds=1)} milliseconds"
+def _is_late(max_delay: timedelta) -> Column:
+    """Decided from the row alone, so that results do not depend on batches. Null for a request without a time."""
+    return F.unix_micros("received_at") - F.unix_micros("requested_at") > max_delay // timedelta(microseconds=1)
 
 
 def _short_sessions(requests: DataFrame, gap: int) -> DataFrame:

@@ -78,10 +78,7 @@ def dated(spark, rows: list[dict]):
     return dated_addresses(*(table_frame(spark, name, table) for name, table in register(rows).items()))
 
 
-@pytest.mark.parametrize("store", ["HDFSBacked", "RocksDB"])
-def test_changes_are_tagged_once_and_invalid_ones_set_aside(feed, monkeypatch, store):
-    monkeypatch.setattr("hexgrowth.streaming.batches.is_local", lambda spark: store != "RocksDB")
-    settings = feed.spark.conf.getAll
+def test_changes_are_tagged_once_and_invalid_ones_set_aside(feed, monkeypatch):
     tagged, rejected = feed.outputs("tagged_changes", "invalid_changes")
 
     def job():
@@ -94,8 +91,6 @@ def test_changes_are_tagged_once_and_invalid_ones_set_aside(feed, monkeypatch, s
     feed.run_with_a_crash(job, monkeypatch, after_writes=2)
     assert stored(tagged, "change_id", "hex_pid_0_3") == [(1, "1146004-4191794"), (5, None)]
     assert stored(rejected, "change_id", "reason") == [(3, "unknown_type"), (4, "no_address_id"), (6, "no_time")]
-    assert store in (feed.folder / "checkpoints/tagged_changes/offsets/1").read_text()
-    assert feed.spark.conf.getAll == settings
 
 
 @pytest.mark.parametrize("after_writes", [1, 2])
@@ -200,10 +195,22 @@ def test_a_clock_that_is_ahead_does_not_close_open_hours(feed, monkeypatch):
     assert stored(demand, "hour_start", "requests", "visitors", "max_zoom") == [(0, 3, 1, 15), (60_000, 1, 1, 13)]
     assert stored(late, "log_id") == [(5,)]
 
-    feed.deliver("request_log", request(6, 90_000))
-    counting, _ = queries = job()
-    run_to_end(queries)
-    assert sorted(state.numRowsTotal for state in counting.lastProgress.stateOperators) == [1, 2]
+    for log_id, after_writes in ((6, 2), (7, 3), (8, 4)):
+        feed.deliver("request_log", request(log_id, 20, visitor=log_id // 2), request(5, 59, delay=1441))
+        feed.run_with_a_crash(job, monkeypatch, after_writes)
+    assert stored(demand, "hour_start", "requests", "visitors") == [(0, 6, 3), (60_000, 1, 1)]
+    assert stored(late, "log_id") == [(5,)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(requests.count_hourly_demand, "hourly_demand"), (requests.track_sessions, "sessions")]
+)
+def test_punctual_requests_count_even_from_a_week_old_file_delivered_last(feed, job, table):
+    week = 7 * 24 * 60
+    for rows in ([request(1, week)], [request(2, week + 3000)], [request(3, 0)], [request(1, week), request(3, 0)]):
+        feed.deliver("request_log", *rows)
+        run_to_end(job(feed.stream("request_log"), feed.output))
+    assert stored(feed.output.table(table), "requests") == [(1,), (1,), (1,)]
 
 
 def test_a_delayed_request_joins_two_sessions(feed, monkeypatch):

@@ -71,6 +71,14 @@ def test_many_upserts_do_not_pile_up(spark, table):
     assert sorted(table.read().collect()) == [(0, "18"), (1, "16"), (2, "17")]
 
 
+def test_appended_folders_are_merged_as_they_pile_up(spark, table, monkeypatch):
+    monkeypatch.setattr("hexgrowth.sources.tables._FOLDERS_PER_MERGE", 3)
+    for number in range(13):
+        table.append(pairs(spark, (number, "row")))
+    assert len(table.version().folders) == 3
+    assert sorted(row.key for row in table.read().collect()) == list(range(13))
+
+
 def test_replacing_partitions_can_empty_them(spark, tmp_path):
     table = Table(spark, str(tmp_path), partition_by="key")
     table.replace(pairs(spark, (1, "a"), (2, "b"), (3, "c")))
