@@ -8,6 +8,7 @@ import os
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -60,10 +61,9 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 
 def _import_table(spark: SparkSession, options: Namespace) -> None:
-    """Copy a table of a release from a database, in parallel slices of an integer key."""
-    database = _database(spark, options)
-    slices = database.key_slices(options.source, options.key, options.connections)
-    Table(spark, f"{options.target}/{options.table}").replace(database.read_slices(options.source, slices))
+    """Copy a table of a release from a database, in parallel slices of one column."""
+    rows = _database(spark, options).read_in_parallel(options.source, options.key, options.connections)
+    Table(spark, f"{options.target}/{options.table}").replace(rows)
 
 
 def _validate(spark: SparkSession, options: Namespace) -> None:
@@ -84,6 +84,16 @@ def _build(spark: SparkSession, options: Namespace) -> None:
         options.points, options.dates, options.target, ladder, options.baseline_year, options.resume, options.max_levels
     )
     print(json.dumps(asdict(build.run_build(spark, settings))))
+    if options.to_schema:
+        serving.publish_to_catalog(spark, options.target, options.to_schema)
+
+
+def _build_from_database(spark: SparkSession, options: Namespace) -> None:
+    """Build from the points and dates in two schemas of a database."""
+    options.points, options.dates = intake.import_sources(
+        _database(spark, options), options.points_schema, options.dates_schema, options.target, options.connections
+    )
+    _build(spark, options)
 
 
 def _rebuild_level(spark: SparkSession, options: Namespace) -> None:
@@ -97,6 +107,11 @@ def _share(spark: SparkSession, options: Namespace) -> None:
     build.build_share_table(addresses, options.target, Level(options.width), options.baseline_year)
 
 
+def _diff(spark: SparkSession, options: Namespace) -> None:
+    """Derive the change feed between two releases of dated addresses."""
+    updates.derive_changes(spark, options.old, options.new, options.target, options.changed_at)
+
+
 def _update(spark: SparkSession, options: Namespace) -> None:
     """Merge a change feed into the tagged table and refresh the growth tables."""
     updates.merge_changes(read_source(spark, options.changes, "address_changes"), options.target)
@@ -124,6 +139,9 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
     growth = GrowthTables.open(spark, options.target)
     year, database = growth.table.properties["baseline_year"], _database(spark, options)
     serving.publish_growth(growth.read(), database, options.schema, growth.ladder, year, options.connections)
+    if options.with_addresses:
+        addresses = tagged_table(spark, options.target).read()
+        serving.publish_tagged(addresses, database, options.schema, options.connections)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -175,7 +193,7 @@ def _parser() -> ArgumentParser:
         own.set_defaults(run=run)
         return own.add_argument
 
-    target, table, points, dates, baseline, database = (ArgumentParser(add_help=False) for _ in range(6))
+    target, table, points, dates, baseline, database, building = (ArgumentParser(add_help=False) for _ in range(7))
     target.add_argument("--target", required=True, help="the folder of the stored tables")
     table.add_argument("--table", required=True, choices=SCHEMAS, help="which table of the release this is")
     points.add_argument("--points", required=True, help=f"the address points: {_SOURCE}")
@@ -191,7 +209,7 @@ def _parser() -> ArgumentParser:
 
     option = command(_import_table, target, table, database)
     option("--source", required=True, help="the table's name in the database")
-    option("--key", default="gid", help="an integer column without nulls")
+    option("--key", default="gid", help="the integer or text column to slice by")
 
     command(_validate, target, points, dates)
 
@@ -199,13 +217,19 @@ def _parser() -> ArgumentParser:
     option("--locality", required=True, help="the exact name of the locality")
     option("--width", type=float, default=0.15, help="the cell width in km")
 
-    option = command(_build, target, points, dates, baseline)
+    option = building.add_argument
     option("--min-width", type=float, default=float(STANDARD.min_width_km), help="the smallest cell width in km")
     option("--multiplier", type=int, default=STANDARD.multiplier, help="the factor from one width to the next")
     option("--max-width", type=float, default=float(STANDARD.max_width_km), help="widths stay below this many km")
     option("--threshold-factor", type=int, default=STANDARD.threshold_factor, help="the same for the threshold")
     option("--resume", action="store_true", help="keep what an unfinished run of the same build stored")
     option("--max-levels", type=int, help="stop after this many growth levels")
+    option("--to-schema", nargs="?", const="hex", help="also register the tables in the catalog, in hex unless named")
+    command(_build, target, points, dates, baseline, building)
+
+    option = command(_build_from_database, target, database, baseline, building)
+    option("--points-schema", required=True, help="the schema that holds address_principals")
+    option("--dates-schema", required=True, help="the schema that holds address_detail")
 
     option = command(_rebuild_level, target)
     option("--level", type=int, required=True, help="the level, from 0 for the smallest width")
@@ -213,6 +237,11 @@ def _parser() -> ArgumentParser:
     option = command(_share, target, baseline)
     option("--width", type=float, default=float(STANDARD.min_width_km), help="the cell width in km")
 
+    option = command(_diff, target)
+    option("--old", required=True, help=f"the earlier release: {_SOURCE}")
+    option("--new", required=True, help=f"the later release: {_SOURCE}")
+    option("--changed-at", type=datetime.fromisoformat, help="the time of the changes, if not now")
+
     option = command(_update, target)
     option("--changes", required=True, help=f"the change feed: {_SOURCE}")
 
@@ -225,6 +254,7 @@ def _parser() -> ArgumentParser:
 
     option = command(_publish, target, database)
     option("--schema", default="hex", help="the schema of the growth tables")
+    option("--with-addresses", action="store_true", help="also replace the table of tagged addresses")
 
     option = command(_stream, target)
     option("job", choices=_STREAMS)

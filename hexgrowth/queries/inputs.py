@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from hexgrowth.grid import BASELINE_YEAR, STANDARD, Level
 from hexgrowth.operators.addresses import all_addresses, dated_addresses, with_first_date
@@ -19,11 +20,14 @@ from hexgrowth.workspace import materialize, new_location
 class Inputs(Release):
     """A release folder, with what is commonly computed from it."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.sources = self.location("address_principals"), self.location("address_detail")
-        # Whatever a query stores goes here, in the session's shared folder.
-        self.target = new_location(spark, "query")
+    @property
+    def sources(self) -> tuple[str, str]:
+        return self.location("address_principals"), self.location("address_detail")
+
+    @cached_property
+    def target(self) -> str:
+        """Where a query stores things, in the session's shared folder. One that stores nothing needs none."""
+        return new_location(self.spark, "query")
 
     def addresses(self, by_day: bool = False) -> DataFrame:
         """Every pair of a point and a date row, ready for counting."""

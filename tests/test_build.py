@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from hexgrowth import Ladder
 from hexgrowth.operators.addresses import counted_once
 from hexgrowth.operators.cells import with_polygon
 from hexgrowth.operators.growth import growth_cells
 from hexgrowth.operators.tagging import tag_wide
+from hexgrowth.plans import store, updates
 from hexgrowth.plans.build import BuildOptions, rebuild_level, run_build
+from hexgrowth.plans.serving import publish_to_catalog
 from hexgrowth.plans.store import GrowthTables, IncompleteBuild, tagged_table
-from hexgrowth.plans.updates import merge_changes, refresh_growth
+from hexgrowth.plans.updates import derive_changes, merge_changes, refresh_growth
 from hexgrowth.sources.register import MissingColumns, Release
 from hexgrowth.sources.tables import Table
 from tests.comparison import assert_same_rows, exact_rows
-from tests.made_up import AWAY, HOME, NEW, OLD, change, frame, register, table_frame, write_release
+from tests.made_up import AWAY, HOME, NEW, OLD, START, change, frame, register, table_frame, write_release
 
 LADDER = Ladder(max_width_km=2)
 CELLS = "level int, x int, y int, count_baseline bigint, count_current bigint, difference bigint, percent bigint"
@@ -68,6 +72,44 @@ def test_resuming_starts_afresh_when_sources_or_settings_differ(spark, tmp_path)
     assert GrowthTables.open(spark, options.target).read().isEmpty()
 
 
+def test_resuming_notices_that_a_catalog_table_has_changed(spark, tmp_path):
+    options = BuildOptions("table:address_principals", "table:address_detail", str(tmp_path), LADDER, resume=True)
+    for count, levels_built in ((2, [0, 1, 2]), (2, []), (7, [0, 1, 2])):
+        for name, rows in register([HOME] * count).items():
+            table_frame(spark, name, rows).createOrReplaceTempView(name)
+        report = run_build(spark, options)
+        assert (report.addresses, report.levels_built) == (count, levels_built)
+
+
+def test_a_growth_write_that_fails_midway_is_hidden_and_resumed(spark, options, monkeypatch):
+    def failing_at_the_last_level(cells, levels):
+        return with_polygon(cells, levels).withColumn("x", F.expr("IF(level < 2, x, raise_error('disk full'))"))
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="disk full"):
+        patched.setattr(store, "with_polygon", failing_at_the_last_level)
+        run_build(spark, options)
+    with pytest.raises(IncompleteBuild):
+        GrowthTables(spark, options.target, LADDER).read()
+    assert run_build(spark, replace(options, resume=True)).levels_built == [0, 1, 2]
+    assert tagged_table(spark, options.target).version().number == 1
+    assert_equals_a_rebuild(spark, options.target)
+
+
+def test_a_second_build_replaces_just_its_own_tables_in_the_catalog(spark, tmp_path):
+    for count, ladder in ((9, LADDER), (2, Ladder(max_width_km=1))):
+        options = options_for(write_release(tmp_path / "release", **register([HOME] * count)), tmp_path)
+        run_build(spark, replace(options, ladder=ladder))
+        publish_to_catalog(spark, options.target, "twice")
+        spark.sql("CREATE VIEW IF NOT EXISTS twice.address_notes AS SELECT 1 AS note")
+    names = (table.name for table in spark.catalog.listTables("twice") if not table.isTemporary)
+    assert {name: spark.table(f"twice.{name}").count() for name in names} == {
+        "address_counts_0_3": 1,
+        "address_counts_0_6": 0,
+        "address_hexes": 2,
+        "address_notes": 1,
+    }
+
+
 def test_a_source_without_a_needed_column_fails_before_any_write(spark, options):
     spark.read.parquet(options.points).drop("latitude").createOrReplaceTempView("flat_points")
     with pytest.raises(MissingColumns, match="latitude"):
@@ -135,3 +177,60 @@ def test_one_refresh_catches_up_with_several_merges(spark, tmp_path):
         ("removed", 2, 200, None, None, None, None),
     ]
     assert_equals_a_rebuild(spark, options.target)
+
+
+@pytest.mark.parametrize("order", [(2, 1, 0), (1, 0, 2)])
+def test_a_feed_merged_in_parts_and_in_any_order_equals_one_merge(spark, options, releases, order):
+    deleted_then_updated = [change(3_000_001, "D", "gone", 20), change(3_000_000, "U", "gone", 10, **HOME)]
+    feed = Release(spark, releases["awkward"])["address_changes"]
+    feed = feed.union(table_frame(spark, "address_changes", deleted_then_updated))
+    run_build(spark, options)
+    at_once = merge_changes(feed, options.target).read()
+    run_build(spark, options)
+    for part in order:
+        in_parts = merge_changes(feed.where(F.pmod("change_id", 3) == part), options.target).read()
+        refresh_growth(spark, options.target)
+    assert_same_rows(in_parts, at_once)
+    assert in_parts.where("gnaf_pid = 'gone'").isEmpty()
+    assert_equals_a_rebuild(spark, options.target)
+
+
+def test_a_merge_that_stopped_halfway_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    options = options_for(write_release(tmp_path / "release", **register([HOME] * 3)), tmp_path)
+    run_build(spark, options)
+    with monkeypatch.context() as patched, pytest.raises(TypeError):
+        patched.setattr(updates, "tag_wide", None)
+        merge_changes(table_frame(spark, "address_changes", [change(1, "D", "A0", 20)]), options.target)
+    assert tagged_table(spark, options.target).read().count() == 3
+    merged = merge_changes(table_frame(spark, "address_changes", [change(2, "U", "A0", 10)]), options.target)
+    assert sorted(row.gnaf_pid for row in merged.read().collect()) == ["A1", "A2"]
+
+
+def test_a_refresh_counts_only_the_changed_addresses(spark, tmp_path, monkeypatch):
+    addresses = [{**HOME, "date_created": day} for day in [OLD] * 50 + [NEW]]
+    options = options_for(write_release(tmp_path / "release", **register(addresses)), tmp_path)
+    run_build(spark, options)
+    merge_changes(table_frame(spark, "address_changes", [change(1, "U", "A0", 1, **HOME)]), options.target)
+    counted, count = [], updates.cell_counts
+    monkeypatch.setattr(updates, "cell_counts", lambda *given: counted.append(given[0].count()) or count(*given))
+    (cell,) = refresh_growth(spark, options.target).collect()
+    assert cell[3:] == ("added", None, None, 49, 51, 2, 4) and counted == [2]
+
+
+def test_the_changes_between_two_releases_lead_from_one_to_the_other(spark, tmp_path):
+    old = [{"gnaf_pid": pid, **HOME} for pid in ("same", "twice", "twice", "moved", "gone")] + [{"gnaf_pid": "null"}]
+    new = [*old[:2], old[-1], {"gnaf_pid": "moved", **AWAY, "date_created": NEW}, {"gnaf_pid": "Gone ", **HOME}]
+    for name, rows in (("old", old), ("new", new)):
+        table_frame(spark, "address_changes", rows).write.parquet(f"{tmp_path}/{name}")
+    options = options_for(write_release(tmp_path / "release", **register(old)), tmp_path)
+    feed = derive_changes(spark, f"{tmp_path}/old", f"{tmp_path}/new", options.target, START + timedelta(days=1)).read()
+    assert sorted(feed.select("gnaf_pid", "change_type", "old_rows").collect()) == [
+        ("Gone ", "I", 0),
+        ("gone", "D", 1),
+        ("moved", "U", 1),
+        ("twice", "U", 2),
+    ]
+    run_build(spark, options)
+    merged = merge_changes(feed, options.target).read().select("gnaf_pid", "latitude", "longitude")
+    assert_same_rows(merged, spark.read.parquet(f"{tmp_path}/new").select(*merged.columns))
+    assert derive_changes(spark, f"{tmp_path}/old", f"{tmp_path}/old", options.target).read().isEmpty()

@@ -64,6 +64,23 @@ def test_from_a_delivery_to_the_map(spark, releases, tmp_path, capsys):
 
     run(f"publish --url {database.url}")
     assert sum(database.read(f"hex.{table}").count() for table in database.tables("hex")) == cells
+    run(f"publish --url {database.url} --with-addresses")
+    assert database.read("hex.address_hexes").count() == count("merged")
+
+
+def test_from_a_database_to_the_catalog(spark, tmp_path):
+    database = Database.embedded(spark)
+    database.execute(
+        "CREATE TABLE one.address_principals (gid INT, gnaf_pid VARCHAR(9), alias_principal CHAR(1),"
+        " latitude DECIMAL(10, 8), longitude DECIMAL(11, 8))",
+        "INSERT INTO one.address_principals VALUES (1, 'A', 'P', -37.811, 144.9592),"
+        " (NULL, 'B', 'P', -37.811, 144.9592)",
+        "CREATE TABLE two.address_detail (address_detail_pid VARCHAR(9), date_created DATE)",
+        "INSERT INTO two.address_detail VALUES ('A', '2012-12-31'), ('A ', NULL), ('B', '2013-01-01'), ('B', NULL)",
+    )
+    sources = f"--url {database.url} --points-schema one --dates-schema two"
+    main(f"build-from-database {sources} --target {tmp_path} --max-width 0.5 --to-schema built".split())
+    assert spark.sql("SELECT x, count_2012, difference FROM built.address_counts_0_3").collect() == [(1146004, 1, 2)]
 
 
 def test_a_query_by_name(spark, releases, tmp_path):
