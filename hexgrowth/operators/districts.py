@@ -1,30 +1,32 @@
 """Dividing large growth regions into compact, contiguous districts with about equally many new addresses.
 
-A region is halved again and again, each time into two connected parts. That is done by one task per region.
-A region too large for a task is first cut along a coarse grid into connected pieces of bounded size.
+A region is halved again and again, each time into two connected parts with whole numbers of districts. A task
+makes the cuts on a graph of clumps: the connected cells within a square, which is as small as the size of the
+part allows. So no task holds a huge part, and its halves go through Spark again with smaller clumps.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexgrowth.functions.levels import of_level
-from hexgrowth.grid import STANDARD, Level
+from hexgrowth.functions.levels import constant_rows, of_level
+from hexgrowth.grid import NEIGHBOURS, STANDARD, Level
 from hexgrowth.operators.cells import with_lattice_index
 from hexgrowth.operators.components import connected_components
-from hexgrowth.operators.frontier import neighbour_numbers
-from hexgrowth.operators.regions import LATTICE_REACH, touching_cells
+from hexgrowth.operators.regions import LATTICE_REACH
+from hexgrowth.operators.relational import spread_join
 from hexgrowth.operators.tagging import CELL
 from hexgrowth.workspace import materialize, materialize_measured, task_count
 
-_PIECE = ["level", "piece_x", "piece_y"]
-_DISTRICT = {"district_x": "int", "district_y": "int", "district_cells": "long", "district_difference": "long"}
+_PART = ["level", "district_x", "district_y"]
+_RESULT = [*CELL, "region_x", "region_y", "difference", *_PART[1:], "district_cells", "district_difference"]
 
 # A remainder with less than this share of a district, such as the houses beside a tower, is not split off.
 _LEAST_SHARE = 0.5
@@ -34,96 +36,94 @@ _HEADINGS = [(np.cos(angle), np.sin(angle)) for angle in np.radians(np.arange(10
 
 
 def balanced_districts(
-    regions: DataFrame, district_size: int, levels: Sequence[Level] = STANDARD, piece_bits: int = 6
+    regions: DataFrame, district_size: int, levels: Sequence[Level] = STANDARD, clumps: int = 4096
 ) -> DataFrame:
     """The cells of each region from ``growth_regions`` that is worth two districts or more, with their district.
 
     A district should hold ``district_size`` new addresses at the finest level; like the threshold, that grows
     with the level. It is named after its first cell by x and y, as ``district_x``, ``district_y``. Cells are
-    never split, so one that is heavier than a district, such as a tower's, makes a heavy district. Regions of
-    more than ``4**piece_bits`` cells are cut into pieces first.
+    never split, so one that is heavier than a district, such as a tower's, makes a heavy district. A compact part
+    is cut as at most about so many ``clumps``.
     """
     target = of_level(levels, "threshold").cast("long") * district_size
-    sized = with_lattice_index(regions, levels).withColumn("target", target)
-    large, biggest = materialize_measured(sized.where("region_difference >= 2 * target"), cells=F.max("region_cells"))
-    fits_a_task = F.col("region_cells") <= 4**piece_bits
-    pieces = large.where(fits_a_task).withColumns({"piece_x": F.col("region_x"), "piece_y": F.col("region_y")})
-    if (biggest["cells"] or 0) > 4**piece_bits:
-        pieces = pieces.unionByName(_cut_into_pieces(large.where(~fits_a_task), piece_bits))
-    kept = [*CELL, "region_x", "region_y", "difference"]
-    schema = pieces.select(*kept, *(F.lit(None).cast(kind).alias(name) for name, kind in _DISTRICT.items())).schema
-
-    def divide(piece: pd.DataFrame) -> pd.DataFrame:
-        piece = piece.sort_values(["x", "y"], ignore_index=True)
-        numbers = number_districts(*(piece[name].to_numpy() for name in ("i", "j", "difference")), piece["target"][0])
-        district = piece.groupby(numbers)
-        return piece[kept].assign(
-            district_x=district["x"].transform("first"),
-            district_y=district["y"].transform("first"),
-            district_cells=district["x"].transform("size"),
-            district_difference=district["difference"].transform("sum"),
-        )
-
-    return pieces.repartition(task_count(regions.sparkSession), *_PIECE).groupBy(*_PIECE).applyInPandas(divide, schema)
-
-
-def _cut_into_pieces(cells: DataFrame, piece_bits: int) -> DataFrame:
-    """Name the connected piece of each cell within its block of the grid.
-
-    A sliver too light for a district of its own joins the heaviest full piece that it touches.
-    """
-    edges = materialize(touching_cells(cells))
-    within_block = F.expr(
-        f"i >> {piece_bits} = to_i >> {piece_bits} AND j >> {piece_bits + 1} = to_j >> {piece_bits + 1}"
-    )
-    labels = connected_components(edges.where(within_block), LATTICE_REACH).withColumnRenamed("layer", "level")
-    labelled = materialize(cells.join(labels, ["level", "i", "j"]))
-    root = ["level", "root_i", "root_j"]
-    pieces = labelled.groupBy(*root).agg(F.sum("difference").alias("weight"), F.min(F.struct("x", "y")).alias("name"))
-    weighed = materialize(labelled.join(pieces, root))
-
-    crossings = edges.where(~within_block).selectExpr(
-        "layer AS level", "stack(2, i, j, to_i, to_j, to_i, to_j, i, j) AS (i, j, to_i, to_j)"
-    )
-    full = weighed.where("weight >= target").selectExpr(
-        "level", "i AS to_i", "j AS to_j", "struct(weight, name) AS host"
-    )
-    hosts = (
-        weighed.where("weight < target")
-        .join(crossings, ["level", "i", "j"])
-        .join(full, ["level", "to_i", "to_j"])
-        .groupBy(*root)
-        .agg(F.max("host").alias("host"))
-    )
-    return weighed.join(hosts, root, "left").selectExpr(
-        *cells.columns, "coalesce(host.name, name).x AS piece_x", "coalesce(host.name, name).y AS piece_y"
-    )
-
-
-def number_districts(i: np.ndarray, j: np.ndarray, weights: np.ndarray, target: int) -> np.ndarray:
-    """Number the districts of a connected set of cells, given by their lattice indexes."""
-    places = np.stack([(i - i[0]) * np.sqrt(3), j - j[0]], axis=1)
-    fair_share = weights.sum() / max(1, round(weights.sum() / target))
-    numbers = np.empty(len(i), dtype=np.int64)
-    parts = [np.arange(len(i))]
+    share = F.col("difference") * F.rint(F.col("region_difference") / target) / F.col("region_difference")
+    whole = {f"district_{name}": F.col(f"region_{name}") for name in ("x", "y", "cells", "difference")}
+    parts = with_lattice_index(regions.where(F.col("region_difference") >= 2 * target), levels)
+    parts, finished = materialize(parts.withColumns({"share": share, **whole})), []
+    while True:
+        clumped = materialize(_in_clumps(parts.select(*_RESULT, "i", "j", "share"), clumps))
+        graphs = _clump_graphs(clumped).repartition(task_count(regions.sparkSession), *_PART).groupBy(*_PART)
+        sides = materialize(graphs.applyInPandas(_divide, "level int, clump long, side long, is_final boolean"))
+        parts, counted = materialize_measured(_as_parts(clumped, sides), open=F.count_if(~F.col("is_final")))
+        finished.append(parts.where("is_final").select(*_RESULT))
+        if not counted["open"]:
+            return reduce(DataFrame.union, finished)
+        parts = parts.where("NOT is_final")
+
+
+def _with_neighbours(cells: DataFrame, *columns: str) -> DataFrame:
+    """Each cell with itself and with each one that it touches in its part, and those ``columns`` of that one."""
+    steps = cells.select("*", constant_rows({"across": across, "up": up} for across, up in [(0, 0), *NEIGHBOURS]))
+    ends = cells.selectExpr(*_PART, *(f"{name} AS to_{name}" for name in ("i", "j", *columns)))
+    return steps.selectExpr("*", "i + across AS to_i", "j + up AS to_j").join(ends, [*_PART, "to_i", "to_j"])
+
+
+def _in_clumps(cells: DataFrame, clumps: int) -> DataFrame:
+    """Number each cell's ``clump``, for squares ``2**bits`` cells wide."""
+    cells = cells.withColumn("bits", F.expr(f"int(greatest(ceil(log(4, district_cells / {clumps})), 0))"))
+    in_square = _with_neighbours(cells).where("i >> bits = to_i >> bits AND j >> (bits + 1) = to_j >> (bits + 1)")
+    labels = connected_components(in_square.withColumnRenamed("level", "layer"), LATTICE_REACH)
+    labels = labels.selectExpr("layer AS level", "i", "j", "(bigint(root_i) << 32) + root_j AS clump")
+    return cells.join(labels, ["level", "i", "j"])
+
+
+def _clump_graphs(clumped: DataFrame) -> DataFrame:
+    own = "FILTER (WHERE across = 0 AND up = 0)"
+    measures = [f"sum(share) {own} AS share", f"avg(i) {own} * sqrt(3) AS east", f"avg(j) {own} AS north"]
+    touching = "sort_array(collect_set(nullif(to_clump, clump))) AS touching"
+    return _with_neighbours(clumped, "clump").groupBy(*_PART, "bits", "clump").agg(*map(F.expr, [*measures, touching]))
+
+
+def _as_parts(clumped: DataFrame, sides: DataFrame) -> DataFrame:
+    """Name and total the sides of the cuts, which are the new parts."""
+    cells = spread_join(clumped.drop(*_RESULT[-4:]), sides, ["level", "clump"])
+    first = F.min(F.struct("x", "y"))
+    totals = first["x"], first["y"], F.count("*"), F.sum("difference")
+    named = cells.groupBy("level", "side").agg(*(total.alias(name) for total, name in zip(totals, _RESULT[-4:])))
+    return spread_join(cells, named, ["level", "side"])
+
+
+def _divide(graph: pd.DataFrame) -> pd.DataFrame:
+    """Halve a part. If its clumps are single cells, nothing finer can come, so go on halving to the end."""
+    graph = graph.sort_values("clump", ignore_index=True)
+    names, places, shares = (graph[columns].to_numpy() for columns in ("clump", ["east", "north"], "share"))
+    sides, is_final = np.empty(len(graph), np.int64), np.zeros(len(graph), bool)
+    parts = [np.arange(len(graph))]
     while parts:
         part = parts.pop()
-        cut = _best_cut(neighbour_numbers(i[part], j[part]), places[part], weights[part] / fair_share)
-        if cut is None:
-            numbers[part] = part[0]
+        numbers = {name: number for number, name in enumerate(names[part].tolist())}
+        touching = [[numbers[name] for name in row if name in numbers] for row in graph["touching"].to_numpy()[part]]
+        if (cut := _best_cut(touching, places[part], shares[part])) is None:
+            sides[part], is_final[part] = names[part[0]], True
+        elif graph["bits"][0]:
+            sides[part] = np.where(cut, names[cut.argmax()], names[cut.argmin()])
         else:
             parts += [part[cut], part[~cut]]
-    return numbers
+    return graph[["level", "clump"]].assign(side=sides, is_final=is_final)
+
 
+def _best_cut(touching: list[list[int]], places: np.ndarray, shares: np.ndarray) -> np.ndarray | None:
+    """The most even and compact way to halve clumps whose weights are given in districts; None if they are one.
 
-def _best_cut(neighbours: np.ndarray, places: np.ndarray, shares: np.ndarray) -> np.ndarray | None:
-    """The most even and compact way to halve cells whose weights are given in districts; None if they are one."""
+    Each heading offers a mask of connected clumps that leaves the rest connected.
+    """
     total = shares.sum()
     districts = round(total)
     if districts < 2 or len(shares) == 1:
         return None
     wanted = total * (districts // 2) / districts
-    cuts = _connected_cuts(neighbours, places, shares, wanted)
+    orders = (_flood_order(touching, (places @ heading).tolist()) for heading in _HEADINGS)
+    cuts = (_last_to_flood(order, touching, shares.tolist(), wanted) for order in orders)
     worthwhile = (cut for cut in cuts if _LEAST_SHARE <= shares[cut].sum() <= total - _LEAST_SHARE)
     return min(worthwhile, key=lambda cut: abs(shares[cut].sum() - wanted) + _spread_left(places, cut), default=None)
 
@@ -134,15 +134,6 @@ def _spread_left(places: np.ndarray, cut: np.ndarray) -> float:
     return (spreads[0] + spreads[1]) / spreads[2]
 
 
-def _connected_cuts(
-    neighbours: np.ndarray, places: np.ndarray, weights: np.ndarray, wanted: float
-) -> Iterator[np.ndarray]:
-    """For each heading, a mask of connected cells that weigh about ``wanted`` and leave the rest connected."""
-    touching = [[cell for cell in row if cell >= 0] for row in neighbours.tolist()]
-    for heading in _HEADINGS:
-        yield _last_to_flood(_flood_order(touching, (places @ heading).tolist()), touching, weights.tolist(), wanted)
-
-
 def _flood_order(touching: list[list[int]], heights: list[float]) -> list[int]:
     """The order in which water rising from the lowest cell reaches the cells. What is wet is always connected."""
     shore = [min(zip(heights, range(len(heights))))]

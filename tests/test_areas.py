@@ -152,17 +152,30 @@ def checked_districts(rows) -> list[dict]:
     return list(districts.values())
 
 
-@pytest.mark.parametrize(("piece_bits", "tolerance"), [(6, 0.05), (4, 0.25)])
-def test_districts_are_contiguous_balanced_and_compact(spark, piece_bits, tolerance):
+@pytest.mark.parametrize("district_size", [400, 4000])
+def test_the_size_of_a_region_does_not_change_its_balance(spark, district_size):
+    q, h = STANDARD[0].q, STANDARD[0].h
+    cells = [
+        (0, ORIGIN_X + 3 * q * (200 * region + n % 64), ORIGIN_Y + h * (2 * (n // 64) + n % 2), 2, 0)
+        for region, size in enumerate([4096, 4097, 20_000])
+        for n in range(size)
+    ]
+    rows = balanced_districts(growth_regions(frame(spark, CELLS, cells)), district_size).collect()
+    assert len(rows) == len(cells)
+    assert all(2 * len(district) == pytest.approx(district_size, rel=0.05) for district in checked_districts(rows))
+
+
+@pytest.mark.parametrize("clumps", [4096, 256])
+def test_districts_are_contiguous_balanced_and_compact(spark, clumps):
     rng, cells = random.Random(4), random_cells(4, 0.85)
     regions = growth_regions(frame(spark, CELLS, [(0, *cell, rng.randint(2, 12), 0) for cell in cells]))
-    rows = balanced_districts(regions, 200, piece_bits=piece_bits).collect()
+    rows = balanced_districts(regions, 200, clumps=clumps).collect()
     assert sorted((row.x, row.y) for row in rows) == sorted(search([cells[len(cells) // 2]], set(cells)))
 
     districts = checked_districts(rows)
     weights = [sum(row.difference for row in district.values()) for district in districts]
     assert statistics.mean(weights) == pytest.approx(200, rel=0.05)
-    assert statistics.pstdev(weights) < tolerance * 200
+    assert statistics.pstdev(weights) < 0.05 * 200
     # The cells of a disc have a mean squared distance from its centre of its area over two pi.
     spreads = [
         np.var(list(cells), axis=0).sum() / (len(cells) * STANDARD[0].area_m2 / (2 * np.pi)) for cells in districts
