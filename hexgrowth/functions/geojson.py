@@ -18,9 +18,11 @@ _MOST_DECIMALS = 12
 def positions(ring: Column | str, decimals: Column) -> Column:
     """``[lon,lat],...`` with no exponent, trailing zeros or negative zero, as in ``[145,-37.8],[0.0001,0]``.
 
-    Spark's own rounding takes only a constant number of decimals, so the numbers are scaled instead.
+    Spark's own rounding takes only a constant number of decimals, so the numbers are scaled instead. Asking for
+    more decimals than that can give exactly is an error.
     """
-    unit = F.pow(10.0, F.least(decimals, F.lit(_MOST_DECIMALS)))
+    refusal = F.raise_error(f"coordinates can have at most {_MOST_DECIMALS} decimals")
+    unit = F.when(decimals > _MOST_DECIMALS, refusal).otherwise(F.pow(10.0, decimals))
 
     def position(point: Column) -> Column:
         # Unlike a cast, try_cast never writes an exponent, whatever the session's ANSI mode.

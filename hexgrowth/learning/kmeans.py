@@ -6,7 +6,6 @@ points, so they are then settled on all the points by Lloyd's steps, each of whi
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,10 +17,6 @@ from pyspark.sql import functions as F
 
 from hexgrowth.operators.nearest import with_nearest_constant
 
-logger = logging.getLogger(__name__)
-
-_MAX_STEPS = 100
-
 
 @dataclass(frozen=True)
 class Cluster:
@@ -40,10 +35,12 @@ def fit_clusters(
     tolerance: float,
     summary: DataFrame | None = None,
     seed: int = 0,
+    max_steps: int = 1000,
 ) -> list[Cluster]:
     """``count`` clusters of stored, distinct points with a ``weight``, or one per point if there are fewer.
 
-    Each centre ends within ``tolerance`` times its cluster's ``rms`` of the cluster's mean.
+    Each centre ends within ``tolerance`` times its cluster's ``rms`` of the cluster's mean. Raises if that
+    takes more than ``max_steps`` steps.
     """
     if points.isEmpty():
         return []
@@ -51,15 +48,14 @@ def fit_clusters(
     # The block solver fails when there are fewer points than clusters.
     model = KMeans(k=max(count, 2), weightCol="weight", seed=seed, solver="row").fit(vectors)
     centres = [tuple(centre.tolist()) for centre in model.clusterCenters()[:count]]
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         assigned = with_cluster(points, axes, centres)
         clusters = _describe(assigned, axes, centres)
         recruits = _worst_served(assigned, axes, count - len(clusters))
         if not recruits and all(math.dist(each.centre, each.mean) <= tolerance * each.rms for each in clusters):
             return clusters
         centres = [cluster.mean for cluster in clusters] + recruits
-    logger.warning("the centres were still moving after %d steps", _MAX_STEPS)
-    return clusters
+    raise RuntimeError(f"the centres are still moving after {max_steps} steps")
 
 
 def with_cluster(points: DataFrame, axes: Sequence[str], centres: Sequence[Sequence[float]]) -> DataFrame:

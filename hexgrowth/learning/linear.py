@@ -42,9 +42,9 @@ def fit_logistic(rows: DataFrame, features: Sequence[Column], label: Column) ->
 
 
 def fit_least_squares(rows: DataFrame, features: Sequence[Column], label: Column, fallback: LinearModel) -> LinearModel:
-    """A model of a count, or the fallback if too few rows have a count above zero to determine one."""
+    """A model of a count, or the fallback if there are no rows to learn from."""
     examples, seen = _examples(rows, features, label)
-    if seen["nonzero"] <= 2 * len(features):
+    if not seen["rows"]:
         return fallback
     fitted = LinearRegression(regParam=_PENALTY, solver="normal").fit(examples)
     return LinearModel(fitted.intercept, fitted.coefficients.toArray().tolist())

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from hexgrowth import STANDARD
 from hexgrowth.learning.forecast import forecast_additions
+from hexgrowth.learning.kmeans import fit_clusters
+from hexgrowth.learning.linear import LinearModel, fit_least_squares
 from hexgrowth.learning.periods import estimate_new
 from hexgrowth.queries import models
 from hexgrowth.queries.inputs import Inputs
 from tests.comparison import exact_rows
-from tests.made_up import AWAY, HOME, NEW, OLD, register, write_release
+from tests.made_up import AWAY, HOME, NEW, OLD, frame, register, write_release
 
 
 def area_under_roc(labels, scores) -> float:
@@ -49,8 +51,26 @@ def test_forecast_beats_last_year_and_the_mean(spark, releases):
     assert [row.predicted for row in blind] == pytest.approx(predicted, abs=1e-9)
 
 
-def test_forecast_without_history_repeats_last_year(spark, hamlet):
-    assert sorted(row[2:] for row in models.cell_growth_forecast(spark, hamlet).collect()) == [(0, 0, 0), (20, 0, 20)]
+def test_only_a_forecast_without_history_repeats_last_year(spark, hamlet):
+    addresses = Inputs(spark, hamlet).addresses(by_day=True)
+    learned = dict(forecast_additions(addresses, STANDARD[2], 2017).select("previous", "predicted").collect())
+    assert learned.keys() == {0, 20} and 0 <= learned[20] != 20
+    (cell,) = forecast_additions(addresses.where("year_added = 2016"), STANDARD[2], 2017).collect()
+    assert cell[2:] == (20, 0, 20)
+
+
+@pytest.mark.parametrize(("labels", "expected"), [([3], 3), ([0, 0], 0), ([0, 2, 4], 6)])
+def test_a_few_rows_are_enough_to_fit_a_count(spark, labels, expected):
+    rows, features = frame(spark, "step int, label int", enumerate(labels)), [F.col("step"), F.lit(1)]
+    model = fit_least_squares(rows, features, F.col("label"), fallback=LinearModel(-1.0))
+    assert spark.range(3, 4).toDF("step").select(model.score(features)).first()[0] == pytest.approx(expected, abs=0.01)
+
+
+def test_centres_that_have_not_settled_are_not_returned(spark):
+    points = frame(spark, "x double, weight bigint", [(float(x), 1) for x in range(100)])
+    with pytest.raises(RuntimeError, match="still moving"):
+        fit_clusters(points, ["x"], 2, 0.01, summary=points.where("x < 2"), max_steps=2)
+    assert all(each.centre == each.mean for each in fit_clusters(points, ["x"], 2, 0.0, summary=points.where("x < 2")))
 
 
 def test_new_dwellings_are_recognised_in_later_reviews(spark, releases):
