@@ -27,11 +27,8 @@ from hexgrowth.operators.projection import is_located
 from hexgrowth.operators.relational import spread_join
 from hexgrowth.workspace import materialize, materialize_measured, task_count
 
-# Bounds the list of cuts and the table of running totals, which has four times its square in rows.
-_MAX_SLABS = 32_768
 
-
-def sum_in_boxes(boxes: DataFrame, points: DataFrame, weights: Sequence[str], slab_rows: int = 100_000) -> DataFrame:
+def sum_in_boxes(boxes: DataFrame, points: DataFrame, weights: Sequence[str], slab_rows: int = 25_000) -> DataFrame:
     """Each distinct ordered box with the sums of the integer ``weights`` of the points in it, borders included."""
     sites = (
         points.where(is_located())
@@ -47,13 +44,18 @@ def sum_in_boxes(boxes: DataFrame, points: DataFrame, weights: Sequence[str], sl
     marks, counted = materialize_measured(corners.unionByName(sites, allowMissingColumns=True).fillna(0))
     if not counted["rows"]:
         return boxes.select(*BOX).withColumns({name: F.lit(0).cast("long") for name in weights})
-    slabs = min(max(math.ceil(counted["rows"] / slab_rows), task_count(boxes.sparkSession), 2), _MAX_SLABS)
+    slabs = slab_count(counted["rows"], slab_rows)
     placed = _in_slabs_and_bands(marks, slabs)
     parts = _within_strips(placed, weights).unionByName(_in_whole_rectangles(placed, weights, 2 * slabs))
     signed = [F.sum(F.col("x_side") * F.col("y_side") * F.col(name)).alias(name) for name in weights]
     return parts.groupBy(*BOX).agg(*signed)
 
 
+def slab_count(rows: int, slab_rows: int) -> int:
+    """Slabs of ``slab_rows``, or wider ones where the table of running totals would outgrow a quarter of the rows."""
+    return max(min(math.ceil(rows / slab_rows), math.isqrt(rows) // 4), 2)
+
+
 def estimate_in_boxes(boxes: DataFrame, points: DataFrame, weights: Sequence[str], tolerance: float) -> DataFrame:
     """Move each side of every box by less than ``tolerance`` times its width or height, and add the sums in it.
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hexgrowth.functions.measures import count_addresses, growth_percent, is_new
@@ -19,13 +19,17 @@ from hexgrowth.grid import BASELINE_YEAR, STANDARD, Level
 from hexgrowth.operators.chains import follow_chains
 from hexgrowth.operators.growth import is_growth, stock_counts, with_growth
 from hexgrowth.operators.projection import POSITION, is_located, project, squared_distance
-from hexgrowth.operators.relational import having_keys, most_frequent, spread_join, top_rows
+from hexgrowth.operators.relational import having_keys, most_frequent, spread_join, top_rows, with_settled_columns
 from hexgrowth.operators.tagging import CELL, in_cells
 from hexgrowth.workspace import materialize, materialize_measured, task_count
 
+_AXES = ("easting", "northing")
 _BUCKET = ("column", "row", "period")
 _IDENTITY = ("gid", "gnaf_pid", "date_created")
 
+# The sides in metres of the nested squares in which a crowd of retired addresses with one text is searched.
+_SQUARE_SIDES = (16, 4, 1, 1 / 4, 1 / 16, 1 / 64, 1 / 256)
+
 
 @dataclass(frozen=True)
 class MatchRule:
@@ -140,6 +144,7 @@ def _best_matches(addresses: DataFrame, history: DataFrame, rule: MatchRule) ->
 
     That would be quadratic in a bucket that is crowded on both sides. There, joins on the text first settle the
     addresses that match with no edit, then with one, and so on, until few enough are left to compare.
+    Among equal texts, squares of retired addresses are ruled in or out whole.
     """
     bucket = _bucket(F.col("easting"), F.col("northing"), F.unix_date("date_created"), rule)
     unsettled = addresses.drop("date_retired").withColumns(dict(zip(_BUCKET, bucket)))
@@ -151,9 +156,9 @@ def _best_matches(addresses: DataFrame, history: DataFrame, rule: MatchRule) ->
             unsettled = materialize(unsettled)
             crowded = _crowded_buckets(having_keys(unsettled, crowded, _BUCKET), rule.crowd // 10)
         if crowded is None:
-            matches.append(_best_on(unsettled, retired, _BUCKET, rule))
+            matches.append(_best_in_bucket(unsettled, retired, rule))
             break
-        matches.append(_best_on(spread_join(unsettled, crowded, _BUCKET, "left_anti"), retired, _BUCKET, rule))
+        matches.append(_best_in_bucket(spread_join(unsettled, crowded, _BUCKET, "left_anti"), retired, rule))
         unsettled, retired = (having_keys(side, crowded, _BUCKET).repartition(tasks) for side in (unsettled, retired))
         matches.append(materialize(_best_by_text(unsettled, retired, replace(rule, max_edits=edits))))
         unsettled = _without(unsettled, matches[-1])
@@ -177,7 +182,7 @@ def _distinct_versions(history: DataFrame) -> DataFrame:
     last_day_too_early = F.greatest("date_created", F.date_sub("date_retired", 1)).alias("last_day_too_early")
     versions = history.where(F.col("date_retired").isNotNull()).distinct().select("*", last_day_too_early)
     alike = ["text", "easting", "northing", "date_retired", "last_day_too_early"]
-    return top_rows(versions, alike, ["gnaf_pid"], 2, "rank").select(F.struct(*history.columns).alias("old"))
+    return top_rows(versions, alike, ["gnaf_pid"], 2, "rank").select(F.struct(*versions.columns).alias("old"))
 
 
 def _bucket(easting: Column, northing: Column, day: Column, rule: MatchRule) -> tuple[Column, Column, Column]:
@@ -196,27 +201,73 @@ def _in_reachable_buckets(retired: DataFrame, rule: MatchRule) -> DataFrame:
     return retired
 
 
-def _best_on(addresses: DataFrame, retired: DataFrame, key: Sequence[str], rule: MatchRule) -> DataFrame:
-    is_plausible = (
-        (F.col("old.date_created") < F.col("date_created"))
-        & F.datediff("date_created", "old.date_retired").between(0, rule.max_days)
-        & (squared_distance(F.col("old.easting"), F.col("old.northing")) <= rule.max_distance_m**2)
-        & (F.col("old.gnaf_pid") != F.col("gnaf_pid"))
-    )
+def _best_in_bucket(addresses: DataFrame, retired: DataFrame, rule: MatchRule) -> DataFrame:
     edits = F.levenshtein("text", "old.text", rule.max_edits)
-    candidate = F.struct(
-        edits.alias("edits"),
-        F.col("old.gnaf_pid").alias("retired_pid"),
-        F.col("old.date_created").alias("earlier_date"),
-    )
-    candidates = spread_join(addresses, retired, key).where(is_plausible & (edits >= 0))
-    return candidates.groupBy(*_IDENTITY).agg(F.min(candidate).alias("best")).select(*_IDENTITY, "best.*")
+    pairs = spread_join(addresses, retired, _BUCKET).where(_dates_fit(rule) & _is_another_nearby(rule) & (edits >= 0))
+    return _best_of(pairs.withColumn("best", _candidate(edits)))
 
 
 def _best_by_text(addresses: DataFrame, retired: DataFrame, rule: MatchRule) -> DataFrame:
+    """Search the retired addresses of each similar text, from large squares to small ones.
+
+    A square has one pair of dates, and stands for its smallest id. If that one fits an address, nothing in the
+    square can beat it. The square is opened only if it does not fit, the address's circle reaches into the square,
+    and nothing better is known yet.
+    """
+    group = [*_BUCKET, "old_text"]
+    retired = materialize(retired.withColumn("old_text", F.col("old.text")))
+    searches = spread_join(addresses, _similar_texts(addresses, retired, rule.max_edits), [*_BUCKET, "text"])
+    searches = searches.withColumns({"parent": F.lit(0), "best": F.lit(None)})
+    carried = [*_IDENTITY, *group, "easting", "northing", "edits", "best"]
+    candidate, parent, found = _candidate(F.col("edits")), F.lit(0), []
+    gaps = [F.expr(f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)") for axis in _AXES]
+    in_reach = gaps[0] * gaps[0] + gaps[1] * gaps[1] <= rule.max_distance_m**2
+    for side in (*_SQUARE_SIDES, None):
+        corner = (F.floor(F.col("old")[axis] / side).alias(axis) for axis in _AXES)
+        square = F.struct("old.date_retired", "old.last_day_too_early", *corner) if side else F.col("old")
+        squares = retired.groupBy(*group, parent.alias("parent"), square.alias("square")).agg(
+            F.min_by("old", F.struct("old.gnaf_pid", "old.date_created")).alias("old"),
+            *(end(F.col("old")[axis]).alias(f"{end.__name__}_{axis}") for axis in _AXES for end in (F.min, F.max)),
+        )
+        met = spread_join(searches, squares, [*group, "parent"]).where(_dates_fit(rule) & in_reach)
+        best_here = F.min(F.when(_is_another_nearby(rule), candidate)).over(Window.partitionBy(*_IDENTITY))
+        met = met.withColumn("best", F.least("best", best_here)).where(F.isnull("best") | (candidate <= F.col("best")))
+        met = met.select(*carried, F.col("square").alias("parent"), (~_is_another_nearby(rule)).alias("is_open"))
+        met, counted = materialize_measured(met, open=F.count_if("is_open"))
+        found.append(met.where("NOT is_open").select(*_IDENTITY, "best"))
+        if not counted["open"]:
+            break
+        searches, parent = met.where("is_open"), square
+    return _best_of(reduce(DataFrame.union, found))
+
+
+def _similar_texts(addresses: DataFrame, retired: DataFrame, max_edits: int) -> DataFrame:
+    """The distinct pairs of a ``text`` and an ``old_text`` of one bucket with their ``edits``, measured once each."""
+
     def by_deletion_key(side: DataFrame, text: str) -> DataFrame:
-        keys = F.explode(deletion_keys(F.col(text), rule.max_edits))
+        texts = side.select(*_BUCKET, text).distinct().repartition(task_count(side.sparkSession))
         # There are up to hundreds of keys per row. Spark's size estimate misses that, so it must not broadcast.
-        return side.withColumn("key", keys).hint("merge")
+        return texts.withColumn("key", F.explode(deletion_keys(F.col(text), max_edits))).hint("merge")
+
+    current, old = by_deletion_key(addresses, "text"), by_deletion_key(retired, "old_text")
+    pairs = spread_join(current, old, [*_BUCKET, "key"]).drop("key").distinct()
+    return with_settled_columns(pairs, {"edits": F.levenshtein("text", "old_text", max_edits)}).where("edits >= 0")
+
+
+def _dates_fit(rule: MatchRule) -> Column:
+    is_older = F.col("old.date_created") < F.col("date_created")
+    return is_older & F.datediff("date_created", "old.date_retired").between(0, rule.max_days)
+
+
+def _is_another_nearby(rule: MatchRule) -> Column:
+    is_near = squared_distance(F.col("old.easting"), F.col("old.northing")) <= rule.max_distance_m**2
+    return is_near & (F.col("old.gnaf_pid") != F.col("gnaf_pid"))
+
+
+def _candidate(edits: Column) -> Column:
+    retired_pid, earlier_date = F.col("old.gnaf_pid"), F.col("old.date_created")
+    return F.struct(edits.alias("edits"), retired_pid.alias("retired_pid"), earlier_date.alias("earlier_date"))
+
 
-    return _best_on(by_deletion_key(addresses, "text"), by_deletion_key(retired, "old.text"), [*_BUCKET, "key"], rule)
+def _best_of(candidates: DataFrame) -> DataFrame:
+    return candidates.groupBy(*_IDENTITY).agg(F.min("best").alias("best")).select(*_IDENTITY, "best.*")

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hexgrowth.functions.text import deletion_keys
-from hexgrowth.operators.box_sums import sum_in_boxes, sums_south_west
+from hexgrowth.operators.box_sums import slab_count, sum_in_boxes, sums_south_west
 from hexgrowth.operators.estates import cluster_sites
 from hexgrowth.operators.medians import exact_medians
 from hexgrowth.operators.nearest import with_nearest
@@ -60,6 +60,11 @@ def test_box_sums_with_points_on_borders_and_on_one_meridian(spark, slab_rows):
     assert sorted(found) == sorted((*box, total) for box, total in expected.items())
 
 
+@pytest.mark.parametrize("rows", [100, 10**6, 10**12])
+def test_the_running_totals_are_fewer_than_the_rows(rows):
+    assert (2 * slab_count(rows, 60)) ** 2 <= rows / 4
+
+
 def test_medians_of_tiny_tied_and_large_groups(spark):
     rng = random.Random(2)
     groups = {size: [rng.expovariate(1) for _ in range(size)] for size in (1, 2, 3, 4, 499, 500, 1001, 2000, 40_000)}
@@ -163,6 +168,28 @@ def test_reissues_in_a_tower_with_repeated_texts_and_ids(spark, crowd):
     assert sorted(matches.select("gid", "retired_pid", "edits").collect()) == expected
 
 
+@pytest.mark.parametrize(("count", "spread", "days"), [(1200, 2.5e-4, [0, 1, 20, 40]), (50_000, 6e-5, [0])])
+def test_reissues_among_equal_texts_at_distinct_positions(spark, count, spread, days):
+    rng = random.Random(count)
+
+    def crowd(**dates):
+        rows = [
+            (gid, f"P{pid:05d}", *(at + rng.uniform(-spread, spread) for at in HOME.values()), rng.choice(days))
+            for gid, pid in enumerate(rng.sample(range(count), count))
+        ]
+        placed = frame(spark, "gid bigint, gnaf_pid string, longitude double, latitude double, day int", rows)
+        return placed.withColumns({"address": F.lit("1 SAME STREET"), **dates})
+
+    day = F.date_add(F.lit(NEW), F.col("day"))
+    addresses, history = crowd(date_created=day), crowd(date_created=F.lit(OLD), date_retired=day).drop("gid")
+    found = dict(match_reissues(addresses, history, MatchRule(crowd=20)).select("gid", "retired_pid").collect())
+    old = project(history).orderBy("gnaf_pid").toPandas()
+    for new in project(addresses).where(f"gid % {count // 1200} = 0").collect():
+        is_near = (old.easting - new.easting) ** 2 + (old.northing - new.northing) ** 2 <= 400
+        fitting = set(old.gnaf_pid.to_numpy()[is_near & (new.day - old.day).between(0, 31)][:2]) - {new.gnaf_pid}
+        assert found.get(new.gid) == min(fitting, default=None)
+
+
 def test_lineage_is_the_same_when_crowds_are_searched_by_text(spark, releases):
     inputs = Inputs(spark, releases["awkward"])
     lineage = trace_lineage(inputs.first_dated_points(), inputs["address_history"], MatchRule(crowd=1))
