@@ -39,12 +39,17 @@ def bounds_meet_box() -> Column:
 
 
 def outline_meets_box() -> Column:
-    """Whether a cell whose bounds meet the box really shares a point with it.
+    """Whether a cell whose bounds meet the box really shares a point with it."""
+    return box_spans_cell() | edges_meet_box()
 
-    It does if the box spans it along either axis, which settles all cells but those at the box's corners.
-    For these, an edge must meet the box or the box must lie inside the outline.
-    """
-    spanned = "(west <= min_lon AND max_lon <= east) OR (south <= min_lat AND max_lat <= north)"
+
+def box_spans_cell() -> Column:
+    """A box that spans a cell along either axis surely meets it. That settles all cells but those at its corners."""
+    return F.expr("(west <= min_lon AND max_lon <= east) OR (south <= min_lat AND max_lat <= north)")
+
+
+def edges_meet_box() -> Column:
+    """Whether an edge meets the box or the box lies inside the outline. Spark cannot generate code for this test."""
     # The cross product of an edge from a to b with a corner of the box is one of the first two less one of the others.
     south, north = (f"(b.lon - a.lon) * ({side} - a.lat)" for side in ("south", "north"))
     west, east = (f"(b.lat - a.lat) * ({side} - a.lon)" for side in ("west", "east"))
@@ -58,7 +63,7 @@ def outline_meets_box() -> Column:
         f"(a.lat > south) != (b.lat > south) AND ({south} > {west}) = (b.lat > a.lat)"
     )
     holds_corner = f"array_size(array_remove({passes_east_of_corner}, false)) % 2 = 1"
-    return F.expr(f"{spanned} OR array_contains({meets_box}, true) OR {holds_corner}")
+    return F.expr(f"array_contains({meets_box}, true) OR {holds_corner}")
 
 
 def _of_each_edge(test: str) -> str:

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from hexgrowth.operators.relational import spread_join
 
+# An id with a thousand date rows is all but sure to recur in this sample. If too many recur, all ids are counted.
+_SAMPLED_SHARE = 0.01
+_MOST_LISTED = 1000
+
 
 def year_added() -> Column:
     return F.year("date_created").cast("short")
@@ -26,18 +30,24 @@ def join_dates(points: DataFrame, dates: DataFrame) -> DataFrame:
 def dated_addresses(points: DataFrame, dates: DataFrame, by_day: bool = False) -> DataFrame:
     """The addresses of ``join_dates`` in the form that the counting operators take.
 
-    Repeated date rows are counted before the join and become the ``copies`` of one row. So an id that is
-    common on both sides, such as a placeholder, costs its rows and not their product. With ``by_day`` the
-    rows keep their ``date_created`` too.
+    The date rows of a frequent id, such as a placeholder, are counted before the join and become the ``copies``
+    of one row, so that it costs its rows and not their product. A sample finds those ids; all others go straight
+    to the join and are shuffled only there. With ``by_day`` the rows keep their ``date_created`` too.
     """
-    when = [year_added().alias("year_added"), *(["date_created"] if by_day else [])]
-    counted = dates.groupBy(F.col("address_detail_pid").alias("gnaf_pid"), *when).agg(F.count("*").alias("copies"))
-    return spread_join(points, counted, ["gnaf_pid"])
+    days = ["date_created"] if by_day else []
+    years = dates.select(F.col("address_detail_pid").alias("gnaf_pid"), year_added().alias("year_added"), *days)
+    recurring = years.sample(_SAMPLED_SHARE, seed=0).groupBy("gnaf_pid").count().where("count > 2")
+    frequent = [row.gnaf_pid for row in recurring.dropna().take(_MOST_LISTED + 1)]
+    if not frequent:
+        return spread_join(points, counted_once(years), ["gnaf_pid"])
+    is_counted = F.col("gnaf_pid").isin(frequent) if len(frequent) <= _MOST_LISTED else F.lit(True)
+    counted = years.where(is_counted).groupBy(*years.columns).agg(F.count("*").alias("copies"))
+    return spread_join(points, counted.union(counted_once(years.where(~is_counted))), ["gnaf_pid"])
 
 
 def counted_once(addresses: DataFrame) -> DataFrame:
     """Rows that have a ``year_added`` and are one address each, in the form that the counting operators take."""
-    return addresses.withColumn("copies", F.lit(1))
+    return addresses.withColumn("copies", F.lit(1).cast("long"))
 
 
 def with_first_date(points: DataFrame, dates: DataFrame, how: str = "inner") -> DataFrame:

@@ -11,7 +11,7 @@ from hexgrowth.functions import cell_ids, geojson, styling
 from hexgrowth.functions.boxes import bounds_meet_box, outline_meets_box, ring_is_whole
 from hexgrowth.functions.zoom import FINEST_LEVEL_ZOOM, MAP_ZOOMS, decimals_at, level_at
 from hexgrowth.grid import STANDARD, Ladder
-from hexgrowth.operators.relational import spread_join, with_empty_groups, with_settled_columns
+from hexgrowth.operators.relational import with_empty_groups, with_salt, with_settled_columns
 from hexgrowth.operators.viewports import BLOCK, VIEW, blocks_in_views, in_blocks, join_block_cells
 from hexgrowth.workspace import materialize, task_count
 
@@ -42,12 +42,17 @@ def view_features(views: DataFrame, cells: DataFrame, ladder: Ladder = STANDARD)
 def view_collections(views: DataFrame, cells: DataFrame, ladder: Ladder = STANDARD) -> DataFrame:
     """Add each view's FeatureCollection as ``geojson``, and its ``feature_count``. Equal views are answered once.
 
-    A collection is a single value. For boxes far larger than a screen, ``view_features`` gives it as rows.
+    A collection is a single value. For boxes far larger than a screen, ``view_features`` gives it as rows. The
+    views go to the task that has put their collection together, so its text is shuffled only once. A view that
+    is asked very often is answered in several tasks.
     """
     question = [*VIEW, "decimals"]
-    answers = _collect_features(view_features(views.select(*question).distinct(), cells, ladder), question)
-    answered = spread_join(views, answers, question, "left")
-    return answered.fillna({"feature_count": 0, "geojson": geojson.EMPTY_COLLECTION})
+    # Spark would shuffle again for a join on floating-point columns, but not for one on their text.
+    key = F.concat_ws(" ", *question, "_salt").alias("_question")
+    asking = with_salt(views, question)[0].select(*views.columns, key)
+    features = view_features(asking.select(*question, "_question").distinct(), cells, ladder)
+    answered = asking.hint("shuffle_hash").join(_collect_features(features, ["_question"]), "_question", "left")
+    return answered.drop("_question").fillna({"feature_count": 0, "geojson": geojson.EMPTY_COLLECTION})
 
 
 def tile_collections(cells: DataFrame, ladder: Ladder = STANDARD) -> DataFrame:

@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexgrowth.functions import cell_ids
-from hexgrowth.functions.boxes import BOUNDS, BOX, bounds_meet_box, outline_meets_box, ring_is_whole
+from hexgrowth.functions.boxes import (
+    BOUNDS,
+    BOX,
+    bounds_meet_box,
+    box_spans_cell,
+    edges_meet_box,
+    outline_meets_box,
+    ring_is_whole,
+)
 from hexgrowth.functions.levels import of_level
 from hexgrowth.functions.measures import is_baseline
 from hexgrowth.grid import BASELINE_YEAR, STANDARD, Level
@@ -25,7 +33,7 @@ from hexgrowth.operators.box_sums import sum_in_boxes
 from hexgrowth.operators.cells import with_polygon
 from hexgrowth.operators.growth import growth_cells, with_growth
 from hexgrowth.operators.projection import POSITION, is_located
-from hexgrowth.operators.relational import spread_join, with_settled_columns
+from hexgrowth.operators.relational import spread_join, with_salt, with_settled_columns
 from hexgrowth.operators.tagging import CELL
 from hexgrowth.workspace import materialize, task_count
 
@@ -157,10 +165,19 @@ def blocks_in_views(views: DataFrame, cells: DataFrame, levels: Sequence[Level]
 
 
 def join_block_cells(view_blocks: DataFrame, cells: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
-    """From pairs of a view and a ``_block`` to the cells of that block whose outline meets the view's box."""
-    # Each pair fans out to hundreds of cells, so even a small table of them is worth all the cores.
-    dealt_out = view_blocks.repartition(task_count(cells.sparkSession), *view_blocks.columns)
-    return dealt_out.join(cells, [*BLOCK, *also_on]).where(bounds_meet_box() & outline_meets_box()).drop("_block")
+    """From pairs of a view and a ``_block`` to the cells of that block whose outline meets the view's box.
+
+    Each pair fans out to hundreds of cells, so a block that many views ask for is copied to several tasks. The
+    join compares only keys and bounds, in generated code; edges are tested afterwards, at the box's corners.
+    """
+    key = [*BLOCK, *also_on]
+    salted, hot = with_salt(view_blocks, key)
+    salts = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
+    copied = cells.join(hot, key, "left").select(*cells.columns, salts.alias("_salt"))
+    dealt_out = salted.repartition(task_count(cells.sparkSession), *key, "_salt")
+    near = dealt_out.join(copied.hint("shuffle_hash"), [*key, "_salt"]).where(bounds_meet_box())
+    tested = with_settled_columns(near, {"_is_spanned": box_spans_cell()})
+    return tested.where(F.col("_is_spanned") | edges_meet_box()).drop("_block", "_salt", "_is_spanned")
 
 
 def _in_tiles(rows: DataFrame, levels: Sequence[Level], name: str, sides: Sequence[str], shift: str) -> DataFrame:

@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexgrowth import STANDARD, Ladder
-from hexgrowth.operators.addresses import counted_once
+from hexgrowth.operators.addresses import counted_once, dated_addresses
 from hexgrowth.operators.cells import lattice
 from hexgrowth.operators.growth import MEASURES, growth_cells
-from hexgrowth.operators.relational import spread_join, top_rows
+from hexgrowth.operators.maps import view_collections
+from hexgrowth.operators.relational import among, spread_join, top_rows
 from hexgrowth.operators.requests import valid_views
 from hexgrowth.operators.tagging import in_cell
 from hexgrowth.operators.viewports import cells_in_views
 from hexgrowth.plans.build import tagged_addresses
 from hexgrowth.plans.store import GrowthTables, ready_to_store
 from hexgrowth.sources.register import Release
+from hexgrowth.sources.tables import Table
 
 # The JVM does not compile methods with more bytes of code than this.
 HUGE_METHOD = 8000
@@ -28,6 +30,18 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a plan without adaptive execution and add up what its shuffles wrote."""
+    rows.collect()
+    total, nodes = 0, [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        nodes += (node.children().apply(n) for n in range(node.children().size()))
+    return total
+
+
 @pytest.fixture
 def session(spark):
     """A session that plans as for large tables, with nothing small enough to broadcast."""
@@ -76,7 +90,42 @@ def test_the_hot_loops_are_short_enough_to_be_compiled(session, release, growth)
     tagged = tagged_addresses(release["address_principals"], release["address_detail"], Ladder(0.01, 2, 1000))
     for rows in (tagged, cells_in_views(valid_views(release["viewports"]), growth.read())):
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen")))) < HUGE_METHOD
-        assert not re.search("Cartesian|NestedLoop|Broadcast", plan_of(rows))
+        assert not re.search("Cartesian|NestedLoop", plan_of(rows))
+        assert all("_salts" in sent for sent in re.findall(r"- BroadcastExchange.*\n(.*)", plan_of(rows)))
+
+
+def test_views_meet_cells_in_generated_code_and_a_hot_block_in_several_tasks(session, growth):
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    views = session.range(4000).selectExpr(
+        "id", "0 AS level", "144.9592D AS west", "-37.811D AS south", "west + id / 1e9 AS east", "south AS north"
+    )
+    shown = cells_in_views(views, growth.read())
+    assert re.search(r"\*\(\d+\) ShuffledHashJoin \[level#\d+, _block", plan_of(shown))
+    assert not re.search(r"- Exchange.*\n.*- Exchange", plan_of(shown))
+    tasks = shown.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(task["count"] for task in tasks) == 4000 > 3 * max(task["count"] for task in tasks)
+    # The first shuffle below the join with the requests is that of the features, not one of whole collections.
+    collections = plan_of(view_collections(views.withColumn("decimals", F.lit(4)), growth.read()))
+    assert collections.count("Exchange hashpartitioning(_question") == 2
+
+
+def test_dates_are_shuffled_once(release):
+    assert plan_of(dated_addresses(release["address_principals"], release["address_detail"])).count("Exchange") == 2
+
+
+def test_a_batch_shuffles_no_more_of_a_longer_history(session, tmp_path):
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    shuffled = []
+    for size in (1000, 10_000):
+        history = Table(session, f"{tmp_path}/{size}")
+        rows = session.range(size).selectExpr("md5(string(id)) AS key", "id")
+        history.append(rows)
+        for _ in range(2):
+            history.upsert(rows.where("id % 2 = 0"), ["key"])
+        of_batch = history.read(only=among(rows.where("id < 50"), ["key"]))
+        assert of_batch.count() == 50
+        shuffled.append(shuffled_rows(of_batch))
+    assert 0 < shuffled[0] == shuffled[1]
 
 
 def test_one_view_reads_a_small_part_of_one_level(session, growth):
