@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def releases(tmp_path_factory) -> dict[str, str]:
     """Release folders: the sample register, a small one full of odd rows, and one without any rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder that holds sf0.01")
     return {
         "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
         "awkward": write_release(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
