@@ -29,6 +29,8 @@ _CONTAINERS = frozenset("article body center div form main section td".split())
 # Menus pull the threshold so low that any line of small print reaches it. A separate region must also weigh this.
 _LEAST_SHARE_OF_PEAK = 0.25
 
+_LONGEST_BYLINE = 60
+
 # The open elements that a start tag ends, by the rules of HTML. Every block also ends an open paragraph.
 _IMPLIED_ENDS = {"a": ["a"], "li": ["li"], "dt": ["dd", "dt"], "dd": ["dd", "dt"], "tr": ["tr"]}
 _IMPLIED_ENDS |= {"td": ["td", "th"], "th": ["td", "th"]}
@@ -66,8 +68,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             texts = pa.array([main_text(html or "") for html in batch["html"].to_pylist()], pa.string())
             yield batch.drop_columns("html").append_column("text", texts)
 
-    rows = across_cores(pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", "string(html) AS html"))
-    extracted = rows.mapInArrow(extract_batches, "page_id long, url string, text string")
+    rows = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", "make_valid_utf8(html) AS html")
+    extracted = across_cores(rows).mapInArrow(extract_batches, "page_id long, url string, text string")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -79,7 +81,7 @@ class Element:
         self.in_article = tag in ("article", "main") or parent is not None and parent.in_article
         self.content: list[Element | str] = []
         self.children: list[Element] = []
-        self.own_chars = self.chars = self.tags = self.link_chars = self.links = 0
+        self.own_chars = self.chars = self.tags = self.link_chars = self.links = self.paragraphs = 0
         self.density = self.density_sum = 0.0
         self.peak = self
         self.has_title = self.is_furniture = self.is_content = False
@@ -148,12 +150,13 @@ def _count(elements: list[Element]) -> None:
     for element in reversed(elements):
         element.children = [child for child in element.children if not child.is_furniture]
         element.chars, element.tags, element.link_chars, element.links = element.own_chars, 0, 0, 0
-        element.has_title = element.tag in ("h1", "main")
+        element.has_title, element.paragraphs = element.tag in ("h1", "main"), int(element.tag == "p")
         for child in element.children:
             element.chars += child.chars
             element.tags += child.tags + 1
             element.link_chars += child.link_chars
             element.links += child.links
+            element.paragraphs += child.paragraphs
             element.has_title |= child.has_title
         if element.tag == "a" and "href" in element.attributes.lower():
             element.link_chars, element.links = element.chars, 1
@@ -162,7 +165,7 @@ def _count(elements: list[Element]) -> None:
 def _is_furniture(element: Element, body: Element) -> bool:
     if element.tag in _FURNITURE_TAGS or element.tag == "header" and not element.in_article:
         return True
-    is_suspect = element.tag == "form" or element.tag in _CONTAINERS and _opens_comments(element)
+    is_suspect = element.tag == "form" or _opens_comments(element) or body.has_title and _is_thread(element)
     if element.attributes:
         attributes = parse_attributes(element.attributes)
         is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
@@ -170,17 +173,29 @@ def _is_furniture(element: Element, body: Element) -> bool:
             return True
         words = {word.lower() for name in ("class", "id") for word in _NAME_WORDS.findall(attributes.get(name, ""))}
         is_named = not words.isdisjoint(_FURNITURE_WORDS) or "header" in words and not element.in_article
-        is_suspect |= is_named and element.tag not in _HEADINGS
+        is_suspect |= is_named and element.tag not in _HEADINGS and element.parent.tag not in ("code", "pre")
     # A form or a "with-sidebar" wrapper may hold the whole page, article and all.
-    return is_suspect and not (element.has_title and 2 * element.chars > body.chars)
+    return is_suspect and not (element.has_title and (element.paragraphs > 1 or 2 * element.chars > body.chars))
 
 
 def _opens_comments(element: Element) -> bool:
-    if not element.children or (heading := element.children[0]).tag not in _HEADINGS:
+    if element.tag not in _CONTAINERS or not element.children or (heading := element.children[0]).tag not in _HEADINGS:
         return False
     return bool(_COMMENTS_HEADING.fullmatch("".join(part for part in heading.content if isinstance(part, str))))
 
 
+def _is_thread(element: Element) -> bool:
+    """Whether an element is mostly like posts, each of which has a short byline and then a block of text."""
+    posts = [child for child in element.children if len(child.children) > 1 and child.tag in ("article", "div", "li")]
+    posts = [post for post in posts if _is_byline(post.children[0]) and any(c.tag in BLOCKS for c in post.children[1:])]
+    return len(posts) > 1 and 5 * sum(post.chars for post in posts) > 4 * element.chars
+
+
+def _is_byline(element: Element) -> bool:
+    is_plain_paragraph = element.tag in ("div", "p") and not (element.attributes or element.children)
+    return 0 < element.chars <= _LONGEST_BYLINE and element.tag not in _HEADINGS and not is_plain_paragraph
+
+
 def _measure_density(elements: list[Element]) -> None:
     """Give each element its ``density``, its ``density_sum``, and the ``peak`` of that sum in its subtree."""
     page_link_share = max(elements[0].link_chars, 1) / elements[0].chars
@@ -202,10 +217,10 @@ def _mark_content(elements: list[Element]) -> None:
     while path[-1] is not body:
         path.append(path[-1].parent)
     threshold = min(element.density for element in path)
-    # Where the densest part lies in a declared article, that is content as a whole, and nothing outside it is.
-    scope = next((element for element in path if element.tag in ("article", "main")), body)
-    (scope if scope.tag == "article" else path[0]).is_content = True
-    pending = [scope]
+    # The densest part may be just a section. The article around it is content as a whole, and nothing outside is.
+    article = next(filter(_is_article, path[:-1]), None)
+    (article or path[0]).is_content = True
+    pending = [article or next((element for element in path if element.tag == "main"), body)]
     while pending:
         parent = pending.pop()
         dense = [] if parent.is_content else [child for child in parent.children if child.density >= threshold]
@@ -220,6 +235,10 @@ def _mark_content(elements: list[Element]) -> None:
             element.is_content |= following.is_content and element.tag in _HEADINGS
 
 
+def _is_article(element: Element) -> bool:
+    return element.tag == "article" or any(child.tag == "h1" for child in element.children)
+
+
 def _container_of(element: Element, outermost: Element) -> Element:
     """The nearest element around a peak that holds blocks, so that one long paragraph does not exclude the rest."""
     while element is not outermost and not (

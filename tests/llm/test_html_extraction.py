@@ -32,6 +32,9 @@ LAYOUTS = {
     "no end tags": f"<ul><li><a href=/>Home<li><a href=/b>More</ul><div>{STORY.replace('</p>', '')}",
     "long comments": f"<div class=post>{STORY}</div><div id=userComments>{REMARKS}</div>",
     "headed comments": f"<div>{STORY}</div><section><h2>6 Comments</h2>{REMARKS}</section>",
+    "nameless comments": f"<ul>{LINKS}</ul><div>{STORY}</div><div>{REMARKS}</div>",
+    "sections": f"<div><h1>{BLOCKS[0]}</h1>{''.join(f'<section><p>{block}</section>' for block in BLOCKS[1:])}</div>",
+    "outweighed wrapper": f"<div class=no-sidebar>{STORY}</div><div class=comments>{REMARKS}</div>",
     "wrapped": f"<form><div class='page with-sidebar'><div>{STORY}</div><div class=sidebar>{prose(4, 70)}</div></div></form>",
     "interrupted": f"<div class=cookie-notice>{prose(5, 90)}</div><div>"
     + STORY.replace("<p>Short", f"<div class=ad>Buy</div><ul>{LINKS}</ul><p hidden>no</p><form>Mail</form><p>Short"),
