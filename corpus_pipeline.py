@@ -14,7 +14,7 @@ from hexgrowth.llm.near_duplicates import drop_near_duplicates
 from hexgrowth.llm.quality import drop_low_quality
 from hexgrowth.llm.queries import encoded_with_digests, read_table
 from hexgrowth.llm.secret_scan import redact_secrets
-from hexgrowth.workspace import materialize
+from hexgrowth.workspace import new_location, temporary_results
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +52,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder."""
+    """Apply all stages to the ``documents`` table of a folder. A stage's working tables go as soon as it ends."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        location = new_location(spark, name)
+        with temporary_results(spark):
+            stage(spark, docs, sf_dir).write.parquet(location)
+        docs = spark.read.parquet(location)
     return docs

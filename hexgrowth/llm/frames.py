@@ -13,8 +13,9 @@ BROADCAST_BYTES = 32 * 2**20
 
 
 def texts_of(documents: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, with an empty text in the place of a null one."""
-    return across_cores(documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text"))
+    """Only ``doc_id`` and ``text``. A null text becomes empty, and bytes that are not UTF-8 become U+FFFD."""
+    text = F.coalesce(F.make_valid_utf8("text"), F.lit(""))
+    return across_cores(documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")))
 
 
 def lookup_table(rows: DataFrame, row_bytes: Column | int = 32) -> DataFrame:

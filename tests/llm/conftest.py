@@ -1,8 +1,5 @@
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -11,8 +8,8 @@ from hexgrowth.llm.pieces import read_tokenizer
 
 
 @pytest.fixture(scope="session")
-def sample_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def sample_folder(releases) -> str:
+    return releases["sample"]
 
 
 @pytest.fixture(scope="session")
