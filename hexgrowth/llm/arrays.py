@@ -24,11 +24,6 @@ class Words(NamedTuple):
     vocabulary: pa.Array
     offsets: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash in the place of each id, which is the same in every batch."""
-        distinct = self.vocabulary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self.ids]
-
 
 def split_words(texts: pa.Array, word_bytes: bytes = NOT_WHITE_SPACE) -> Words:
     """The runs of word bytes in each text, with A to Z in lower case. A null text has none."""
@@ -43,6 +38,11 @@ def split_words(texts: pa.Array, word_bytes: bytes = NOT_WHITE_SPACE) -> Words:
     return Words(words.indices.to_numpy(), words.dictionary, np.searchsorted(starts, offsets))
 
 
+def hashes_of(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, which unlike its id is the same in every batch."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
+
+
 def in_chunks(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 2**21) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``max_bytes`` of a text column, or one longer text whole."""
     for batch in batches:

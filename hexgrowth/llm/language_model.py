@@ -17,12 +17,13 @@ from dataclasses import dataclass, replace
 from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexgrowth.llm.arrays import Words, in_chunks, list_array, offsets_of, split_words
+from hexgrowth.llm.arrays import Words, hashes_of, in_chunks, list_array, offsets_of, split_words
 from hexgrowth.llm.frames import texts_of
 from hexgrowth.llm.maxent import FANOUT, Classes, HashedModel, context_hashes, frequency_classes
 from hexgrowth.workspace import materialize, materialize_measured
@@ -100,8 +101,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         common, classes, weights = shared.value
         scorer = HashedModel(Classes(*classes), weights)
         lifts = np.append(np.log10(1 + common["count"].to_numpy() / SMOOTHING), 0)
-        for batch in in_chunks(batches, "text"):
-            tokens, outcomes, contexts = _examples(batch["text"], common, settings)
+        for batch, tokens, outcomes, contexts in _examples(batches, common, settings):
             gains = np.concatenate([scorer.gains(*part) for part in _in_batches(outcomes, contexts, settings)])
             starts, is_rare = tokens.offsets[:-1], outcomes == len(common)
             rare = tokens.vocabulary.take(tokens.ids[is_rare]).cast(pa.binary())
@@ -163,10 +163,19 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from summed(pending)
 
 
-def _examples(texts: pa.Array, common: pa.Table, settings: Settings) -> tuple[Words, np.ndarray, np.ndarray]:
-    tokens = _tokens(texts)
-    outcomes = pc.index_in(tokens.vocabulary, common["word"].cast(pa.large_binary())).fill_null(len(common))
-    return tokens, outcomes.to_numpy()[tokens.ids], context_hashes(tokens.hashes(), tokens.offsets, settings.features)
+def _examples(batches: Iterator[pa.RecordBatch], common: pa.Table, settings: Settings) -> Iterator[tuple]:
+    """Each chunk of texts with its tokens, their outcomes and their contexts. Rare words are the last outcome."""
+    common_words = common["word"].cast(pa.large_binary()).combine_chunks()
+    common_hashes, places = np.unique(hashes_of(common_words), return_index=True)
+    index = pd.Index(common_hashes)
+    for batch in in_chunks(batches, "text"):
+        tokens = _tokens(batch["text"])
+        hashes = hashes_of(tokens.vocabulary)
+        found = index.get_indexer(hashes)
+        likely = pa.array(places).take(pa.array(found, mask=found < 0))
+        is_common = pc.equal(common_words.take(likely), tokens.vocabulary).fill_null(False)
+        outcomes = pc.if_else(is_common, likely, len(common)).to_numpy()[tokens.ids]
+        yield batch, tokens, outcomes, context_hashes(hashes[tokens.ids], tokens.offsets, settings.features)
 
 
 def _in_batches(outcomes: np.ndarray, contexts: np.ndarray, settings: Settings) -> Iterator[tuple]:
@@ -186,8 +195,7 @@ def _mean_change(model: LanguageModel, texts: DataFrame) -> np.ndarray:
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, classes, weights = shared.value
         copy, n_tokens = HashedModel(Classes(*classes), weights.copy()), 0
-        for batch in in_chunks(batches, "text"):
-            _, outcomes, contexts = _examples(batch["text"], common, settings)
+        for _, _, outcomes, contexts in _examples(batches, common, settings):
             for part in _in_batches(outcomes, contexts, settings):
                 copy.learn(*part, settings.learning_rate)
             n_tokens += len(outcomes)

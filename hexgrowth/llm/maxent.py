@@ -16,8 +16,10 @@ from hexgrowth.llm.arrays import offsets_of, ranges, scramble
 
 FANOUT = 16
 
-# Weights stay within this size, so that no softmax can overflow single precision.
-_MAX_LOGIT = 48.0
+# The weights of a choice add up to this at most, so that no softmax can overflow single precision.
+_MAX_LOGIT = 24.0
+
+_WHOLE_ROW = f"V{4 * FANOUT}"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -81,19 +83,12 @@ class HashedModel:
         _, choices, rows, gradients = self._forward(words, contexts)
         gradients *= (-1 / np.einsum("ij->i", gradients))[:, None]
         gradients[np.arange(len(choices)), choices % FANOUT] += 1
-        is_used = np.zeros(len(self._rows), bool)
-        is_used[rows] = True
-        used = np.flatnonzero(is_used)
-        slot = np.empty(len(self._rows), np.intp)
-        slot[used] = np.arange(len(used))
-        summed, by_outcome = np.zeros((FANOUT, len(used)), np.float32), np.ascontiguousarray(gradients.T)
-        for slots in slot[rows]:
-            for outcome in range(FANOUT):
-                np.add.at(summed[outcome], slots, by_outcome[outcome])
-        self._squared_gradients[used] += np.einsum("ij,ij->j", summed, summed)
-        summed *= rate / np.sqrt(self._squared_gradients[used])
-        limit = _MAX_LOGIT / len(self.weights) / 2
-        self._rows[used] = np.clip(self._rows.take(used, axis=0) + summed.T, -limit, limit)
+        used, summed = _sums_by_row(rows, gradients, len(self._rows))
+        self._squared_gradients[used] += np.einsum("ij,ij->i", summed, summed)
+        summed *= (rate / np.sqrt(self._squared_gradients[used]))[:, None]
+        summed += self._rows.take(used, axis=0)
+        limit = _MAX_LOGIT / len(self.weights)
+        self._rows.view(_WHOLE_ROW).put(used, summed.clip(-limit, limit, out=summed).view(_WHOLE_ROW))
 
     def _forward(self, words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
         """For every choice on the tokens' paths: its token, itself, its rows of weights and its outcomes' odds."""
@@ -108,3 +103,19 @@ class HashedModel:
         for feature_rows in rows:
             logits += self._rows.take(feature_rows, axis=0)
         return tokens, choices, rows, np.exp(logits, out=logits)
+
+
+def _sums_by_row(rows: np.ndarray, gradients: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and the sum of the gradients of the choices that use each."""
+    is_used = np.zeros(n_rows, bool)
+    is_used[rows] = True
+    used = np.flatnonzero(is_used)
+    slot = np.empty(n_rows, np.intp)
+    slot[used] = np.arange(len(used))
+    # numpy scatters quickly along one axis only. Viewed as complex numbers, the outcomes go two at a time.
+    pairs = gradients.view(np.complex64)
+    summed = np.zeros((len(used), FANOUT // 2), np.complex64)
+    for slots in slot[rows]:
+        for pair in range(FANOUT // 2):
+            np.add.at(summed[:, pair], slots, pairs[:, pair])
+    return used, summed.view(np.float32)

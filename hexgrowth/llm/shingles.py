@@ -9,7 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from hexgrowth.llm.arrays import in_chunks, list_array, offsets_of, scramble, split_words
+from hexgrowth.llm.arrays import hashes_of, in_chunks, list_array, offsets_of, scramble, split_words
 
 _SETS = "n_shingles long, fingerprint binary, shingles array<long>"
 
@@ -41,7 +41,7 @@ def _sorted_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     words = split_words(texts)
     lengths = np.diff(words.offsets)
     # Padding after each text completes the single shingle of a short one.
-    padded = np.insert(words.hashes(), np.repeat(words.offsets[1:], width), 0)
+    padded = np.insert(hashes_of(words.vocabulary)[words.ids], np.repeat(words.offsets[1:], width), 0)
     hashes = np.zeros(len(padded) - width + 1, np.uint64)
     for ahead in range(width):
         hashes = scramble(hashes + padded[ahead : ahead + len(hashes)])
