@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,11 +60,8 @@ def region_outlines(cells: DataFrame, levels: Sequence[Level] = STANDARD) -> Dat
     )
     regions = labels.where("layer >= 0").selectExpr("layer AS level", "i AS cell_i", "j AS cell_j", "root_i", "root_j")
 
-    def vertex(i: str, j: str) -> tuple[Column, Column]:
-        return ORIGIN_X + of_level(levels, "q") * F.col(i), ORIGIN_Y + of_level(levels, "h") * F.col(j)
-
-    def vertex_text(i: str, j: str) -> Column:
-        return F.concat_ws(" ", *vertex(i, j))
+    def vertex(i: Column, j: Column) -> tuple[Column, Column]:
+        return ORIGIN_X + of_level(levels, "q") * i, ORIGIN_Y + of_level(levels, "h") * j
 
     rings = (
         boundary.join(starts, ["level", "i", "j"])
@@ -73,11 +71,14 @@ def region_outlines(cells: DataFrame, levels: Sequence[Level] = STANDARD) -> Dat
             F.first("cell_j").alias("cell_j"),
             F.count("*").alias("edges"),
             F.expr("sum(bigint(to_i - i) * (j + to_j)) DIV 2").alias("clockwise_area"),
-            F.collect_list(F.array(vertex_text("i", "j"), vertex_text("to_i", "to_j"))).alias("steps"),
+            F.flatten(F.collect_list(F.array("i", "j", "to_i", "to_j"))).alias("steps"),
         )
     )
-    start_x, start_y = vertex("start_i", "start_j")
-    return rings.join(regions, ["level", "cell_i", "cell_j"]).select(
+    start_x, start_y = vertex(F.col("start_i"), F.col("start_j"))
+    steps, walked = F.col("steps"), F.pandas_udf(_walk_rings, "array<int>")("steps")
+    ring = F.transform("walked", lambda place: F.concat_ws(" ", *vertex(steps[place], steps[place + 1])))
+    rings = rings.join(regions, ["level", "cell_i", "cell_j"]).withColumn("walked", walked)
+    return rings.select(
         "level",
         *(value.alias(name) for name, value in _region_name(levels).items()),
         start_x.alias("start_x"),
@@ -85,7 +86,7 @@ def region_outlines(cells: DataFrame, levels: Sequence[Level] = STANDARD) -> Dat
         (F.col("clockwise_area") < 0).alias("is_hole"),
         "edges",
         (F.abs("clockwise_area") * of_level(levels, "q") * of_level(levels, "h")).alias("area_m2"),
-        F.pandas_udf(_walk_rings, "string")(vertex_text("start_i", "start_j"), "steps").alias("ring"),
+        F.array_join(ring, ",").alias("ring"),
     )
 
 
@@ -151,11 +152,15 @@ def _boundary_edges(cells: DataFrame) -> DataFrame:
     return edges.join(occupied, occupied.columns, "left_anti").drop("beyond_i", "beyond_j")
 
 
-def _walk_rings(starts: pd.Series, steps: pd.Series) -> pd.Series:
-    def walk(start: str, edges: Sequence[Sequence[str]]) -> str:
-        following, path = dict(map(tuple, edges)), [start]
-        for _ in edges:
+def _walk_rings(rings: pd.Series) -> pd.Series:
+    """For edges of four numbers each, the places of their first vertices from the smallest round to itself."""
+
+    def walk(steps: np.ndarray) -> list[int]:
+        vertices = ((steps[::2].astype(np.int64) << 32) + steps[1::2]).reshape(-1, 2)
+        by_start, by_end = np.argsort(vertices, axis=0).T
+        following, path = by_start[np.argsort(by_end)], [by_start[0]]
+        for _ in following:
             path.append(following[path[-1]])
-        return ",".join(path)
+        return [4 * edge for edge in path]
 
-    return pd.Series(map(walk, starts, steps), dtype=object)
+    return pd.Series(map(walk, rings), dtype=object)

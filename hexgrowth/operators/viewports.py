@@ -175,7 +175,7 @@ def join_block_cells(view_blocks: DataFrame, cells: DataFrame, also_on: Sequence
     salts = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
     copied = cells.join(hot, key, "left").select(*cells.columns, salts.alias("_salt"))
     dealt_out = salted.repartition(task_count(cells.sparkSession), *key, "_salt")
-    near = dealt_out.join(copied.hint("shuffle_hash"), [*key, "_salt"]).where(bounds_meet_box())
+    near = dealt_out.join(copied, [*key, "_salt"]).where(bounds_meet_box())
     tested = with_settled_columns(near, {"_is_spanned": box_spans_cell()})
     return tested.where(F.col("_is_spanned") | edges_meet_box()).drop("_block", "_salt", "_is_spanned")
 

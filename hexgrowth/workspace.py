@@ -74,5 +74,9 @@ def task_count(spark: SparkSession) -> int:
 
 def across_cores(source: DataFrame) -> DataFrame:
     """Deal out a source that is too small to be split over all cores. A larger one is not shuffled."""
-    cores = source.sparkSession.sparkContext.defaultParallelism
-    return source.repartition(cores) if 2 * source.rdd.getNumPartitions() <= cores else source
+    spark = source.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+    scan = source._jdf.queryExecution().optimizedPlan().collectLeaves()
+    is_small = scan.size() == 1 and 2 * scan.head().stats().sizeInBytes() <= cores * smallest_split
+    return source.repartition(cores) if is_small else source

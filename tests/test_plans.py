@@ -100,7 +100,7 @@ def test_views_meet_cells_in_generated_code_and_a_hot_block_in_several_tasks(ses
         "id", "0 AS level", "144.9592D AS west", "-37.811D AS south", "west + id / 1e9 AS east", "south AS north"
     )
     shown = cells_in_views(views, growth.read())
-    assert re.search(r"\*\(\d+\) ShuffledHashJoin \[level#\d+, _block", plan_of(shown))
+    assert re.search(r"\*\(\d+\) SortMergeJoin \[level#\d+, _block", plan_of(shown))
     assert not re.search(r"- Exchange.*\n.*- Exchange", plan_of(shown))
     tasks = shown.groupBy(F.spark_partition_id()).count().collect()
     assert sum(task["count"] for task in tasks) == 4000 > 3 * max(task["count"] for task in tasks)
