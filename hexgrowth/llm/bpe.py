@@ -100,16 +100,19 @@ class PrefixEncoder:
         self._suffixes.make_automaton()
         self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
 
-    def encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
-        for piece in pieces:
-            ids = []
-            for part in self._split_at_special(piece):
-                if part in self._special:
-                    ids.append(self._special[part])
-                else:
-                    for word, _ in self._split_words(part):
-                        ids += self._encode_word(word)
-            yield struct.pack(f"<{len(ids)}I", *ids)
+    def encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        texts = pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        return pa.array([self._encode_piece(text) for text in texts], pa.large_binary())
+
+    def _encode_piece(self, piece: str) -> bytes:
+        ids = []
+        for part in self._split_at_special(piece):
+            if part in self._special:
+                ids.append(self._special[part])
+            else:
+                for word, _ in self._split_words(part):
+                    ids += self._encode_word(word)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _encode_word(self, word: str) -> list[int]:
         last, compatible = [None] * len(word), self._compatible

@@ -4,23 +4,25 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from hexgrowth.llm.arrays import WHITE_SPACE, binary_array, flat_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# Turns pieces of text into their ids, packed as little-endian unsigned 32-bit integers.
-EncodePieces = Callable[[list[str]], Iterable[bytes]]
+# Turns a binary column of UTF-8 pieces into one of their ids, packed as little-endian unsigned 32-bit integers.
+EncodePieces = Callable[[pa.Array], pa.Array]
 
+_PUNCTUATION = ".,"
 _REMEMBERED_PIECES = 600_000
 _LONGEST_REMEMBERED = 32
-_PIECES_AT_ONCE = 4096
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -37,7 +39,7 @@ def read_tokenizer(path: str | None = None) -> str:
         model.get("type", "BPE") != "BPE",
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
         *(token[option] for token in added for option in ("lstrip", "rstrip", "single_word")),
-        *(character.isspace() for token in added for character in token["content"]),
+        *(mark.isspace() or mark in _PUNCTUATION for token in added for mark in token["content"]),
     ]
     if any(unsupported):
         raise ValueError("only a plain byte-level BPE tokenizer is supported")
@@ -45,7 +47,7 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 class PieceEncoder:
-    """Cuts texts where white space begins, and remembers the ids of a bounded number of the pieces."""
+    """Cuts texts where words end, and remembers the ids of a bounded number of the pieces."""
 
     def __init__(self, encode_pieces: EncodePieces):
         self._encode_pieces = encode_pieces
@@ -54,24 +56,24 @@ class PieceEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's."""
         data, offsets = flat_bytes(texts)
-        cuts = _cuts(data, offsets)
+        is_cut = sure_borders(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
         pieces = binary_array(data, cuts).dictionary_encode()
         packed, ends = flat_bytes(self._packed_ids(pieces.dictionary).take(pieces.indices))
         return packed.view("<u4"), ends[np.searchsorted(cuts, offsets)] // 4
 
     def _packed_ids(self, distinct: pa.Array) -> pa.Array:
         if len(self._known) > _REMEMBERED_PIECES:
-            self._known.clear()
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(missing), _PIECES_AT_ONCE):
-            places = missing[first : first + _PIECES_AT_ONCE]
-            for place, ids in zip(places, self._encode_pieces([pieces[i].decode("utf-8", "replace") for i in places])):
-                packed[place] = ids
-                if len(pieces[place]) <= _LONGEST_REMEMBERED:
-                    self._known[pieces[place]] = ids
-        return pa.array(packed, pa.large_binary())
+            # Common words turn up early, so the older half is the one to keep.
+            self._known = dict(islice(self._known.items(), _REMEMBERED_PIECES // 2))
+        pieces = distinct.to_numpy(zero_copy_only=False)
+        packed = pa.array(list(map(self._known.get, pieces)), pa.large_binary())
+        is_new = packed.is_null()
+        packed = pc.replace_with_mask(packed, is_new, self._encode_pieces(distinct.filter(is_new)))
+        worth_keeping = np.flatnonzero(pc.and_(is_new, pc.less_equal(pc.binary_length(distinct), _LONGEST_REMEMBERED)))
+        self._known.update(zip(pieces[worth_keeping], packed.take(worth_keeping).to_numpy(zero_copy_only=False)))
+        return packed
 
 
 def encoder_per_worker(spark: SparkSession, definition: str, build: Callable[[str], EncodePieces]):
@@ -89,8 +91,11 @@ def encoder_per_worker(spark: SparkSession, definition: str, build: Callable[[st
     return own_encoder
 
 
-def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The ends of texts, and all ASCII white space that follows what is certainly not white space."""
+def sure_borders(data: np.ndarray) -> np.ndarray:
+    """A mask of offsets that no token spans.
+
+    They are where ASCII white space follows what is certainly not white space, and punctuation an ASCII letter.
+    """
     ends_space = np.zeros((256, 256), bool)
     ends_space[:, list(WHITE_SPACE)] = True
     # The white space of Unicode beyond ASCII, recognised by its last two bytes.
@@ -99,5 +104,7 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     spaces = np.flatnonzero((data == 32) | ((data >= 9) & (data <= 13)))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces] = ~ends_space[data.take(spaces - 2, mode="clip"), data.take(spaces - 1, mode="clip")]
-    is_cut[offsets] = True
-    return np.flatnonzero(is_cut)
+    marks = np.concatenate([np.flatnonzero(data == ord(mark)) for mark in _PUNCTUATION])
+    before = data.take(marks - 1, mode="clip") | 0x20
+    is_cut[marks] = (before >= ord("a")) & (before <= ord("z"))
+    return is_cut

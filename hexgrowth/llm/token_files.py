@@ -12,7 +12,6 @@ of those before it, so no task waits for another and no ids are shuffled.
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Iterator
 from contextlib import ExitStack
 from itertools import chain
@@ -24,15 +23,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hexgrowth.llm.arrays import binary_array, bounded_runs, in_chunks
+from hexgrowth.llm.arrays import binary_array, bounded_runs, flat_bytes, in_chunks, offsets_of
 from hexgrowth.llm.frames import texts_of
-from hexgrowth.llm.pieces import EncodePieces, encoder_per_worker, read_tokenizer
+from hexgrowth.llm.pieces import EncodePieces, encoder_per_worker, read_tokenizer, sure_borders
 from hexgrowth.llm.storage import commit_manifest, create_file, new_file_stem, open_file, qualified, read_manifest
 from hexgrowth.workspace import task_count
 
 _MANIFEST = "shard long, stem string, id_bytes long, n_documents long, n_tokens long"
 _SUFFIXES = ("tokens", "offsets", "doc_ids")
 _IDS_AT_ONCE = 2**20
+_PIECES_AT_ONCE = 256
 
 
 def write_token_files(documents: DataFrame, folder: str, end_id: int, tokenizer_path: str | None = None) -> None:
@@ -46,7 +46,7 @@ def write_token_files(documents: DataFrame, folder: str, end_id: int, tokenizer_
     spark, definition = documents.sparkSession, read_tokenizer(tokenizer_path)
     folder = qualified(spark, folder)
     id_bytes = 2 if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 2**16 else 4
-    encoder = encoder_per_worker(spark, definition, _library_encoder)
+    encoder = encoder_per_worker(spark, definition, library_encoder)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = in_chunks(batches, "text")
@@ -112,15 +112,25 @@ def _documents_in(stem: str, id_bytes: int, base: int) -> Iterator[pa.RecordBatc
             )
 
 
-def _library_encoder(definition: str) -> EncodePieces:
+def library_encoder(definition: str) -> EncodePieces:
+    """Encodes pieces with the tokenizers library, and tells their ids apart by the bytes that each id covers."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-
-    def encode_pieces(pieces: list[str]) -> Iterator[bytes]:
-        # One at a time, as the library's batch calls would start a thread for every core in every task.
-        for piece in pieces:
-            ids = tokenizer.encode(piece, add_special_tokens=False).ids
-            yield struct.pack(f"<{len(ids)}I", *ids)
+    token_bytes = np.zeros(max(tokenizer.get_vocab().values()) + 1, np.int64)
+    for token, number in tokenizer.get_vocab().items():
+        token_bytes[number] = len(token)
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        token_bytes[number] = len(token.content.encode())
+
+    def encode_pieces(pieces: pa.Array) -> pa.Array:
+        """A call costs as much as a word, so pieces go in as one text wherever no token can span their border."""
+        data, offsets = flat_bytes(pieces)
+        is_break = ~sure_borders(data)[offsets]
+        is_break[::_PIECES_AT_ONCE] = True
+        texts = binary_array(data, offsets[is_break]).cast(pa.large_string()).to_pylist()
+        encoded = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
+        ids = np.fromiter(chain.from_iterable(encoded), "<u4")
+        return binary_array(ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets))
 
     return encode_pieces

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from hexgrowth.llm.bpe import PrefixEncoder, decode_documents, encode_documents
 from hexgrowth.llm.pieces import PieceEncoder, read_tokenizer
 from hexgrowth.llm.queries import stored_tokens, token_round_trip
-from hexgrowth.llm.token_files import read_token_files, token_shards, write_token_files
+from hexgrowth.llm.token_files import library_encoder, read_token_files, token_shards, write_token_files
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, in_any_order, with_clashing_columns
 
 TRICKY = st.sampled_from([*" \n\t\r'sa1.é  　\u0085 \x1f", "  ", "'ll", "<|endoftext|>", "aaaa", "===="])
@@ -34,9 +34,9 @@ def ids_of(tokenizer):
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-@pytest.fixture(scope="module")
-def encoder() -> PieceEncoder:
-    return PieceEncoder(PrefixEncoder(read_tokenizer()).encode_pieces)
+@pytest.fixture(scope="module", params=[lambda definition: PrefixEncoder(definition).encode_pieces, library_encoder])
+def encoder(request) -> PieceEncoder:
+    return PieceEncoder(request.param(read_tokenizer()))
 
 
 @settings(max_examples=500, deadline=None)
@@ -56,7 +56,8 @@ def test_random_merges_with_ties_and_unreachable_tokens(seed):
     model = {"type": "BPE", "vocab": {token: n for n, token in enumerate(tokens)}, "merges": merges}
     definition = json.dumps({"added_tokens": [], "model": model})
     words, library = ["".join(letters) for letters in product("ab", repeat=9)], Tokenizer.from_str(definition)
-    assert list(PrefixEncoder(definition).encode_pieces(words)) == [packed(library.encode(word).ids) for word in words]
+    encoded = PrefixEncoder(definition).encode_pieces(pa.array(words))
+    assert encoded.to_pylist() == [packed(library.encode(word).ids) for word in words]
 
 
 def test_odd_rows_survive_the_round_trip(spark, ids_of):
@@ -104,7 +105,8 @@ def test_token_files_can_be_mapped_without_this_library(spark, tmp_path, ids_of,
 
 def test_token_files_of_repeated_rows_and_of_no_rows(spark, tmp_path):
     write_token_files(documents(spark, ["a", "a", "b"], [1, 1, 0]), f"{tmp_path}/repeats", 2)
-    assert [row[:3] for row in in_any_order(read_token_files(spark, f"{tmp_path}/repeats"))] == [(0, 0, 2), (1, 2, 2), (1, 4, 2)]
+    stored = in_any_order(read_token_files(spark, f"{tmp_path}/repeats"))
+    assert [row[:3] for row in stored] == [(0, 0, 2), (1, 2, 2), (1, 4, 2)]
     write_token_files(documents(spark, []), f"{tmp_path}/none", 2)
     assert read_token_files(spark, f"{tmp_path}/none").collect() == []
 
