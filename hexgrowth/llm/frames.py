@@ -49,4 +49,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         stride = F.pow(2, power).cast("int")
         return F.transform(totals, lambda own, i: F.when(i >= stride, combine(totals[i - stride], own)).otherwise(own))
 
-    return let(values, lambda items: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(items) + 1))), items, sweep))
+    def swept(items: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(items) + 1))), items, sweep)
+
+    return let(values, swept)

@@ -17,7 +17,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
-        (script|style|title|textarea|iframe|noembed|noframes)(?=[\s/>])({_ATTRIBUTES})>?(.*?)(?:</\1(?![^\s/>])[^>]*+>?|\Z)
+        (script|style|title|textarea|iframe|noembed|noframes)(?=[\s/>])({_ATTRIBUTES})>?
+            (.*?)(?:</\1(?![^\s/>])[^>]*+>?|\Z)
       | (/?[a-z][^\s/>]*+)({_ATTRIBUTES})>?
       | !--(?:-?>|.*?(?:--!?>|\Z))
       | [!?/][^>]*+>?

@@ -144,7 +144,8 @@ def _with_hidden_links(labels: DataFrame, postings: DataFrame, sets: DataFrame,
     """Merge the components that are linked by two members of a list, neither of which is its centre."""
     members = postings.select("value", "doc_id").join(labels, "doc_id")
     mixed = members.groupBy("value").agg(F.expr("count(*) > 2 AND min(root) < max(root) AS mixed")).where("mixed")
-    unsettled, counted = materialize_measured(spread_join(members, mixed, ["value"]).select("doc_id", "root").distinct())
+    in_mixed_lists = spread_join(members, mixed, ["value"])
+    unsettled, counted = materialize_measured(in_mixed_lists.select("doc_id", "root").distinct())
     if not counted["rows"]:
         return labels
     sets = sets.join(lookup_table(unsettled.select("doc_id")), "doc_id", "left_semi")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hexgrowth.llm.frames import let, lookup_table, running
 from hexgrowth.llm.trigrams import bit_of, block_of, search_index, trigram_index, trigram_query, trigrams_in
+from hexgrowth.operators.relational import named
 from hexgrowth.workspace import across_cores
 
 
@@ -30,9 +31,12 @@ class Rule(NamedTuple):
     min_length: int = 1
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY"
+
 # Values assigned to telling names, cloud access key ids and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -40,7 +44,7 @@ BASE_RULES = (
 # The base rules and the publicly documented shapes of common credentials.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN {_KEY_LABEL}-----[A-Za-z0-9+/=\s]+-----END {_KEY_LABEL}-----"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     Rule("bearer", r"(?i)bearer ([A-Za-z0-9+/_.~=-]{24,})", 1),
     Rule("url_password", r"://[^\s:/@]+:([^\s/@]+)(?=@)", 1),
@@ -104,8 +108,8 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
     steps = F.zip_with(F.split(text, rule.pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
 
     def span(end: Column, secret: Column) -> Column:
-        start = end - F.length(secret)
-        return F.struct(start.alias("start"), F.lit(number).alias("rule"), end.alias("end"), F.lit(rule.kind).alias("kind"))
+        fields = {"start": end - F.length(secret), "rule": F.lit(number), "end": end, "kind": F.lit(rule.kind)}
+        return F.struct(*named(fields))
 
     spans = F.zip_with(running(steps, lambda a, b: a + b), secrets, span)
     return F.filter(spans, lambda found: found["end"] - found["start"] >= rule.min_length)

@@ -71,7 +71,8 @@ def trigram_index(documents: DataFrame, only: Collection[str] | None = None) ->
 def search_index(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
     """Each ``block`` in which some query is met, with one bitmap of ``candidates`` per query."""
     postings = index.where(F.col("trigram").isin(sorted(trigrams_in(queries))))
-    blocks = postings.groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("trigram", "members"))).alias("of"))
+    by_trigram = F.map_from_entries(F.collect_list(F.struct("trigram", "members")))
+    blocks = postings.groupBy("block").agg(by_trigram.alias("of"))
     searched = blocks.select("block", F.array(*(_bitmap(query, F.col("of")) for query in queries)).alias("candidates"))
     return searched.where(F.exists("candidates", lambda members: members != 0))
 

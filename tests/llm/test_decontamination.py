@@ -62,13 +62,15 @@ def test_matches_are_longest_and_located_and_never_span_texts(spark):
     item = prose(1, 40).split()
     parts = [["x", *item[5:30], "y", *item[:10], "z", *item[:9]], item[:7], item[7:14]]
     found = find_contamination(documents(spark, map(" ".join, parts)), frame(spark, ITEMS, [(7, " ".join(item))]))
-    assert by_id(found, "longest_match", "matches") == {0: (25, [(1, 25, "7", 5), (27, 10, "7", 0)]), 1: (0, []), 2: (0, [])}
+    matches = [(1, 25, "7", 5), (27, 10, "7", 0)]
+    assert by_id(found, "longest_match", "matches") == {0: (25, matches), 1: (0, []), 2: (0, [])}
 
 
 def test_filtering_odd_rows_and_empty_tables(spark):
     rows = with_clashing_columns(documents(spark, ["a leak", "clean", "clean", "leak", None], [1, 1, 1, None, None]))
     benchmark = with_clashing_columns(frame(spark, ITEMS, [(1, "leak")]))
-    assert in_any_order(drop_contaminated(rows, benchmark)) == in_any_order(rows.where("text IS NULL OR text = 'clean'"))
+    clean = rows.where("text IS NULL OR text = 'clean'")
+    assert in_any_order(drop_contaminated(rows, benchmark)) == in_any_order(clean)
     assert drop_contaminated(rows, benchmark.limit(0)).count() == 5
     assert drop_contaminated(rows.limit(0), benchmark).collect() == []
 

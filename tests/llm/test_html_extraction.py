@@ -21,10 +21,12 @@ PARAGRAPHS = "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 STORY = f"<h1>{BLOCKS[0]}</h1>{PARAGRAPHS}"
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8))
 REMARKS = "".join(f"<div><b>Reader {n}</b><p>{prose(n, 150)}</p></div>" for n in range(10, 16))
+SCRAPS = '< > </ <p <div> </div> <a href=x> <li> <td> <h1> <!-- --> <script> " = & &# é x'.split()
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{STORY}</article></main><footer>x",
-    "nameless": f"<div><ul>{LINKS}</ul></div><div><div>{STORY}</div><div><h3>More</h3>{LINKS}</div></div><div>© Us</div>",
+    "nameless": f"<div><ul>{LINKS}</ul></div><div><div>{STORY}</div><div><h3>More</h3>{LINKS}</div></div>"
+    "<div>© Us</div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td><a href=/a>About</a> | Terms</table>",
     "title apart": f"<ul>{LINKS}</ul><div><h1>{BLOCKS[0]}</h1><div>{PARAGRAPHS}</div></div>",
     "divisions": f"<ul>{LINKS}</ul><div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div>",
@@ -35,11 +37,14 @@ LAYOUTS = {
     "nameless comments": f"<ul>{LINKS}</ul><div>{STORY}</div><div>{REMARKS}</div>",
     "sections": f"<div><h1>{BLOCKS[0]}</h1>{''.join(f'<section><p>{block}</section>' for block in BLOCKS[1:])}</div>",
     "outweighed wrapper": f"<div class=no-sidebar>{STORY}</div><div class=comments>{REMARKS}</div>",
-    "wrapped": f"<form><div class='page with-sidebar'><div>{STORY}</div><div class=sidebar>{prose(4, 70)}</div></div></form>",
+    "wrapped": f"<form><div class='page with-sidebar'><div>{STORY}</div>"
+    f"<div class=sidebar>{prose(4, 70)}</div></div></form>",
     "interrupted": f"<div class=cookie-notice>{prose(5, 90)}</div><div>"
     + STORY.replace("<p>Short", f"<div class=ad>Buy</div><ul>{LINKS}</ul><p hidden>no</p><form>Mail</form><p>Short"),
-    "in two parts": f"<ul>{LINKS}</ul><div>" + STORY.replace(f"<p>{BLOCKS[4]}", f"</div><ul>{LINKS}</ul><div><p>{BLOCKS[4]}"),
-    "scripts": f"<title>T</title><script>let s='</p><p>no'</script><!-- <p>no</p> --><div>{STORY}<style>p{{}}</style></div>",
+    "in two parts": f"<ul>{LINKS}</ul><div>"
+    + STORY.replace(f"<p>{BLOCKS[4]}", f"</div><ul>{LINKS}</ul><div><p>{BLOCKS[4]}"),
+    "scripts": f"<title>T</title><script>let s='</p><p>no'</script><!-- <p>no</p> -->"
+    f"<div>{STORY}<style>p{{}}</style></div>",
 }
 
 
@@ -49,7 +54,8 @@ def test_only_the_article_is_kept(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    page = '<P title="a>b">  Fish &amp;\n chips&nbsp;&#x1F600; <a href=x>in</a>side 1 < 2 &lt;b&gt;<ul><li>One<li>Two</ul>'
+    page = '<P title="a>b">  Fish &amp;\n chips&nbsp;&#x1F600; <a href=x>in</a>side'
+    page += " 1 < 2 &lt;b&gt;<ul><li>One<li>Two</ul>"
     assert main_text(page) == "Fish & chips 😀 inside 1 < 2 <b>\nOne\nTwo"
 
 
@@ -59,7 +65,7 @@ def test_links_and_tags_lower_the_density():
     assert composite_density(500, 5, 500, 5, 0.2) == 0
 
 
-@given(st.lists(st.sampled_from("< > </ <p <div> </div> <a href=x> <li> <td> <!-- --> <script> \" = & &# é x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_blocks(parts):
     text = main_text("".join(parts))
     assert not text or all(block and block == block.strip() for block in text.split("\n"))

@@ -67,9 +67,8 @@ def test_word_order_is_learned_also_across_a_skipped_word(spark, distance):
     lists = [*(patterned() for _ in range(1500)), held_out, rng.sample(held_out, len(held_out))]
     texts = [" ".join(map(str, words)) for words in lists]
     model = train_model(documents(spark, texts[:-2]), SMALL)
-    (base, ordered), (same_base, shuffled) = (
-        row[1:] for row in sorted(score_documents(documents(spark, texts[-2:]), model).select("doc_id", "base_score", "score").collect())
-    )
+    scores = by_id(score_documents(documents(spark, texts[-2:]), model), "base_score", "score")
+    (base, ordered), (same_base, shuffled) = scores[0], scores[1]
     assert shuffled < same_base == pytest.approx(base) and ordered > base / 2
 
 
@@ -82,7 +81,8 @@ def test_no_training_rows_and_no_rows_to_score(spark):
 def test_the_sample_is_predicted_better_than_by_its_counts(spark, sample_folder, sample_texts):
     training = [text for n, text in sample_texts.items() if zlib.crc32(str(n).encode()) % 5 != 1]
     rows = model_scores(spark, sample_folder).collect()
-    assert {row.doc_id: (row.n_tokens, row.n_known, row.base_score) for row in rows} == unigram_scores(training, sample_texts)
+    counted = {row.doc_id: (row.n_tokens, row.n_known, row.base_score) for row in rows}
+    assert counted == unigram_scores(training, sample_texts)
     assert {row.train_tokens for row in rows} == {sum(row.n_tokens for row in rows if not row.held_out)}
     gains = [row.score > row.base_score for row in rows if row.held_out]
     assert len(gains) == len(rows) - len(training) and sum(gains) > 0.9 * len(gains)

@@ -52,7 +52,7 @@ def test_links_at_the_threshold_in_chains_and_among_shared_passages(spark):
 
 def test_large_groups_and_common_passages_cost_pairs_in_proportion(spark, monkeypatch):
     verified, verify = [], near_duplicates._verified
-    monkeypatch.setattr(near_duplicates, "_verified", lambda *given: verified.append(given[0].count()) or verify(*given))
+    monkeypatch.setattr(near_duplicates, "_verified", lambda *args: verified.append(args[0].count()) or verify(*args))
     rng, original, passage = random.Random(4), prose(1, 200), prose(2, 100)
     texts = [edited(rng, original, 1) for _ in range(3000)] + [prose(3, 50)] * 3000
     texts += [f"{passage} {prose(10 + n, 25)}" for n in range(3000)]

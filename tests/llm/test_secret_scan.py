@@ -18,6 +18,7 @@ from tests.test_plans import plan_of
 
 HEX = "0123456789abcdef01234567"
 PLAINLY_STATED = (BASE_RULES[0], Rule("access", "AKIA[A-Z0-9]+", 0, 20), Rule("hex", "[0-9a-f]+", 0, 24), *RULES[3:])
+ATOMS = r"a B cd (ab|c) (abc|de+f) [ab] [^a] . e? f* (gh)+ (ab){2} é \d x{0,2}".split()
 FRAGMENTS = [
     *"token TOKEN Passwd apiKey api_key ſecret toKen = : \" ' 😀 é abc abcdef AKIA ﻿".split(),
     *(" ", "  ", "\n", "token: ", "secret=", HEX, HEX[1:], "AKIA" + "Z" * 15, "Bearer ", "https://me:pw@host "),
@@ -63,7 +64,7 @@ def test_queries_name_the_mandatory_trigrams():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from(r"a B cd (ab|c) (abc|de+f) [ab] [^a] . e? f* (gh)+ (ab){2} é \d x{0,2}".split())), st.data())
+@given(st.lists(st.sampled_from(ATOMS)), st.data())
 def test_every_match_meets_its_query(atoms, data):
     pattern = "".join(atoms)
     query = trigram_query(pattern)

@@ -44,8 +44,9 @@ def test_verdicts_equal_a_replay_of_the_log(spark, period_days):
     rng = random.Random(period_days)
     hosts = ["org", "a.org", "x.a.org", "aa.org", "y.x.a.org", "b.net"]
     places = [host + path for host in hosts for path in ("", "/p", "/p/q", "/pq")]
+    ends = [None] * 120 + list(range(120))
     log = [
-        entry(rng.choice(places), rng.choice(ACTIONS), 5 * rng.randrange(20), rng.choice([None, rng.randrange(120)]), name)
+        entry(rng.choice(places), rng.choice(ACTIONS), 5 * rng.randrange(20), rng.choice(ends), name)
         for name in "AB" * 80
     ]
     captures = [(n, rng.choice(places) + rng.choice(["", "/r"]), day(rng.randrange(-5, 130))) for n in range(1500)]
@@ -60,8 +61,8 @@ def test_an_entry_ends_when_it_is_removed_replaced_or_expires(spark):
     log = [entry("a.org", "block", 0), entry("A.org/", "remove", 100), entry("a.org", "allow", 200, 201)]
     log += [entry("a.org", "block", 300), entry("a.org", "remove", 300), entry("a.org", "unheard of", 301)]
     log += [entry(None, "block", 0), entry("/path", "block", 0), entry("b.org", None, 0), entry("b.org", "block", None)]
-    found = validity_intervals(frame(spark, ENTRIES, log)).select("action", "valid_from", "valid_to").toArrow().to_pylist()
-    assert sorted(tuple(row.values()) for row in found) == [
+    found = validity_intervals(frame(spark, ENTRIES, log)).select("action", "valid_from", "valid_to")
+    assert sorted(tuple(row.values()) for row in found.toArrow().to_pylist()) == [
         ("allow", day(200), day(201)),
         ("block", day(0), day(100)),
         ("block", day(300), None),

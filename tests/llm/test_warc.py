@@ -13,7 +13,8 @@ from hexgrowth.llm.warc import RECORDS, digest, list_files, parse_fields, read_w
 from hexgrowth.llm.warc_derivatives import build_derivatives
 from tests.llm.made_up import in_any_order, with_clashing_columns
 
-PAGE = '<title>Caf&eacute;</title><meta name=a content="b"><p>Café <a href="/x?a=1&copy=2&amp;b">the  <b>link</b></a><p>End'
+HEAD = '<title>Caf&eacute;</title><meta name=a content="b">'
+PAGE = f'{HEAD}<p>Café <a href="/x?a=1&copy=2&amp;b">the  <b>link</b></a><p>End'
 TEXT = "Café the link\nEnd"
 HTML = "Content-Type: text/html"
 
@@ -38,10 +39,12 @@ def test_derivatives_are_linked_and_keep_headers_and_digests(spark):
     facts = json.loads(block)
     assert text.decode() == TEXT and derived(spark, [source, source]) == records
     assert metadata["WARC-Concurrent-To"] == conversion["WARC-Record-ID"] != metadata["WARC-Record-ID"]
-    assert (conversion["WARC-Target-URI"], conversion["WARC-Date"]) == ("https://example.org/é", "2024-01-01T00:00:00Z")
+    assert conversion["WARC-Target-URI"] == "https://example.org/é"
+    assert conversion["WARC-Date"] == "2024-01-01T00:00:00Z"
     assert "\n".join(map(": ".join, facts["warc_headers"])) == source[0]
     assert facts["http_headers"][1:] == [["Set-Cookie", "a"], ["Set-Cookie", "b, c"]]
-    assert (facts["block_digest"], facts["block_digest_ok"], facts["payload_digest_ok"]) == (digest(source[1]), None, True)
+    assert facts["block_digest"] == digest(source[1])
+    assert (facts["block_digest_ok"], facts["payload_digest_ok"]) == (None, True)
     assert (facts["status"], facts["title"], facts["metas"]) == (200, "Café", [{"name": "a", "content": "b"}])
     assert facts["links"] == [{"tag": "a", "url": "/x?a=1&copy=2&b", "text": "the link"}]
 
