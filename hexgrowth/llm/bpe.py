@@ -14,7 +14,6 @@ import math
 import re
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -28,9 +27,13 @@ from hexgrowth.llm.arrays import binary_array, bounded_runs, flat_bytes, in_chun
 from hexgrowth.llm.frames import texts_of
 from hexgrowth.llm.pieces import encoder_per_worker, read_tokenizer
 
-_REMEMBERED_PAIRS = 2**17
+_REMEMBERED_PAIRS = 2**19
 _IDS_AT_ONCE = 2**20
 
+# In a vocabulary, visible Latin-1 characters stand for their own code and U+0100 onwards for the other bytes.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_TO_LATIN_1 = dict(enumerate(sorted(set(range(256)) - _VISIBLE), 0x100))
+
 
 def encode_documents(documents: DataFrame, tokenizer_path: str | None = None, packed: bool = False) -> DataFrame:
     """One row per input row: ``doc_id`` and the ``ids`` of its whole text, with no special tokens added.
@@ -93,39 +96,53 @@ class PrefixEncoder:
             if left in self._made_by and right in self._made_by and self._stay_apart(left, right):
                 self._ranks[left, right] = rank
                 self._made_by[ids[first + second]] = (rank, left, right)
+        self._may_follow: dict[int, dict[int, bool]] = {number: {} for number in self._made_by}
+        self._pairs_tested = 0
         self._suffixes = ahocorasick.Automaton()
         for token, number in ids.items():
             if number in self._made_by:
-                self._suffixes.add_word(token, (number, len(token)))
+                self._suffixes.add_word(token.translate(_TO_LATIN_1), (number, len(token), self._may_follow[number]))
         self._suffixes.make_automaton()
-        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
 
     def encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        texts = pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        return pa.array([self._encode_piece(text) for text in texts], pa.large_binary())
-
-    def _encode_piece(self, piece: str) -> bytes:
+        if self._pairs_tested > _REMEMBERED_PAIRS:
+            self._pairs_tested = 0
+            for verdicts in self._may_follow.values():
+                verdicts.clear()
+        encoded = map(self._encode_piece, pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False))
+        return pa.array([struct.pack(f"<{len(ids)}I", *ids) for ids in encoded], pa.large_binary())
+
+    def _encode_piece(self, piece: str) -> list[int]:
+        if piece.removeprefix(" ").isalpha():
+            return self._encode_word(piece)
         ids = []
         for part in self._split_at_special(piece):
             if part in self._special:
                 ids.append(self._special[part])
             else:
-                for word, _ in self._split_words(part):
-                    ids += self._encode_word(word)
-        return struct.pack(f"<{len(ids)}I", *ids)
+                for _, (start, end) in self._split_words(part):
+                    ids += self._encode_word(part[start:end])
+        return ids
 
     def _encode_word(self, word: str) -> list[int]:
-        last, compatible = [None] * len(word), self._compatible
-        for end, match in self._suffixes.iter(word):
-            if last[end] is None:
-                token, length = match
-                if length > end or compatible(last[end - length][0], token):
-                    last[end] = match
+        """``last[i]`` is the last token of the prefix that ends with byte ``i``, and ``back[i]`` the byte before it."""
+        word = word.encode().decode("latin-1")
+        last, back = [None] * len(word), [-1] * len(word)
+        for end, (token, length, may_follow) in self._suffixes.iter(word):
+            if last[end] is not None:
+                continue
+            if length <= end:
+                previous = last[end - length]
+                if (is_compatible := may_follow.get(previous)) is None:
+                    is_compatible = may_follow[previous] = self._stay_apart(previous, token)
+                    self._pairs_tested += 1
+                if not is_compatible:
+                    continue
+            last[end], back[end] = token, end - length
         ids, end = [], len(word) - 1
         while end >= 0:
-            token, length = last[end]
-            ids.append(token)
-            end -= length
+            ids.append(last[end])
+            end = back[end]
         return ids[::-1]
 
     def _stay_apart(self, left: int, right: int) -> bool:
@@ -145,13 +162,10 @@ class PrefixEncoder:
 
 def _token_bytes(definition: dict) -> pa.Array:
     """The bytes of each id, and then an empty entry for all other ids."""
-    # In a vocabulary, visible Latin-1 characters stand for their own code and U+0100 onwards for the other bytes.
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    to_latin = dict(enumerate(sorted(set(range(256)).difference(visible)), 0x100))
     tokens = {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
     for token, number in definition["model"]["vocab"].items():
         if number not in tokens:
-            tokens[number] = token.translate(to_latin).encode("latin-1")
+            tokens[number] = token.translate(_TO_LATIN_1).encode("latin-1")
     return pa.array([tokens.get(number, b"") for number in range(max(tokens) + 2)], pa.large_binary())
 
 
