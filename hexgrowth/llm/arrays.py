@@ -27,15 +27,13 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array, word_bytes: bytes = NOT_WHITE_SPACE) -> Words:
     """The runs of word bytes in each text, with A to Z in lower case. A null text has none."""
-    data, offsets = flat_bytes(pc.ascii_lower(texts))
-    inside = np.frombuffer(data.tobytes().translate(word_bytes), bool)
-    joined = np.zeros(len(data) + 1, bool)
-    joined[1:-1] = inside[1:] & inside[:-1]
-    joined[offsets] = False
-    starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
-    words_and_gaps = binary_array(data, np.append(np.column_stack([starts, ends]), len(data)))
-    words = words_and_gaps.take(np.arange(0, len(words_and_gaps), 2)).dictionary_encode()
-    return Words(words.indices.to_numpy(), words.dictionary, np.searchsorted(starts, offsets))
+    nothing, space = (pa.scalar(text, texts.type) for text in ("", " "))
+    # With a space after each text, the starts and ends of words simply alternate.
+    data, offsets = flat_bytes(pc.binary_join_element_wise(pc.ascii_lower(texts), nothing, space))
+    edges = np.flatnonzero(np.diff(np.frombuffer(data.tobytes().translate(word_bytes), bool), prepend=False))
+    words_and_gaps = binary_array(data, np.append(edges, len(data)))
+    words = words_and_gaps.take(np.arange(0, len(edges), 2)).dictionary_encode()
+    return Words(words.indices.to_numpy(), words.dictionary, np.searchsorted(edges, offsets) // 2)
 
 
 def hashes_of(words: pa.Array) -> np.ndarray:

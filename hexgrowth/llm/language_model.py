@@ -73,8 +73,7 @@ def train_model(documents: DataFrame, settings: Settings = Settings()) -> Langua
     counts = texts.select("text").mapInArrow(_count_tokens, "word binary, count long")
     counts, totals = materialize_measured(counts.groupBy("word").agg(F.sum("count").alias("count")), n=F.sum("count"))
     n_tokens, n_distinct = totals["n"] or 0, totals["rows"]
-    short = counts.where(F.length("word") <= _LONGEST_COMMON_WORD)
-    common = short.orderBy(F.desc("count"), "word").limit(settings.common_words).repartition(1).toArrow()
+    common = _commonest(counts.where(F.length("word") <= _LONGEST_COMMON_WORD), settings.common_words)
     masses = common["count"].to_numpy() + SMOOTHING
     classes = frequency_classes(np.append(masses, _total_mass(n_tokens, n_distinct) - masses.sum()))
     weights = np.zeros((len(settings.features), settings.rows_per_feature, FANOUT), np.float32)
@@ -141,6 +140,15 @@ def _total_mass(n_tokens: int, n_distinct: int) -> float:
     return n_tokens + SMOOTHING * (n_distinct + 1)
 
 
+def _commonest(counts: DataFrame, n_words: int) -> pa.Table:
+    """A histogram by powers of two first rules out the long tail, so that tasks do not each send a full list."""
+    least, above = 1, 0
+    for power, size in sorted(counts.groupBy(F.length(F.bin("count")) - 1).count().collect(), reverse=True):
+        if above < n_words:
+            least, above = 2**power, above + size
+    return counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(n_words).toArrow()
+
+
 def _tokens(texts: pa.Array) -> Words:
     ids, vocabulary, offsets = split_words(texts)
     with_end = pa.concat_arrays([vocabulary, pa.array([_END], vocabulary.type)])
@@ -194,7 +202,7 @@ def _mean_change(model: LanguageModel, texts: DataFrame) -> np.ndarray:
 
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, classes, weights = shared.value
-        copy, n_tokens = HashedModel(Classes(*classes), weights.copy()), 0
+        copy, n_tokens = HashedModel(Classes(*classes), weights), 0
         for _, _, outcomes, contexts in _examples(batches, common, settings):
             for part in _in_batches(outcomes, contexts, settings):
                 copy.learn(*part, settings.learning_rate)

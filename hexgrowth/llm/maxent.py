@@ -12,9 +12,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-from hexgrowth.llm.arrays import offsets_of, ranges, scramble
+from hexgrowth.llm.arrays import offsets_of, scramble
 
-FANOUT = 16
+_FANOUT_BITS = 4
+FANOUT = 2**_FANOUT_BITS
 
 # The weights of a choice add up to this at most, so that no softmax can overflow single precision.
 _MAX_LOGIT = 24.0
@@ -65,57 +66,69 @@ def context_hashes(hashes: np.ndarray, offsets: np.ndarray, features: tuple[tupl
 
 
 class HashedModel:
-    """Weights in the shape (feature, hashed row, outcome), with the gradients seen so far for AdaGrad."""
+    """A copy of weights in the shape (feature, hashed row, outcome), with the gradients seen so far for AdaGrad."""
 
     def __init__(self, classes: Classes, weights: np.ndarray):
-        self.classes, self.weights = classes, weights
-        self._rows = weights.reshape(-1, FANOUT)
-        self._squared_gradients = np.ones(len(self._rows), np.float32)
+        self.classes, self.weights = classes._replace(log_prior=_aligned(classes.log_prior)), _aligned(weights)
+        self._squared_gradients = np.ones(weights.shape[:2], np.float32)
+        self._sums = _aligned(weights[0])
 
     def gains(self, words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """For each token, the natural logarithm of its probability in its context over its unigram probability."""
         tokens, choices, _, odds = self._forward(words, contexts)
-        chosen = odds[np.arange(len(choices)), choices % FANOUT] / np.einsum("ij->i", odds)
+        chosen = odds.take(_places_of(choices)) / np.einsum("ij->i", odds)
         return np.bincount(tokens, np.log(chosen) - self.classes.log_prior.take(choices), len(words))
 
     def learn(self, words: np.ndarray, contexts: np.ndarray, rate: float) -> None:
         """One gradient step up the likelihood of a batch, on just the rows that it uses."""
         _, choices, rows, gradients = self._forward(words, contexts)
         gradients *= (-1 / np.einsum("ij->i", gradients))[:, None]
-        gradients[np.arange(len(choices)), choices % FANOUT] += 1
-        used, summed = _sums_by_row(rows, gradients, len(self._rows))
-        self._squared_gradients[used] += np.einsum("ij,ij->i", summed, summed)
-        summed *= (rate / np.sqrt(self._squared_gradients[used]))[:, None]
-        summed += self._rows.take(used, axis=0)
+        gradients.ravel()[_places_of(choices)] += 1
         limit = _MAX_LOGIT / len(self.weights)
-        self._rows.view(_WHOLE_ROW).put(used, summed.clip(-limit, limit, out=summed).view(_WHOLE_ROW))
-
-    def _forward(self, words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
+        for weights, squared_gradients, feature_rows in zip(self.weights, self._squared_gradients, rows):
+            used, step = self._sums_by_row(feature_rows, gradients)
+            squared_gradients[used] = seen = squared_gradients.take(used) + np.einsum("ij,ij->i", step, step)
+            step *= (rate / np.sqrt(seen))[:, None]
+            step += weights.take(used, axis=0)
+            weights.view(_WHOLE_ROW).put(used, step.clip(-limit, limit, out=step).view(_WHOLE_ROW))
+
+    def _forward(self, words: np.ndarray, contexts: np.ndarray) -> tuple:
         """For every choice on the tokens' paths: its token, itself, its rows of weights and its outcomes' odds."""
-        starts = self.classes.offsets[words]
-        depths = self.classes.offsets[words + 1] - starts
-        tokens, choices = np.repeat(np.arange(len(words)), depths), self.classes.paths[ranges(starts, depths)]
-        classes = choices // FANOUT
-        features, size, _ = self.weights.shape
-        hashed = ((contexts.take(tokens, axis=1) + classes.view(np.uint64)) * _ODD_MULTIPLIER) >> 32
-        rows = ((hashed * size) >> 32).view(np.int64) + size * np.arange(features)[:, None]
-        logits = self.classes.log_prior.take(classes, axis=0)
-        for feature_rows in rows:
-            logits += self._rows.take(feature_rows, axis=0)
+        starts = self.classes.offsets.take(words)
+        depths = self.classes.offsets.take(words + 1) - starts
+        tokens = np.repeat(np.arange(len(words)), depths)
+        choices = self.classes.paths.take(np.arange(len(tokens)) + (starts - offsets_of(depths)[:-1]).take(tokens))
+        classes = choices >> _FANOUT_BITS
+        logits, rows = self.classes.log_prior.take(classes, axis=0), []
+        for weights, context in zip(self.weights, contexts):
+            hashed = ((context.take(tokens) + classes.view(np.uint64)) * _ODD_MULTIPLIER) >> 32
+            rows.append(((hashed * len(weights)) >> 32).view(np.int64))
+            logits += weights.take(rows[-1], axis=0)
         return tokens, choices, rows, np.exp(logits, out=logits)
 
-
-def _sums_by_row(rows: np.ndarray, gradients: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows, and the sum of the gradients of the choices that use each."""
-    is_used = np.zeros(n_rows, bool)
-    is_used[rows] = True
-    used = np.flatnonzero(is_used)
-    slot = np.empty(n_rows, np.intp)
-    slot[used] = np.arange(len(used))
-    # numpy scatters quickly along one axis only. Viewed as complex numbers, the outcomes go two at a time.
-    pairs = gradients.view(np.complex64)
-    summed = np.zeros((len(used), FANOUT // 2), np.complex64)
-    for slots in slot[rows]:
-        for pair in range(FANOUT // 2):
-            np.add.at(summed[:, pair], slots, pairs[:, pair])
-    return used, summed.view(np.float32)
+    def _sums_by_row(self, rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct rows of one feature, and the sum of the gradients of the choices that use each."""
+        is_used = np.zeros(len(self._sums), bool)
+        is_used[rows] = True
+        used = np.flatnonzero(is_used)
+        slots = np.empty(len(self._sums), np.intp)
+        slots[used] = np.arange(len(used))
+        slots, sums = slots.take(rows), self._sums[: len(used)]
+        sums.fill(0)
+        # numpy scatters quickly along one axis only. Viewed as complex numbers, the outcomes go two at a time.
+        for total, parts in zip(sums.view(np.complex64).T, gradients.view(np.complex64).T):
+            np.add.at(total, slots, parts)
+        return used, sums
+
+
+def _places_of(choices: np.ndarray) -> np.ndarray:
+    """Where the outcomes that were chosen lie in a flattened table with one row per choice."""
+    return np.arange(0, len(choices) * FANOUT, FANOUT) + (choices & (FANOUT - 1))
+
+
+def _aligned(values: np.ndarray) -> np.ndarray:
+    """A copy in which each row fills exactly one cache line, which makes gathering rows much faster."""
+    room = np.empty(values.size + FANOUT, np.float32)
+    copy = room[-room.ctypes.data // room.itemsize % FANOUT :][: values.size].reshape(values.shape)
+    copy[:] = values
+    return copy
