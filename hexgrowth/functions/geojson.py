@@ -11,26 +11,26 @@ from hexgrowth.functions.boxes import ring_is_whole
 _COLLECTION_START, _COLLECTION_END = '{"type":"FeatureCollection","features":[', "]}"
 EMPTY_COLLECTION = _COLLECTION_START + _COLLECTION_END
 
-# A ten-thousandth of a millimetre on the ground.
-_MOST_DECIMALS = 12
+# Up to a ten-thousandth of a millimetre on the ground, a coordinate fits Spark's compact decimals.
+_COMPACT_DECIMALS = 12
 
 
 def positions(ring: Column | str, decimals: Column) -> Column:
     """``[lon,lat],...`` with no exponent, trailing zeros or negative zero, as in ``[145,-37.8],[0.0001,0]``.
 
-    Spark's own rounding takes only a constant number of decimals, so the numbers are scaled instead. Asking for
-    more decimals than that can give exactly is an error.
+    Spark's own rounding takes only a constant number of decimals, so the numbers are scaled instead. A number
+    that has no more digits than are asked for is written in full.
     """
-    refusal = F.raise_error(f"coordinates can have at most {_MOST_DECIMALS} decimals")
-    unit = F.when(decimals > _MOST_DECIMALS, refusal).otherwise(F.pow(10.0, decimals))
+    unit = F.pow(10.0, decimals)
 
-    def position(point: Column) -> Column:
+    def number(value: Column) -> Column:
+        rounded = F.when(F.abs(value * unit) < 2.0**53, F.rint(value * unit) / unit).otherwise(value)
         # Unlike a cast, try_cast never writes an exponent, whatever the session's ANSI mode.
-        lon, lat = (
-            (F.rint(point[axis] * unit) / unit).cast(f"decimal(18, {_MOST_DECIMALS})").try_cast("string")
-            for axis in ("lon", "lat")
-        )
-        return F.concat(F.lit("["), lon, F.lit(","), lat, F.lit("]"))
+        compact, wide = (rounded.cast(f"decimal({n + 4}, {n})").try_cast("string") for n in (_COMPACT_DECIMALS, 34))
+        return F.when(decimals <= _COMPACT_DECIMALS, compact).otherwise(wide)
+
+    def position(point: Column) -> Column:
+        return F.concat(F.lit("["), number(point["lon"]), F.lit(","), number(point["lat"]), F.lit("]"))
 
     return F.regexp_replace(F.array_join(F.transform(ring, position), ","), r"\.?0++(?=[,\]])", "")
 

@@ -88,6 +88,7 @@ def test_coordinates_are_written_in_their_shortest_plain_form(spark, ansi):
         (100.0, -10.004, 2): "[100,-10]",
         (1e-7, 120.05, 7): "[0.0000001,120.05]",
         (0.5, -180.0, 400): "[0.5,-180]",
+        (0.123456789012346, 144.1234567890123, 14): "[0.12345678901235,144.1234567890123]",
     }
     text = geojson.positions(F.array(F.struct("lon", "lat")), F.col("decimals"))
     rows = frame(session, "lon double, lat double, decimals int", expected).select("*", text).collect()
