@@ -10,9 +10,10 @@ from hexgrowth.operators.chains import follow_chains
 from hexgrowth.operators.projection import POSITION
 from hexgrowth.operators.relational import having_keys, spread_join
 from hexgrowth.operators.tagging import with_hex_pid
-from hexgrowth.workspace import materialize
+from hexgrowth.workspace import keeps_only_its_result, materialize
 
 
+@keeps_only_its_result
 def resolve_aliases(aliases: DataFrame, principals: DataFrame, level: Level = STANDARD[0]) -> DataFrame:
     """Follow each alias id, through other aliases, to a principal address.
 

@@ -23,7 +23,7 @@ from hexgrowth.operators.components import connected_components
 from hexgrowth.operators.regions import LATTICE_REACH
 from hexgrowth.operators.relational import spread_join
 from hexgrowth.operators.tagging import CELL
-from hexgrowth.workspace import materialize, materialize_measured, task_count
+from hexgrowth.workspace import keeps_only_its_result, materialize, materialize_measured, task_count
 
 _PART = ["level", "district_x", "district_y"]
 _RESULT = [*CELL, "region_x", "region_y", "difference", *_PART[1:], "district_cells", "district_difference"]
@@ -35,6 +35,7 @@ _LEAST_SHARE = 0.5
 _HEADINGS = [(np.cos(angle), np.sin(angle)) for angle in np.radians(np.arange(10, 360, 30))]
 
 
+@keeps_only_its_result
 def balanced_districts(
     regions: DataFrame, district_size: int, levels: Sequence[Level] = STANDARD, clumps: int = 4096
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from hexgrowth.operators.components import connected_components
 from hexgrowth.operators.nearest import with_nearest
 from hexgrowth.operators.projection import PLANE, POSITION, is_located, project, squared_distance
 from hexgrowth.operators.relational import having_keys, spread_join
-from hexgrowth.workspace import materialize, materialize_measured, task_count
+from hexgrowth.workspace import keeps_only_its_result, materialize, materialize_measured, task_count
 
 _SQUARE = ("i", "j")
 
@@ -26,6 +26,7 @@ _SIDE = 0.7
 _REACH = 2
 
 
+@keeps_only_its_result
 def cluster_sites(points: DataFrame, radius_m: float = 50, min_sites: int = 5, crowd: int = 32) -> DataFrame:
     """One row per distinct position, with its smallest gid as ``site_gid``, its ``addresses`` and its cluster.
 

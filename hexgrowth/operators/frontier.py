@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from hexgrowth.grid import NEIGHBOURS, STANDARD, Level
 from hexgrowth.operators.cells import with_lattice_index
-from hexgrowth.workspace import materialize_measured, task_count
+from hexgrowth.workspace import keeps_only_its_result, materialize_measured, task_count
 
 _BLOCK = ["block_i", "block_j"]
 _UNREACHED = 2**31 - 1
 
 
+@keeps_only_its_result
 def frontier_steps(
     counts: DataFrame, level: Level = STANDARD[0], min_baseline: int = 5, block_bits: int = 9
 ) -> DataFrame:

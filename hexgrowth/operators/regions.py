@@ -16,7 +16,7 @@ from hexgrowth.operators.chains import follow_chains
 from hexgrowth.operators.components import connected_components
 from hexgrowth.operators.relational import spread_join
 from hexgrowth.operators.tagging import CELL
-from hexgrowth.workspace import materialize
+from hexgrowth.workspace import keeps_only_its_result, materialize
 
 # Neither two touching cells nor the two ends of an edge are further apart than this on their lattice.
 LATTICE_REACH = 2
@@ -31,6 +31,7 @@ def touching_cells(cells: DataFrame) -> DataFrame:
     return edges.join(ends, ends.columns, "left_semi")
 
 
+@keeps_only_its_result
 def growth_regions(cells: DataFrame, levels: Sequence[Level] = STANDARD) -> DataFrame:
     """Add to each cell its region: all the cells of its level that a chain of touching cells links it to.
 
@@ -43,6 +44,7 @@ def growth_regions(cells: DataFrame, levels: Sequence[Level] = STANDARD) -> Data
     return _with_totals(labelled.drop("i", "j", "root_i", "root_j"), ["level", "region_x", "region_y"], "region")
 
 
+@keeps_only_its_result
 def region_outlines(cells: DataFrame, levels: Sequence[Level] = STANDARD) -> DataFrame:
     """One row per ring of each region's boundary: its outer ring and one for each hole.
 
@@ -90,6 +92,7 @@ def region_outlines(cells: DataFrame, levels: Sequence[Level] = STANDARD) -> Dat
     )
 
 
+@keeps_only_its_result
 def peak_basins(counts: DataFrame, levels: Sequence[Level] = STANDARD) -> DataFrame:
     """Assign each cell that grew at all to the peak reached by always moving to the neighbour that grew most.
 

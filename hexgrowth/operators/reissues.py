@@ -21,7 +21,7 @@ from hexgrowth.operators.growth import is_growth, stock_counts, with_growth
 from hexgrowth.operators.projection import POSITION, is_located, project, squared_distance
 from hexgrowth.operators.relational import having_keys, most_frequent, spread_join, top_rows, with_settled_columns
 from hexgrowth.operators.tagging import CELL, in_cells
-from hexgrowth.workspace import materialize, materialize_measured, task_count
+from hexgrowth.workspace import keeps_only_its_result, materialize, materialize_measured, task_count
 
 _AXES = ("easting", "northing")
 _BUCKET = ("column", "row", "period")
@@ -45,6 +45,7 @@ class MatchRule:
     crowd: int = 1000
 
 
+@keeps_only_its_result
 def match_reissues(addresses: DataFrame, history: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
     """For each address that replaces a retired one: ``retired_pid``, its ``earlier_date`` and the ``edits``.
 
@@ -54,6 +55,7 @@ def match_reissues(addresses: DataFrame, history: DataFrame, rule: MatchRule = M
     return _best_matches(_comparable(addresses), _comparable(history), rule)
 
 
+@keeps_only_its_result
 def trace_lineage(addresses: DataFrame, history: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
     """Repeat ``match_reissues`` on the retired addresses, back to ``origin_pid``, created on ``origin_date``."""
     retired = _comparable(history)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,20 @@ def temporary_results(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def keeps_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark an operator that writes many working tables: its result is stored, and they are removed."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **settings) -> DataFrame:
+        location = new_location(rows.sparkSession, "result")
+        with temporary_results(rows.sparkSession):
+            result = operator(rows, *arguments, **settings)
+            result.write.parquet(location)
+        return rows.sparkSession.read.schema(result.schema).parquet(location)
+
+    return run
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and return them as a written table.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hexgrowth.sources.files import Folder
 from hexgrowth.sources.tables import MissingTable, Table
-from hexgrowth.workspace import materialize, shared_folder, temporary_results
+from hexgrowth.workspace import keeps_only_its_result, materialize, shared_folder, temporary_results
 from tests.made_up import frame
 
 
@@ -105,6 +105,15 @@ def test_only_temporary_results_are_removed(spark):
     assert lasting.exists() and not passing.exists()
 
 
+def test_an_operator_can_leave_only_its_result(spark):
+    def folders() -> set[Path]:
+        return set(Path(urlparse(shared_folder(spark)).path).iterdir())
+
+    before = folders()
+    result = keeps_only_its_result(lambda rows: materialize(materialize(rows)).where("id > 0"))(spark.range(3))
+    assert result.count() == 2 and len(folders() - before) == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
