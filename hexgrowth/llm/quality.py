@@ -7,12 +7,14 @@ a document is rejected if it lies far outside those of its own group.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexgrowth.llm.frames import let, lookup_table, without_rows
+from hexgrowth.operators.relational import spread_join
 from hexgrowth.workspace import across_cores, materialize
 
 MIN_WORDS = 10
@@ -22,6 +24,10 @@ REPEAT_WINDOW = 5
 _CONTENT = ("text", "lang", "source")
 _POSITION_BITS = 31
 
+# Sketches of this size are exact up to a thousand documents, and beyond that off by about 0.3% in rank.
+_SKETCH_SIZE = 1024
+_TASKS_PER_MERGE = 256
+
 
 class Signal(NamedTuple):
     """A ratio of two measures. ``least_spread`` stands in for the quartile range of a group that hardly varies."""
@@ -50,7 +56,8 @@ def judge_quality(documents: DataFrame, fence: float = 5.0, min_group_size: int
 
     A signal is an outlier if it is more than ``fence`` quartile ranges beyond its group's quartiles. Ratios of
     short texts vary more by chance, so their fences widen with the square root of how much shorter than the
-    group's median they are. A document is kept if it has no outlier and passes the base rules.
+    group's median they are. A document is kept if it has no outlier and passes the base rules. The sketches
+    are randomised, so in a large group a document within a hair of a fence may fare differently in another run.
 
     Null and empty texts fail the base rules. A null language or source is a group like any other. Repeated
     rows each count and get the same verdict, a value on a fence is kept, and a null id is passed on. Other
@@ -58,7 +65,7 @@ def judge_quality(documents: DataFrame, fence: float = 5.0, min_group_size: int
     """
     measures = materialize(measure_texts(documents))
     row_bytes = 256 + F.octet_length(F.concat_ws("", "group.lang", "group.source"))
-    norms = lookup_table(group_quartiles(measures, min_group_size), row_bytes)
+    norms = lookup_table(group_norms(sketch_groups(measures), min_group_size), row_bytes)
     joined = measures.withColumn("group", F.struct("lang", "source")).join(norms, "group", "left")
     width = fence * F.sqrt(F.greatest(F.lit(1.0), F.try_divide("norm.median_words", "n_words")))
     outliers = F.array_compact(F.array(*(F.when(_is_outlier(signal, width), signal.name) for signal in SIGNALS)))
@@ -102,23 +109,36 @@ def measure_texts(documents: DataFrame) -> DataFrame:
     return measured.withColumn("base_failed", F.expr(failed))
 
 
-def group_quartiles(measures: DataFrame, min_group_size: int = 50, accuracy: int = 10_000) -> DataFrame:
+def sketch_groups(measures: DataFrame) -> DataFrame:
+    """For each ``lang`` and ``source``, KLL sketches of the lengths and signals of all that pass the base rules.
+
+    Every task sketches its own rows. The sketches are merged for a few hundred tasks at a time and then once
+    more, so even a source that is everywhere sends little to any one place. Those of several runs can be merged.
+    """
+    values = {"n_words": F.col("n_words")} | {signal.name: signal.value() for signal in SIGNALS}
+    sketches = (F.kll_sketch_agg_float(value.cast("float"), _SKETCH_SIZE).alias(name) for name, value in values.items())
+    passed = measures.where("NOT base_failed").withColumn("tasks", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+    return _merged(passed.groupBy("lang", "source", "tasks").agg(*sketches), "lang", "source")
+
+
+def group_norms(sketches: DataFrame, min_group_size: int) -> DataFrame:
     """For each ``group`` of a language and a source, the ``norm``: its median length and each signal's quartiles.
 
-    All documents that pass the base rules count. Every task sketches its own rows and only the sketches are
-    shuffled and merged, so a huge source costs no more there than a small one. A group of fewer than
-    ``min_group_size`` documents takes the norm of its language, and has none if that is too small as well.
+    A group of fewer than ``min_group_size`` documents takes the norm of its language, from the merged sketches
+    of all its sources, and has none if that is too small as well.
     """
-    quartiles = (F.percentile_approx(signal.value(), [0.25, 0.75], accuracy).alias(signal.name) for signal in SIGNALS)
-    norm = F.struct(F.percentile_approx("n_words", 0.5, accuracy).alias("median_words"), *quartiles)
-    sketched = materialize(
-        measures.where("NOT base_failed")
-        .groupingSets([["lang", "source"], ["lang"]], "lang", "source")
-        .agg(F.grouping("source").alias("pooled"), F.when(F.count("*") >= min_group_size, norm).alias("norm"))
-    )
-    languages = sketched.where("pooled = 1").selectExpr("lang AS pooled_lang", "norm AS pooled_norm")
-    groups = sketched.where("pooled = 0").join(languages, F.expr("lang <=> pooled_lang"), "left")
-    return groups.select(F.struct("lang", "source").alias("group"), F.coalesce("norm", "pooled_norm").alias("norm"))
+    quartiles = (F.kll_sketch_get_quantile_float(name, F.lit([0.25, 0.75])).alias(name) for name, *_ in SIGNALS)
+    median = F.kll_sketch_get_quantile_float("n_words", F.lit(0.5)).alias("median_words")
+    norm = F.when(F.kll_sketch_get_n_float("n_words") >= min_group_size, F.struct(median, *quartiles))
+    language = F.struct("lang").alias("language")
+    groups = sketches.select(language, F.struct("lang", "source").alias("group"), norm.alias("norm"))
+    pooled = _merged(sketches, "lang").select(language, norm.alias("pooled"))
+    return spread_join(groups, pooled, ["language"]).select("group", F.coalesce("norm", "pooled").alias("norm"))
+
+
+def _merged(sketches: DataFrame, *key: str) -> DataFrame:
+    names = ["n_words", *(signal.name for signal in SIGNALS)]
+    return sketches.groupBy(*key).agg(*(F.kll_merge_agg_float(name, _SKETCH_SIZE).alias(name) for name in names))
 
 
 def _is_outlier(signal: Signal, width: Column) -> Column:
@@ -154,12 +174,10 @@ def _words_in_repeats(words: Column) -> Column:
     return let(F.sort_array(_recurring(suspects, lambda suspect: suspect["phrase"])["start"]), covered)
 
 
-def _recurring(items: Column, key) -> Column:
+def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose key another item has too. Items must sort by their key."""
 
     def like_a_neighbour(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda item, i: (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1)))
-        )
+        return F.filter(ordered, lambda item, i: key(item).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))))
 
     return let(F.sort_array(items), like_a_neighbour)
