@@ -26,6 +26,7 @@ _LINK_ATTRIBUTES = {"a": "href", "area": "href", "link": "href", "iframe": "src"
 
 _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})[^\n]*")
 _BLANK_LINE = re.compile(rb"\n\r?\n")
+_CHUNK_SIZE = re.compile(rb"\r?\n?([0-9A-Fa-f]+) *(?:;[^\n]*)?\r?\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 
 
@@ -144,11 +145,12 @@ def _agrees(declared: str | None, data: bytes) -> bool | None:
 
 
 def _without_chunking(body: bytes) -> bytes:
+    """Some crawlers undo the chunking but keep its header, so a body that begins with no size stays as it is."""
     chunks, start = [], 0
-    while (line_end := body.find(b"\n", start)) >= 0 and (size := int(body[start:line_end].partition(b";")[0], 16)) > 0:
-        chunks.append(body[line_end + 1 : line_end + 1 + size])
-        start = line_end + 1 + size + len(b"\r\n")
-    return b"".join(chunks)
+    while (line := _CHUNK_SIZE.match(body, start)) and (size := int(line[1], 16)):
+        start = min(line.end() + size, len(body))
+        chunks.append(body[line.end() : start])
+    return b"".join(chunks) if chunks or line else body
 
 
 def _unpacked(payload: bytes, encoding: str) -> bytes:

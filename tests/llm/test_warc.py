@@ -54,6 +54,7 @@ def test_transfer_content_and_character_encodings(spark):
     chunked = b"".join(b"%x;note\r\n%s\r\n" % (len(part), part) for part in (zipped[:20], zipped[20:], b""))
     sources = [
         response("chunked", f"{HTML}\r\nTransfer-Encoding: chunked\r\ncontent-encoding: GZIP", chunked),
+        response("unchunked", f"{HTML}\r\nTransfer-Encoding: chunked", PAGE.encode()),
         response("declared", f"{HTML}; charset=ISO-8859-1", PAGE.encode("latin-1")),
         response("in page", HTML, f"<meta charset='cp1252'>{PAGE}".encode("cp1252")),
         response("marked", HTML, PAGE.encode("utf-16")),
