@@ -269,5 +269,6 @@ def _content_blocks(body: Element) -> Iterator[str]:
 
 
 def _is_link_list(element: Element) -> bool:
-    is_group = element.tag in BLOCKS and element.tag != "p" and element.tag not in _HEADINGS
-    return is_group and element.links > 1 and 5 * element.link_chars > 4 * element.chars
+    """A paragraph, heading, item or cell may be all link and still be content. A box or a list of links is not."""
+    is_list = element.links > 1 and element.tag in BLOCKS and element.tag != "p" and element.tag not in _HEADINGS
+    return (is_list or element.tag in ("div", "section") and not element.has_title) and 5 * element.link_chars > 4 * element.chars

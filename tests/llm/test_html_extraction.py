@@ -41,6 +41,7 @@ LAYOUTS = {
     f"<div class=sidebar>{prose(4, 70)}</div></div></form>",
     "interrupted": f"<div class=cookie-notice>{prose(5, 90)}</div><div>"
     + STORY.replace("<p>Short", f"<div class=ad>Buy</div><ul>{LINKS}</ul><p hidden>no</p><form>Mail</form><p>Short"),
+    "nameless advert": STORY.replace("<p>Short", "<div><a href=/buy>Buy this now</a></div><p>Short"),
     "in two parts": f"<ul>{LINKS}</ul><div>"
     + STORY.replace(f"<p>{BLOCKS[4]}", f"</div><ul>{LINKS}</ul><div><p>{BLOCKS[4]}"),
     "scripts": f"<title>T</title><script>let s='</p><p>no'</script><!-- <p>no</p> -->"
