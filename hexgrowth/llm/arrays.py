@@ -46,6 +46,8 @@ def in_chunks(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 2
     for batch in batches:
         for first, end in bounded_runs(pc.binary_length(batch[column]).fill_null(0).to_numpy(), max_bytes):
             yield batch.slice(first, end - first)
+    # A worker outlives its task, and would go on holding as much memory as its largest batch took.
+    pa.default_memory_pool().release_unused()
 
 
 def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

@@ -13,13 +13,13 @@ import json
 import math
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import pre_tokenizers
 
@@ -35,15 +35,19 @@ _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _TO_LATIN_1 = dict(enumerate(sorted(set(range(256)) - _VISIBLE), 0x100))
 
 
-def encode_documents(documents: DataFrame, tokenizer_path: str | None = None, packed: bool = False) -> DataFrame:
+def encode_documents(
+    documents: DataFrame, tokenizer_path: str | None = None, packed: bool = False, decode: bool = False
+) -> DataFrame:
     """One row per input row: ``doc_id`` and the ``ids`` of its whole text, with no special tokens added.
 
     The ids are an array of integers or, if ``packed``, little-endian unsigned 32-bit integers in a binary value.
+    ``decode`` adds the ``text`` of ``decode_documents`` in the same step, which spares a second Python process.
+
     A special token that is spelt out in a text gets its own id. Null and empty texts have no ids. Null and
     repeated document ids are passed on, other columns are ignored, and no rows give no rows.
     """
-    definition = read_tokenizer(tokenizer_path)
-    encoder = encoder_per_worker(documents.sparkSession, definition, lambda text: PrefixEncoder(text).encode_pieces)
+    spark, definition = documents.sparkSession, read_tokenizer(tokenizer_path)
+    encoder = encoder_per_worker(spark, definition, lambda text: PrefixEncoder(text).encode_pieces)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches, "text"):
@@ -51,7 +55,11 @@ def encode_documents(documents: DataFrame, tokenizer_path: str | None = None, pa
             column = binary_array(ids, offsets).cast(pa.binary()) if packed else list_array(ids.astype("i4"), offsets)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": column})
 
-    return texts_of(documents).mapInArrow(encode_batches, f"doc_id long, ids {'binary' if packed else 'array<int>'}")
+    texts, schema = texts_of(documents), f"doc_id long, ids {'binary' if packed else 'array<int>'}"
+    if not decode:
+        return texts.mapInArrow(encode_batches, schema)
+    decode_batches = _decoder(spark, definition)
+    return texts.mapInArrow(lambda batches: decode_batches(encode_batches(batches)), f"{schema}, text string")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -60,19 +68,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> D
     Special tokens are spelt out, and bytes that are not UTF-8 become U+FFFD. Null ids and ids outside the
     vocabulary spell nothing.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(_token_bytes(json.loads(read_tokenizer(tokenizer_path))))
-    rows = encoded.drop("text")
-
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = shared.value
-        for batch in batches:
-            ids, offsets = _flat_ids(batch["ids"])
-            for first, end in bounded_runs(np.diff(offsets), _IDS_AT_ONCE):
-                data, ends = flat_bytes(tokens.take(np.minimum(ids[offsets[first] : offsets[end]], len(tokens) - 1)))
-                spelt = binary_array(data, ends[offsets[first : end + 1] - offsets[first]]).to_pylist()
-                texts = pa.array([text.decode("utf-8", "replace") for text in spelt], pa.string())
-                yield batch.slice(first, end - first).append_column("text", texts)
-
+    rows, decode_batches = encoded.drop("text"), _decoder(encoded.sparkSession, read_tokenizer(tokenizer_path))
     return rows.mapInArrow(decode_batches, StructType([*rows.schema, StructField("text", StringType())]))
 
 
@@ -160,6 +156,22 @@ class PrefixEncoder:
         return False
 
 
+def _decoder(spark: SparkSession, definition: str) -> Callable:
+    shared = spark.sparkContext.broadcast(_token_bytes(json.loads(definition)))
+
+    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = shared.value
+        for batch in batches:
+            ids, offsets = _flat_ids(batch["ids"])
+            for first, end in bounded_runs(np.diff(offsets), _IDS_AT_ONCE):
+                data, ends = flat_bytes(tokens.take(np.minimum(ids[offsets[first] : offsets[end]], len(tokens) - 1)))
+                spelt = binary_array(data, ends[offsets[first : end + 1] - offsets[first]]).to_pylist()
+                texts = pa.array([text.decode("utf-8", "replace") for text in spelt], pa.string())
+                yield batch.slice(first, end - first).append_column("text", texts)
+
+    return decode_batches
+
+
 def _token_bytes(definition: dict) -> pa.Array:
     """The bytes of each id, and then an empty entry for all other ids."""
     tokens = {token["id"]: token["content"].encode() for token in definition["added_tokens"]}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexgrowth.llm.bpe import decode_documents, encode_documents
+from hexgrowth.llm.bpe import encode_documents
 from hexgrowth.llm.decontamination import find_contamination
 from hexgrowth.llm.html_extraction import extract_main_text
 from hexgrowth.llm.language_model import score_documents, train_model
@@ -102,7 +102,7 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_with_digests(documents: DataFrame) -> DataFrame:
     """Each document's packed ``ids``, their number and digest, and the digest of the text that they decode to."""
-    return decode_documents(encode_documents(documents, packed=True)).select(
+    return encode_documents(documents, packed=True, decode=True).select(
         "doc_id",
         F.expr("length(ids) DIV 4 AS n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
