@@ -16,6 +16,8 @@ from hexgrowth.llm.queries import encoded_with_digests, read_table
 from hexgrowth.llm.secret_scan import redact_secrets
 from hexgrowth.workspace import new_location, temporary_results
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short or repetitive, null and empty ones included, or unlike their source."""
@@ -24,11 +26,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of copies and near copies, keep one row with the smallest id. Rows without an id all stay."""
+    _prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that has ten consecutive words of a benchmark item, or a shorter item whole."""
+    _prefer_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -39,9 +43,16 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, none for a null or empty text, with digests of them and of what they decode to."""
+    _prefer_small_batches(spark)
     return encoded_with_digests(docs)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Executors keep the buffers of their largest Arrow batch from stage to stage. A size already set is respected."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4000k")
+
+
 STAGES = [
     ("quality_rules", keep_good_quality),
     ("near_duplicates", keep_one_of_each_group),

@@ -27,6 +27,7 @@ from hexgrowth.llm.arrays import binary_array, bounded_runs, flat_bytes, in_chun
 from hexgrowth.llm.frames import texts_of
 from hexgrowth.llm.pieces import encoder_per_worker, read_tokenizer
 
+_REMEMBERED_PIECES = 250_000
 _REMEMBERED_PAIRS = 2**19
 _IDS_AT_ONCE = 2**20
 
@@ -47,7 +48,7 @@ def encode_documents(
     repeated document ids are passed on, other columns are ignored, and no rows give no rows.
     """
     spark, definition = documents.sparkSession, read_tokenizer(tokenizer_path)
-    encoder = encoder_per_worker(spark, definition, lambda text: PrefixEncoder(text).encode_pieces)
+    encoder = encoder_per_worker(spark, definition, lambda text: PrefixEncoder(text).encode_pieces, _REMEMBERED_PIECES)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches, "text"):

@@ -21,7 +21,6 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 EncodePieces = Callable[[pa.Array], pa.Array]
 
 _PUNCTUATION = ".,"
-_REMEMBERED_PIECES = 600_000
 _LONGEST_REMEMBERED = 32
 
 
@@ -47,10 +46,10 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 class PieceEncoder:
-    """Cuts texts where words end, and remembers the ids of a bounded number of the pieces."""
+    """Cuts texts where words end, and remembers the ids of about ``capacity`` pieces, at 150 bytes each."""
 
-    def __init__(self, encode_pieces: EncodePieces):
-        self._encode_pieces = encode_pieces
+    def __init__(self, encode_pieces: EncodePieces, capacity: int):
+        self._encode_pieces, self._capacity = encode_pieces, capacity
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,9 +63,9 @@ class PieceEncoder:
         return packed.view("<u4"), ends[np.searchsorted(cuts, offsets)] // 4
 
     def _packed_ids(self, distinct: pa.Array) -> pa.Array:
-        if len(self._known) > _REMEMBERED_PIECES:
+        if len(self._known) > self._capacity:
             # Common words turn up early, so the older half is the one to keep.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_PIECES // 2))
+            self._known = dict(islice(self._known.items(), self._capacity // 2))
         pieces = distinct.to_numpy(zero_copy_only=False)
         packed = pa.array(list(map(self._known.get, pieces)), pa.large_binary())
         is_new = packed.is_null()
@@ -76,7 +75,7 @@ class PieceEncoder:
         return packed
 
 
-def encoder_per_worker(spark: SparkSession, definition: str, build: Callable[[str], EncodePieces]):
+def encoder_per_worker(spark: SparkSession, definition: str, build: Callable[[str], EncodePieces], capacity: int):
     """A function for tasks to call, which builds one ``PieceEncoder`` per Python worker and then returns it.
 
     A worker keeps a broadcast value from task to task, so the encoder and its memory are kept inside that.
@@ -85,7 +84,7 @@ def encoder_per_worker(spark: SparkSession, definition: str, build: Callable[[st
 
     def own_encoder() -> PieceEncoder:
         if "encoder" not in shared.value:
-            shared.value["encoder"] = PieceEncoder(build(shared.value["definition"]))
+            shared.value["encoder"] = PieceEncoder(build(shared.value["definition"]), capacity)
         return shared.value["encoder"]
 
     return own_encoder

@@ -33,6 +33,7 @@ _MANIFEST = "shard long, stem string, id_bytes long, n_documents long, n_tokens
 _SUFFIXES = ("tokens", "offsets", "doc_ids")
 _IDS_AT_ONCE = 2**20
 _PIECES_AT_ONCE = 256
+_REMEMBERED_PIECES = 600_000
 
 
 def write_token_files(documents: DataFrame, folder: str, end_id: int, tokenizer_path: str | None = None) -> None:
@@ -46,7 +47,7 @@ def write_token_files(documents: DataFrame, folder: str, end_id: int, tokenizer_
     spark, definition = documents.sparkSession, read_tokenizer(tokenizer_path)
     folder = qualified(spark, folder)
     id_bytes = 2 if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 2**16 else 4
-    encoder = encoder_per_worker(spark, definition, library_encoder)
+    encoder = encoder_per_worker(spark, definition, library_encoder, _REMEMBERED_PIECES)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = in_chunks(batches, "text")

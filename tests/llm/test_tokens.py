@@ -36,7 +36,7 @@ def ids_of(tokenizer):
 
 @pytest.fixture(scope="module", params=[lambda definition: PrefixEncoder(definition).encode_pieces, library_encoder])
 def encoder(request) -> PieceEncoder:
-    return PieceEncoder(request.param(read_tokenizer()))
+    return PieceEncoder(request.param(read_tokenizer()), capacity=100)
 
 
 @settings(max_examples=500, deadline=None)
