@@ -71,7 +71,6 @@ class HashedModel:
     def __init__(self, classes: Classes, weights: np.ndarray):
         self.classes, self.weights = classes._replace(log_prior=_aligned(classes.log_prior)), _aligned(weights)
         self._squared_gradients = np.ones(weights.shape[:2], np.float32)
-        self._sums = _aligned(weights[0])
 
     def gains(self, words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """For each token, the natural logarithm of its probability in its context over its unigram probability."""
@@ -86,7 +85,7 @@ class HashedModel:
         gradients.ravel()[_places_of(choices)] += 1
         limit = _MAX_LOGIT / len(self.weights)
         for weights, squared_gradients, feature_rows in zip(self.weights, self._squared_gradients, rows):
-            used, step = self._sums_by_row(feature_rows, gradients)
+            used, step = sums_by_row(feature_rows, gradients, len(weights))
             squared_gradients[used] = seen = squared_gradients.take(used) + np.einsum("ij,ij->i", step, step)
             step *= (rate / np.sqrt(seen))[:, None]
             step += weights.take(used, axis=0)
@@ -106,19 +105,24 @@ class HashedModel:
             logits += weights.take(rows[-1], axis=0)
         return tokens, choices, rows, np.exp(logits, out=logits)
 
-    def _sums_by_row(self, rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct rows of one feature, and the sum of the gradients of the choices that use each."""
-        is_used = np.zeros(len(self._sums), bool)
-        is_used[rows] = True
-        used = np.flatnonzero(is_used)
-        slots = np.empty(len(self._sums), np.intp)
-        slots[used] = np.arange(len(used))
-        slots, sums = slots.take(rows), self._sums[: len(used)]
-        sums.fill(0)
-        # numpy scatters quickly along one axis only. Viewed as complex numbers, the outcomes go two at a time.
-        for total, parts in zip(sums.view(np.complex64).T, gradients.view(np.complex64).T):
-            np.add.at(total, slots, parts)
-        return used, sums
+
+def sums_by_row(rows: np.ndarray, gradients: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of one feature, and the sum of the gradients of the choices that use each.
+
+    Most rows are used once, and gathering is cheaper than scattering. So one choice of each row is gathered, and
+    only the others are added to it.
+    """
+    places, slots = np.arange(len(rows), dtype=np.int32), np.empty(n_rows, np.int32)
+    slots[rows] = places
+    is_gathered = slots.take(rows) == places
+    gathered, others = np.flatnonzero(is_gathered), np.flatnonzero(~is_gathered)
+    used, sums = rows.take(gathered), gradients.take(gathered, axis=0)
+    slots[used] = places[: len(used)]
+    targets = slots.take(rows.take(others)).astype(np.intp)
+    # numpy scatters quickly along one axis only. Viewed as complex numbers, the outcomes go two at a time.
+    for total, parts in zip(sums.view(np.complex64).T, gradients.take(others, axis=0).view(np.complex64).T):
+        np.add.at(total, targets, parts)
+    return used, sums
 
 
 def _places_of(choices: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from hexgrowth.llm.language_model import Settings, score_documents, train_model
-from hexgrowth.llm.maxent import FANOUT, HashedModel, frequency_classes
+from hexgrowth.llm.maxent import FANOUT, HashedModel, frequency_classes, sums_by_row
 from hexgrowth.llm.queries import model_scores
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
@@ -41,6 +41,15 @@ def test_probabilities_add_up_to_one_under_any_weights(n_words):
     assert (np.exp(gains) * counts).sum() == pytest.approx(counts.sum(), rel=1e-5)
 
 
+@pytest.mark.parametrize("n_choices, n_rows", [(0, 5), (200, 1), (200, 50), (200, 100_000)])
+def test_every_gradient_reaches_its_row_once(n_choices, n_rows):
+    rng = np.random.default_rng(n_rows)
+    rows, gradients = rng.integers(n_rows, size=n_choices), rng.integers(9, size=(n_choices, FANOUT)).astype(np.float32)
+    used, sums = sums_by_row(rows, gradients, n_rows)
+    assert sorted(used) == sorted(set(rows))
+    assert sums.tolist() == [gradients[rows == row].sum(axis=0).tolist() for row in used]
+
+
 def test_counts_are_exact_for_common_rare_and_unseen_words(spark):
     training = [*ODD_TEXTS, *(prose(seed, 80, 400) for seed in range(10))]
     texts = [*training, "never seen", prose(99, 300, 600)]
