@@ -43,13 +43,24 @@ _FURNITURE_TAGS = frozenset(
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies copyright discussion foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo recommended related replies reply share sharing side sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+_FURNITURE_WORD = re.compile(
+    "(?:bottom|left|main|page|reader|right|side|site|sub|top|user)?"
+    "(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|consent|cookies?|copyright|discussion"
+    "|foot|footer|gdpr|masthead|menu|modal|nav|navigation|newsletter|notice|pager|pagination|popup|promo|recommended"
+    "|related|replies|reply|share|sharing|side|signup|social|sponsor|sponsored|subscribe|toolbar|topbar|widget)"
+    "(?:area|bar|block|box|container|form|links|list|slot|unit|wrap|wrapper)?"
 )
-_COMMENTS_HEADING = re.compile(r"\s*(?:\d+ |reader )?(?:comments?|replies|leave a (?:comment|reply))[\s():\d]*", re.I)
+_FURNITURE_HEADING = re.compile(
+    r"comments?|replies|advertisements?|sponsored(?: content| links)?|related (?:articles|links|posts|stories)"
+)
+_THREAD_HEADING = re.compile(
+    r"(?:\d+|reader) (?:comments?|replies)|(?:comments?|replies)[ (:]*\d+|leave a (?:comment|reply)"
+)
+
+# Class names that tell of an element's layout or topic, not of its purpose, and words for an article's own box.
+_QUALIFIER = re.compile(r"(?:^|[-_])(?:category|has|no|tag|with|without)[-_A-Z].*")
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
@@ -81,6 +92,7 @@ class Element:
         self.in_article = tag in ("article", "main") or parent is not None and parent.in_article
         self.content: list[Element | str] = []
         self.children: list[Element] = []
+        self.name_words: set[str] = set()
         self.own_chars = self.chars = self.tags = self.link_chars = self.links = self.paragraphs = 0
         self.density = self.density_sum = 0.0
         self.peak = self
@@ -91,8 +103,7 @@ def main_text(html: str) -> str:
     elements = _parse(html)
     body = elements[0]
     _count(elements)
-    for element in elements[1:]:
-        element.is_furniture = element.parent.is_furniture or _is_furniture(element, body)
+    _mark_furniture(elements)
     elements = [element for element in elements if not element.is_furniture]
     _count(elements)
     if not body.chars:
@@ -162,26 +173,55 @@ def _count(elements: list[Element]) -> None:
             element.link_chars, element.links = element.chars, 1
 
 
+def _mark_furniture(elements: list[Element]) -> None:
+    for parent in elements:
+        in_thread = after_prose = False
+        for element in parent.children:
+            # Below an article's text, "3 comments" opens a thread that needs no box. Above it, it is only a count.
+            in_thread |= after_prose and bool(_THREAD_HEADING.fullmatch(_heading(element)))
+            in_thread &= not element.has_title
+            after_prose |= element.paragraphs > 0 and element.chars > _LONGEST_BYLINE
+            element.is_furniture = parent.is_furniture or in_thread or _is_furniture(element, elements[0])
+
+
 def _is_furniture(element: Element, body: Element) -> bool:
-    if element.tag in _FURNITURE_TAGS or element.tag == "header" and not element.in_article:
+    if element.tag in _FURNITURE_TAGS or element.tag == "header" and not _belongs_to_article(element):
         return True
-    is_suspect = element.tag == "form" or _opens_comments(element) or body.has_title and _is_thread(element)
+    is_suspect = _is_labelled_furniture(element) or body.has_title and _is_thread(element)
+    if element.tag == "form":
+        is_suspect |= body.has_title or element.paragraphs < 2 or 5 * element.chars < 4 * body.chars
     if element.attributes:
         attributes = parse_attributes(element.attributes)
         is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         if is_hidden or attributes.get("role") in _FURNITURE_ROLES:
             return True
-        words = {word.lower() for name in ("class", "id") for word in _NAME_WORDS.findall(attributes.get(name, ""))}
-        is_named = not words.isdisjoint(_FURNITURE_WORDS) or "header" in words and not element.in_article
+        element.name_words = _name_words(attributes)
+        is_named = any(map(_FURNITURE_WORD.fullmatch, element.name_words))
+        is_named |= "header" in element.name_words and not _belongs_to_article(element)
         is_suspect |= is_named and element.tag not in _HEADINGS and element.parent.tag not in ("code", "pre")
-    # A form or a "with-sidebar" wrapper may hold the whole page, article and all.
+    # A form or a "sidebar-layout" wrapper may hold the whole page, article and all.
     return is_suspect and not (element.has_title and (element.paragraphs > 1 or 2 * element.chars > body.chars))
 
 
-def _opens_comments(element: Element) -> bool:
-    if element.tag not in _CONTAINERS or not element.children or (heading := element.children[0]).tag not in _HEADINGS:
-        return False
-    return bool(_COMMENTS_HEADING.fullmatch("".join(part for part in heading.content if isinstance(part, str))))
+def _name_words(attributes: dict[str, str]) -> set[str]:
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    return {word.lower() for name in names for word in _NAME_WORDS.findall(_QUALIFIER.sub("", name))}
+
+
+def _belongs_to_article(header: Element) -> bool:
+    return header.in_article or any(element.name_words & _ARTICLE_WORDS for element in (header, header.parent))
+
+
+def _is_labelled_furniture(element: Element) -> bool:
+    label = _heading(element.children[0]) if element.tag in _CONTAINERS and element.children else ""
+    return bool(_FURNITURE_HEADING.fullmatch(label) or _THREAD_HEADING.fullmatch(label))
+
+
+def _heading(element: Element) -> str:
+    """A heading's own text in lower case, and nothing for other elements."""
+    if element.tag not in _HEADINGS:
+        return ""
+    return " ".join("".join(part for part in element.content if isinstance(part, str)).lower().split()).rstrip(" :()")
 
 
 def _is_thread(element: Element) -> bool:
@@ -232,7 +272,15 @@ def _mark_content(elements: list[Element]) -> None:
     # Headings are too short to be dense, so those just before content go with it.
     for parent in elements:
         for following, element in pairwise(reversed(parent.children)):
-            element.is_content |= following.is_content and element.tag in _HEADINGS
+            element.is_content |= following.is_content and _introduces(element, following)
+
+
+def _introduces(element: Element, following: Element) -> bool:
+    """Whether an element is the heading of what follows it. Above a titled article it is the site's name instead."""
+    if element.tag in _HEADINGS:
+        return all(child.tag != "h1" for child in following.children)
+    is_boxed_heading = any(child.tag in _HEADINGS and child.chars == element.chars for child in element.children)
+    return is_boxed_heading and not following.has_title and all(c.tag not in _HEADINGS for c in following.children[:1])
 
 
 def _is_article(element: Element) -> bool:
@@ -271,4 +319,5 @@ def _content_blocks(body: Element) -> Iterator[str]:
 def _is_link_list(element: Element) -> bool:
     """A paragraph, heading, item or cell may be all link and still be content. A box or a list of links is not."""
     is_list = element.links > 1 and element.tag in BLOCKS and element.tag != "p" and element.tag not in _HEADINGS
-    return (is_list or element.tag in ("div", "section") and not element.has_title) and 5 * element.link_chars > 4 * element.chars
+    is_box = element.tag in ("div", "section") and not element.has_title
+    return (is_list or is_box) and 5 * element.link_chars > 4 * element.chars

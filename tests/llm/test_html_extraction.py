@@ -19,6 +19,7 @@ PAGES = "page_id bigint, url string, html string"
 BLOCKS = ["The title", prose(1, 60), "Short.", prose(2, 45), prose(3, 80)]
 PARAGRAPHS = "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 STORY = f"<h1>{BLOCKS[0]}</h1>{PARAGRAPHS}"
+MINOR_STORY = STORY.replace("h1>", "h2>")
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8))
 REMARKS = "".join(f"<div><b>Reader {n}</b><p>{prose(n, 150)}</p></div>" for n in range(10, 16))
 SCRAPS = '< > </ <p <div> </div> <a href=x> <li> <td> <h1> <!-- --> <script> " = & &# é x'.split()
@@ -46,6 +47,20 @@ LAYOUTS = {
     + STORY.replace(f"<p>{BLOCKS[4]}", f"</div><ul>{LINKS}</ul><div><p>{BLOCKS[4]}"),
     "scripts": f"<title>T</title><script>let s='</p><p>no'</script><!-- <p>no</p> -->"
     f"<div>{STORY}<style>p{{}}</style></div>",
+    "wrapped, minor title": f"<form><div class='page with-sidebar'><div>{MINOR_STORY}</div>"
+    f"<div class=sidebar>{prose(4, 70)}</div></div></form>",
+    "wordy form": f"<div>{STORY}</div><form><h2>Terms</h2><p>{prose(6, 300)}<p>{prose(7, 300)}</form>",
+    "topics as classes": f"<ul>{LINKS}</ul><div class='post category-social tag-cookies has-comments'>{MINOR_STORY}",
+    "joined names": f"<div>{STORY}<ins class=adslot>Buy</ins><div id=sharebar>Tell a friend</div>"
+    f"<ol class=commentlist><li>{prose(6, 40)}</ol><div class=sitefooter>Small print</div></div>",
+    "harmless names": "<div>" + STORY.replace("<p>", "<p class='lead commentary address shadow navy inside'>"),
+    "title in a header": f"<div class=post><header><h1>{BLOCKS[0]}</h1></header><div>{PARAGRAPHS}</div></div>",
+    "title in a box": f"<ul>{LINKS}</ul><div class=entry-header><h2>{BLOCKS[0]}</h2></div><div>{PARAGRAPHS}</div>",
+    "site name": f"<h1>Site</h1><nav>{LINKS}</nav><article>{STORY}</article>",
+    "site name in a box": f"<div><h1>Site</h1></div><nav>{LINKS}</nav><div>{MINOR_STORY}</div>",
+    "labelled boxes": f"<div>{STORY}<div><h4>Advertisement</h4><p>{prose(6, 30)}</div>"
+    f"<section><h3>Related stories</h3><p>{prose(7, 30)}</section></div>",
+    "trailing comments": f"<div>{STORY}<h3>2 comments</h3><p>{prose(6, 90)}<div>{prose(7, 90)}</div></div>",
 }
 
 
@@ -54,6 +69,11 @@ def test_only_the_article_is_kept(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+def test_a_chapter_about_comments_is_no_comment_thread():
+    page = f"<div>{STORY}<h2>Comments</h2><p>They begin with a hash.<h2>Loops</h2><p>They repeat.</div>"
+    assert main_text(page).split("\n") == [*BLOCKS, "Comments", "They begin with a hash.", "Loops", "They repeat."]
+
+
 def test_references_white_space_and_inline_markup():
     page = '<P title="a>b">  Fish &amp;\n chips&nbsp;&#x1F600; <a href=x>in</a>side'
     page += " 1 < 2 &lt;b&gt;<ul><li>One<li>Two</ul>"
