@@ -67,7 +67,9 @@ def write_token_files(documents: DataFrame, folder: str, end_id: int, tokenizer_
         shard = {"shard": TaskContext.get().partitionId(), "stem": stem, "id_bytes": id_bytes}
         yield pa.RecordBatch.from_pylist([shard | {"n_documents": n_documents, "n_tokens": n_tokens}])
 
-    ordered = texts_of(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
+    # With the hash in the ranges, rows that have no id or share one are spread over many shards too.
+    order = ["doc_id", F.xxhash64("text")]
+    ordered = texts_of(documents).repartitionByRange(*order).sortWithinPartitions(*order)
     commit_manifest(ordered.mapInArrow(write_shard, _MANIFEST), folder)
 
 

@@ -111,6 +111,18 @@ def test_token_files_of_repeated_rows_and_of_no_rows(spark, tmp_path):
     assert read_token_files(spark, f"{tmp_path}/none").collect() == []
 
 
+def test_rows_with_one_id_or_none_are_spread_over_shards(spark, tmp_path, ids_of):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    texts, ids = [f"text {n}" for n in range(600)], [*[None] * 200, *[7] * 200, *range(200)]
+    write_token_files(documents(spark, texts, ids), str(tmp_path), 2)
+    assert max(shard.n_documents for shard in token_shards(spark, str(tmp_path)).collect()) < 120
+    stored = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [row.doc_id for row in stored] == ids[:200] + sorted(ids[200:])
+    expected = [(n, packed([*ids_of(text), 2])) for n, text in zip(ids, texts)]
+    assert in_any_order((row.doc_id, row.ids) for row in stored) == in_any_order(expected)
+
+
 def test_the_sample(spark, sample_folder, sample_texts, ids_of):
     ids = {n: ids_of(text) for n, text in sorted(sample_texts.items())}
     assert by_id(token_round_trip(spark, sample_folder), "n_tokens", "ids_sha256", "decoded_sha256") == {
