@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from tests.llm.made_up import by_id, documents, prose, with_clashing_columns
@@ -15,7 +16,12 @@ def run_on(spark, folder, rows):
     return corpus_pipeline.run(spark, str(folder))
 
 
-def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, tokenizer):
+@pytest.mark.parametrize("joins", ["broadcast", "shuffled"])
+def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, tokenizer, monkeypatch, joins):
+    if joins == "shuffled":
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        monkeypatch.setattr("hexgrowth.llm.frames.BROADCAST_BYTES", -1)
     clean = {n: prose(n, 100) for n in range(10, 80)}
     planted = {
         1: None,
