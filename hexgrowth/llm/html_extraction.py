@@ -187,7 +187,7 @@ def _mark_furniture(elements: list[Element]) -> None:
 def _is_furniture(element: Element, body: Element) -> bool:
     if element.tag in _FURNITURE_TAGS or element.tag == "header" and not _belongs_to_article(element):
         return True
-    is_suspect = _is_labelled_furniture(element) or body.has_title and _is_thread(element)
+    is_suspect = _is_labelled_furniture(element) or body.has_title and (_is_thread(element) or _is_imprint(element))
     if element.tag == "form":
         is_suspect |= body.has_title or element.paragraphs < 2 or 5 * element.chars < 4 * body.chars
     if element.attributes:
@@ -217,11 +217,21 @@ def _is_labelled_furniture(element: Element) -> bool:
     return bool(_FURNITURE_HEADING.fullmatch(label) or _THREAD_HEADING.fullmatch(label))
 
 
+def _is_imprint(element: Element) -> bool:
+    """Whether an element is a box outside any article that opens with a copyright sign."""
+    if element.tag not in _CONTAINERS or element.in_article:
+        return False
+    opening = element.children[0] if element.children and not element.own_chars else element
+    return (opening is element or opening.tag not in _CONTAINERS) and _own_text(opening).lstrip().startswith("©")
+
+
 def _heading(element: Element) -> str:
-    """A heading's own text in lower case, and nothing for other elements."""
-    if element.tag not in _HEADINGS:
-        return ""
-    return " ".join("".join(part for part in element.content if isinstance(part, str)).lower().split()).rstrip(" :()")
+    """A heading's own words in lower case, and nothing for other elements."""
+    return " ".join(_own_text(element).lower().split()).rstrip(" :()") if element.tag in _HEADINGS else ""
+
+
+def _own_text(element: Element) -> str:
+    return "".join(part for part in element.content if isinstance(part, str))
 
 
 def _is_thread(element: Element) -> bool:

@@ -60,6 +60,8 @@ LAYOUTS = {
     "site name in a box": f"<div><h1>Site</h1></div><nav>{LINKS}</nav><div>{MINOR_STORY}</div>",
     "labelled boxes": f"<div>{STORY}<div><h4>Advertisement</h4><p>{prose(6, 30)}</div>"
     f"<section><h3>Related stories</h3><p>{prose(7, 30)}</section></div>",
+    "long imprint": f"<div>{STORY}</div><div><p>&copy; {prose(6, 400)}</div>",
+    "picture credit": f"<h1>{BLOCKS[0]}</h1><div><div>© A photographer</div>{PARAGRAPHS}</div>",
     "trailing comments": f"<div>{STORY}<h3>2 comments</h3><p>{prose(6, 90)}<div>{prose(7, 90)}</div></div>",
 }
 
