@@ -1,16 +1,18 @@
 """Training a hashed maximum-entropy language model on a corpus, and scoring documents with it.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and then one end token. All training
-tokens are counted exactly. The commonest are outcomes of the model; all others share one outcome and divide its
-probability by their counts. With zero weights the model is therefore the smoothed unigram model.
+tokens are counted exactly, and every training word has a path of its own through the model's classes. The commonest
+are reached directly. For any other, the context chooses the class of rare words, then the word's shard, and then
+the word within it, as ``rare_words`` describes. With zero weights the model is the smoothed unigram model.
 
-Training is by iterative parameter mixing (McDonald, Hall and Mann, 2010): each task takes gradient steps on its
-own documents from the same weights, and Spark averages the changes. Only the table of weights and the common
-words, both of fixed size, are ever collected or broadcast.
+The choices of common words and shards are trained by iterative parameter mixing (McDonald, Hall and Mann, 2010):
+each task takes gradient steps on its own documents from the same weights, and Spark averages the changes. Only
+that table of weights, the common words and the total of each shard are ever collected or broadcast.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -25,14 +27,23 @@ from pyspark.sql import functions as F
 
 from hexgrowth.llm.arrays import Words, hashes_of, in_chunks, list_array, offsets_of, split_words
 from hexgrowth.llm.frames import texts_of
-from hexgrowth.llm.maxent import FANOUT, Classes, HashedModel, context_hashes, frequency_classes
+from hexgrowth.llm.maxent import (
+    FANOUT,
+    SMOOTHING,
+    Classes,
+    HashedModel,
+    context_hashes,
+    even_classes,
+    frequency_classes,
+    in_batches,
+    with_subclasses,
+)
+from hexgrowth.llm.rare_words import RARE_TOKEN, rare_tokens, score_rare_words, train_shards
 from hexgrowth.workspace import materialize, materialize_measured
 
-SMOOTHING = 0.5
-
 # No word is empty, so this cannot be mistaken for one.
 _END = b""
-_LONGEST_COMMON_WORD = 64
+_LONGEST_SPELT_WORD = 64
 _COUNTED_AT_ONCE = 2**20
 _ROWS_PER_BLOCK = 256
 _TASKS_PER_SUM = 1024
@@ -43,6 +54,7 @@ class Settings:
     """A feature lists the distances of the earlier words that it combines: a bigram, a trigram and a skip here.
 
     The documents are dealt into ``mixing_steps`` parts, so training reads every token once per epoch.
+    ``common_words`` are broadcast, and the others lie in shards of about ``shard_tokens`` training tokens each.
     """
 
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
@@ -52,17 +64,23 @@ class Settings:
     epochs: int = 1
     batch_tokens: int = 4096
     learning_rate: float = 0.2
+    shard_tokens: int = 2**15
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` has every training token as ``word`` and ``count``, and ``common`` the model's outcomes among them."""
+    """Every training word is either in ``common``, as ``word`` and ``count``, or in a row of ``shards``.
+
+    The outcomes of ``classes`` are the common words, the class of all others, and the shards within that class.
+    ``shard_outcomes`` has the outcome for each shard; for one without words, that is the class itself.
+    """
 
     settings: Settings
-    counts: DataFrame
+    shards: DataFrame
     n_tokens: int
     n_distinct: int
     common: pa.Table
+    shard_outcomes: np.ndarray
     classes: Classes
     weights: np.ndarray
 
@@ -73,11 +91,19 @@ def train_model(documents: DataFrame, settings: Settings = Settings()) -> Langua
     counts = texts.select("text").mapInArrow(_count_tokens, "word binary, count long")
     counts, totals = materialize_measured(counts.groupBy("word").agg(F.sum("count").alias("count")), n=F.sum("count"))
     n_tokens, n_distinct = totals["n"] or 0, totals["rows"]
-    common = _commonest(counts.where(F.length("word") <= _LONGEST_COMMON_WORD), settings.common_words)
-    masses = common["count"].to_numpy() + SMOOTHING
+    common = _commonest(counts, settings.common_words)
+    common_counts = common["count"].to_numpy()
+    n_rare = n_tokens - common_counts.sum()
+    n_shards = max(1, math.ceil(n_rare / settings.shard_tokens))
+    shards = _trained_shards(texts if n_rare else texts.limit(0), common, n_shards, settings)
+    filled = shards.select("shard", "mass").toArrow().sort_by("shard")
+    shard_outcomes = np.full(n_shards, len(common))
+    shard_outcomes[filled["shard"].to_numpy()] += 1 + np.arange(len(filled))
+    masses = common_counts + SMOOTHING
     classes = frequency_classes(np.append(masses, _total_mass(n_tokens, n_distinct) - masses.sum()))
+    classes = with_subclasses(classes, even_classes(filled["mass"].to_numpy()))
     weights = np.zeros((len(settings.features), settings.rows_per_feature, FANOUT), np.float32)
-    model = LanguageModel(settings, counts, n_tokens, n_distinct, common, classes, weights)
+    model = LanguageModel(settings, shards, n_tokens, n_distinct, common, shard_outcomes, classes, weights)
     for step in range(settings.epochs * settings.mixing_steps if n_tokens else 0):
         part = texts.where(F.pmod(F.xxhash64("doc_id"), settings.mixing_steps) == step % settings.mixing_steps)
         model = replace(model, weights=model.weights + _mean_change(model, part.select("text")))
@@ -88,8 +114,8 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     The scores are log10 probabilities of the whole text, under the smoothed unigram counts and under the model.
-    Known tokens are those seen in training. Common words are looked up in the tasks and only the rare ones are
-    joined to the counts, so no frequent word becomes a hot key.
+    Known tokens are those seen in training. Common words are scored in the tasks and only the rare ones are
+    sent to their shards. An unseen word has a fixed share of what the context gives to the class of rare words.
 
     A null or empty text is just the end token. Rows with null or repeated ids are each scored on their own.
     Other columns are ignored, and no rows give no rows.
@@ -97,13 +123,15 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shared, settings = _broadcast(model), model.settings
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, classes, weights = shared.value
-        scorer = HashedModel(Classes(*classes), weights)
+        common, shard_outcomes, classes, weights = shared.value
+        scorer, size = HashedModel(Classes(*classes), weights), settings.batch_tokens
         lifts = np.append(np.log10(1 + common["count"].to_numpy() / SMOOTHING), 0)
-        for batch, tokens, outcomes, contexts in _examples(batches, common, settings):
-            gains = np.concatenate([scorer.gains(*part) for part in _in_batches(outcomes, contexts, settings)])
+        for batch, tokens, outcomes, contexts, shards in _examples(batches, common, len(shard_outcomes), settings):
+            gains = scorer.batched_gains(outcomes, contexts, size)
             starts, is_rare = tokens.offsets[:-1], outcomes == len(common)
-            rare = tokens.vocabulary.take(tokens.ids[is_rare]).cast(pa.binary())
+            shard_gains = scorer.batched_gains(shard_outcomes[shards], contexts[:, is_rare], size) - gains[is_rare]
+            rare = rare_tokens(shards, tokens.vocabulary.take(tokens.ids[is_rare]), contexts[:, is_rare])
+            rare = rare.append_column("gain", pa.array(shard_gains.astype(np.float32))).to_struct_array()
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -114,15 +142,10 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 }
             )
 
-    schema = "doc_id long, n_tokens long, lift double, gain double, rare array<binary>"
+    schema = f"doc_id long, n_tokens long, lift double, gain double, rare array<struct<{RARE_TOKEN}, gain float>>"
     scored = texts_of(documents).mapInArrow(score_batches, schema)
     scored = materialize(scored.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
-    known = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(model.counts, "word")
-        .groupBy("row")
-        .agg(F.count("*").alias("n_found"), F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("rare_lift"))
-    )
+    known = score_rare_words(scored, model.shards, 2 * settings.shard_tokens, settings.batch_tokens)
     # Every token has at least an unseen word's probability, and its count lifts it above that.
     unseen = math.log10(SMOOTHING / _total_mass(model.n_tokens, model.n_distinct))
     base = F.col("n_tokens") * unseen + F.col("lift") + F.coalesce("rare_lift", F.lit(0.0))
@@ -131,7 +154,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         "n_tokens",
         F.expr("n_tokens - n_rare + coalesce(n_found, 0) AS n_known"),
         base.alias("base_score"),
-        (base + F.col("gain")).alias("score"),
+        (base + F.col("gain") + F.coalesce("rare_gain", F.lit(0.0))).alias("score"),
     )
 
 
@@ -151,10 +174,17 @@ def _commonest(counts: DataFrame, n_words: int) -> pa.Table:
 
 def _tokens(texts: pa.Array) -> Words:
     ids, vocabulary, offsets = split_words(texts)
-    with_end = pa.concat_arrays([vocabulary, pa.array([_END], vocabulary.type)])
+    with_end = pa.concat_arrays([_with_digests(vocabulary), pa.array([_END], vocabulary.type)])
     return Words(np.insert(ids, offsets[1:], len(vocabulary)), with_end, offsets + np.arange(len(offsets)))
 
 
+def _with_digests(words: pa.Array) -> pa.Array:
+    """A long word goes by a space and its digest. No other word looks like that, and any word can then be common."""
+    is_long = pc.greater(pc.binary_length(words), _LONGEST_SPELT_WORD)
+    digests = [b" " + hashlib.sha256(word).digest() for word in words.filter(is_long).to_pylist()]
+    return pc.replace_with_mask(words, is_long, pa.array(digests, words.type)) if digests else words
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def summed(parts: list[pa.Table]) -> list[pa.RecordBatch]:
         totals = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("count", "sum")])
@@ -171,8 +201,13 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from summed(pending)
 
 
-def _examples(batches: Iterator[pa.RecordBatch], common: pa.Table, settings: Settings) -> Iterator[tuple]:
-    """Each chunk of texts with its tokens, their outcomes and their contexts. Rare words are the last outcome."""
+def _examples(
+    batches: Iterator[pa.RecordBatch], common: pa.Table, n_shards: int, settings: Settings
+) -> Iterator[tuple]:
+    """Each chunk of texts with its tokens, their outcomes and contexts, and the shards of those that are rare.
+
+    The outcome of a rare word is here its class, which follows the common words.
+    """
     common_words = common["word"].cast(pa.large_binary()).combine_chunks()
     common_hashes, places = np.unique(hashes_of(common_words), return_index=True)
     index = pd.Index(common_hashes)
@@ -183,16 +218,27 @@ def _examples(batches: Iterator[pa.RecordBatch], common: pa.Table, settings: Set
         likely = pa.array(places).take(pa.array(found, mask=found < 0))
         is_common = pc.equal(common_words.take(likely), tokens.vocabulary).fill_null(False)
         outcomes = pc.if_else(is_common, likely, len(common)).to_numpy()[tokens.ids]
-        yield batch, tokens, outcomes, context_hashes(hashes[tokens.ids], tokens.offsets, settings.features)
+        contexts = context_hashes(hashes[tokens.ids], tokens.offsets, settings.features)
+        yield batch, tokens, outcomes, contexts, hashes[tokens.ids[outcomes == len(common)]] % n_shards
+
 
+def _trained_shards(texts: DataFrame, common: pa.Table, n_shards: int, settings: Settings) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(common)
 
-def _in_batches(outcomes: np.ndarray, contexts: np.ndarray, settings: Settings) -> Iterator[tuple]:
-    for first in range(0, len(outcomes), settings.batch_tokens):
-        yield outcomes[first : first + settings.batch_tokens], contexts[:, first : first + settings.batch_tokens]
+    def find_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tokens, outcomes, contexts, shards in _examples(batches, shared.value, n_shards, settings):
+            is_rare = outcomes == len(shared.value)
+            yield rare_tokens(shards, tokens.vocabulary.take(tokens.ids[is_rare]), contexts[:, is_rare])
+
+    rare = texts.select("text").mapInArrow(find_rare, RARE_TOKEN)
+    shards = train_shards(rare, settings.epochs, settings.batch_tokens, settings.learning_rate)
+    shared.destroy()
+    return shards
 
 
 def _broadcast(model: LanguageModel):
-    return model.counts.sparkSession.sparkContext.broadcast((model.common, tuple(model.classes), model.weights))
+    parts = model.common, model.shard_outcomes, tuple(model.classes), model.weights
+    return model.shards.sparkSession.sparkContext.broadcast(parts)
 
 
 def _mean_change(model: LanguageModel, texts: DataFrame) -> np.ndarray:
@@ -201,10 +247,12 @@ def _mean_change(model: LanguageModel, texts: DataFrame) -> np.ndarray:
     block_size = _ROWS_PER_BLOCK * FANOUT
 
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, classes, weights = shared.value
+        common, shard_outcomes, classes, weights = shared.value
         copy, n_tokens = HashedModel(Classes(*classes), weights), 0
-        for _, _, outcomes, contexts in _examples(batches, common, settings):
-            for part in _in_batches(outcomes, contexts, settings):
+        for _, _, outcomes, contexts, shards in _examples(batches, common, len(shard_outcomes), settings):
+            outcomes = outcomes.copy()
+            outcomes[outcomes == len(common)] = shard_outcomes[shards]
+            for part in in_batches(outcomes, contexts, settings.batch_tokens):
                 copy.learn(*part, settings.learning_rate)
             n_tokens += len(outcomes)
         if n_tokens:

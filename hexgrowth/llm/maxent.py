@@ -8,12 +8,15 @@ the unigram odds and adds one row of weights per context feature, found by hashi
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from hexgrowth.llm.arrays import offsets_of, scramble
 
+SMOOTHING = 0.5
+
 _FANOUT_BITS = 4
 FANOUT = 2**_FANOUT_BITS
 
@@ -55,6 +58,31 @@ def frequency_classes(counts: np.ndarray) -> Classes:
     return Classes(offsets_of((paths >= 0).sum(axis=1)), paths[paths >= 0], log_prior)
 
 
+def even_classes(counts: np.ndarray) -> Classes:
+    """Nested classes of consecutive words, all equally deep, which suits words of much the same frequency."""
+    members, paths, priors = np.arange(len(counts)), np.empty((len(counts), 0), np.int64), np.empty((0, FANOUT))
+    while len(counts) > 1:
+        classes = np.pad(counts, (0, -len(counts) % FANOUT)).reshape(-1, FANOUT)
+        paths = np.column_stack([paths, priors.size + members])
+        counts, members = classes.sum(axis=1), members // FANOUT
+        priors = np.vstack([priors, classes / counts[:, None]])
+    with np.errstate(divide="ignore"):
+        return Classes(np.arange(len(paths) + 1) * paths.shape[1], paths.ravel(), np.log(priors).astype(np.float32))
+
+
+def with_subclasses(outer: Classes, inner: Classes) -> Classes:
+    """The words of ``outer`` and then those of ``inner``, which are reached by way of the last word of ``outer``."""
+    stem, starts = outer.paths[outer.offsets[-2] :], inner.offsets[:-1]
+    paths = np.insert(inner.paths + outer.log_prior.size, np.repeat(starts, len(stem)), np.tile(stem, len(starts)))
+    depths = np.append(np.diff(outer.offsets), np.diff(inner.offsets) + len(stem))
+    return Classes(offsets_of(depths), np.append(outer.paths, paths), np.vstack([outer.log_prior, inner.log_prior]))
+
+
+def in_batches(words: np.ndarray, contexts: np.ndarray, size: int) -> Iterator[tuple]:
+    for first in range(0, len(words), size):
+        yield words[first : first + size], contexts[:, first : first + size]
+
+
 def context_hashes(hashes: np.ndarray, offsets: np.ndarray, features: tuple[tuple[int, ...], ...]) -> np.ndarray:
     """For each feature and token, a hash of the tokens at the feature's distances before it in its own text."""
     place = np.arange(len(hashes)) - np.repeat(offsets[:-1], np.diff(offsets))
@@ -78,6 +106,10 @@ class HashedModel:
         chosen = odds.take(_places_of(choices)) / np.einsum("ij->i", odds)
         return np.bincount(tokens, np.log(chosen) - self.classes.log_prior.take(choices), len(words))
 
+    def batched_gains(self, words: np.ndarray, contexts: np.ndarray, size: int) -> np.ndarray:
+        """The ``gains`` of any number of tokens, worked out for ``size`` at a time."""
+        return np.concatenate([[], *(self.gains(*part) for part in in_batches(words, contexts, size))])
+
     def learn(self, words: np.ndarray, contexts: np.ndarray, rate: float) -> None:
         """One gradient step up the likelihood of a batch, on just the rows that it uses."""
         _, choices, rows, gradients = self._forward(words, contexts)

@@ -6,6 +6,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -81,6 +82,33 @@ def test_word_order_is_learned_also_across_a_skipped_word(spark, distance):
     assert shuffled < same_base == pytest.approx(base) and ordered > base / 2
 
 
+@pytest.mark.parametrize("stem", ["name", "long" * 20])
+def test_phrases_of_words_beyond_the_common_ones_are_learned(spark, stem):
+    training = [f"{stem}{n % 20} {stem}{n % 20 + 20}" for n in range(4000)]
+    model = train_model(documents(spark, training), replace(SMALL, common_words=1))
+    mismatched = [f"{stem}{n} {stem}{(n + 1) % 20 + 20}" for n in range(20)]
+    # After two more words, the end token has the same context in every text.
+    texts = documents(spark, [f"{phrase} x y" for phrase in training[:20] + mismatched])
+    scores = by_id(score_documents(texts, model), "base_score", "score")
+    for n in range(20):
+        assert scores[n][0] == pytest.approx(scores[n + 20][0]) and scores[n][1] > scores[n + 20][1] + 0.5
+
+
+@pytest.mark.parametrize("shard_tokens", [10, 400, 10_000])
+def test_probabilities_of_all_words_add_up_to_one_across_shards(spark, shard_tokens):
+    rng = random.Random(shard_tokens)
+    training = [" ".join(f"w{rng.randrange(80)}" for _ in range(3)) for _ in range(400)]
+    # No text is as long as this feature reaches, so all tokens have the same context.
+    settings = replace(SMALL, features=((9,),), common_words=5, shard_tokens=shard_tokens)
+    model = train_model(documents(spark, training), settings)
+    texts = ["", "unseen", *{word for text in training for word in text.split()}]
+    scores = by_id(score_documents(documents(spark, texts * 30), model), "base_score", "score")
+    end, *words = (scores[n][1] for n in range(len(texts)))
+    assert 10**end + sum(10 ** (score - end) for score in words) == pytest.approx(1, abs=1e-5)
+    assert max(abs(score - base) for base, score in scores.values()) > 0.01
+    assert all(score == pytest.approx(scores[n % len(texts)]) for n, score in scores.items())
+
+
 def test_no_training_rows_and_no_rows_to_score(spark):
     model = train_model(documents(spark, []), SMALL)
     assert score_documents(documents(spark, ["a b"]), model).collect() == [(0, 3, 0, 0.0, 0.0)]
