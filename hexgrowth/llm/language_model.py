@@ -6,8 +6,9 @@ are reached directly. For any other, the context chooses the class of rare words
 the word within it, as ``rare_words`` describes. With zero weights the model is the smoothed unigram model.
 
 The choices of common words and shards are trained by iterative parameter mixing (McDonald, Hall and Mann, 2010):
-each task takes gradient steps on its own documents from the same weights, and Spark averages the changes. Only
-that table of weights, the common words and the total of each shard are ever collected or broadcast.
+each task takes gradient steps on its own documents from the same weights, and Spark averages the results. That
+table of weights grows with the corpus, and is collected and broadcast only while it is small. Otherwise only the
+common words and the total of each shard are.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from hexgrowth.llm.arrays import Words, hashes_of, in_chunks, list_array, offsets_of, split_words
 from hexgrowth.llm.frames import texts_of
 from hexgrowth.llm.maxent import (
-    FANOUT,
     SMOOTHING,
     Classes,
     HashedModel,
@@ -39,14 +38,15 @@ from hexgrowth.llm.maxent import (
     with_subclasses,
 )
 from hexgrowth.llm.rare_words import RARE_TOKEN, rare_tokens, score_rare_words, train_shards
+from hexgrowth.llm.weights import BLOCKS, Weights, as_blocks, mixed, zero_weights
 from hexgrowth.workspace import materialize, materialize_measured
 
 # No word is empty, so this cannot be mistaken for one.
 _END = b""
 _LONGEST_SPELT_WORD = 64
 _COUNTED_AT_ONCE = 2**20
-_ROWS_PER_BLOCK = 256
-_TASKS_PER_SUM = 1024
+_LEAST_ROWS = 2**15
+_ROWS_PER_ROOT_OF_TOKENS = 32
 
 
 @dataclass(frozen=True)
@@ -55,11 +55,12 @@ class Settings:
 
     The documents are dealt into ``mixing_steps`` parts, so training reads every token once per epoch.
     ``common_words`` are broadcast, and the others lie in shards of about ``shard_tokens`` training tokens each.
+    Unless given, ``rows_per_feature`` grows with the square root of the number of training tokens.
     """
 
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
     common_words: int = 2**17
-    rows_per_feature: int = 2**15
+    rows_per_feature: int | None = None
     mixing_steps: int = 2
     epochs: int = 1
     batch_tokens: int = 4096
@@ -82,7 +83,7 @@ class LanguageModel:
     common: pa.Table
     shard_outcomes: np.ndarray
     classes: Classes
-    weights: np.ndarray
+    weights: Weights
 
 
 def train_model(documents: DataFrame, settings: Settings = Settings()) -> LanguageModel:
@@ -102,11 +103,12 @@ def train_model(documents: DataFrame, settings: Settings = Settings()) -> Langua
     masses = common_counts + SMOOTHING
     classes = frequency_classes(np.append(masses, _total_mass(n_tokens, n_distinct) - masses.sum()))
     classes = with_subclasses(classes, even_classes(filled["mass"].to_numpy()))
-    weights = np.zeros((len(settings.features), settings.rows_per_feature, FANOUT), np.float32)
+    n_rows = settings.rows_per_feature or max(_LEAST_ROWS, _ROWS_PER_ROOT_OF_TOKENS * math.isqrt(n_tokens))
+    weights = zero_weights(len(settings.features), n_rows)
     model = LanguageModel(settings, shards, n_tokens, n_distinct, common, shard_outcomes, classes, weights)
     for step in range(settings.epochs * settings.mixing_steps if n_tokens else 0):
         part = texts.where(F.pmod(F.xxhash64("doc_id"), settings.mixing_steps) == step % settings.mixing_steps)
-        model = replace(model, weights=model.weights + _mean_change(model, part.select("text")))
+        model = replace(model, weights=_mixing_step(model, part.select("text")))
     return model
 
 
@@ -124,7 +126,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, shard_outcomes, classes, weights = shared.value
-        scorer, size = HashedModel(Classes(*classes), weights), settings.batch_tokens
+        scorer, size = HashedModel(Classes(*classes), weights.load(), copy=False), settings.batch_tokens
         lifts = np.append(np.log10(1 + common["count"].to_numpy() / SMOOTHING), 0)
         for batch, tokens, outcomes, contexts, shards in _examples(batches, common, len(shard_outcomes), settings):
             gains = scorer.batched_gains(outcomes, contexts, size)
@@ -145,6 +147,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     schema = f"doc_id long, n_tokens long, lift double, gain double, rare array<struct<{RARE_TOKEN}, gain float>>"
     scored = texts_of(documents).mapInArrow(score_batches, schema)
     scored = materialize(scored.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
+    shared.destroy()
     known = score_rare_words(scored, model.shards, 2 * settings.shard_tokens, settings.batch_tokens)
     # Every token has at least an unseen word's probability, and its count lifts it above that.
     unseen = math.log10(SMOOTHING / _total_mass(model.n_tokens, model.n_distinct))
@@ -241,14 +244,13 @@ def _broadcast(model: LanguageModel):
     return model.shards.sparkSession.sparkContext.broadcast(parts)
 
 
-def _mean_change(model: LanguageModel, texts: DataFrame) -> np.ndarray:
-    """Train a copy of the model in every task, and average their changes, weighted by the tokens each has seen."""
+def _mixing_step(model: LanguageModel, texts: DataFrame) -> Weights:
+    """Train a copy of the weights in every task, and average the copies."""
     shared, settings = _broadcast(model), model.settings
-    block_size = _ROWS_PER_BLOCK * FANOUT
 
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, shard_outcomes, classes, weights = shared.value
-        copy, n_tokens = HashedModel(Classes(*classes), weights), 0
+        copy, n_tokens = HashedModel(Classes(*classes), weights.load(), copy=False), 0
         for _, _, outcomes, contexts, shards in _examples(batches, common, len(shard_outcomes), settings):
             outcomes = outcomes.copy()
             outcomes[outcomes == len(common)] = shard_outcomes[shards]
@@ -256,34 +258,11 @@ def _mean_change(model: LanguageModel, texts: DataFrame) -> np.ndarray:
                 copy.learn(*part, settings.learning_rate)
             n_tokens += len(outcomes)
         if n_tokens:
-            change = (copy.weights - weights).ravel()
-            blocks = np.split(change, range(block_size, len(change), block_size))
-            yield _change_batch([(number, n_tokens, block) for number, block in enumerate(blocks)])
-
-    changes = texts.mapInArrow(train_copy, "block long, n_tokens long, change binary")
-    copies = texts.rdd.getNumPartitions()
-    while copies > 1:
-        copies = math.ceil(copies / _TASKS_PER_SUM)
-        dealt = changes.repartition("block", F.pmod(F.xxhash64("change"), copies)).sortWithinPartitions("block")
-        changes = dealt.mapInArrow(_average_blocks, changes.schema)
-    mean = np.zeros_like(model.weights)
-    for block, _, change in changes.collect():
-        mean.reshape(-1)[block * block_size : (block + 1) * block_size] = np.frombuffer(change, np.float16)
-    shared.destroy()
-    return mean
-
+            yield from as_blocks(copy.weights, n_tokens)
 
-def _average_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The weighted mean of each block's changes, which arrive sorted by block and are added up as they come."""
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    for block, changes in groupby(rows, key=lambda row: row[0]):
-        total, seen = 0.0, 0
-        for _, n_tokens, change in changes:
-            total, seen = total + n_tokens * np.frombuffer(change, np.float16).astype(float), seen + n_tokens
-        yield _change_batch([(block, seen, total / seen)])
-
-
-def _change_batch(rows: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
-    blocks, n_tokens, changes = zip(*rows)
-    packed = [change.astype(np.float16).tobytes() for change in changes]
-    return pa.record_batch({"block": list(blocks), "n_tokens": list(n_tokens), "change": packed})
+    # Every task sends a whole copy, so a task reads more text as the table grows, unless that would idle cores.
+    n_splits, cores = texts.rdd.getNumPartitions(), texts.sparkSession.sparkContext.defaultParallelism
+    n_copies = max(1, min(n_splits, max(cores, n_splits * _LEAST_ROWS // model.weights.shape[1])))
+    weights = mixed(model.weights, texts.coalesce(n_copies).mapInArrow(train_copy, BLOCKS), n_copies)
+    shared.destroy()
+    return weights

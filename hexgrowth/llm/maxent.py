@@ -8,6 +8,7 @@ the unigram odds and adds one row of weights per context feature, found by hashi
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -94,10 +95,11 @@ def context_hashes(hashes: np.ndarray, offsets: np.ndarray, features: tuple[tupl
 
 
 class HashedModel:
-    """A copy of weights in the shape (feature, hashed row, outcome), with the gradients seen so far for AdaGrad."""
+    """Weights in the shape (feature, hashed row, outcome), with the gradients seen so far for AdaGrad."""
 
-    def __init__(self, classes: Classes, weights: np.ndarray):
-        self.classes, self.weights = classes._replace(log_prior=_aligned(classes.log_prior)), _aligned(weights)
+    def __init__(self, classes: Classes, weights: np.ndarray, copy: bool = True):
+        self.classes = classes._replace(log_prior=_aligned(classes.log_prior))
+        self.weights = _aligned(weights) if copy else weights
         self._squared_gradients = np.ones(weights.shape[:2], np.float32)
 
     def gains(self, words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
@@ -162,9 +164,13 @@ def _places_of(choices: np.ndarray) -> np.ndarray:
     return np.arange(0, len(choices) * FANOUT, FANOUT) + (choices & (FANOUT - 1))
 
 
+def aligned_zeros(shape: tuple[int, ...]) -> np.ndarray:
+    """A table in which each row fills exactly one cache line, which makes gathering rows much faster."""
+    room = np.zeros(math.prod(shape) + FANOUT, np.float32)
+    return room[-room.ctypes.data // room.itemsize % FANOUT :][: math.prod(shape)].reshape(shape)
+
+
 def _aligned(values: np.ndarray) -> np.ndarray:
-    """A copy in which each row fills exactly one cache line, which makes gathering rows much faster."""
-    room = np.empty(values.size + FANOUT, np.float32)
-    copy = room[-room.ctypes.data // room.itemsize % FANOUT :][: values.size].reshape(values.shape)
+    copy = aligned_zeros(values.shape)
     copy[:] = values
     return copy

@@ -109,6 +109,20 @@ def test_probabilities_of_all_words_add_up_to_one_across_shards(spark, shard_tok
     assert all(score == pytest.approx(scores[n % len(texts)]) for n, score in scores.items())
 
 
+def test_a_larger_corpus_gets_more_rows_of_weights(spark):
+    small, large = (train_model(documents(spark, [prose(1, 10_000)] * n)).weights.shape[1] for n in (110, 440))
+    assert large == pytest.approx(2 * small, rel=0.01)
+
+
+def test_weights_too_large_to_broadcast_give_the_same_scores(spark, monkeypatch):
+    texts = documents(spark, [prose(seed, 80, 60) for seed in range(40)])
+    expected = by_id(score_documents(texts, train_model(texts, SMALL)), "score")
+    monkeypatch.setattr("hexgrowth.llm.weights.BROADCAST_BYTES", 0)
+    model = train_model(texts, SMALL)
+    assert model.weights.files and not model.weights.blocks
+    assert by_id(score_documents(texts, model), "score") == pytest.approx(expected)
+
+
 def test_no_training_rows_and_no_rows_to_score(spark):
     model = train_model(documents(spark, []), SMALL)
     assert score_documents(documents(spark, ["a b"]), model).collect() == [(0, 3, 0, 0.0, 0.0)]
