@@ -42,11 +42,11 @@ class Signal(NamedTuple):
         return F.try_divide(self.part, self.whole)
 
 
+# Repeated phrases are left to the base rule, since a tighter fence rejects good texts.
 SIGNALS = (
     Signal("word_length", "word_chars", "n_words", 0.4, two_sided=True),
     Signal("symbols", "n_symbols", "n_words", 0.02),
     Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.08),
-    Signal("repeated_phrases", "n_repeat_words", "n_words", 0.04),
     Signal("doubled_words", "n_doubled_words", "n_words", 0.02),
 )
 

@@ -56,6 +56,13 @@ def test_the_same_text_is_normal_in_one_source_and_an_outlier_in_another(spark):
     assert by_id(rejected, "outliers") == {-1: ["symbols"], -2: ["symbols"]}
 
 
+def test_repeated_phrases_are_judged_by_the_base_rule_alone(spark):
+    rows = [(n, prose(n, 100), "en", "news", 0) for n in range(60)]
+    rows += [(-n, f"{prose(1, n)} {prose(2, 100 - 2 * n)} {prose(1, n)}", "en", "news", 0) for n in (10, 20)]
+    rejected = judge_quality(frame(spark, DOCUMENTS, rows)).where("NOT kept")
+    assert by_id(rejected, "base_failed", "outliers") == {-20: (True, [])}
+
+
 def test_filtering_tells_apart_rows_with_null_or_equal_ids(spark):
     good = prose(1, 30)
     rows = with_clashing_columns(documents(spark, [good, good, "short", good, None], [1, 1, 1, None, None]))
