@@ -11,7 +11,7 @@ from hexgrowth.llm.html_extraction import extract_main_text
 from hexgrowth.llm.language_model import score_documents, train_model
 from hexgrowth.llm.near_duplicates import near_duplicate_groups
 from hexgrowth.llm.quality import judge_quality
-from hexgrowth.llm.secret_scan import BASE_RULES, find_secrets
+from hexgrowth.llm.secret_scan import BASE_RULES, RULES, find_secrets
 from hexgrowth.llm.token_files import read_token_files, write_token_files
 from hexgrowth.workspace import new_location
 
@@ -23,7 +23,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find.
+
+    A base span is the whole match, so that of an assignment begins with its name.
+    """
 
     def listed(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -32,7 +35,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter("secrets", lambda secret: secret["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     base = F.filter("secrets", lambda secret: secret["rule"] < len(BASE_RULES))
-    return find_secrets(read_table(spark, folder, "documents")).select(
+    rules = [rule._replace(whole_match=rule in BASE_RULES) for rule in RULES]
+    return find_secrets(read_table(spark, folder, "documents"), rules).select(
         "doc_id",
         *(counted(rule.kind) for rule in BASE_RULES),
         F.sha2(listed(base), 256).alias("base_sha256"),

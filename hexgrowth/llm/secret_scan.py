@@ -22,13 +22,15 @@ class Rule(NamedTuple):
     """A kind of secret and a Java pattern for it, which must not match the empty text.
 
     The secret is the pattern's ``group``, which must end where the match ends. Matches are leftmost and do not
-    overlap; those whose secret is shorter than ``min_length`` are then dropped.
+    overlap; those whose secret is shorter than ``min_length`` are then dropped. The span found is that of the
+    secret, or with ``whole_match`` that of the match, which includes what announces the secret.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -107,12 +109,13 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
     matches, secrets = (F.regexp_extract_all(text, F.lit(rule.pattern), group) for group in (0, rule.group))
     steps = F.zip_with(F.split(text, rule.pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
 
-    def span(end: Column, secret: Column) -> Column:
-        fields = {"start": end - F.length(secret), "rule": F.lit(number), "end": end, "kind": F.lit(rule.kind)}
-        return F.struct(*named(fields))
+    def span(found: Column) -> Column:
+        start = found["end"] - F.length(found["match" if rule.whole_match else "secret"])
+        return F.struct(*named({"start": start, "rule": F.lit(number), "end": found["end"], "kind": F.lit(rule.kind)}))
 
-    spans = F.zip_with(running(steps, lambda a, b: a + b), secrets, span)
-    return F.filter(spans, lambda found: found["end"] - found["start"] >= rule.min_length)
+    ends = running(steps, lambda a, b: a + b)
+    located = F.arrays_zip(ends.alias("end"), matches.alias("match"), secrets.alias("secret"))
+    return F.transform(F.filter(located, lambda found: F.length(found["secret"]) >= rule.min_length), span)
 
 
 def _redacted(text: Column, secrets: Column, marker: str) -> Column:

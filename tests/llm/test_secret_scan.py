@@ -27,9 +27,9 @@ FRAGMENTS = [
 ]
 
 
-def scanned(text: str | None) -> list[tuple]:
+def scanned(text: str | None, whole: tuple[str, ...] = ()) -> list[tuple]:
     return sorted(
-        (match.start(rule.group), number, match.end(rule.group), rule.kind)
+        (match.start(0 if rule.kind in whole else rule.group), number, match.end(rule.group), rule.kind)
         for number, rule in enumerate(PLAINLY_STATED)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -98,9 +98,17 @@ def test_null_and_repeated_ids_other_columns_and_no_rows(spark):
     assert find_secrets(documents(spark, [])).collect() == []
 
 
+def test_an_assignment_is_listed_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    expected = {"😀 Token: 'abcdef'": "assign:2:16", f"api_key={HEX}": "assign:0:32,hex:8:32", "password=abcde": ""}
+    documents(spark, expected).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(secret_spans(spark, str(tmp_path)), "spans", "base_sha256")
+    assert found == dict(enumerate((spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in expected.values()))
+
+
 def test_the_sample(spark, sample_folder, sample_texts):
     def summary(text: str) -> tuple:
-        spans = ",".join(f"{kind}:{start}:{end}" for start, number, end, kind in scanned(text) if number < 3)
+        matches = scanned(text, whole=("assign",))
+        spans = ",".join(f"{kind}:{start}:{end}" for start, number, end, kind in matches if number < 3)
         return *map(spans.count, ("assign", "access", "hex")), hashlib.sha256(spans.encode()).hexdigest()
 
     found = by_id(secret_spans(spark, sample_folder), "n_assign", "n_access", "n_hex", "base_sha256")
