@@ -8,11 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexgrowth.functions import cell_ids, geojson, styling
-from hexgrowth.functions.boxes import bounds_meet_box, outline_meets_box, ring_is_whole
+from hexgrowth.functions.boxes import (
+    BOUNDS,
+    any_bounds_meet_box,
+    bounds_meet_box,
+    cells_meeting_box,
+    outline_meets_box,
+    ring_is_whole,
+)
 from hexgrowth.functions.zoom import FINEST_LEVEL_ZOOM, MAP_ZOOMS, decimals_at, level_at
 from hexgrowth.grid import STANDARD, Ladder
 from hexgrowth.operators.relational import with_empty_groups, with_salt, with_settled_columns
-from hexgrowth.operators.viewports import BLOCK, VIEW, blocks_in_views, in_blocks, join_block_cells
+from hexgrowth.operators.viewports import BLOCK, VIEW, blocks_in_views, in_blocks, join_block_cells, rough_box
 from hexgrowth.workspace import materialize, task_count
 
 TILE = ("zoom", "tile_x", "tile_y")
@@ -33,26 +40,39 @@ def view_features(views: DataFrame, cells: DataFrame, ladder: Ladder = STANDARD)
     """
     cells = in_blocks(cells, ladder)
     blocks = materialize(blocks_in_views(views, cells, ladder).select(*views.columns, "_block"))
-    tasks = task_count(views.sparkSession)
-    wanted = cells.join(blocks.select(*BLOCK, "decimals").distinct(), list(BLOCK)).repartition(tasks, "x", "y")
-    features = materialize(wanted.withColumn("feature", geojson.feature(F.col("decimals"))))
-    return join_block_cells(blocks, features, also_on=["decimals"])
+    return join_block_cells(blocks, _block_features(blocks, cells), also_on=["decimals"])
 
 
 def view_collections(views: DataFrame, cells: DataFrame, ladder: Ladder = STANDARD) -> DataFrame:
-    """Add each view's FeatureCollection as ``geojson``, and its ``feature_count``. Equal views are answered once.
+    """Add each view's FeatureCollection as ``geojson``, and its ``feature_count``.
 
-    A collection is a single value. For boxes far larger than a screen, ``view_features`` gives it as rows. The
-    views go to the task that has put their collection together, so its text is shuffled only once. A view that
-    is asked very often is answered in several tasks.
+    A collection is a single value. For boxes far larger than a screen, ``view_features`` gives it as rows. Views
+    of about the same place and size put one question for their blocks, and each picks its own cells from the
+    answer. So a feature is shuffled once per question, however many views show it, and no collection is shuffled
+    at all. A question that very many views share is answered in several tasks.
     """
-    question = [*VIEW, "decimals"]
-    # Spark would shuffle again for a join on floating-point columns, but not for one on their text.
-    key = F.concat_ws(" ", *question, "_salt").alias("_question")
-    asking = with_salt(views, question)[0].select(*views.columns, key)
-    features = view_features(asking.select(*question, "_question").distinct(), cells, ladder)
-    answered = asking.hint("shuffle_hash").join(_collect_features(features, ["_question"]), "_question", "left")
-    return answered.drop("_question").fillna({"feature_count": 0, "geojson": geojson.EMPTY_COLLECTION})
+    tasks, cells = task_count(views.sparkSession), in_blocks(cells, ladder)
+    placed = views.withColumn("_place", F.concat_ws(" ", "level", "decimals", *rough_box(ladder)))
+    asking = with_salt(placed, ["_place"])[0].selectExpr("*", "concat_ws(' ', _place, _salt) AS _question")
+    blocks = blocks_in_views(asking.select(*VIEW, "decimals", "_question"), cells, ladder)
+    wanted = materialize(blocks.select(*BLOCK, "decimals", "_question").distinct())
+    cell = F.struct(cell_ids.encode().alias("id"), "feature", *BOUNDS, "ring")
+    answers = (
+        wanted.join(_block_features(wanted, cells), [*BLOCK, "decimals"])
+        .repartition(tasks, "_question")
+        .groupBy("_question")
+        .agg(F.sort_array(F.collect_list(cell)).alias("_cells"))
+        .withColumnRenamed("_question", "_answered")
+    )
+    # The test on the array keeps the join out of generated code, which would buffer a copy of it for every view.
+    shows_cells = (F.col("_question") == F.col("_answered")) & any_bounds_meet_box("_cells")
+    answered = asking.repartition(tasks, "_question").hint("shuffle_hash").join(answers, shows_cells, "left")
+    shown = answered.select(*views.columns, cells_meeting_box("_cells")["feature"].alias("_shown"))
+    return shown.select(
+        *views.columns,
+        F.array_size("_shown").cast("long").alias("feature_count"),
+        geojson.feature_collection(F.col("_shown")).alias("geojson"),
+    ).fillna({"feature_count": 0, "geojson": geojson.EMPTY_COLLECTION})
 
 
 def tile_collections(cells: DataFrame, ladder: Ladder = STANDARD) -> DataFrame:
@@ -134,6 +154,13 @@ def _at_their_zooms(cells: DataFrame, ladder: Ladder) -> DataFrame:
     return zoomed.where(F.col("level") == level_at(F.col("zoom"), len(ladder)))
 
 
+def _block_features(blocks: DataFrame, cells: DataFrame) -> DataFrame:
+    """The cells of these blocks, each with its ``feature`` at all ``decimals`` that its block is wanted at."""
+    wanted = cells.join(blocks.select(*BLOCK, "decimals").distinct(), list(BLOCK))
+    dealt_out = wanted.repartition(task_count(cells.sparkSession), "x", "y")
+    return materialize(dealt_out.withColumn("feature", geojson.feature(F.col("decimals"))))
+
+
 def _collect_features(features: DataFrame, key: Sequence[str]) -> DataFrame:
     in_id_order = F.sort_array(F.collect_list(F.struct(cell_ids.encode().alias("id"), "feature")))["feature"]
     return features.groupBy(*key).agg(

@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexgrowth.functions import cell_ids
@@ -46,6 +46,9 @@ _METRES_PER_DEGREE = 111_000
 # Each tier of the block directory has tiles 2**2 times as wide as the tier below.
 _TIER_BITS = 2
 
+# In blocks, which is about the width of a screen.
+_SMALLEST_ROUGH_BOX = 8
+
 _BEST_FIRST = "struct(-difference AS rank, x, y)"
 
 
@@ -180,18 +183,34 @@ def join_block_cells(view_blocks: DataFrame, cells: DataFrame, also_on: Sequence
     return tested.where(F.col("_is_spanned") | edges_meet_box()).drop("_block", "_salt", "_is_spanned")
 
 
+def rough_box(levels: Sequence[Level] = STANDARD) -> list[Column]:
+    """Whole numbers for the size and place of a view's box, each side of which is rounded up in steps of four.
+
+    Views of a level that agree in them all lie within twice that width and height.
+    """
+    unit, numbers = _SMALLEST_ROUGH_BOX * _block_degrees(levels), []
+    for sides, limit in ((("west", "east"), 180), (("south", "north"), 90)):
+        start, end = (F.expr(f"greatest(-{limit}D, least({limit}D, {side}))") / unit for side in sides)
+        steps = F.ceil(F.log(4.0, F.greatest(end - start, F.lit(1.0))))
+        numbers += [steps, F.floor(start / F.pow(4.0, steps))]
+    return numbers
+
+
+def _block_degrees(levels: Sequence[Level]) -> Column:
+    return of_level(levels, "q") * (3 * _BLOCK_SIDE / _METRES_PER_DEGREE)
+
+
 def _in_tiles(rows: DataFrame, levels: Sequence[Level], name: str, sides: Sequence[str], shift: str) -> DataFrame:
     """One row per tile that a rectangle in degrees touches, for tiles ``2**shift`` times as wide as a block.
 
     The struct ``name`` holds the rectangle's range in the smallest tiles.
     """
-    degrees = of_level(levels, "q") * (3 * _BLOCK_SIDE / _METRES_PER_DEGREE)
     limits = ", ".join(
         f"int((greatest(-{limit}D, least({limit}D, {side})) + {limit}) / _degrees) AS {field}"
         for side, limit, field in zip(sides, (180, 90, 180, 90), BOX)
     )
     return (
-        with_settled_columns(rows, {"_degrees": degrees}, {name: f"struct({limits})"})
+        with_settled_columns(rows, {"_degrees": _block_degrees(levels)}, {name: f"struct({limits})"})
         .selectExpr("*", f"{shift} AS _shift")
         .selectExpr("*", f"explode(sequence({name}.west >> _shift, {name}.east >> _shift)) AS _column")
         .selectExpr("*", f"explode(sequence({name}.south >> _shift, {name}.north >> _shift)) AS _row")
