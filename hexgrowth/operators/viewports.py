@@ -43,6 +43,9 @@ BLOCK = ("level", "_block")
 _BLOCK_SIDE = 16
 _METRES_PER_DEGREE = 111_000
 
+# So many 64-bit words have a bit for each cell of a block.
+_BLOCK_WORDS = _BLOCK_SIDE**2 // 64
+
 # Each tier of the block directory has tiles 2**2 times as wide as the tier below.
 _TIER_BITS = 2
 
@@ -106,6 +109,9 @@ def view_demand(views: DataFrame, cells: DataFrame, levels: Sequence[Level] = ST
 
     Only the sides of a box that cut through a block matter to it. With the others moved to the ends of the
     Earth, most of a visitor's views of a block become equal and are merged before they meet its cells.
+
+    All that a visitor saw of a block is gathered in one bitmap, so pairs of a cell and a visitor are neither kept
+    nor shuffled. A cell's visitors are the bitmaps that have its bit.
     """
     blocked = in_blocks(cells, levels)
     cutting_sides = {
@@ -120,23 +126,30 @@ def view_demand(views: DataFrame, cells: DataFrame, levels: Sequence[Level] = ST
         .groupBy(*VIEW, "_block", "visitor_id")
         .agg(F.count("*").alias("views"), F.max("requested_at").alias("last"))
     )
+    shown = join_block_cells(merged, blocked).withColumns(_block_and_bit(levels))
+    words = [F.expr(f"bit_or(IF(_bit >> 6 = {word}, 1L << (_bit & 63), 0L))") for word in range(_BLOCK_WORDS)]
+    tallies = shown.groupingSets([[*BLOCK, "_bit"], [*BLOCK, "visitor_id"]], *BLOCK, "_bit", "visitor_id").agg(
+        F.sum("views").alias("views"), F.max("last").alias("last"), F.array(*words).alias("words")
+    )
     demand = (
-        join_block_cells(merged, blocked)
-        .groupBy(*CELL)
+        tallies.selectExpr("* EXCEPT (_bit, words)", "_bit IS NOT NULL AS is_cell", "posexplode(words) AS (n, word)")
+        .where("word != 0")
+        .selectExpr("*", "explode(sequence(0, 63)) AS place")
+        .where("getbit(word, place) = 1")
+        .groupBy(*BLOCK, F.expr("64 * n + place").alias("_bit"))
         .agg(
-            F.sum("views").alias("views"),
-            F.count_distinct("visitor_id").alias("visitors"),
-            F.max("last").alias("last_viewed_at"),
+            F.expr("sum(views) FILTER (WHERE is_cell)").alias("views"),
+            F.count("visitor_id").alias("visitors"),
+            F.expr("max(last) FILTER (WHERE is_cell)").alias("last_viewed_at"),
         )
     )
-    return cells.join(demand, list(CELL), "left").fillna(0, ["views", "visitors"])
+    counted = cells.withColumns(_block_and_bit(levels)).join(demand, [*BLOCK, "_bit"], "left")
+    return counted.drop("_block", "_bit").fillna(0, ["views", "visitors"])
 
 
 def in_blocks(cells: DataFrame, levels: Sequence[Level] = STANDARD) -> DataFrame:
     """The cells that have a whole outline, with the number of their ``_block``."""
-    across = F.floor(F.col("x") / (3 * _BLOCK_SIDE * of_level(levels, "q").cast("long")))
-    up = F.floor(F.col("y") / (2 * _BLOCK_SIDE * of_level(levels, "h").cast("long")))
-    return cells.where(ring_is_whole()).withColumn("_block", across * 2**32 + up)
+    return cells.where(ring_is_whole()).withColumn("_block", _block_and_bit(levels)["_block"])
 
 
 def blocks_in_views(views: DataFrame, cells: DataFrame, levels: Sequence[Level] = STANDARD) -> DataFrame:
@@ -196,6 +209,16 @@ def rough_box(levels: Sequence[Level] = STANDARD) -> list[Column]:
     return numbers
 
 
+def _block_and_bit(levels: Sequence[Level]) -> dict[str, Column]:
+    """The number of a grid cell's ``_block``, and as ``_bit`` its own number within that."""
+    across = F.floor(F.col("x") / (3 * of_level(levels, "q").cast("long")))
+    up = F.floor(F.col("y") / (2 * of_level(levels, "h").cast("long")))
+    return {
+        "_block": F.floor(across / _BLOCK_SIDE) * 2**32 + F.floor(up / _BLOCK_SIDE),
+        "_bit": (F.pmod(across, _BLOCK_SIDE) * _BLOCK_SIDE + F.pmod(up, _BLOCK_SIDE)).cast("int"),
+    }
+
+
 def _block_degrees(levels: Sequence[Level]) -> Column:
     return of_level(levels, "q") * (3 * _BLOCK_SIDE / _METRES_PER_DEGREE)
 
