@@ -1,16 +1,22 @@
 """An exact nearest-neighbour join between tables of projected points, with no limit on the distance.
 
-The targets are packed into a tree of bounding boxes along a Z-order curve, one table per tier. A point starts
-with the distance to its neighbours on that curve as a bound, and then joins its way down the tiers, keeping
-only the boxes that could hold something nearer. Every box has the same number of children however dense the
-targets are, so a point meets a few dozen boxes per tier in a city and in the desert alike.
+Points and targets are sorted together along a Z-order curve, and each point first finds the nearest target in
+its own run of the curve. That is final unless the circle through that target may reach into another run.
+
+For the few other points, the targets are packed into a tree of bounding boxes along the curve, one table per tier.
+A point starts with the distance found so far as a bound, and then joins its way down the tiers, keeping only the
+boxes that could hold something nearer. Every box has the same number of children however dense the targets are,
+so a point meets a few dozen boxes per tier in a city and in the desert alike.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +31,13 @@ _FEW_TARGETS = 32
 # Each box of the tree has 2**5 children.
 _FAN_BITS = 5
 
+# The Arrow batches in a run, the children of each of its boxes, and the pairs of a point and a box tested at once.
+_RUN_BATCHES = 16
+_RUN_FAN = 4
+_PAIRS_AT_ONCE = 2**16
+
+_NO_ID = np.iinfo(np.int64).max
+
 # Shifts and masks that move the 31 low bits of a number to every second place.
 _SPREAD_BITS = (
     (16, 0x0000FFFF0000FFFF),
@@ -63,13 +76,50 @@ def with_nearest_constant(points: DataFrame, axes: Sequence[str], targets: Mappi
     return with_settled_columns(points, squares, {"_least": least}, found)
 
 
+def nearest_in_run(
+    points: np.ndarray, sites: np.ndarray, ids: np.ndarray, guesses: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each point the squared distance to the nearest site, infinite without sites, and the least id at it.
+
+    ``points`` and ``sites`` have a row per axis. The search is fast if the sites are in the order of the curve and
+    ``guesses`` has the index of one close to each point.
+    """
+    count = points.shape[1]
+    nearest = np.full(count, _NO_ID)
+    if not len(ids):
+        return np.full(count, np.inf), nearest
+    bounds = np.square(points - sites.take(guesses, axis=1, mode="clip")).sum(axis=0)
+    lows, highs = [sites], [sites]
+    while lows[-1].shape[1] > 1:
+        starts = np.arange(0, lows[-1].shape[1], _RUN_FAN)
+        lows.append(np.minimum.reduceat(lows[-1], starts, axis=1))
+        highs.append(np.maximum.reduceat(highs[-1], starts, axis=1))
+    pending = [(len(lows) - 1, np.arange(count), np.zeros(count, dtype=np.int64))]
+    while pending:
+        tier, point, box = pending.pop()
+        at = points.take(point, axis=1)
+        spot = at.clip(lows[tier].take(box, axis=1, mode="clip"), highs[tier].take(box, axis=1, mode="clip"))
+        is_near = (np.square(at - spot).sum(axis=0) <= bounds[point]) & (box < lows[tier].shape[1])
+        point, box = point[is_near], box[is_near]
+        first = box * _RUN_FAN**tier
+        squares = np.square(points.take(point, axis=1) - sites.take(first, axis=1)).sum(axis=0)
+        nearest[point[squares < bounds[point]]] = _NO_ID
+        np.minimum.at(bounds, point, squares)
+        np.minimum.at(nearest, point, np.where(squares == bounds[point], ids[first], _NO_ID))
+        if tier:
+            point, box = point.repeat(_RUN_FAN), (_RUN_FAN * box[:, None] + np.arange(_RUN_FAN)).ravel()
+            parts = (slice(start, start + _PAIRS_AT_ONCE) for start in range(0, len(box), _PAIRS_AT_ONCE))
+            pending += [(tier - 1, point[part], box[part]) for part in parts]
+    return bounds, nearest
+
+
 def _nearest_in_tree(positions: DataFrame, sites: DataFrame) -> DataFrame:
     tasks = task_count(positions.sparkSession)
     stretches = 4 * tasks
     curve, largest = materialize_measured(_along_curve(positions, sites, stretches), rank=F.max("rank"))
     rank_bits = largest["rank"].bit_length()
     height = math.ceil((rank_bits + (stretches - 1).bit_length()) / _FAN_BITS)
-    leaves = curve.where("nearest IS NOT NULL").selectExpr(
+    leaves = curve.where("is_site").selectExpr(
         f"shiftleft(bigint(stretch), {rank_bits}) + rank AS node",
         "easting AS west",
         "northing AS south",
@@ -85,44 +135,72 @@ def _nearest_in_tree(positions: DataFrame, sites: DataFrame) -> DataFrame:
             *(F.max(side).alias(side) for side in ("east", "north")),
         )
     )
-    searching = curve.where("nearest IS NULL").selectExpr(*PLANE, "bound", "0L AS node").repartition(tasks, *PLANE)
+    asked = curve.where("NOT is_site")
+    searching = asked.where("NOT is_final").selectExpr(*PLANE, "bound", "0L AS node").repartition(tasks, *PLANE)
     for tier in range(height - 1, 0, -1):
         children = _near_children(searching, boxes.where(F.col("tier") == tier))
         tightened = F.least("bound", F.min(_squared_reach()).over(Window.partitionBy(*PLANE)))
         searching = children.withColumn("bound", tightened).where("gap <= bound").select(*PLANE, "bound", "node")
     best = _near_children(searching, leaves).groupBy(*PLANE).agg(F.min(F.struct("gap", "nearest")).alias("best"))
-    return best.select(*PLANE, "best.nearest", F.sqrt("best.gap").alias("distance_m"))
+    found = best.select(*PLANE, "best.*").union(asked.where("is_final").select(*PLANE, "bound", "nearest"))
+    return found.select(*PLANE, "nearest", F.sqrt("gap").alias("distance_m"))
 
 
 def _along_curve(positions: DataFrame, sites: DataFrame, stretches: int) -> DataFrame:
-    """Sort both tables along the curve and cut it into equally full stretches.
+    """Sort both tables along the curve, cut it into equally full stretches, and search each run of these.
 
-    A site gets its ``rank`` among the sites of its ``stretch``. A position gets the squared distance to the
-    nearer of the sites before and after it as ``bound``.
+    A site gets its ``rank`` among the sites of its ``stretch``. A position gets the ``nearest`` site of its run and
+    the squared distance to it as ``bound``. All keys in a square lie between those of its south-west and north-east
+    corners, so the answer ``is_final`` if the run holds both for the square around the position's circle.
     """
-    ordered = (
-        _with_curve_key(sites.unionByName(positions, allowMissingColumns=True))
-        .repartitionByRange(stretches, "key")
-        .withColumn("stretch", F.spark_partition_id())
+    columns = (
+        "easting double, northing double, nearest long, bound double, is_site boolean, rank long, first long, last long"
     )
-    site = F.when(F.col("nearest").isNotNull(), F.struct(*PLANE))
-    forwards, backwards = (
-        Window.partitionBy("stretch").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        for order in (F.asc("key"), F.desc("key"))
+    searched = (
+        _with_curve_key(sites.dropna(subset="nearest").unionByName(positions, allowMissingColumns=True), "key")
+        .repartitionByRange(stretches, "key")
+        .sortWithinPartitions("key")
+        .mapInArrow(_search_runs, columns)
     )
-    beside = [F.last(site, ignorenulls=True).over(window) for window in (backwards, forwards)]
-    bound = F.least(F.lit(math.inf), *(squared_distance(each["easting"], each["northing"]) for each in beside))
-    rank = F.count("nearest").over(forwards) - 1
-    return ordered.select(*PLANE, "nearest", "stretch", bound.alias("bound"), rank.alias("rank"))
+    # The margin is far above any rounding error.
+    radius = F.sqrt("bound") + 0.001
+    cornered = _with_curve_key(_with_curve_key(searched, "lowest", -radius), "highest", radius)
+    is_final = F.expr("first < lowest AND highest < last")
+    for axis in PLANE:
+        is_final &= F.shiftright(_curve_steps(axis, -radius), 31) == F.shiftright(_curve_steps(axis, radius), 31)
+    stretch = F.spark_partition_id().alias("stretch")
+    return cornered.select(*PLANE, "nearest", "bound", "is_site", "rank", stretch, is_final.alias("is_final"))
+
+
+def _search_runs(stretch: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of a sorted stretch with what was found in their run, and the ``first`` and ``last`` key of that."""
+    ranked = 0
+    for batches in batched(stretch, _RUN_BATCHES):
+        run = pa.Table.from_batches(batches)
+        plane = np.stack([run[axis].to_numpy() for axis in PLANE])
+        is_site, ids = run["nearest"].is_valid().to_numpy(), run["nearest"].fill_null(0).to_numpy().copy()
+        ranks, bounds = np.cumsum(is_site) - 1, np.zeros(len(run))
+        bounds[~is_site], ids[~is_site] = nearest_in_run(
+            plane.compress(~is_site, axis=1), plane.compress(is_site, axis=1), ids[is_site], ranks[~is_site]
+        )
+        ends = {name: pa.repeat(run["key"][row], len(run)) for name, row in (("first", 0), ("last", -1))}
+        found = {"nearest": ids, "bound": bounds, "is_site": is_site, "rank": ranked + ranks}
+        yield pa.record_batch(dict(zip(PLANE, plane)) | found | ends)
+        ranked += is_site.sum()
+
+
+def _curve_steps(axis: str, offset: Column | int) -> Column:
+    """A coordinate in 1/32 metre from beyond the edge of the projection. The curve starts over every 2**31."""
+    return F.floor((F.col(axis) + offset + 2**25) * 32)
 
 
-def _with_curve_key(points: DataFrame) -> DataFrame:
-    """Interleave the bits of the coordinates, counted in 1/32 metre from beyond the edge of the projection."""
+def _with_curve_key(points: DataFrame, name: str, offset: Column | int = 0) -> DataFrame:
+    """Interleave the bits of the coordinates, both moved by the ``offset``."""
     for axis in PLANE:
-        points = points.withColumn(f"_{axis}", F.pmod(F.floor((F.col(axis) + 2**25) * 32), 2**31))
+        points = points.withColumn(f"_{axis}", F.pmod(_curve_steps(axis, offset), 2**31))
         for shift, mask in _SPREAD_BITS:
             points = points.withColumn(f"_{axis}", F.expr(f"(_{axis} | (_{axis} << {shift})) & {mask}"))
-    return points.withColumn("key", F.expr("_easting | (_northing << 1)")).drop("_easting", "_northing")
+    return points.withColumn(name, F.expr("_easting | (_northing << 1)")).drop("_easting", "_northing")
 
 
 def _near_children(searching: DataFrame, children: DataFrame) -> DataFrame:
