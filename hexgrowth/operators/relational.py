@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hexgrowth.functions.levels import constant_rows
-from hexgrowth.workspace import materialize_measured, task_count
+from hexgrowth.workspace import materialize, materialize_measured, task_count
 
 # So many 64-bit hashes take about 32 MB in a broadcast.
 _BROADCAST_KEYS = 1_000_000
@@ -40,22 +40,27 @@ def having_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFram
     return spread_join(rows, keys.select(*on).distinct(), on, "left_semi")
 
 
-def among(keys: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def among(keys: DataFrame, on: Sequence[str], strict: bool = True) -> Callable[[DataFrame], DataFrame]:
     """A filter for long histories, which keeps the rows with one of these integer or text keys, and seldom others.
 
     The range of each key column goes to the scan, which skips the files and pages outside it. The rest is
-    checked against a broadcast of the keys' hashes, so nothing is shuffled. Too many keys for that are joined.
+    checked against a broadcast of the keys' hashes, so nothing is shuffled. Too many keys for that are broadcast
+    as a Bloom filter, and only what passes is joined to them. Unless ``strict``, that join is left out and other
+    rows stay, which suits a caller that joins on the keys anyway.
     """
     extremes = (F.struct(*(end(name).alias(name) for name in on)) for end in (F.min, F.max))
     count, lowest, highest = keys.agg(F.count("*"), *extremes).first()
-    digests = F.broadcast(keys.select(F.xxhash64(*on).alias("_digest")))
+    digest, are_many = F.xxhash64(*on), count > _BROADCAST_KEYS
+    if are_many:
+        listed, is_listed = _bloom_filter(keys, digest)
+    else:
+        listed, is_listed = keys.select(digest.alias("_digest")), digest == F.col("_digest")
 
     def narrow(rows: DataFrame) -> DataFrame:
         for name in on:
             rows = rows.where(F.col(name).between(lowest[name], highest[name]))
-        if count > _BROADCAST_KEYS:
-            return having_keys(rows, keys, on).select(*rows.columns)
-        return rows.join(digests, F.xxhash64(*on) == F.col("_digest"), "left_semi")
+        rows = rows.join(F.broadcast(listed), is_listed, "left_semi")
+        return having_keys(rows, keys, on).select(*rows.columns) if strict and are_many else rows
 
     return narrow
 
@@ -116,6 +121,16 @@ def with_empty_groups(report: DataFrame, counts: Sequence[str], **axes: Iterable
     return combinations(report.sparkSession, **axes).join(report, list(axes), "left").fillna(0, list(counts))
 
 
+def _bloom_filter(keys: DataFrame, digest: Column) -> tuple[DataFrame, Column]:
+    """A bounded table of 64-bit words, in one of which each key sets three bits, and the condition to join it on."""
+    word = F.pmod(digest, _BROADCAST_KEYS)
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    return words, (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+
+
 def _with_columns(rows: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
     formulas = [f"{value} AS {name}" for name, value in columns.items() if isinstance(value, str)]
     others = {name: value for name, value in columns.items() if not isinstance(value, str)}

@@ -55,9 +55,9 @@ def maintain_growth(
     def count(batch: DataFrame, number: int) -> None:
         if holds_batch(counts, number):
             return
-        of_batch = among(batch.selectExpr("gnaf_pid AS address_detail_pid"), ["address_detail_pid"])
+        of_batch = among(batch.selectExpr("gnaf_pid AS address_detail_pid"), ["address_detail_pid"], strict=False)
         gains = materialize(cell_counts(dated_addresses(batch, of_batch(dates)), ladder, baseline_year))
-        totals = materialize(add_counts(rows_for(counts, gains, CELL), gains))
+        totals = materialize(add_counts(rows_for(counts, gains, CELL, strict=False), gains))
         # The counts go last, because working out the totals again needs them as they were.
         growth.upsert(totals.where(is_growth(ladder)), baseline_year=baseline_year)
         counts.upsert(totals, CELL, batch=number)

@@ -84,9 +84,11 @@ class Output:
         return self.start(name, stream, handle_new_rows)
 
 
-def rows_for(table: Table, keys: DataFrame, on: Sequence[str], like: DataFrame | None = None) -> DataFrame:
-    """The stored rows with these keys; before the first write none, with the columns of ``like`` or the keys."""
-    return table.read(only=among(keys, on)) if table.exists() else (like or keys).limit(0)
+def rows_for(
+    table: Table, keys: DataFrame, on: Sequence[str], like: DataFrame | None = None, strict: bool = True
+) -> DataFrame:
+    """The stored rows ``among`` these keys; before the first write none, with the columns of ``like`` or the keys."""
+    return table.read(only=among(keys, on, strict)) if table.exists() else (like or keys).limit(0)
 
 
 def holds_batch(table: Table, number: int) -> bool:
