@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -50,6 +50,19 @@ def in_chunks(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 2
     pa.default_memory_pool().release_unused()
 
 
+def in_groups(items: Iterable, least: int, size_of: Callable[..., int] = len) -> Iterator[list]:
+    """Consecutive items, gathered until their sizes add up to ``least`` or none is left."""
+    group, size = [], 0
+    for item in items:
+        group.append(item)
+        size += size_of(item)
+        if size >= least:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of items whose sizes add up to ``limit`` at most. A larger item stands alone."""
     offsets, first = offsets_of(sizes), 0

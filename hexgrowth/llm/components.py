@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import count
@@ -11,23 +12,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexgrowth.llm.arrays import scramble
+from hexgrowth.llm.arrays import in_groups, scramble
 from hexgrowth.operators.components import smallest_connected
 from hexgrowth.operators.relational import spread_join
 from hexgrowth.workspace import materialize, materialize_measured
 
 
-def label_components(links: DataFrame) -> DataFrame:
+def label_components(links: DataFrame, links_at_once: int = 2**18) -> DataFrame:
     """Each ``node`` of a table of two long columns with a ``root``: one node that stands for its whole component.
 
-    Every batch of links is merged on its own. A node that gets different roots in different batches links those
-    roots in the next pass, so a hub is passed on once per batch, not once per link. Roots are drawn in a new
-    pseudo-random order each time, which shrinks even a long chain by a constant share per pass.
+    Every batch of about ``links_at_once`` links is merged on its own. A node that gets different roots in different
+    batches links those roots in the next pass, so a hub is passed on once per batch, not once per link. Roots are
+    drawn in a new pseudo-random order each time, which shrinks even a long chain by a constant share per pass.
+
+    A pass has no more tasks than its links fill batches, since thinly spread links would hardly contract. So the
+    number of passes follows the size of the graph, not the number of partitions.
     """
     passes = []
     for seed in count():
-        merged, counted = materialize_measured(links.mapInArrow(partial(_merge_batches, seed), "node long, root long"))
-        if not counted["rows"]:
+        links, counted = materialize_measured(links)
+        n_batches = max(1, math.ceil(counted["rows"] / links_at_once))
+        merge = partial(_merge_batches, seed, links_at_once)
+        merged = materialize(links.coalesce(n_batches).mapInArrow(merge, "node long, root long"))
+        if n_batches == 1:
             break
         chosen = merged.groupBy("node").agg(F.min("root").alias("chosen"), F.max("root").alias("rival"))
         passes.append(chosen.selectExpr("node", "chosen AS root"))
@@ -35,7 +42,7 @@ def label_components(links: DataFrame) -> DataFrame:
         links = disputed.where("root != chosen").select("root", "chosen").distinct()
     if not passes:
         return merged
-    labels = passes.pop()
+    labels = merged
     while passes:
         labels = relabel(passes.pop(), labels)
     return materialize(labels)
@@ -47,8 +54,8 @@ def relabel(labels: DataFrame, wider: DataFrame) -> DataFrame:
     return joined.withColumn("root", F.coalesce("wider_root", "root")).select(*labels.columns)
 
 
-def _merge_batches(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def _merge_batches(seed: int, links_at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in map(pa.Table.from_batches, in_groups(batches, links_at_once)):
         ends = np.concatenate([column.to_numpy() for column in batch.columns])
         lots = scramble(scramble(ends.view(np.uint64)) + seed)
         _, first_seen, ranks = np.unique(lots, return_index=True, return_inverse=True)

@@ -44,7 +44,8 @@ def near_duplicate_groups(
     threshold = Fraction(str(similarity))
     least_estimate = least_plausible_estimate(similarity, sketch_size, miss_rate)
     texts = texts_of(documents).where("doc_id IS NOT NULL").withColumn("version", F.xxhash64("text"))
-    sketches = materialize(_one_per_id(shingle_sets(texts, width, sketch_size)))
+    sketches = _one_per_id(shingle_sets(texts, width, sketch_size))
+    sketches, counted = materialize_measured(sketches, repeated=F.count_if(F.col("n_rows") > 1))
 
     firsts = sketches.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("root"))
     copies = spread_join(sketches.drop("shingles"), firsts, ["fingerprint"], "left")
@@ -52,8 +53,8 @@ def near_duplicate_groups(
     distinct = sketches.join(lookup_table(copies.where("doc_id != root").select("doc_id")), "doc_id", "left_anti")
 
     postings = materialize(_rare_postings(distinct, least_estimate))
-    listed = texts.join(lookup_table(postings.select("doc_id").distinct()), "doc_id", "left_semi")
-    sets = shingle_sets(_one_per_id(listed).select("doc_id", "text"), width)
+    listed = texts.join(lookup_table(postings.where("is_rarest").select("doc_id")), "doc_id", "left_semi")
+    sets = shingle_sets((_one_per_id(listed) if counted["repeated"] else listed).select("doc_id", "text"), width)
     sets = materialize(sets.select("doc_id", "shingles", F.slice("shingles", 1, sketch_size).alias("sketch")))
 
     likely = _with_both(_pairs_with_centres(postings), sets, "sketch").where(_estimate(sketch_size, least_estimate))
@@ -101,6 +102,7 @@ def _rare_postings(sets: DataFrame, share: Fraction) -> DataFrame:
 
     A partner has at least ``share`` of the set's values. ``remaining`` counts the values from the listed one up
     to the commonest, and so bounds the overlap. ``typicality`` is the mean number of sets that share a value.
+    Of a listed set's postings, exactly one ``is_rarest``.
     """
     postings = sets.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("value"))
     shared = materialize(postings.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1"))
@@ -111,7 +113,9 @@ def _rare_postings(sets: DataFrame, share: Fraction) -> DataFrame:
         "size",
         F.row_number().over(of_set.orderBy(F.desc("holders"), "value")).alias("remaining"),
         (F.sum("holders").over(of_set) / F.col("size")).alias("typicality"),
+        F.count("*").over(of_set).alias("n_shared"),
     )
+    ranked = ranked.withColumn("is_rarest", F.expr("remaining = n_shared")).drop("n_shared")
     return ranked.where(_reaches(F.col("remaining"), share, F.col("size")))
 
 
@@ -149,7 +153,8 @@ def _with_hidden_links(labels: DataFrame, postings: DataFrame, sets: DataFrame,
     if not counted["rows"]:
         return labels
     sets = sets.join(lookup_table(unsettled.select("doc_id")), "doc_id", "left_semi")
-    full_postings = materialize(_rare_postings(sets, threshold).drop("typicality").join(unsettled, "doc_id"))
+    full_postings = _rare_postings(sets, threshold).drop("typicality", "is_rarest")
+    full_postings = materialize(full_postings.join(unsettled, "doc_id"))
     pairs, counted = materialize_measured(_pairs_across_components(full_postings, threshold))
     if not counted["rows"]:
         return labels

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from hexgrowth.llm import near_duplicates
+from hexgrowth.llm import components, near_duplicates
 from hexgrowth.llm.components import label_components
 from hexgrowth.llm.near_duplicates import drop_near_duplicates, least_plausible_estimate, near_duplicate_groups
 from hexgrowth.llm.queries import duplicate_groups
@@ -70,6 +70,24 @@ def test_components_of_long_chains_and_hubs_in_small_batches(spark):
     assert len(labels) == 2000 and len({(row.node < 5000, row.root) for row in labels}) == 2
 
 
+def test_components_of_more_links_than_are_merged_at_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    links = [(n, n + 1) for n in range(999)] + [(5000, n) for n in range(5001, 6000)]
+    random.Random(6).shuffle(links)
+    labels = label_components(frame(session, "a bigint, b bigint", links), links_at_once=200).collect()
+    assert sorted(row.node for row in labels) == [*range(1000), *range(5000, 6000)]
+    assert len({(row.node < 5000, row.root) for row in labels}) == len({row.root for row in labels}) == 2
+
+
+def test_few_links_in_many_partitions_need_no_second_pass(spark, monkeypatch):
+    relabelled, relabel = [], components.relabel
+    monkeypatch.setattr(components, "relabel", lambda *args: relabelled.append(args) or relabel(*args))
+    labels = label_components(spark.range(300).selectExpr("id AS a", "id + 1 AS b").repartition(50)).collect()
+    assert len(labels) == 301 and len({row.root for row in labels}) == 1
+    assert not relabelled
+
+
 def test_filtering_odd_rows_and_no_rows(spark):
     text = prose(1, 50)
     texts, ids = [text, text, text, "a", "b", None, None, text, text], [1, 1, 2, 3, 3, 4, 5, None, None]
