@@ -16,6 +16,8 @@ WHITE_SPACE = b" \t\n\v\f\r"
 NOT_WHITE_SPACE = bytes(byte not in WHITE_SPACE for byte in range(256))
 ALPHANUMERIC_OR_NOT_ASCII = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 
+_CHUNK_BYTES = 2**21
+
 
 class Words(NamedTuple):
     """The words of text ``i`` are ``vocabulary[ids[offsets[i]:offsets[i + 1]]]``."""
@@ -38,18 +40,36 @@ def split_words(texts: pa.Array, word_bytes: bytes = NOT_WHITE_SPACE) -> Words:
 
 def hashes_of(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word, which unlike its id is the same in every batch."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
+    digests = b"".join(map(xxhash.xxh3_64_digest, words.to_numpy(zero_copy_only=False).tolist()))
+    return np.frombuffer(digests, ">u8").astype(np.uint64)
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 2**21) -> Iterator[pa.RecordBatch]:
+def in_chunks(
+    batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = _CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``max_bytes`` of a text column, or one longer text whole."""
     for batch in batches:
-        for first, end in bounded_runs(pc.binary_length(batch[column]).fill_null(0).to_numpy(), max_bytes):
-            yield batch.slice(first, end - first)
+        yield from _chunks_of(batch, column, max_bytes)
     # A worker outlives its task, and would go on holding as much memory as its largest batch took.
     pa.default_memory_pool().release_unused()
 
 
+def in_full_chunks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Like ``in_chunks``, but a chunk is filled up from the next batch, so the cuts depend on the rows alone."""
+    rest = []
+    for batch in batches:
+        for joined in pa.Table.from_batches([*rest, batch]).combine_chunks().to_batches():
+            chunks = _chunks_of(joined, column, _CHUNK_BYTES)
+            yield from chunks[:-1]
+            rest = chunks[-1:]
+    yield from in_chunks(rest, column)
+
+
+def _chunks_of(batch: pa.RecordBatch, column: str, max_bytes: int) -> list[pa.RecordBatch]:
+    sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+    return [batch.slice(first, end - first) for first, end in bounded_runs(sizes, max_bytes)]
+
+
 def in_groups(items: Iterable, least: int, size_of: Callable[..., int] = len) -> Iterator[list]:
     """Consecutive items, gathered until their sizes add up to ``least`` or none is left."""
     group, size = [], 0

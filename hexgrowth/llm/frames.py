@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from hexgrowth.workspace import across_cores, materialize_measured
 
 BROADCAST_BYTES = 32 * 2**20
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def texts_of(documents: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``. A null text becomes empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -18,6 +21,26 @@ def texts_of(documents: DataFrame) -> DataFrame:
     return across_cores(documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")))
 
 
+def with_small_batches(operator: Callable) -> Callable:
+    """Have Spark send texts to Python a few MB at a time while an operator runs. A size already set is respected.
+
+    By default a batch has up to 64 MB, of which the JVM, outside its heap, and the worker each hold several copies.
+    """
+
+    @wraps(operator)
+    def run(documents: DataFrame, *arguments, **settings):
+        conf = documents.sparkSession.conf
+        if conf.get(_ARROW_BATCH_BYTES, None) is not None:
+            return operator(documents, *arguments, **settings)
+        conf.set(_ARROW_BATCH_BYTES, "4000k")
+        try:
+            return operator(documents, *arguments, **settings)
+        finally:
+            conf.unset(_ARROW_BATCH_BYTES)
+
+    return run
+
+
 def lookup_table(rows: DataFrame, row_bytes: Column | int = 32) -> DataFrame:
     """Store the narrow side of a join, and have it broadcast if it measures ``BROADCAST_BYTES`` at most.
 

@@ -25,8 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexgrowth.llm.arrays import Words, hashes_of, in_chunks, list_array, offsets_of, split_words
-from hexgrowth.llm.frames import texts_of
+from hexgrowth.llm.arrays import Words, hashes_of, in_chunks, in_full_chunks, in_groups, split_words
+from hexgrowth.llm.frames import texts_of, with_small_batches
 from hexgrowth.llm.maxent import (
     SMOOTHING,
     Classes,
@@ -37,7 +37,7 @@ from hexgrowth.llm.maxent import (
     in_batches,
     with_subclasses,
 )
-from hexgrowth.llm.rare_words import RARE_TOKEN, rare_tokens, score_rare_words, train_shards
+from hexgrowth.llm.rare_words import BUNDLES, in_bundles, rare_tokens, score_rare_words, train_shards
 from hexgrowth.llm.weights import BLOCKS, Weights, as_blocks, mixed, zero_weights
 from hexgrowth.workspace import materialize, materialize_measured
 
@@ -45,6 +45,8 @@ from hexgrowth.workspace import materialize, materialize_measured
 _END = b""
 _LONGEST_SPELT_WORD = 64
 _COUNTED_AT_ONCE = 2**20
+_BUNDLED_AT_ONCE = 2**17
+_SCORED_AT_ONCE = 2**14
 _LEAST_ROWS = 2**15
 _ROWS_PER_ROOT_OF_TOKENS = 32
 
@@ -86,6 +88,7 @@ class LanguageModel:
     weights: Weights
 
 
+@with_small_batches
 def train_model(documents: DataFrame, settings: Settings = Settings()) -> LanguageModel:
     """Learn from every token of every row. A null text is empty, and no rows give a model that knows no token."""
     texts = texts_of(documents)
@@ -112,6 +115,7 @@ def train_model(documents: DataFrame, settings: Settings = Settings()) -> Langua
     return model
 
 
+@with_small_batches
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
@@ -124,35 +128,45 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared, settings = _broadcast(model), model.settings
 
-    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
         common, shard_outcomes, classes, weights = shared.value
-        scorer, size = HashedModel(Classes(*classes), weights.load(), copy=False), settings.batch_tokens
+        scorer, size = HashedModel(Classes(*classes), weights.load(), copy=False), _SCORED_AT_ONCE
         lifts = np.append(np.log10(1 + common["count"].to_numpy() / SMOOTHING), 0)
         for batch, tokens, outcomes, contexts, shards in _examples(batches, common, len(shard_outcomes), settings):
             gains = scorer.batched_gains(outcomes, contexts, size)
-            starts, is_rare = tokens.offsets[:-1], outcomes == len(common)
-            shard_gains = scorer.batched_gains(shard_outcomes[shards], contexts[:, is_rare], size) - gains[is_rare]
-            rare = rare_tokens(shards, tokens.vocabulary.take(tokens.ids[is_rare]), contexts[:, is_rare])
-            rare = rare.append_column("gain", pa.array(shard_gains.astype(np.float32))).to_struct_array()
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_tokens": np.diff(tokens.offsets),
-                    "lift": np.add.reduceat(lifts[outcomes], starts),
-                    "gain": np.add.reduceat(gains, starts) / math.log(10),
-                    "rare": list_array(rare, offsets_of(np.add.reduceat(is_rare, starts, dtype=np.int64))),
-                }
-            )
-
-    schema = f"doc_id long, n_tokens long, lift double, gain double, rare array<struct<{RARE_TOKEN}, gain float>>"
-    scored = texts_of(documents).mapInArrow(score_batches, schema)
-    scored = materialize(scored.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
+            starts, places = tokens.offsets[:-1], np.flatnonzero(outcomes == len(common))
+            words, contexts = tokens.vocabulary.take(tokens.ids[places]), contexts.take(places, axis=1)
+            shard_gains = scorer.batched_gains(shard_outcomes[shards], contexts, size) - gains[places]
+            rows, n_rare = batch["row"].to_numpy(), np.diff(np.searchsorted(places, tokens.offsets))
+            rare = rare_tokens(shards, words, contexts, rows=rows.repeat(n_rare), gains=shard_gains.astype(np.float32))
+            totals = {
+                "doc_id": batch["doc_id"],
+                "row": rows,
+                "n_tokens": np.diff(tokens.offsets),
+                "n_rare": n_rare,
+                "lift": np.add.reduceat(lifts[outcomes], starts),
+                "gain": np.add.reduceat(gains, starts) / math.log(10),
+            }
+            # Taking the rows copies them. As slices they would keep all of the batch's text in memory.
+            yield pa.record_batch(totals).take(np.arange(len(rows))), rare
+
+    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows of two kinds from one reading: each text's totals, without a ``shard``, and bundles of rare tokens."""
+        for group in in_groups(score_chunks(batches), _BUNDLED_AT_ONCE, lambda parts: sum(map(len, parts))):
+            totals, rare = zip(*group)
+            both = [pa.Table.from_batches(totals), in_bundles(rare)]
+            yield from pa.concat_tables(both, promote_options="default").to_batches()
+
+    schema = "doc_id long, row long, n_tokens long, n_rare long, lift double, gain double"
+    texts = texts_of(documents).withColumn("row", F.monotonically_increasing_id())
+    scored = materialize(texts.mapInArrow(score_batches, f"{schema}, {BUNDLES}, rows binary, gains binary"))
     shared.destroy()
-    known = score_rare_words(scored, model.shards, 2 * settings.shard_tokens, settings.batch_tokens)
+    bundles = scored.where("shard IS NOT NULL").select(scored.columns[scored.columns.index("shard") :])
+    known = score_rare_words(bundles, model.shards, 2 * settings.shard_tokens, settings.batch_tokens)
     # Every token has at least an unseen word's probability, and its count lifts it above that.
     unseen = math.log10(SMOOTHING / _total_mass(model.n_tokens, model.n_distinct))
     base = F.col("n_tokens") * unseen + F.col("lift") + F.coalesce("rare_lift", F.lit(0.0))
-    return scored.join(known, "row", "left").select(
+    return scored.where("shard IS NULL").join(known, "row", "left").select(
         "doc_id",
         "n_tokens",
         F.expr("n_tokens - n_rare + coalesce(n_found, 0) AS n_known"),
@@ -214,14 +228,14 @@ def _examples(
     common_words = common["word"].cast(pa.large_binary()).combine_chunks()
     common_hashes, places = np.unique(hashes_of(common_words), return_index=True)
     index = pd.Index(common_hashes)
-    for batch in in_chunks(batches, "text"):
+    for batch in in_full_chunks(batches, "text"):
         tokens = _tokens(batch["text"])
         hashes = hashes_of(tokens.vocabulary)
         found = index.get_indexer(hashes)
         likely = pa.array(places).take(pa.array(found, mask=found < 0))
         is_common = pc.equal(common_words.take(likely), tokens.vocabulary).fill_null(False)
-        outcomes = pc.if_else(is_common, likely, len(common)).to_numpy()[tokens.ids]
-        contexts = context_hashes(hashes[tokens.ids], tokens.offsets, settings.features)
+        outcomes = pc.if_else(is_common, likely, len(common)).to_numpy().take(tokens.ids)
+        contexts = context_hashes(hashes.take(tokens.ids), tokens.offsets, settings.features)
         yield batch, tokens, outcomes, contexts, hashes[tokens.ids[outcomes == len(common)]] % n_shards
 
 
@@ -230,10 +244,14 @@ def _trained_shards(texts: DataFrame, common: pa.Table, n_shards: int, settings:
 
     def find_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, tokens, outcomes, contexts, shards in _examples(batches, shared.value, n_shards, settings):
-            is_rare = outcomes == len(shared.value)
-            yield rare_tokens(shards, tokens.vocabulary.take(tokens.ids[is_rare]), contexts[:, is_rare])
+            places = np.flatnonzero(outcomes == len(shared.value))
+            yield rare_tokens(shards, tokens.vocabulary.take(tokens.ids[places]), contexts.take(places, axis=1))
+
+    def bundle_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in in_groups(find_rare(batches), _BUNDLED_AT_ONCE):
+            yield from in_bundles(group).to_batches()
 
-    rare = texts.select("text").mapInArrow(find_rare, RARE_TOKEN)
+    rare = texts.select("text").mapInArrow(bundle_rare, BUNDLES)
     shards = train_shards(rare, settings.epochs, settings.batch_tokens, settings.learning_rate)
     shared.destroy()
     return shards

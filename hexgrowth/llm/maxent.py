@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from hexgrowth.llm.arrays import offsets_of, scramble
+from hexgrowth.llm.arrays import offsets_of, ranges, scramble
 
 SMOOTHING = 0.5
 
@@ -86,11 +86,19 @@ def in_batches(words: np.ndarray, contexts: np.ndarray, size: int) -> Iterator[t
 
 def context_hashes(hashes: np.ndarray, offsets: np.ndarray, features: tuple[tuple[int, ...], ...]) -> np.ndarray:
     """For each feature and token, a hash of the tokens at the feature's distances before it in its own text."""
-    place = np.arange(len(hashes)) - np.repeat(offsets[:-1], np.diff(offsets))
+    starts, lengths = offsets[:-1], np.diff(offsets)
+
+    def earlier(values: np.ndarray, distance: int, before_text: np.ndarray | int) -> np.ndarray:
+        moved = np.roll(values, distance)
+        moved[ranges(starts, np.minimum(lengths, distance))] = before_text
+        return moved
+
     contexts = np.ones((len(features), len(hashes)), np.uint64)
+    # The first token of every feature is hashed in the same way, so that is done once.
+    first, no_token = scramble(hashes + 1), scramble(np.ones(1, np.uint64))
     for context, distances in zip(contexts, features):
-        for distance in distances:
-            context[:] = scramble(context + np.roll(hashes, distance) * (place >= distance))
+        for n, distance in enumerate(distances):
+            context[:] = scramble(context + earlier(hashes, distance, 0)) if n else earlier(first, distance, no_token)
     return contexts
 
 
@@ -104,7 +112,8 @@ class HashedModel:
 
     def gains(self, words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """For each token, the natural logarithm of its probability in its context over its unigram probability."""
-        tokens, choices, _, odds = self._forward(words, contexts)
+        tokens, choices, rows = self._choices(words, contexts)
+        odds = self._odds(choices, map(_rows_at, self.weights, rows))
         chosen = odds.take(_places_of(choices)) / np.einsum("ij->i", odds)
         return np.bincount(tokens, np.log(chosen) - self.classes.log_prior.take(choices), len(words))
 
@@ -114,49 +123,65 @@ class HashedModel:
 
     def learn(self, words: np.ndarray, contexts: np.ndarray, rate: float) -> None:
         """One gradient step up the likelihood of a batch, on just the rows that it uses."""
-        _, choices, rows, gradients = self._forward(words, contexts)
+        _, choices, rows = self._choices(words, contexts)
+        # The table is far larger than a processor's cache, so each row is fetched from it only once.
+        fetched = list(map(_rows_at, self.weights, rows))
+        gradients = self._odds(choices, fetched)
         gradients *= (-1 / np.einsum("ij->i", gradients))[:, None]
         gradients.ravel()[_places_of(choices)] += 1
         limit = _MAX_LOGIT / len(self.weights)
-        for weights, squared_gradients, feature_rows in zip(self.weights, self._squared_gradients, rows):
-            used, step = sums_by_row(feature_rows, gradients, len(weights))
-            squared_gradients[used] = seen = squared_gradients.take(used) + np.einsum("ij,ij->i", step, step)
+        for weights, squared_gradients, feature_rows, old in zip(self.weights, self._squared_gradients, rows, fetched):
+            used, step, old = sums_by_row(feature_rows, gradients, len(weights), old)
+            squared_gradients[used] = seen = _rows_at(squared_gradients, used) + np.einsum("ij,ij->i", step, step)
             step *= (rate / np.sqrt(seen))[:, None]
-            step += weights.take(used, axis=0)
+            step += old
             weights.view(_WHOLE_ROW).put(used, step.clip(-limit, limit, out=step).view(_WHOLE_ROW))
 
-    def _forward(self, words: np.ndarray, contexts: np.ndarray) -> tuple:
-        """For every choice on the tokens' paths: its token, itself, its rows of weights and its outcomes' odds."""
+    def _choices(self, words: np.ndarray, contexts: np.ndarray) -> tuple:
+        """For every choice on the tokens' paths: its token, itself, and its row of each feature's weights."""
         starts = self.classes.offsets.take(words)
         depths = self.classes.offsets.take(words + 1) - starts
         tokens = np.repeat(np.arange(len(words)), depths)
         choices = self.classes.paths.take(np.arange(len(tokens)) + (starts - offsets_of(depths)[:-1]).take(tokens))
-        classes = choices >> _FANOUT_BITS
-        logits, rows = self.classes.log_prior.take(classes, axis=0), []
-        for weights, context in zip(self.weights, contexts):
-            hashed = ((context.take(tokens) + classes.view(np.uint64)) * _ODD_MULTIPLIER) >> 32
-            rows.append(((hashed * len(weights)) >> 32).view(np.int64))
-            logits += weights.take(rows[-1], axis=0)
-        return tokens, choices, rows, np.exp(logits, out=logits)
+        rows = (contexts * _ODD_MULTIPLIER).take(tokens, axis=1, mode="clip")
+        rows += (choices >> _FANOUT_BITS).view(np.uint64) * _ODD_MULTIPLIER
+        rows >>= 32
+        rows *= self.weights.shape[1]
+        rows >>= 32
+        return tokens, choices, rows.view(np.int64)
+
+    def _odds(self, choices: np.ndarray, fetched: Iterable[np.ndarray]) -> np.ndarray:
+        """The odds of each choice's outcomes, given its row of every feature."""
+        logits = _rows_at(self.classes.log_prior, choices >> _FANOUT_BITS)
+        for weights in fetched:
+            logits += weights
+        return np.exp(logits, out=logits)
 
 
-def sums_by_row(rows: np.ndarray, gradients: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows of one feature, and the sum of the gradients of the choices that use each.
+def sums_by_row(rows: np.ndarray, gradients: np.ndarray, n_rows: int, *fetched: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct rows of one feature, the summed gradients of each one's choices, and what was ``fetched`` for it.
 
     Most rows are used once, and gathering is cheaper than scattering. So one choice of each row is gathered, and
     only the others are added to it.
     """
-    places, slots = np.arange(len(rows), dtype=np.int32), np.empty(n_rows, np.int32)
+    places = np.arange(len(rows), dtype=np.min_scalar_type(len(rows)))
+    slots = np.empty(n_rows, places.dtype)
     slots[rows] = places
-    is_gathered = slots.take(rows) == places
-    gathered, others = np.flatnonzero(is_gathered), np.flatnonzero(~is_gathered)
-    used, sums = rows.take(gathered), gradients.take(gathered, axis=0)
-    slots[used] = places[: len(used)]
-    targets = slots.take(rows.take(others)).astype(np.intp)
+    stand_ins = _rows_at(slots, rows)
+    gathered, others = np.flatnonzero(stand_ins == places), np.flatnonzero(stand_ins != places)
+    used, sums = rows.take(gathered), _rows_at(gradients, gathered)
+    ranks = np.empty(len(rows), np.intp)
+    ranks[gathered] = np.arange(len(used))
+    targets = ranks.take(stand_ins.take(others))
     # numpy scatters quickly along one axis only. Viewed as complex numbers, the outcomes go two at a time.
-    for total, parts in zip(sums.view(np.complex64).T, gradients.take(others, axis=0).view(np.complex64).T):
+    for total, parts in zip(sums.view(np.complex64).T, _rows_at(gradients, others).view(np.complex64).T):
         np.add.at(total, targets, parts)
-    return used, sums
+    return used, sums, *(_rows_at(values, gathered) for values in fetched)
+
+
+def _rows_at(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For rows that are known to exist. Nothing is clipped then, and this mode is numpy's fastest."""
+    return table.take(rows, axis=0, mode="clip")
 
 
 def _places_of(choices: np.ndarray) -> np.ndarray:

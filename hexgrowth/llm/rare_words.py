@@ -2,12 +2,14 @@
 
 Rare words are dealt into shards by their hash, and more text makes more shards. One task sees all training tokens
 of a shard, gives each of its words a path through nested classes, and learns weights for those. A shard's words,
-counts and weights are one row of a table, and the tokens to be scored are brought to it.
+counts and weights are one row of a table, and the tokens to be scored are brought to it. Tokens travel in bundles,
+which spares Spark a row to buffer and sort for each of them.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -15,33 +17,50 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexgrowth.llm.arrays import binary_array, flat_bytes, list_array
+from hexgrowth.llm.arrays import binary_array, flat_bytes, list_array, offsets_of
 from hexgrowth.llm.frames import lookup_table
 from hexgrowth.llm.maxent import FANOUT, SMOOTHING, HashedModel, even_classes, in_batches
 from hexgrowth.workspace import materialize
 
-RARE_TOKEN = "shard int, word binary, contexts binary"
+BUNDLES = "shard int, size int, words binary, lengths binary, contexts binary"
 
+_TOKENS_PER_BUNDLE = 128
 _TOKENS_PER_ROW = 8
 _LEAST_ROWS = 256
 
 
-def rare_tokens(shards: np.ndarray, words: pa.Array, contexts: np.ndarray) -> pa.RecordBatch:
-    """Rows of ``RARE_TOKEN``. Half of a context's hash is plenty to choose among the weights of one shard."""
-    packed = binary_array(contexts.T.astype(np.uint32).ravel(), np.arange(len(words) + 1) * len(contexts))
-    return pa.record_batch(
-        {"shard": shards.astype(np.int32), "word": words.cast(pa.binary()), "contexts": packed.cast(pa.binary())}
-    )
+def rare_tokens(shards: np.ndarray, words: pa.Array, contexts: np.ndarray, **numbers: np.ndarray) -> pa.RecordBatch:
+    """One row per token, for ``in_bundles``. Half of a context's hash is plenty to choose among a shard's weights."""
+    lengths = pc.binary_length(words).to_numpy().astype(np.uint32)
+    columns = {"shard": shards.astype(np.int32), "words": words}
+    for name, values in {"lengths": lengths, "contexts": contexts.T.astype(np.uint32), **numbers}.items():
+        packed = pa.binary(values.itemsize * math.prod(values.shape[1:]))
+        columns[name] = pa.Array.from_buffers(packed, len(values), [None, pa.py_buffer(values.ravel())])
+    return pa.record_batch(columns)
+
+
+def in_bundles(tokens: Iterable[pa.RecordBatch]) -> pa.Table:
+    """Rows of ``BUNDLES`` and any further numbers: ``size`` tokens of a shard, with each column's bytes end to end."""
+    ordered = pa.Table.from_batches(tokens).combine_chunks().sort_by("shard")
+    shards = ordered["shard"].to_numpy()
+    starts = np.union1d(np.flatnonzero(np.diff(shards)) + 1, np.arange(0, len(shards), _TOKENS_PER_BUNDLE))
+    cuts = np.append(starts, len(shards))
+    bundles = {"shard": shards[starts], "size": np.diff(cuts).astype(np.int32)}
+    for name in ordered.column_names[1:]:
+        data, offsets = flat_bytes(ordered[name].combine_chunks())
+        bundles[name] = binary_array(data, offsets[cuts]).cast(pa.binary())
+    return pa.table(bundles)
 
 
-def train_shards(tokens: DataFrame, epochs: int, batch_tokens: int, rate: float) -> DataFrame:
+def train_shards(bundles: DataFrame, epochs: int, batch_tokens: int, rate: float) -> DataFrame:
     """One stored row for each ``shard``: its ``words``, their ``counts`` and smoothed ``mass``, and its ``weights``."""
 
     def train(shard: pa.Table) -> pa.Table:
-        words, contexts = pc.unique(shard["word"]).sort(), _contexts_of(shard)
-        outcomes = pc.index_in(shard["word"], words).to_numpy()
+        tokens, contexts = _tokens_of(shard)
+        words = pc.unique(tokens).sort()
+        outcomes = pc.index_in(tokens, words).to_numpy()
         counts = np.bincount(outcomes)
-        n_rows = max(_LEAST_ROWS, len(shard) // _TOKENS_PER_ROW)
+        n_rows = max(_LEAST_ROWS, len(tokens) // _TOKENS_PER_ROW)
         model = HashedModel(even_classes(counts + SMOOTHING), np.zeros((len(contexts), n_rows, FANOUT), np.float32))
         # The tokens arrive in any order, on which the weights must not depend.
         order = np.random.default_rng(0).permutation(np.lexsort((contexts.sum(axis=0), outcomes)))
@@ -54,41 +73,44 @@ def train_shards(tokens: DataFrame, epochs: int, batch_tokens: int, rate: float)
                 "shard": shard["shard"][:1],
                 "words": list_array(words, whole),
                 "counts": list_array(counts, whole),
-                "mass": [len(shard) + SMOOTHING * len(words)],
+                "mass": [len(tokens) + SMOOTHING * len(words)],
                 "weights": [model.weights.astype(np.float16).tobytes()],
             }
         )
 
     schema = "shard int, words array<binary>, counts array<long>, mass double, weights binary"
-    return materialize(tokens.groupBy("shard").applyInArrow(train, schema))
+    return materialize(bundles.groupBy("shard").applyInArrow(train, schema))
 
 
-def score_rare_words(texts: DataFrame, shards: DataFrame, group_tokens: int, batch_tokens: int) -> DataFrame:
-    """For each ``row`` with ``rare`` tokens that were seen in training: ``n_found``, ``rare_lift`` and ``rare_gain``.
+def score_rare_words(bundles: DataFrame, shards: DataFrame, group_tokens: int, batch_tokens: int) -> DataFrame:
+    """For each ``row`` with rare tokens that were seen in training: ``n_found``, ``rare_lift`` and ``rare_gain``.
 
-    Each token brings the ``gain`` of choosing its shard. A shard that is asked for more than ``group_tokens`` is
-    copied to several tasks, so a word that is frequent only in the scored texts does not become a hot key.
+    A bundle brings its tokens' ``rows`` as 64-bit integers and the ``gains`` of choosing their shard as 32-bit floats.
+    A shard that is asked for more than ``group_tokens`` is copied to several tasks, so a word that is frequent only
+    in the scored texts does not become a hot key.
     """
 
-    def score(tokens: pa.Table, shard: pa.Table) -> pa.Table:
+    def score(group: pa.Table, shard: pa.Table) -> pa.Table:
+        if not len(group):
+            return pa.schema({"row": pa.int64(), "lift": pa.float64(), "gain": pa.float64()}).empty_table()
+        tokens, contexts = _tokens_of(group)
         words, counts = shard["words"][0].values, shard["counts"][0].values.to_numpy()
-        found = pc.index_in(tokens["word"], words)
-        is_known = found.is_valid().to_numpy()
-        outcomes, contexts = found.drop_null().to_numpy(), _contexts_of(tokens)[:, is_known]
+        found = pc.index_in(tokens, words)
+        is_known = found.is_valid().to_numpy(zero_copy_only=False)
+        outcomes, contexts = found.drop_null().to_numpy(), contexts[:, is_known]
         weights = np.frombuffer(shard["weights"][0].as_py(), np.float16).reshape(len(contexts), -1, FANOUT)
         gains = HashedModel(even_classes(counts + SMOOTHING), weights).batched_gains(outcomes, contexts, batch_tokens)
         return pa.table(
             {
-                "row": tokens["row"].filter(is_known),
+                "row": _numbers_of(group, "rows", np.int64)[is_known],
                 "lift": np.log10(1 + counts[outcomes] / SMOOTHING),
-                "gain": (tokens["gain"].to_numpy()[is_known] + gains) / math.log(10),
+                "gain": (_numbers_of(group, "gains", np.float32)[is_known] + gains) / math.log(10),
             }
         )
 
-    asked = texts.select(F.explode("rare.shard").alias("shard")).groupBy("shard").count().join(shards, "shard", "semi")
+    asked = bundles.groupBy("shard").agg(F.sum("size").alias("count")).join(shards, "shard", "semi")
     copies = lookup_table(asked.select("shard", F.ceil(F.col("count") / group_tokens).alias("copies")))
-    tokens = texts.select("row", F.inline("rare")).join(copies, "shard")
-    dealt = tokens.withColumn("copy", F.pmod(F.xxhash64("row"), "copies")).drop("copies")
+    dealt = bundles.join(copies, "shard").withColumn("copy", F.pmod(F.xxhash64("rows"), "copies")).drop("copies")
     copied = shards.join(copies, "shard").withColumn("copy", F.expr("explode(sequence(0L, copies - 1))")).drop("copies")
     groups = dealt.groupBy("shard", "copy").cogroup(copied.groupBy("shard", "copy"))
     return (
@@ -98,6 +120,13 @@ def score_rare_words(texts: DataFrame, shards: DataFrame, group_tokens: int, bat
     )
 
 
-def _contexts_of(tokens: pa.Table) -> np.ndarray:
-    data, _ = flat_bytes(tokens["contexts"].combine_chunks())
-    return data.view(np.uint32).reshape(len(tokens), -1).T.astype(np.uint64, order="C")
+def _tokens_of(bundles: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    """The words and contexts of all tokens in the bundles."""
+    offsets = offsets_of(_numbers_of(bundles, "lengths", np.uint32))
+    words = binary_array(_numbers_of(bundles, "words", np.uint8), offsets).cast(pa.binary())
+    return words, _numbers_of(bundles, "contexts", np.uint32).reshape(len(words), -1).T.astype(np.uint64, order="C")
+
+
+def _numbers_of(bundles: pa.Table, column: str, dtype: type) -> np.ndarray:
+    data, _ = flat_bytes(bundles[column].combine_chunks())
+    return data.view(dtype)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -32,7 +32,7 @@ class Weights(NamedTuple):
 
     shape: tuple[int, int, int]
     on_disk: bool
-    blocks: tuple[pa.RecordBatch, ...] = ()
+    blocks: tuple[tuple[int, bytes], ...] = ()
     files: tuple[str, ...] = ()
 
     def load(self) -> np.ndarray:
@@ -42,16 +42,16 @@ class Weights(NamedTuple):
                 copy = np.asarray(np.memmap(room, np.float32, "w+", shape=self.shape))
         else:
             copy = aligned_zeros(self.shape)
-        for batch in self._batches():
-            for block, values in zip(batch["block"].to_pylist(), batch["weights"].to_pylist()):
-                copy.reshape(-1)[block * _BLOCK_SIZE : (block + 1) * _BLOCK_SIZE] = np.frombuffer(values, np.float16)
+        for block, values in self._all_blocks():
+            copy.reshape(-1)[block * _BLOCK_SIZE : (block + 1) * _BLOCK_SIZE] = np.frombuffer(values, np.float16)
         return copy
 
-    def _batches(self) -> Iterator[pa.RecordBatch]:
+    def _all_blocks(self) -> Iterator[tuple[int, bytes]]:
         yield from self.blocks
         for location in self.files:
             with open_file(location) as file:
-                yield from pq.ParquetFile(file).iter_batches(_BLOCKS_PER_BATCH, use_threads=False)
+                parquet = pq.ParquetFile(file)
+                yield from _unpacked(parquet.iter_batches(_BLOCKS_PER_BATCH, use_threads=False))
 
 
 def zero_weights(n_features: int, n_rows: int) -> Weights:
@@ -78,7 +78,13 @@ def mixed(weights: Weights, copies: DataFrame, n_copies: int) -> Weights:
         return weights
     if weights.on_disk:
         return weights._replace(files=tuple(map(unquote, stored.inputFiles())))
-    return weights._replace(blocks=tuple(stored.toArrow().to_batches(_BLOCKS_PER_BATCH)))
+    return weights._replace(blocks=tuple(_unpacked(stored.toArrow().to_batches())))
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+    """Each block's number and its own bytes. A slice of an Arrow batch would take the whole batch into a broadcast."""
+    for batch in batches:
+        yield from zip(batch["block"].to_pylist(), batch["weights"].to_pylist())
 
 
 def _average_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import math
+import pickle
 import random
 import zlib
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from hexgrowth.llm.arrays import in_full_chunks
 from hexgrowth.llm.language_model import Settings, score_documents, train_model
-from hexgrowth.llm.maxent import FANOUT, HashedModel, frequency_classes, sums_by_row
+from hexgrowth.llm.maxent import FANOUT, HashedModel, context_hashes, frequency_classes, sums_by_row
 from hexgrowth.llm.queries import model_scores
+from hexgrowth.llm.rare_words import in_bundles, rare_tokens
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
 SMALL = Settings(common_words=40, rows_per_feature=1000, batch_tokens=256)
@@ -42,6 +46,12 @@ def test_probabilities_add_up_to_one_under_any_weights(n_words):
     assert (np.exp(gains) * counts).sum() == pytest.approx(counts.sum(), rel=1e-5)
 
 
+def test_a_context_never_reaches_into_another_text():
+    hashes, offsets, features = np.arange(1, 13, dtype=np.uint64), np.array([0, 1, 3, 12]), ((1,), (1, 2), (3, 1))
+    alone = [context_hashes(text, np.array([0, len(text)]), features) for text in np.split(hashes, offsets[1:-1])]
+    assert context_hashes(hashes, offsets, features).tolist() == np.hstack(alone).tolist()
+
+
 @pytest.mark.parametrize("n_choices, n_rows", [(0, 5), (200, 1), (200, 50), (200, 100_000)])
 def test_every_gradient_reaches_its_row_once(n_choices, n_rows):
     rng = np.random.default_rng(n_rows)
@@ -123,6 +133,51 @@ def test_weights_too_large_to_broadcast_give_the_same_scores(spark, monkeypatch)
     assert by_id(score_documents(texts, model), "score") == pytest.approx(expected)
 
 
+def test_a_broadcast_holds_each_weight_once(spark):
+    weights = train_model(documents(spark, [prose(1, 80)]), replace(SMALL, rows_per_feature=100_000)).weights
+    assert len(pickle.dumps(weights)) == pytest.approx(2 * math.prod(weights.shape), rel=0.01)
+
+
+def test_texts_reach_the_workers_in_small_batches(spark, monkeypatch):
+    session = spark.newSession()
+    texts = session.range(1200).selectExpr("id AS doc_id", "repeat(repeat(string(id % 7), 999) || ' ', 10) AS text")
+    map_in_arrow = type(texts).mapInArrow
+
+    def watched(rows, function, schema):
+        def checked(batch):
+            if batch.nbytes > 5_000_000:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            return batch
+
+        return map_in_arrow(rows.coalesce(1), lambda batches: function(map(checked, batches)), schema)
+
+    monkeypatch.setattr(type(texts), "mapInArrow", watched)
+    scores = score_documents(texts, train_model(texts, replace(SMALL, common_words=3)))
+    assert by_id(scores, "n_known") == dict.fromkeys(range(1200), 11)
+    assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+@pytest.mark.parametrize("batch_rows", [1, 3, 100])
+def test_chunks_do_not_depend_on_the_batches_they_come_in(batch_rows):
+    texts = [*(letter * 900_000 for letter in "abcde"), "f" * 3_000_000, None, "g"]
+    batches = pa.table({"text": texts}).to_batches(batch_rows)
+    chunks = [chunk["text"].to_pylist() for chunk in in_full_chunks([batches[0][:0], *batches], "text")]
+    assert chunks == [texts[:2], texts[2:4], texts[4:5], texts[5:6], texts[6:]]
+
+
+def test_bundles_are_bounded_and_hold_every_token_of_their_shard():
+    rows = np.arange(1000)
+    shards, words = np.minimum(rows % 10, 2), pa.array([b"x" * (row % 5) for row in rows])
+    tokens = rare_tokens(shards, words, np.vstack([rows, rows + 1]), rows=rows)
+    bundles = in_bundles([tokens[:300], tokens[300:]]).to_pylist()
+    held = [np.frombuffer(bundle["rows"], np.int64) for bundle in bundles]
+    assert sorted(np.concatenate(held)) == list(rows) and len(bundles) <= 10
+    for bundle, own in zip(bundles, held):
+        assert bundle["size"] == len(own) <= 128 and set(shards[own]) == {bundle["shard"]}
+        assert bundle["words"] == b"".join(words.take(own).to_pylist())
+        assert np.frombuffer(bundle["contexts"], np.uint32).tolist() == [row + n for row in own for n in (0, 1)]
+
+
 def test_no_training_rows_and_no_rows_to_score(spark):
     model = train_model(documents(spark, []), SMALL)
     assert score_documents(documents(spark, ["a b"]), model).collect() == [(0, 3, 0, 0.0, 0.0)]
